@@ -19,7 +19,7 @@ from stepwell.sources.archive_folder import Archives, list_folder, read_archives
 from stepwell.sources.archive_names import FILE_HOUR, DayRange
 from stepwell.sources.tables import EVENT_FIELDS
 from stepwell.storage.event_table import EventTable
-from stepwell.storage.store import Transaction
+from stepwell.storage.store import Staged, Transaction
 
 logger = logging.getLogger(__name__)
 
@@ -62,8 +62,8 @@ class ArchiveLoader:
 
     def ledger(self) -> DataFrame:
         """One row per attempt to load a file. Later attempts have a higher ``load_no``."""
-        schema = StructType.fromDDL(LEDGER_SCHEMA).jsonValue()
-        return self._store.scan(schema, self._store.snapshot().parts(self._ledger_table))
+        parts = self._store.snapshot().parts(self._ledger_table)
+        return self._store.scan(Staged(self._ledger_table, StructType.fromDDL(LEDGER_SCHEMA), parts))
 
     def load_days(self, folder: str, days: DayRange, *, again: bool = False) -> None:
         """Load a folder's archives of a range of days.
@@ -131,17 +131,16 @@ class ArchiveLoader:
             .to(StructType.fromDDL(LEDGER_SCHEMA))
             .observe(tally, F.expr("count(1) AS files"), F.expr("count(error) AS failed"))
         )
-        parts = change.write(self._ledger_table, entries)
+        written = change.write(self._ledger_table, entries)
         counts = tally.get
         if counts["failed"]:
             logger.warning(
                 "%d of %d archives did not load; their errors are in %s",
                 counts["failed"],
                 counts["files"],
-                self._store.location(*parts),
+                self._store.location(*written.parts),
             )
-        accepted = change.read(self._ledger_table, parts).where("status = 'loaded'")
-        names = accepted.select("file_name")
+        names = self._store.scan(written).where("status = 'loaded'").select("file_name")
         return F.broadcast(names) if counts["files"] <= _MOST_NAMES_TO_BROADCAST else names
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.jobs.inputs import counter_state
 from stepwell.operators.aggregate import net_deltas
-from stepwell.operators.changes import batch_numbers, signed_rows
+from stepwell.operators.changes import signed_rows
 from stepwell.operators.flush import preview_flush
 from stepwell.operators.views import breakdown, live_view
 from stepwell.plans.presets import DAILY_COUNTS
 from stepwell.sources.tables import read_table
 from stepwell.storage.rollup import FlushSchedule, Rollup
-from stepwell.storage.store import Batch, Store
+from stepwell.storage.store import Store
 
 VIEW_NAME = "daily_counts"
 
@@ -42,9 +42,7 @@ def daily_counts_eager(
     state = counter_state(spark, data_dir)
     counter = Rollup.adopt(Store(spark, store_path), replace(state, queue=state.queue.limit(0)))
     changes = read_table(spark, data_dir, "event_changes")
-    inserts = changes.where("op = 'INSERT' AND new_row.created_at IS NOT NULL")
-    for number in batch_numbers(inserts):
-        counter.absorb(signed_rows(inserts.where(f"batch_no = {number}")), Batch(number))
+    counter.absorb_batches(changes.where("op = 'INSERT' AND new_row.created_at IS NOT NULL"))
     return counter.totals().select("created_date", "value")
 
 
@@ -70,7 +68,7 @@ def flush_during_appends(
     flush = counter.prepare_flush()
     counter.apply(read_table(spark, data_dir, "event_changes"))
     flush.commit()
-    return breakdown(counter.state(), "daily", "value").selectExpr(
+    return breakdown(counter.state(), "value").selectExpr(
         "created_date",
         "coalesce(stored, 0) AS stored_value",
         "coalesce(queued, 0) AS queued_diff",
@@ -91,9 +89,9 @@ def eager_counter_drift(
     counter = Rollup.create(Store(spark, store_path), DAILY_COUNTS, ever_inserted)
     corrections = net_deltas(images.where("op <> 'INSERT'"), DAILY_COUNTS).where("value <> 0")
     with counter.store.begin() as change:
-        counter.enqueue_deltas(change, corrections)
+        change.add(counter.stage_deltas(corrections))
     return (
-        breakdown(counter.state(), "daily", "value")
+        breakdown(counter.state(), "value")
         .where("queued IS NOT NULL")
         .selectExpr(
             "created_date",

@@ -96,7 +96,7 @@ def rollup_added_mid_feed(
         Store(spark, store_path), definition, snapshot, source_holds=Batch(snapshot_batch)
     )
     rollup.apply_batches(changes)
-    return breakdown(rollup.state(), "monthly", "countstar").selectExpr(
+    return breakdown(rollup.state(), "countstar").selectExpr(
         "actor_login", "created_at", "coalesce(stored, 0) AS backfilled", "live AS countstar"
     )
 

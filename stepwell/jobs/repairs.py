@@ -32,12 +32,7 @@ def cascade_rebuild(
     """Rebuild the daily and monthly totals from the hourly ones; show them and their live views."""
     rollup = Rollup.adopt(Store(spark, store_path), commit_state(spark, data_dir))
     rollup.rebuild()
-    state = rollup.state()
-    daily, monthly = (
-        breakdown(state, level, "num_commits").selectExpr(f"'{level}' AS grain", "*")
-        for level in ("daily", "monthly")
-    )
-    return daily.unionByName(monthly).selectExpr(
+    return breakdown(rollup.state(), "num_commits", ["daily", "monthly"]).selectExpr(
         *_GROUP, "stored AS stored_commits", "live AS live_commits"
     )
 
@@ -83,5 +78,6 @@ def _store_with_copy(
     spark: SparkSession, data_dir: str, table: str, store_path: str | None
 ) -> Store:
     store = Store(spark, store_path)
-    store.link(table, table_path(data_dir, table), SCHEMAS[table])
+    with store.begin() as change:
+        change.add(store.share(table, SCHEMAS[table], table_path(data_dir, table)))
     return store

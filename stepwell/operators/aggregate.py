@@ -31,13 +31,12 @@ def roll_up_level(source: DataFrame, definition: RollupDefinition, level: str) -
 
 
 def cascade(source: DataFrame, definition: RollupDefinition) -> DataFrame:
-    """Partial rows of every level. The coarser ones reuse the finest level's shuffle."""
+    """Partial rows of every level. Coarser levels are summed from the finest, not from rows."""
     finest = net_deltas(added(source), definition)
-    coarser = definition.above(definition.finest)
-    if not coarser:
+    if len(definition.levels) == 1:
         return finest
-    copies = cut_to_grain(copy_to_levels(finest, {definition.finest: coarser}), definition)
-    return finest.unionByName(combine(copies, definition))
+    copies = copy_to_levels(finest, {definition.finest: definition.in_order()})
+    return combine(cut_to_grain(copies, definition), definition)
 
 
 def net_deltas(
@@ -53,7 +52,7 @@ def net_deltas(
     """
     grain = literal(level or definition.finest)
     rows = _evaluate(signed, definition, by).withColumns(
-        {GRAIN: F.expr(grain), definition.bucket: F.expr(_cut_for(grain, definition))}
+        {GRAIN: F.expr(grain), definition.bucket: F.expr(definition.cut_by(grain))}
     )
     aggregates = [
         F.expr(f"{column.aggregate} AS {quoted(column.name)}") for column in definition.accumulators
@@ -73,7 +72,7 @@ def copy_to_levels(partial: DataFrame, targets: Mapping[str, Sequence[str]]) ->
 
 def cut_to_grain(partial: DataFrame, definition: RollupDefinition) -> DataFrame:
     """Move each row to the start of its bucket at the level that its grain names."""
-    cut = F.expr(_cut_for(GRAIN, definition))
+    cut = F.expr(definition.cut_by(GRAIN))
     if not definition.is_calendar:
         cut = cut.cast(partial.schema[definition.bucket].dataType)
     return partial.withColumn(definition.bucket, cut)
@@ -111,10 +110,6 @@ def finish(
     return combined.selectExpr(*groups, *results)
 
 
-def _cut_for(grain: str, definition: RollupDefinition) -> str:
-    return choose(grain, {level: definition.cut(level) for level in definition.levels})
-
-
 def _evaluate(signed: DataFrame, definition: RollupDefinition, by: Sequence[str]) -> DataFrame:
     """Reduce source rows to their sign, keys, uncut bucket and measure inputs."""
     for name, function in definition.functions.items():

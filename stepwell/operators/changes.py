@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from stepwell.functions.sqltext import literal, quoted
-from stepwell.plans.definition import RollupDefinition
 from stepwell.plans.measures import SIGN
 
 REFUSAL_REASON = """CASE
@@ -35,11 +34,6 @@ def retracted(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"-1 AS {SIGN}")
 
 
-def batch_numbers(changes: DataFrame) -> list[int]:
-    """The distinct ``batch_no`` values in order: one number per delivery, whatever its size."""
-    return sorted(row[0] for row in changes.select("batch_no").distinct().collect())
-
-
 def applicable(changes: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that have the images they need."""
     return changes.where(f"{REFUSAL_REASON} IS NULL")
@@ -73,17 +67,17 @@ def failed_check(checks: Mapping[str, str]) -> str:
     return f"coalesce({', '.join([*names, 'CAST(NULL AS STRING)'])})"
 
 
-def notices(changes: DataFrame, definition: RollupDefinition) -> DataFrame:
+def notices(changes: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     """What whoever runs a rollup should hear about: the change, a ``reason`` and ``refused``.
 
-    These are the refused changes, and the images that fail one of the definition's checks.
+    These are the refused changes, and the images that fail one of the rollup's ``checks``.
     """
     describing = _describing_columns(changes)
     found = refused(changes).selectExpr(*describing, "reason", "true AS refused")
-    if not definition.checks:
+    if not checks:
         return found
     unfit = signed_rows(changes).selectExpr(
-        *describing, f"{failed_check(definition.checks)} AS reason", "false AS refused"
+        *describing, f"{failed_check(checks)} AS reason", "false AS refused"
     )
     return found.unionByName(unfit.where("reason IS NOT NULL"))
 

@@ -69,20 +69,30 @@ class RollupState:
         return totals.unionByName(self.queue.selectExpr("*", f"false AS {STORED}"))
 
 
-def live_views(state: RollupState, levels: Sequence[str] = ()) -> DataFrame:
-    """The current measures at the given levels, or at all: grain, keys, bucket and measures.
+def contributions(state: RollupState, levels: Sequence[str]) -> DataFrame:
+    """The partial rows that add up to the views of ``levels``, marked by :data:`STORED`.
 
-    However many levels are asked for, totals and queue are scanned once and shuffled once.
+    A level takes its own totals and the queues up to its own. Finer totals are not read: what they
+    hold has been handed on already.
     """
     definition = state.definition
-    levels = definition.in_order(levels)
     visible_at = {
         grain: [level for level in levels if grain in definition.up_to(level)]
         for grain in definition.levels
     }
     totals = state.totals.where(f"{GRAIN} IN ({literals(levels)})")
-    partial = totals.unionByName(copy_to_levels(state.queue, visible_at))
-    return finish(combine(cut_to_grain(partial, definition), definition), definition)
+    pending = copy_to_levels(state.queue, visible_at)
+    return cut_to_grain(RollupState(definition, totals, pending).rows(), definition)
+
+
+def live_views(state: RollupState, levels: Sequence[str] = ()) -> DataFrame:
+    """The current measures at the given levels, or at all: grain, keys, bucket and measures.
+
+    However many levels are asked for, totals and queue are scanned once and shuffled once.
+    """
+    definition = state.definition
+    partial = contributions(state, definition.in_order(levels))
+    return finish(combine(partial, definition), definition)
 
 
 def live_view(state: RollupState, level: str) -> DataFrame:
@@ -115,13 +125,11 @@ def range_totals(state: RollupState, spans: Sequence[Span]) -> DataFrame:
     return finish(combine(partial, definition, by=keys), definition, by=keys)
 
 
-def breakdown(state: RollupState, level: str, measure: str) -> DataFrame:
-    """Split the view of a count or sum into what is ``stored``, ``queued`` and ``live`` in all."""
-    definition = state.definition
-    pending = copy_to_levels(state.queue, dict.fromkeys(definition.up_to(level), [level]))
-    rows = cut_to_grain(replace(state, queue=pending).at(level).rows(), definition)
-    value = quoted(measure)
-    return rows.groupBy(*definition.group_columns).agg(
+def breakdown(state: RollupState, measure: str, levels: Sequence[str] = ()) -> DataFrame:
+    """Split the views of a count or sum into what is ``stored``, ``queued`` and ``live`` in all."""
+    definition, value = state.definition, quoted(measure)
+    rows = contributions(state, definition.in_order(levels))
+    return rows.groupBy(GRAIN, *definition.group_columns).agg(
         F.expr(f"sum({value}) FILTER (WHERE {STORED}) AS stored"),
         F.expr(f"sum({value}) FILTER (WHERE NOT {STORED}) AS queued"),
         F.expr(f"sum({value}) AS live"),

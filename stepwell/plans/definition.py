@@ -10,7 +10,7 @@ from itertools import pairwise
 from typing import Any
 
 from stepwell.functions.buckets import UNITS, nests, start_of
-from stepwell.functions.sqltext import quoted
+from stepwell.functions.sqltext import choose, quoted
 from stepwell.plans.measures import SIGN, Accumulator, Measure, measure_from_dict
 
 GRAIN = "grain"
@@ -150,6 +150,10 @@ class RollupDefinition:
         cut = self.levels[level]
         return start_of(cut, quoted(self.bucket)) if cut in UNITS else f"({cut})"
 
+    def cut_by(self, grain: str) -> str:
+        """:meth:`cut` at the level that the expression ``grain`` names, in a type that fits all."""
+        return choose(grain, {level: self.cut(level) for level in self.levels})
+
     def unit(self, level: str) -> str:
         """The calendar unit of ``level``, for operations that only make sense on times."""
         if not self.is_calendar:

@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stepwell.concurrency import side_by_side
+from stepwell.operators.aggregate import net_deltas
 from stepwell.operators.changes import added, retracted
 from stepwell.operators.history import latest, row_versions, surviving_rows, unusable
 from stepwell.plans.definition import RollupDefinition
-from stepwell.sources.tables import EVENT_CONTENT, EVENT_FIELDS, REQUIRED_FIELDS
+from stepwell.sources.tables import EVENT_CONTENT, JSON_FIELDS, REQUIRED_FIELDS
 from stepwell.storage.layout import period_label
 from stepwell.storage.rollup import Rollup
 from stepwell.storage.scratch import materialize
-from stepwell.storage.store import PART, Part, Store, Transaction
+from stepwell.storage.store import PART, Staged, Store, Transaction
 
 logger = logging.getLogger(__name__)
 
 SCHEMA = f"id BIGINT, {EVENT_CONTENT}, file_name STRING"
 """A surrogate id, the event, and the archive that it was loaded from, if any."""
 
+_NO_FILE = "CAST(NULL AS STRING) AS file_name"
 _MOST_FILES_PER_TASK = 8
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -37,7 +41,7 @@ class EventTable:
     """
 
     def __init__(self, store: Store, name: str = "events") -> None:
-        if "last_id" not in store.snapshot().properties.get(name, {}):
+        if "last_id" not in store.snapshot().settings.get(name, {}):
             raise LookupError(f"{store.path} has no event table {name!r}")
         self.store = store
         self.name = name
@@ -55,28 +59,23 @@ class EventTable:
 
         The copy shares the original's files until it has to rewrite them, and never changes them.
         """
-        schema = StructType.fromDDL(SCHEMA)
+        period = period_label(partition_unit, "created_at")
         with store.begin() as change:
-            if name in change.base.schemas:
-                raise FileExistsError(f"{store.path} already has a table or rollup {name!r}")
-            parts, last_id = [], 0
+            change.require_absent(name)
+            content, last_id = Staged(name, StructType.fromDDL(SCHEMA), []), 0
             if copy_of is not None:
-                original = store.outside_part(name, copy_of)
-                summary = store.scan(schema.jsonValue(), [original]).selectExpr(
-                    "greatest(max(id), 0)",
-                    f"collect_set({period_label(partition_unit, 'created_at')})",
-                )
-                last_id, periods = summary.first()
-                parts = [original._replace(touches=tuple(sorted(periods)))]
-            change.add(name, schema, parts)
-            settings = {"last_id": last_id, "partition_unit": partition_unit, "rollups": []}
-            change.set(name, {**settings, "revision": 0})
+                content = store.share(name, SCHEMA, copy_of)
+                summary = ["greatest(max(id), 0)", f"sort_array(collect_set({period}))"]
+                last_id, periods = store.scan(content).selectExpr(*summary).first()
+                content.parts[0] = content.parts[0]._replace(touches=tuple(periods))
+            change.add(content)
+            change.revise(name, last_id=last_id, partition_unit=partition_unit, rollups=[])
         return cls(store, name)
 
     @property
     def last_id(self) -> int:
         """The highest id that the table has ever held; 0 if none."""
-        return self.store.snapshot().properties[self.name]["last_id"]
+        return self.store.snapshot().settings[self.name]["last_id"]
 
     def read(self) -> DataFrame:
         """The rows as they stand now."""
@@ -84,7 +83,7 @@ class EventTable:
 
     def rollups(self) -> list[Rollup]:
         """The rollups that follow this table."""
-        names = self.store.snapshot().properties[self.name]["rollups"]
+        names = self.store.snapshot().settings[self.name]["rollups"]
         return [Rollup.open(self.store, name) for name in names]
 
     def add_rollup(self, definition: RollupDefinition) -> Rollup:
@@ -92,7 +91,7 @@ class EventTable:
         rollup = Rollup(self.store, definition)
         with self.store.begin() as change:
             rollup.backfill(change, self.store.read(self.name, change.base.parts(self.name)))
-            self._revise(change, rollups=[*change.get(self.name)["rollups"], rollup.name])
+            change.revise(self.name, rollups=[*change.settings(self.name)["rollups"], rollup.name])
         return rollup
 
     def append(self, events: DataFrame) -> DataFrame:
@@ -111,13 +110,13 @@ class EventTable:
             for name in REQUIRED_FIELDS
         ]
         numbered = events.selectExpr(
-            f"{change.get(self.name)['last_id']}L + 1 + monotonically_increasing_id() AS id",
+            f"{change.settings(self.name)['last_id']}L + 1 + monotonically_increasing_id() AS id",
             *required,
-            *EVENT_FIELDS[len(REQUIRED_FIELDS) :],
-            "file_name" if "file_name" in events.columns else "CAST(NULL AS STRING) AS file_name",
+            *JSON_FIELDS,
+            "file_name" if "file_name" in events.columns else _NO_FILE,
         )
-        stored = change.read(self.name, self._write(change, numbered))
-        self._feed_rollups(change, added(stored))
+        stored = self.store.scan(self._write(change, numbered))
+        side_by_side(self.store.spark, self._rollup_writes(change, added(stored)))
         return stored
 
     def delete(self, condition: str) -> None:
@@ -140,14 +139,31 @@ class EventTable:
         Rollups retract the rows that the table really held, not the feed's old images, so merging
         a feed again changes nothing.
         """
-        versions = materialize(latest(row_versions(changes)))
-        incoming = surviving_rows(versions).selectExpr("*", "CAST(NULL AS STRING) AS file_name")
-        unusable_table = f"{self.name}-unusable-changes"
+        store = self.store
+        versions, ids, left_out = side_by_side(
+            store.spark,
+            [
+                lambda: materialize(latest(row_versions(changes))),
+                lambda: materialize(row_versions(changes).selectExpr("row_id AS id").distinct()),
+                lambda: store.stage(f"{self.name}-unusable-changes", unusable(changes)),
+            ],
+        )
+        for part in left_out.parts:
+            logger.warning("unusable changes are listed in %s", store.location(part))
+        with store.begin() as change:
+            incoming = surviving_rows(versions).selectExpr("*", _NO_FILE)
+            self._rewrite(change, *_split_by_id(ids), incoming)
+            change.add(left_out)
+        return store.scan(left_out)
+
+    def compact(self, at_least: int = 2) -> None:
+        """Rewrite as one part each period that frequent loads have left in ``at_least`` parts."""
         with self.store.begin() as change:
-            self._rewrite(change, *_split_by_id(versions.selectExpr("row_id AS id")), incoming)
-            if left_out := change.write(unusable_table, unusable(changes)):
-                logger.warning("unusable changes are listed in %s", self.store.location(*left_out))
-        return self.store.read(unusable_table, left_out)
+            parts = change.base.parts(self.name)
+            pieces = Counter(part.label for part in parts)
+            if scattered := [part for part in parts if pieces[part.label] >= at_least]:
+                change.drop(scattered)
+                self._write(change, self.store.read(self.name, scattered), gather=True)
 
     def _rewrite(
         self,
@@ -168,37 +184,37 @@ class EventTable:
         if incoming is not None:
             after, signed = after.unionByName(incoming), signed.unionByName(added(incoming))
         change.drop(parts)
-        rewritten_periods = {period for part in parts for period in part.touches}
-        self._write(change, after, gather=len(rewritten_periods) > _MOST_FILES_PER_TASK)
-        self._feed_rollups(change, signed)
+        gather = len({period for part in parts for period in part.touches}) > _MOST_FILES_PER_TASK
+        write_rows = partial(self._write, change, after, gather=gather)
+        side_by_side(self.store.spark, [write_rows, *self._rollup_writes(change, signed)])
 
-    def _write(self, change: Transaction, rows: DataFrame, *, gather: bool = False) -> list[Part]:
-        schema = StructType.fromDDL(SCHEMA)
-        rows = rows.to(schema).selectExpr("*", f"{self._period(change)} AS {PART}")
+    def _write(self, change: Transaction, rows: DataFrame, *, gather: bool = False) -> Staged:
+        rows = rows.to(StructType.fromDDL(SCHEMA)).selectExpr("*", f"{self._period(change)} AS {PART}")
         if gather:
             rows = rows.hint("rebalance", PART)
         written = Observation()
         staged = self.store.stage(self.name, rows.observe(written, F.expr("max(id) AS last_id")))
-        parts = [part._replace(touches=(part.label,)) for part in staged]
-        change.add(self.name, schema, parts)
-        last_id = max(change.get(self.name)["last_id"], written.get["last_id"] or 0)
-        self._revise(change, last_id=last_id)
-        return parts
+        staged = staged._replace(parts=[part._replace(touches=(part.label,)) for part in staged.parts])
+        change.add(staged)
+        last_id = max(change.settings(self.name)["last_id"], written.get["last_id"] or 0)
+        change.revise(self.name, last_id=last_id)
+        return staged
 
-    def _feed_rollups(self, change: Transaction, signed: DataFrame) -> None:
-        for name in change.get(self.name)["rollups"]:
-            Rollup.open(self.store, name).enqueue(change, signed)
+    def _rollup_writes(self, change: Transaction, signed: DataFrame) -> list[Callable[[], None]]:
+        """For each rollup, the action that queues the deltas of ``signed`` in ``change``."""
 
-    def _period(self, change: Transaction) -> str:
-        return period_label(change.get(self.name)["partition_unit"], "created_at")
+        def enqueue(name: str) -> None:
+            rollup = Rollup.open(self.store, name)
+            change.add(rollup.stage_deltas(net_deltas(signed, rollup.definition)))
+
+        return [partial(enqueue, name) for name in change.settings(self.name)["rollups"]]
 
-    def _revise(self, change: Transaction, **settings: Any) -> None:
-        """Claim the table: of two transactions that change it, only the first commits."""
-        current = change.get(self.name)
-        change.set(self.name, {**current, **settings, "revision": current["revision"] + 1})
+    def _period(self, change: Transaction) -> str:
+        return period_label(change.settings(self.name)["partition_unit"], "created_at")
 
 
 def _split_by_id(ids: DataFrame) -> tuple[RowFilter, RowFilter]:
+    """The rows with and without these ids. A stored ``ids`` is broadcast if it is small enough."""
     return (
         lambda rows: rows.join(ids, "id", "left_semi"),
         lambda rows: rows.join(ids, "id", "left_anti"),

@@ -9,35 +9,38 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stepwell.functions.buckets import floor_time, start_of
 from stepwell.functions.sqltext import quoted
 from stepwell.plans.definition import DELTAS, GRAIN, RollupDefinition
 from stepwell.plans.ranges import Span
-from stepwell.storage.store import PART, Part, Store
+from stepwell.storage.store import PART, Part, Staged, Store
 
 
-class Staged(NamedTuple):
-    """Partial rows that are written but not yet committed, and what was measured on the way."""
+def totals_parts(parts: Iterable[Part], levels: Iterable[str]) -> list[Part]:
+    """The parts that hold the totals of ``levels``."""
+    prefixes = tuple(f"totals.{level}." for level in levels)
+    return [part for part in parts if part.label.startswith(prefixes)]
 
-    parts: list[Part]
-    schema: StructType
-    metrics: dict[str, Any]
 
+def queue_parts(parts: Iterable[Part], levels: Iterable[str]) -> list[Part]:
+    """The parts that hold the queues of ``levels``."""
+    prefixes = tuple(f"queue.{level}." for level in levels)
+    return [part for part in parts if part.label.startswith(prefixes)]
 
-def totals_prefixes(levels: Iterable[str]) -> tuple[str, ...]:
-    """The label prefixes of the totals of ``levels``."""
-    return tuple(f"totals.{level}." for level in levels)
 
+def touched_by(queued: Iterable[Part], totals: Iterable[Part]) -> list[Part]:
+    """The parts of the totals in which deltas of the queue parts fall."""
+    touched = {label for part in queued for label in part.touches}
+    return [part for part in totals if part.label in touched]
 
-def queue_prefixes(levels: Iterable[str]) -> tuple[str, ...]:
-    """The label prefixes of the queues of ``levels``."""
-    return tuple(f"queue.{level}." for level in levels)
+
+def tag_of(part: Part) -> str:
+    """The last piece of a part's label."""
+    return part.label.rpartition(".")[2]
 
 
 def period_label(unit: str, time: str) -> str:
@@ -52,7 +55,7 @@ def is_partitioned(definition: RollupDefinition) -> bool:
 
 def may_hold(definition: RollupDefinition, part: Part, span: Span) -> bool:
     """Whether a part of the totals, or of a queue, can have rows in ``span``."""
-    (prefix,) = totals_prefixes([span.level])
+    prefix = f"totals.{span.level}."
     labels = [label for label in (part.label, *part.touches) if label.startswith(prefix)]
     if not is_partitioned(definition):
         return bool(labels)
@@ -91,9 +94,10 @@ def stage_partial(
     # Measuring after the last shuffle counts each row once even if earlier stages are rerun.
     observation = Observation()
     reach = f"struct({PART}, {_touched_totals(definition)})"
-    reaches = f"collect_set(if({is_total}, NULL, {reach})) AS reaches"
+    reaches = f"collect_set(if({is_total}, NULL, {reach})) AS _reaches"
     columns = [quoted(column.name) for column in definition.accumulators if column.name != DELTAS]
-    rows = (
+    staged = store.stage(
+        definition.name,
         rows.observe(observation, *map(F.expr, [reaches, *metrics]))
         .selectExpr(
             GRAIN,
@@ -102,16 +106,15 @@ def stage_partial(
             f"if({is_total}, 0, {DELTAS}) AS {DELTAS}",
             PART,
         )
-        .sortWithinPartitions(PART, *definition.group_columns)
+        .sortWithinPartitions(PART, *definition.group_columns),
     )
-    parts = store.stage(definition.name, rows)
 
     measured = observation.get
     touches = defaultdict(set)
-    for part_label, labels in measured.pop("reaches"):
+    for part_label, labels in measured.pop("_reaches"):
         touches[part_label].update(labels)
-    parts = [part._replace(touches=tuple(sorted(touches[part.label]))) for part in parts]
-    return Staged(parts, rows.schema, measured)
+    parts = [part._replace(touches=tuple(sorted(touches[part.label]))) for part in staged.parts]
+    return staged._replace(parts=parts, metrics=measured)
 
 
 def _period(definition: RollupDefinition, time: str) -> str:

@@ -3,30 +3,30 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stepwell.functions.sqltext import choose, literals, quoted
-from stepwell.operators.aggregate import cascade, combine, finish, net_deltas
-from stepwell.operators.changes import batch_numbers, notices, signed_rows
+from stepwell.concurrency import side_by_side
+from stepwell.functions.sqltext import literals, quoted
+from stepwell.operators.aggregate import cascade, combine, net_deltas
+from stepwell.operators.changes import notices, signed_rows
 from stepwell.operators.flush import levels_reached, merge_queues
 from stepwell.operators.repair import coarser_totals
-from stepwell.operators.views import STORED, RollupState, live_views, range_totals
+from stepwell.operators.views import STORED, RollupState
 from stepwell.plans.definition import DELTAS, GRAIN, RollupDefinition
-from stepwell.plans.ranges import enclosing_span, tiling_spans
 from stepwell.storage.layout import (
-    Staged,
     is_partitioned,
-    may_hold,
-    queue_prefixes,
+    queue_parts,
     stage_partial,
-    totals_prefixes,
+    tag_of,
+    totals_parts,
+    touched_by,
 )
-from stepwell.storage.store import PART, Batch, ConcurrentChange, Part, Snapshot, Store, Transaction
+from stepwell.storage.rollup_reader import RollupReader
+from stepwell.storage.store import PART, Batch, ConcurrentChange, Part, Staged, Store, Transaction
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +50,13 @@ class FlushReport(NamedTuple):
     prunes: int = 0
 
 
+class StagedChanges(NamedTuple):
+    """The deltas of some changes and the notices about them, written but not yet committed."""
+
+    deltas: Staged
+    notices: Staged
+
+
 @dataclass(frozen=True)
 class PendingFlush:
     """A flush whose output is written but that no reader sees until it is committed."""
@@ -66,7 +73,7 @@ class PendingFlush:
         return self.reports
 
 
-class Rollup:
+class Rollup(RollupReader):
     """Totals and delta queues for every level of a definition.
 
     Writers only append deltas, so their cost follows the size of a batch. Views are exact at all
@@ -74,9 +81,8 @@ class Rollup:
     """
 
     def __init__(self, store: Store, definition: RollupDefinition) -> None:
-        self.store = store
-        self.definition = definition
-        self.name = definition.name
+        super().__init__(store, definition)
+        self._notices_table = f"{self.name}-notices"
 
     @classmethod
     def create(
@@ -96,7 +102,7 @@ class Rollup:
         with store.begin() as change:
             rollup.backfill(change, source)
             if source_holds is not None:
-                change.record(rollup.name, source_holds, since=_FIRST_POSSIBLE_BATCH)
+                change.claim(rollup.name, source_holds, since=_FIRST_POSSIBLE_BATCH)
         return rollup
 
     @classmethod
@@ -106,38 +112,35 @@ class Rollup:
         rollup = cls(store, definition)
         groups = [STORED, GRAIN, *definition.group_columns]
         merged = combine(state.at(*definition.levels).rows(), definition, by=groups)
-        own_cut = choose(GRAIN, {level: definition.cut(level) for level in definition.levels})
-        off_start = f"count_if({STORED} AND NOT {quoted(definition.bucket)} <=> {own_cut}) AS n"
+        # Nothing vouches that these times start their buckets; if not, views must always regroup.
+        is_cut = f"{quoted(definition.bucket)} <=> {definition.cut_by(GRAIN)}"
+        uncut = f"count_if(NOT {is_cut}) > 0 AS has_uncut_buckets"
         with store.begin() as change:
             rollup._declare(change)
-            staged = rollup._write(change, merged, is_total=STORED, metrics=[off_start])
-            rollup._revise(change, buckets_are_cut=staged.metrics["n"] == 0)
+            staged = stage_partial(store, definition, merged, is_total=STORED, metrics=[uncut])
+            change.add(staged)
+            change.revise(rollup.name, **staged.metrics)
         return rollup
 
     @classmethod
     def open(cls, store: Store, name: str) -> Rollup:
         """A rollup that already exists, with the definition that was stored with it."""
-        settings = store.snapshot().properties.get(name, {})
-        if "definition" not in settings:
+        if name not in cls.names_in(store):
             raise LookupError(f"{store.path} has no rollup {name!r}")
+        settings = store.snapshot().settings[name]
         return cls(store, RollupDefinition.from_dict(settings["definition"]))
 
+    @staticmethod
+    def names_in(store: Store) -> list[str]:
+        """The names of a store's rollups."""
+        return [name for name, own in store.snapshot().settings.items() if "definition" in own]
+
     def backfill(self, change: Transaction, source: DataFrame) -> None:
         """As part of ``change``, declare the rollup and store the totals of every level."""
         self._declare(change)
-        self._write(change, cascade(source, self.definition), is_total="true")
-
-    def holds(self, batch: Batch) -> bool:
-        """Whether ``batch`` has been applied."""
-        return self.store.snapshot().holds(self.name, batch)
-
-    def enqueue(self, change: Transaction, signed: DataFrame) -> list[Part]:
-        """As part of ``change``, queue the net deltas of signed source rows."""
-        return self.enqueue_deltas(change, net_deltas(signed, self.definition))
-
-    def enqueue_deltas(self, change: Transaction, deltas: DataFrame) -> list[Part]:
-        """As part of ``change``, queue deltas that are partial rows already."""
-        return self._write(change, deltas, is_total="false", gather=False).parts
+        totals = cascade(source, self.definition)
+        gather = is_partitioned(self.definition)
+        change.add(stage_partial(self.store, self.definition, totals, is_total="true", gather=gather))
 
     def apply(
         self, changes: DataFrame, batch: Batch | None = None, *, strict: bool = False
@@ -148,43 +151,26 @@ class Rollup:
         they raise :class:`RefusedChanges` instead, and none of the batch is applied.
         """
         with self.store.begin() as change:
-            if batch is not None:
-                if change.base.holds(self.name, batch):
-                    return False
-                change.record(self.name, batch)
-            found = self.report(change, changes)
-            if strict and not found.where("refused").isEmpty():
-                raise RefusedChanges(f"rollup {self.name!r} refuses {found.where('refused').first()}")
-            self.enqueue(change, signed_rows(changes))
+            if batch is not None and not change.claim(self.name, batch):
+                return False
+            staged = self._stage_changes(changes)
+            if strict and (refusal := self.store.scan(staged.notices).where("refused").first()):
+                raise RefusedChanges(f"rollup {self.name!r} cannot apply {refusal.asDict()}")
+            change.add(*staged)
         return True
 
     def apply_batches(self, changes: DataFrame, flush_every: FlushSchedule | None = None) -> None:
         """Catch up with a feed in order of its ``batch_no``, skipping batches already held.
 
-        One pass writes the deltas of all batches; they are then committed one at a time. Flushes
-        that fall due run between batches, so the last batch is always left pending.
+        The feed is read once, and its batches are then committed one at a time. Flushes that fall
+        due run between batches, so the last batch is always left pending.
         """
-        snapshot = self.store.snapshot()
-        numbers = [n for n in batch_numbers(changes) if not snapshot.holds(self.name, Batch(n))]
-        if not numbers:
-            return
-        changes = changes.where(f"batch_no IN ({', '.join(map(str, numbers))})")
-        deltas = net_deltas(signed_rows(changes), self.definition, by=["batch_no"])
-        queued = stage_partial(self.store, self.definition, deltas, is_total="false", tag="batch_no")
-        found = notices(changes, self.definition).selectExpr("*", f"batch_no AS {PART}")
-        noticed = self.store.stage(self._notices_table, found)
-        self._warn_of(noticed)
-
-        def of_batch(parts: list[Part], number: int) -> list[Part]:
-            return [part for part in parts if part.label.rpartition(".")[2] == str(number)]
-
-        for number in numbers:
+        for number, staged in self.stage_batches(self._not_yet_held(changes)).items():
             if flush_every is not None:
                 self.flush_due(flush_every)
             with self.store.begin() as change:
-                change.record(self.name, Batch(number))
-                change.add(self.name, queued.schema, of_batch(queued.parts, number))
-                change.add(self._notices_table, found.schema, of_batch(noticed, number))
+                if change.claim(self.name, Batch(number)):
+                    change.add(*staged)
 
     def absorb(self, signed: DataFrame, batch: Batch | None = None) -> bool:
         """Merge signed source rows into the totals of every level at once, queueing nothing.
@@ -192,25 +178,43 @@ class Rollup:
         Each call rewrites the periods it touches, so this suits small rollups such as counters.
         Returns false, and does nothing, if ``batch`` is already held.
         """
-        definition, levels = self.definition, self.definition.in_order()
+        levels = self.definition.in_order()
         with self.store.begin() as change:
-            if batch is not None:
-                if change.base.holds(self.name, batch):
-                    return False
-                change.record(self.name, batch)
-            deltas = net_deltas(signed, definition)
-            totals = change.base.parts(self.name, totals_prefixes(levels))
-            if is_partitioned(definition):
-                staged = stage_partial(self.store, definition, deltas, is_total="false").parts
-                deltas, totals = self._read(staged), _touched_by(staged, totals)
-            self._merge(change, totals, deltas, levels)
+            if batch is not None and not change.claim(self.name, batch):
+                return False
+            deltas = net_deltas(signed, self.definition)
+            if is_partitioned(self.definition):
+                self._merge_parts(change, self.stage_deltas(deltas).parts, levels)
+            else:
+                totals = totals_parts(change.base.parts(self.name), levels)
+                self._merge(change, totals, deltas, levels)
         return True
 
-    def report(self, change: Transaction, changes: DataFrame) -> DataFrame:
-        """As part of ``change``, add to :meth:`notices` what is wrong in ``changes``."""
-        parts = change.write(self._notices_table, notices(changes, self.definition))
-        self._warn_of(parts)
-        return change.read(self._notices_table, parts)
+    def absorb_batches(self, changes: DataFrame) -> None:
+        """Like :meth:`apply_batches`, but each batch goes straight into the totals."""
+        for number, staged in self.stage_batches(self._not_yet_held(changes)).items():
+            with self.store.begin() as change:
+                if change.claim(self.name, Batch(number)):
+                    change.add(staged.notices)
+                    self._merge_parts(change, staged.deltas.parts, self.definition.in_order())
+
+    def stage_deltas(self, deltas: DataFrame) -> Staged:
+        """Write partial rows as queue parts, for a transaction to add."""
+        return stage_partial(self.store, self.definition, deltas, is_total="false", gather=False)
+
+    def stage_batches(self, changes: DataFrame) -> dict[int, StagedChanges]:
+        """Write the deltas and notices of every ``batch_no``, in order, for transactions to add."""
+        everything = self._stage_changes(changes, split_by="batch_no")
+        tags = {tag_of(part) for staged in everything for part in staged.parts}
+        return {
+            int(tag): StagedChanges(
+                *(
+                    staged._replace(parts=[part for part in staged.parts if tag_of(part) == tag])
+                    for staged in everything
+                )
+            )
+            for tag in sorted(tags, key=int)
+        }
 
     def notices(self) -> DataFrame:
         """Refused changes and images that failed a check, from all batches applied so far."""
@@ -220,21 +224,9 @@ class Rollup:
         """Do the work of :meth:`flush` on the deltas queued now, without committing it."""
         levels = self.definition.in_order(levels)
         change = self.store.begin()
-        queued = change.base.parts(self.name, queue_prefixes(levels))
-        if not queued:
-            return PendingFlush(self.name, change, [FlushReport(level) for level in levels])
-        totals = set()
-        for level in levels:
-            merging = {level, *levels_reached(self.definition, levels, level)}.intersection(levels)
-            totals.update(
-                _touched_by(
-                    change.base.parts(self.name, queue_prefixes([level])),
-                    change.base.parts(self.name, totals_prefixes(merging)),
-                )
-            )
+        queued = queue_parts(change.base.parts(self.name), levels)
         change.drop(queued)
-        reports = self._merge(change, sorted(totals), self._read(queued), levels)
-        return PendingFlush(self.name, change, reports)
+        return PendingFlush(self.name, change, self._merge_parts(change, queued, levels))
 
     def flush(self, *levels: str, wait: bool = False) -> list[FlushReport]:
         """Merge the queues of the given levels, or of all, into their totals.
@@ -258,147 +250,85 @@ class Rollup:
         counter, so the schedule carries on across restarts.
         """
         limits = every if isinstance(every, Mapping) else {self.definition.finest: every}
-        self.definition.in_order(list(limits))
-        snapshot = self.store.snapshot()
-        due, handed_on = [], 0
+        limits = {level: limits[level] for level in self.definition.in_order(list(limits))}
+        parts = self.parts()
+        due, receives_deltas = [], False
         for level in self.definition.levels:
-            queued = len(snapshot.parts(self.name, queue_prefixes([level]))) + handed_on
-            handed_on = int(queued >= limits.get(level, 1))
-            if handed_on:
+            length = len(queue_parts(parts, [level])) + receives_deltas
+            receives_deltas = length >= limits.get(level, 1)
+            if receives_deltas:
                 due.append(level)
         return self.flush(*due) if due else []
 
     def compact(self) -> None:
         """Net the queues to one row per group, leaving the totals alone."""
         with self.store.begin() as change:
-            if queued := change.base.parts(self.name, queue_prefixes(self.definition.levels)):
+            if queued := queue_parts(change.base.parts(self.name), self.definition.levels):
                 change.drop(queued)
-                self._write(change, combine(self._read(queued), self.definition), is_total="false")
+                change.add(self.stage_deltas(combine(self._read(queued), self.definition)))
 
     def rebuild(self) -> None:
         """Replace all coarser totals with ones derived from the finest, and empty their queues."""
-        coarser = self.definition.above(self.definition.finest)
-        with self.store.begin() as change:
-            self._revise(change)
-            prefixes = totals_prefixes(coarser) + queue_prefixes(coarser)
-            change.drop(change.base.parts(self.name, prefixes))
-            finest = self._state(change.base, [self.definition.finest])
-            self._write(change, coarser_totals(finest), is_total="true")
-
-    def state(self, *levels: str) -> RollupState:
-        """The totals and queues of the given levels, or of all, as they are stored now."""
-        return self._state(self.store.snapshot(), self.definition.in_order(levels))
-
-    def totals(self, *levels: str) -> DataFrame:
-        """The merged measures alone, without pending deltas: grain, keys, bucket and measures."""
-        return finish(self.state(*levels).totals, self.definition)
-
-    def pending(self, *levels: str) -> DataFrame:
-        """The queues netted per group: grain, keys, bucket and a ``<measure>_diff`` each."""
         definition = self.definition
-        diffs = [f"{quoted(name)} AS {quoted(name + '_diff')}" for name in definition.measures]
-        netted = combine(self.state(*levels).queue, definition)
-        return netted.selectExpr(GRAIN, *definition.group_columns, *diffs)
-
-    def views(self, *levels: str) -> DataFrame:
-        """The exact measures at the given levels, or at all: grain, keys, bucket and measures."""
-        snapshot = self.store.snapshot()
-        return self._live(snapshot, snapshot.parts(self.name), self.definition.in_order(levels))
-
-    def view(
-        self, level: str, start: datetime | None = None, end: datetime | None = None
-    ) -> DataFrame:
-        """The exact measures at one level: keys, bucket and measures.
-
-        With bounds, only periods in the range are read, and every bucket that overlaps the range
-        from ``start`` to before ``end`` is returned whole.
-        """
-        if start is None and end is None:
-            return self.views(level).drop(GRAIN)
-        definition, snapshot = self.definition, self.store.snapshot()
-        levels = definition.in_order([level])
-        span = enclosing_span(definition, level, start, end)
-        parts = [part for part in snapshot.parts(self.name) if may_hold(definition, part, span)]
-        return self._live(snapshot, parts, levels, span.holds(quoted(definition.bucket))).drop(GRAIN)
-
-    def total_between(self, start: datetime, end: datetime) -> DataFrame:
-        """The measures per key from ``start`` to before ``end``, read at the coarsest levels."""
-        definition = self.definition
-        spans = tiling_spans(definition, start, end)
-        parts = [
-            part
-            for part in self.store.snapshot().parts(self.name)
-            if any(may_hold(definition, part, span) for span in spans)
-        ]
-        totals = _labelled(parts, totals_prefixes(definition.levels))
-        queued = _labelled(parts, queue_prefixes(definition.levels))
-        return range_totals(RollupState(definition, self._read(totals), self._read(queued)), spans)
-
-    def register_views(self, names: Mapping[str, str] | None = None) -> dict[str, str]:
-        """Expose levels to SQL, by default each as ``<rollup>_<level>``. Returns level to name.
+        coarser = definition.above(definition.finest)
+        with self.store.begin() as change:
+            parts = change.base.parts(self.name)
+            change.revise(self.name)
+            change.drop(totals_parts(parts, coarser) + queue_parts(parts, coarser))
+            rebuilt = coarser_totals(self.pinned(parts).state(definition.finest))
+            change.add(stage_partial(self.store, definition, rebuilt, is_total="true"))
 
-        The views follow every commit made through this rollup's store object. To pick up what
-        other processes have committed, call this again.
-        """
-        names = dict(names or self.definition.view_names)
-        shown: list[Part] | None = None
-
-        def refresh() -> None:
-            nonlocal shown
-            if (parts := self.store.snapshot().parts(self.name)) != shown:
-                shown = parts
-                for level, name in names.items():
-                    self.view(level).createOrReplaceTempView(quoted(name))
-
-        refresh()
-        self.store.after_commit(self.name, refresh)
-        return names
-
-    @property
-    def _notices_table(self) -> str:
-        return f"{self.name}-notices"
-
-    def _warn_of(self, noticed: Sequence[Part]) -> None:
-        if noticed:
+    def _declare(self, change: Transaction) -> None:
+        change.require_absent(self.name)
+        change.revise(self.name, definition=self.definition.to_dict())
+
+    def _not_yet_held(self, changes: DataFrame) -> DataFrame:
+        held = self.store.snapshot().held_ranges(self.name)
+        gaps = [f"batch_no NOT BETWEEN {first} AND {last}" for first, last in held]
+        return changes.where(" AND ".join(gaps)) if gaps else changes
+
+    def _stage_changes(self, changes: DataFrame, split_by: str | None = None) -> StagedChanges:
+        store, definition = self.store, self.definition
+
+        def stage_deltas() -> Staged:
+            if split_by is None:
+                return self.stage_deltas(net_deltas(signed_rows(changes), definition))
+            deltas = net_deltas(signed_rows(changes), definition, by=[split_by])
+            return stage_partial(store, definition, deltas, is_total="false", tag=split_by)
+
+        def stage_notices() -> Staged:
+            found = notices(changes, definition.checks)
+            if split_by is not None:
+                found = found.selectExpr("*", f"{split_by} AS {PART}")
+            return store.stage(self._notices_table, found)
+
+        staged = StagedChanges(*side_by_side(store.spark, [stage_deltas, stage_notices]))
+        for part in staged.notices.parts:
             logger.warning(
-                "rollup %s: some changes were refused or failed a check; see %s/%s",
+                "rollup %s: changes that were refused or failed a check are listed in %s",
                 self.name,
-                self.store.path,
-                self._notices_table,
+                store.location(part),
             )
-
-    def _declare(self, change: Transaction) -> None:
-        if change.get(self.name) is not None or self.name in change.base.schemas:
-            raise FileExistsError(f"{self.store.path} already has a table or rollup {self.name!r}")
-        definition = self.definition.to_dict()
-        change.set(self.name, {"definition": definition, "revision": 0, "buckets_are_cut": True})
-
-    def _revise(self, change: Transaction, **settings: bool) -> None:
-        """Claim the totals: of two transactions that change them, only the first commits."""
-        current = change.get(self.name)
-        change.set(self.name, {**current, **settings, "revision": current["revision"] + 1})
-
-    def _read(self, parts: Iterable[Part]) -> DataFrame:
-        return self.store.read(self.name, parts)
-
-    def _write(self, change: Transaction, partial: DataFrame, **layout) -> Staged:
-        staged = stage_partial(self.store, self.definition, partial, **layout)
-        change.add(self.name, staged.schema, staged.parts)
         return staged
 
-    def _state(self, snapshot: Snapshot, levels: Sequence[str]) -> RollupState:
-        return RollupState(
-            self.definition,
-            self._read(snapshot.parts(self.name, totals_prefixes(levels))),
-            self._read(snapshot.parts(self.name, queue_prefixes(levels))),
-        )
+    def _merge_parts(
+        self, change: Transaction, queued: list[Part], levels: list[str]
+    ) -> list[FlushReport]:
+        """Merge queue parts into just those parts of the totals that their deltas fall in."""
+        if not queued:
+            return [FlushReport(level) for level in levels]
+        flushed_totals = totals_parts(change.base.parts(self.name), levels)
+        touched = set()
+        for level in levels:
+            reached = [level, *levels_reached(self.definition, levels, level)]
+            candidates = totals_parts(flushed_totals, reached)
+            touched.update(touched_by(queue_parts(queued, [level]), candidates))
+        return self._merge(change, sorted(touched), self._read(queued), levels)
 
     def _merge(
         self, change: Transaction, totals: list[Part], deltas: DataFrame, levels: list[str]
     ) -> list[FlushReport]:
         """Replace ``totals`` with their sum with ``deltas``, and count what that did."""
-        self._revise(change)
-        change.drop(totals)
         merged = merge_queues(RollupState(self.definition, self._read(totals), deltas), levels)
         figures = [
             f"""array(
@@ -408,39 +338,18 @@ class Rollup:
             ) AS {quoted(level)}"""
             for level in levels
         ]
-        staged = self._write(
-            change,
+        staged = stage_partial(
+            self.store,
+            self.definition,
             merged,
             is_total=f"{GRAIN} IN ({literals(levels)})",
             gather=is_partitioned(self.definition),
             metrics=figures,
         )
+        change.revise(self.name)
+        change.drop(totals)
+        change.add(staged)
         return [
             FlushReport(level, prunes > 0, inserts, updates, prunes)
             for level, (inserts, updates, prunes) in staged.metrics.items()
         ]
-
-    def _live(
-        self, snapshot: Snapshot, parts: list[Part], levels: list[str], condition: str = "true"
-    ) -> DataFrame:
-        """Regroup the periods that have pending deltas; pass the others through unshuffled."""
-        definition = self.definition
-        totals = _labelled(parts, totals_prefixes(levels))
-        queued = _labelled(parts, queue_prefixes(definition.up_to(levels[-1])))
-        is_regular = snapshot.properties[self.name]["buckets_are_cut"]
-        unsettled = _touched_by(queued, totals) if is_regular else totals
-        settled = [part for part in totals if part not in unsettled]
-        result = finish(self._read(settled).where(condition), definition)
-        if queued or unsettled:
-            state = RollupState(definition, self._read(unsettled), self._read(queued))
-            result = result.unionByName(live_views(state.where(condition), levels))
-        return result
-
-
-def _labelled(parts: Iterable[Part], prefixes: tuple[str, ...]) -> list[Part]:
-    return [part for part in parts if part.label.startswith(prefixes)]
-
-
-def _touched_by(queued: Iterable[Part], totals: Iterable[Part]) -> list[Part]:
-    touched = {label for part in queued for label in part.touches}
-    return [part for part in totals if part.label in touched]

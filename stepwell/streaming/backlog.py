@@ -10,7 +10,7 @@ from stepwell.functions.sqltext import literals
 from stepwell.operators.changes import signed_rows
 from stepwell.plans.definition import DELTAS, GRAIN
 from stepwell.storage.rollup import FlushSchedule, Rollup
-from stepwell.storage.store import Batch
+from stepwell.storage.store import Batch, Staged
 from stepwell.streaming.deliveries import Trigger, for_each_delivery
 from stepwell.streaming.rollups import DEFAULT_FLUSH_SCHEDULE
 
@@ -30,12 +30,13 @@ def maintain_and_monitor(
         rollup.apply(delivery, batch)
         rollup.flush_due(flush_every)
         with rollup.store.begin() as change:
-            if not change.base.holds(table, batch):
-                change.record(table, batch)
-                number = (change.get(table) or {"samples": 0})["samples"] + 1
-                change.set(table, {"samples": number})
+            if change.claim(table, batch):
+                number = change.settings(table).get("samples", 0) + 1
+                change.revise(table, samples=number)
                 change.write(table, _sample(rollup, delivery, number))
 
+    no_changes = rollup.store.scan(Staged(table, changes.schema, []))
+    rollup.store.declare(table, _sample(rollup, no_changes, 0).schema)
     return for_each_delivery(changes, checkpoint, handle, trigger)
 
 

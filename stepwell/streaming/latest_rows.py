@@ -22,7 +22,7 @@ def upsert_latest(store: Store, table: str, changes: DataFrame) -> None:
     versions = row_versions(changes)
     shards = {row[0] for row in versions.selectExpr(_SHARD).distinct().collect()}
     with store.begin() as change:
-        change.set(table, {"revision": change.base.version})
+        change.revise(table)
         if touched := [part for part in change.base.parts(table) if part.label in shards]:
             change.drop(touched)
             versions = versions.unionByName(store.read(table, touched))
@@ -38,4 +38,5 @@ def track_latest(
     def handle(delivery: DataFrame, _: Batch) -> None:
         upsert_latest(store, table, delivery)
 
+    store.declare(table, row_versions(changes).schema)
     return for_each_delivery(changes, checkpoint, handle, trigger)

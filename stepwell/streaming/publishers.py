@@ -1,101 +1,117 @@
 """Publishing what each batch of a change stream did to a view.
 
-A delivery may hold several of the feed's batches, but must hold each one whole, and deliveries
-must come in order of ``batch_no``. What is published is committed together with the deltas.
+A delivery may hold several of the feed's batches, but should hold each one whole, and deliveries
+should come in order of ``batch_no``. What is published is committed together with the deltas.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stepwell.analytics.ranking import leaders
 from stepwell.functions.sqltext import quoted
-from stepwell.operators.aggregate import net_deltas
-from stepwell.operators.changes import batch_numbers, signed_rows
+from stepwell.operators.views import contributions
+from stepwell.storage.layout import queue_parts, touched_by
 from stepwell.storage.rollup import FlushSchedule, Rollup
+from stepwell.storage.rollup_reader import RollupReader
 from stepwell.storage.store import Batch
 from stepwell.streaming.deliveries import Trigger, for_each_delivery
 from stepwell.streaming.rollups import DEFAULT_FLUSH_SCHEDULE
 
 
-def changelog(rollup: Rollup, level: str, measure: str, changes: DataFrame) -> DataFrame:
-    """Each group whose count or sum a batch of ``changes`` would move, before and after it.
+class Publication(Protocol):
+    """Rows to publish for one batch, from the rollup before it and from its deltas alone."""
 
-    The columns are ``batch_no``, the group, ``old_<measure>`` and ``new_<measure>``; null and
-    absent values count as 0.
+    def __call__(self, before: RollupReader, batch: RollupReader) -> DataFrame: ...
+
+
+@dataclass(frozen=True)
+class Changelog:
+    """Each group whose count or sum a batch moved, with ``old_<measure>`` and ``new_<measure>``.
+
+    Null and absent values count as 0. Only the periods that the batch touches are read.
     """
-    groups, value = rollup.definition.group_columns, quoted(measure)
-    steps = net_deltas(signed_rows(changes), rollup.definition, level=level, by=["batch_no"])
-    same_group = " AND ".join(f"step.{name} <=> former.{name}" for name in groups)
-    moves = (
-        steps.where(f"{value} <> 0")
-        .alias("step")
-        .join(rollup.view(level).alias("former"), F.expr(same_group), "left")
-        .selectExpr(
-            "batch_no",
-            *(f"step.{name}" for name in groups),
-            f"step.{value} AS _move",
-            f"coalesce(former.{value}, 0) AS _start",
+
+    level: str
+    measure: str
+
+    def __call__(self, before: RollupReader, batch: RollupReader) -> DataFrame:
+        definition, value = before.definition, quoted(self.measure)
+        parts = before.parts()
+        nearby = before.pinned(
+            touched_by(batch.parts(), parts) + queue_parts(parts, definition.levels)
+        )
+        former = contributions(nearby.state(), [self.level]).selectExpr("*", "false AS _is_new")
+        moves = contributions(batch.state(), [self.level]).selectExpr("*", "true AS _is_new")
+        old, new = quoted(f"old_{self.measure}"), quoted(f"new_{self.measure}")
+        return (
+            former.unionByName(moves)
+            .groupBy(*definition.group_columns)
+            .agg(
+                F.expr(f"coalesce(sum({value}) FILTER (WHERE NOT _is_new), 0) AS {old}"),
+                F.expr(f"coalesce(sum({value}), 0) AS {new}"),
+            )
+            .where(f"{old} <> {new}")
         )
-    )
-    after = f"_start + sum(_move) OVER (PARTITION BY {', '.join(groups)} ORDER BY batch_no)"
-    return moves.selectExpr(
-        "batch_no",
-        *groups,
-        f"{after} - _move AS {quoted(f'old_{measure}')}",
-        f"{after} AS {quoted(f'new_{measure}')}",
-    )
 
 
-def leaderboard(rollup: Rollup, key: str, measure: str, places: int, changes: DataFrame) -> DataFrame:
-    """The keys with the highest positive total, over all time, after each batch of ``changes``.
+@dataclass(frozen=True)
+class Leaderboard:
+    """The non-null keys with the highest positive total after a batch, each with its ``place``.
 
-    A retraction can let any key into the lead, so all totals are kept and ranked, not a shortlist.
+    A retraction can let any key into the lead, so all totals are ranked, not a shortlist.
     """
-    coarsest = rollup.definition.in_order()[-1]
-    before = rollup.view(coarsest).select(key, measure)
-    steps = net_deltas(signed_rows(changes), rollup.definition, level=coarsest, by=["batch_no"])
-    boards = [steps.select("batch_no", key, measure).limit(0)]
-    for number in batch_numbers(changes):
-        so_far = before.unionByName(steps.where(f"batch_no <= {number}").select(key, measure))
-        boards.append(so_far.withColumn("batch_no", F.lit(number)))
-    totals = (
-        reduce(DataFrame.unionByName, boards)
-        .groupBy("batch_no", key)
-        .agg(F.sum(measure).alias(measure))
-        .where(f"{measure} > 0")
-    )
-    return leaders(totals, per="batch_no", key=key, measure=measure, places=places)
+
+    key: str
+    measure: str
+    places: int = 10
+
+    def __call__(self, before: RollupReader, batch: RollupReader) -> DataFrame:
+        key, value = quoted(self.key), quoted(self.measure)
+        after = before.pinned(before.parts() + batch.parts())
+        ranking = f"sort_array(collect_list(struct(-{value} AS lead, {key})))"
+        return (
+            contributions(after.state(), after.definition.in_order()[-1:])
+            .groupBy(key)
+            .agg(F.expr(f"sum({value}) AS {value}"))
+            .where(f"{key} IS NOT NULL AND {value} > 0")
+            .orderBy(F.desc(value), key)
+            .limit(self.places)
+            .selectExpr(f"posexplode({ranking}) AS (rank, leader)")
+            .selectExpr("rank + 1 AS place", f"leader.{key}", f"-leader.lead AS {value}")
+        )
 
 
 def maintain_and_publish(
     changes: DataFrame,
     rollup: Rollup,
+    publication: Publication,
     table: str,
-    describe: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     *,
     flush_every: FlushSchedule = DEFAULT_FLUSH_SCHEDULE,
     trigger: Trigger | None = None,
 ) -> StreamingQuery:
-    """Maintain ``rollup``, and append ``describe(delivery)`` to ``table`` exactly once for each.
-
-    ``describe`` sees the rollup as it was before the delivery. Bind the leading arguments of
-    :func:`changelog` or :func:`leaderboard` to get one.
-    """
-
-    def handle(delivery: DataFrame, batch: Batch) -> None:
-        if not rollup.holds(batch):
-            with rollup.store.begin() as change:
-                change.record(rollup.name, batch)
-                change.write(table, describe(delivery))
-                rollup.report(change, delivery)
-                rollup.enqueue(change, signed_rows(delivery))
+    """Maintain ``rollup``, and append the publication of each ``batch_no`` to ``table`` once."""
+
+    def published(number: int, before: RollupReader, batch: RollupReader) -> DataFrame:
+        return publication(before, batch).selectExpr(f"{number} AS batch_no", "*")
+
+    def handle(delivery: DataFrame, identity: Batch) -> None:
+        with rollup.store.begin() as change:
+            if change.claim(rollup.name, identity):
+                parts = change.base.parts(rollup.name)
+                for number, staged in rollup.stage_batches(delivery).items():
+                    batch = rollup.pinned(staged.deltas.parts)
+                    change.write(table, published(number, rollup.pinned(parts), batch))
+                    change.add(*staged)
+                    parts += staged.deltas.parts
         rollup.flush_due(flush_every)
 
+    nothing = rollup.pinned([])
+    rollup.store.declare(table, published(0, nothing, nothing).schema)
     return for_each_delivery(changes, checkpoint, handle, trigger)

@@ -18,7 +18,7 @@ def json_text(document: str, *path: str) -> str:
     schema = "STRING"
     for field in reversed(path):
         schema = f"STRUCT<{quoted(field)}: {schema}>"
-    return ".".join([decoded(document, schema), *map(quoted, path)])
+    return decoded(document, schema) + "".join(f"[{literal(field)}]" for field in path)
 
 
 def as_integer(text: str) -> str:

@@ -23,6 +23,20 @@ def event_table_upsert(
     return table.read().drop("file_name")
 
 
+def event_table_commit_views(
+    spark: SparkSession, data_dir: str, *, store_path: str | None = None
+) -> DataFrame:
+    """Merge the change feed into an event table that carries the commit rollup; return its views.
+
+    Table and rollup change in one commit, and the rollup retracts the rows that the table really
+    held, so the views are right even where the feed's old images are not.
+    """
+    table = event_table_copy(spark, data_dir, store_path)
+    rollup = table.add_rollup(replace(COMMITS_BY_REPO, keep_empty=False))
+    table.merge_changes(read_table(spark, data_dir, "event_changes"))
+    return rollup.views()
+
+
 def duplicate_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the events that repeated loads put into the event table more than once."""
     return repeated_events(read_table(spark, data_dir, "repo_events"))

@@ -1,6 +1,13 @@
 """The results of :mod:`stepwell.jobs.event_table`, recomputed in SQL for DuckDB."""
 
-from stepwell.jobs.shared_sql import NAMED_EVENTS, USABLE_CHANGES, cut
+from stepwell.jobs.shared_sql import (
+    COMMITS,
+    NAMED_EVENTS,
+    REPO_NAME,
+    USABLE_CHANGES,
+    at_grains,
+    cut,
+)
 
 MERGED_EVENTS = f"""
 WITH {USABLE_CHANGES}, deciding AS (
@@ -12,6 +19,11 @@ UNION ALL
 SELECT row_id, unnest(new_row) FROM deciding WHERE op <> 'DELETE'
 """
 
+COMMITS_OF_MERGED_EVENTS = f"WITH merged AS ({MERGED_EVENTS})" + at_grains(f"""
+SELECT $grain AS grain, type, {REPO_NAME} AS reponame, $bucket AS created_at,
+       sum({COMMITS})::BIGINT AS num_commits
+FROM merged GROUP BY ALL""")
+
 REPEATED_EVENTS = """
 SELECT github_id, count(*) AS copies,
        count(DISTINCT (type, public, created_at, actor, repo, org, payload)) AS versions,

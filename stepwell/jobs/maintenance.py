@@ -129,6 +129,26 @@ def truncate_aborts_transaction(
     )
 
 
+def type_counts_reconcile(
+    spark: SparkSession, data_dir: str, *, store_path: str | None = None
+) -> DataFrame:
+    """Check counts kept from the feed's images against the table's real rows, and repair them.
+
+    ``maintained`` is each month's count before the repair and ``countstar`` the count after it.
+    """
+    rollup = _caught_up(spark, data_dir, COUNTS_BY_TYPE, store_path)
+    rollup.flush()
+    events = read_table(spark, data_dir, "repo_events")
+    rollup.reconcile(table_after(events, read_table(spark, data_dir, "event_changes")))
+    return breakdown(rollup.state(), "countstar", ["monthly"]).selectExpr(
+        "type",
+        "created_at",
+        "coalesce(stored, 0) AS maintained",
+        "coalesce(queued, 0) AS correction",
+        "live AS countstar",
+    )
+
+
 def _caught_up(
     spark: SparkSession,
     data_dir: str,

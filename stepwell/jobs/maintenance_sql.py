@@ -1,5 +1,6 @@
 """The results of :mod:`stepwell.jobs.maintenance`, recomputed in SQL for DuckDB."""
 
+from stepwell.jobs.event_table_sql import MERGED_EVENTS
 from stepwell.jobs.shared_sql import (
     DAY_MONTH,
     SIGNED_HISTORY,
@@ -61,3 +62,14 @@ SELECT type, {cut("day")} AS created_at, sum(if(is_aborted, 0, sign))::BIGINT AS
        sum(if(is_aborted, sign, 0))::BIGINT AS withheld
 FROM history LEFT JOIN aborted USING (txn_id) GROUP BY ALL
 """
+
+RECONCILED_COUNTS = f"""
+WITH {SIGNED_HISTORY}, counted AS (
+    SELECT type, created_at, sign AS from_images, 0 AS from_rows FROM history
+    UNION ALL
+    SELECT type, created_at, 0, 1 FROM ({MERGED_EVENTS})
+)
+SELECT type, {cut("month")} AS created_at, sum(from_images)::BIGINT AS maintained,
+       sum(from_rows - from_images)::BIGINT AS correction, sum(from_rows)::BIGINT AS countstar
+FROM counted GROUP BY ALL
+"""

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from stepwell.functions.buckets import floor_time
 from stepwell.functions.sqltext import literal, literals, quoted
-from stepwell.operators.aggregate import combine, copy_to_levels, cut_to_grain, finish
-from stepwell.operators.views import STORED, RollupState
-from stepwell.plans.definition import GRAIN, RollupDefinition
+from stepwell.operators.aggregate import combine, copy_to_levels, cut_to_grain, finish, net_deltas
+from stepwell.operators.changes import added
+from stepwell.operators.views import STORED, RollupState, contributions
+from stepwell.plans.definition import DELTAS, GRAIN, RollupDefinition
 
 
 def disagreements(state: RollupState, measure: str) -> DataFrame:
@@ -43,6 +44,22 @@ def disagreements(state: RollupState, measure: str) -> DataFrame:
     )
 
 
+def corrections(state: RollupState, source: DataFrame) -> DataFrame:
+    """The deltas that would make the finest view agree with ``source``, as partial rows."""
+    definition = state.definition
+    if any(column.merge_function != "sum" for column in definition.accumulators):
+        raise ValueError(f"the sketches of rollup {definition.name!r} cannot be corrected")
+    sums = [quoted(column.name) for column in definition.accumulators if column.name != DELTAS]
+    undone = contributions(state, [definition.finest]).selectExpr(
+        GRAIN, *definition.group_columns, *(f"-{name} AS {name}" for name in sums), DELTAS
+    )
+    return (
+        combine(net_deltas(added(source), definition).unionByName(undone), definition)
+        .where(" OR ".join(f"{name} <> 0" for name in sums))
+        .withColumn(DELTAS, F.expr("1L"))
+    )
+
+
 def coarser_totals(state: RollupState) -> DataFrame:
     """Partial rows of every level above the finest, derived afresh from the finest totals."""
     definition = state.definition

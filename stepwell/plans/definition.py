@@ -194,5 +194,9 @@ class RollupDefinition:
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> RollupDefinition:
         """The definition that a stored or hand-written JSON object describes."""
-        measures = {name: measure_from_dict(form) for name, form in settings["measures"].items()}
-        return cls(**{**settings, "measures": measures})
+        try:
+            forms = settings.get("measures", {})
+            measures = {name: measure_from_dict(form) for name, form in forms.items()}
+            return cls(**{**settings, "measures": measures})
+        except (TypeError, ValueError) as problem:
+            raise InvalidDefinition(str(problem)) from problem

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stepwell.functions.json_values import as_integer, decoded
-from stepwell.functions.sqltext import bind, evaluated_once, literal
+from stepwell.functions.sqltext import bind, literal
 from stepwell.sources.tables import EVENT_FIELDS, JSON_FIELDS
 
 SKIPPED = "nul_escape"
@@ -26,6 +26,9 @@ _TIME_PATTERN = (
     r"\A((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
 
+# How the text of a JSON number, object, array or boolean can begin.
+_NON_STRING_PATTERN = r"""\A(?:[-0-9{\["]|true\z|false\z)"""
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the event's eight columns, ``reason`` and ``field`` to rows that have a ``line``.
@@ -33,30 +36,33 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a good line. Otherwise it is the first that applies of ``nul_escape``,
     ``malformed``, ``missing_field`` and ``bad_value``; ``field`` names the culprit of the last two.
     """
-    typed = lines.selectExpr("*", f"{evaluated_once(_top_level_fields())} AS _fields").selectExpr(
-        "*",
-        f"""inline(array(struct(
-            {as_integer("_fields.id")} AS github_id,
-            if({_is_string("type")}, _fields.type, NULL) AS type,
-            CASE _fields.public WHEN 'true' THEN true WHEN 'false' THEN false END AS public,
-            try_cast(
-                regexp_extract(_fields.created_at, {literal(_TIME_PATTERN)}, 1) AS TIMESTAMP_NTZ
-            ) AS created_at,
-            {", ".join(f"{_json_of(name)} AS {name}" for name in JSON_FIELDS)}
-        )))""",
-    )
-    missing = _first_null({name: f"_fields.{name}" for name in _REQUIRED})
+    event = f"""struct(
+        {as_integer("fields.id")} AS github_id,
+        if({_is_string("type")}, fields.type, NULL) AS type,
+        CASE fields.public WHEN 'true' THEN true WHEN 'false' THEN false END AS public,
+        try_cast(regexp_extract(fields.created_at, {literal(_TIME_PATTERN)}, 1) AS TIMESTAMP_NTZ)
+            AS created_at,
+        {", ".join(f"{_json_of(name)} AS {name}" for name in JSON_FIELDS)},
+        CASE WHEN contains(line, {literal(NUL_ESCAPE)}) THEN '{SKIPPED}'
+             WHEN fields IS NULL THEN 'malformed' END AS _unparsed,
+        {_first_null({name: f"fields.{name}" for name in _REQUIRED})} AS _missing
+    )"""
     unreadable = _first_null(_REQUIRED)
-    is_skipped = f"contains(line, {literal(NUL_ESCAPE)})"
-    reason = f"""CASE
-        WHEN {is_skipped} THEN '{SKIPPED}'
-        WHEN _fields IS NULL THEN 'malformed'
-        WHEN {missing} IS NOT NULL THEN 'missing_field'
+    reason = f"""coalesce(_unparsed, CASE
+        WHEN _missing IS NOT NULL THEN 'missing_field'
         WHEN {unreadable} IS NOT NULL THEN 'bad_value'
-    END"""
-    field = f"if({is_skipped} OR _fields IS NULL, NULL, coalesce({missing}, {unreadable}))"
-    return typed.selectExpr(
-        *lines.columns, *EVENT_FIELDS, f"{reason} AS reason", f"{field} AS field"
+    END)"""
+    may_quote_a_brace = " OR ".join(
+        f"contains(line, {literal(opening)})" for opening in ('"{', r'"\u007')
+    )
+    event = bind("may_quote_a_brace", may_quote_a_brace, event)
+    # As a generator this runs once per line, whichever filters and projections follow.
+    parsed = lines.selectExpr("*", f"inline(array({bind('fields', _top_level_fields(), event)}))")
+    return parsed.selectExpr(
+        *lines.columns,
+        *EVENT_FIELDS,
+        f"{reason} AS reason",
+        f"if(_unparsed IS NULL, coalesce(_missing, {unreadable}), NULL) AS field",
     )
 
 
@@ -73,29 +79,21 @@ def _top_level_fields() -> str:
     return f"if(is_valid_utf8(line), {bind('pair', elements, sole_object)}, NULL)"
 
 
-def _reparsed(name: str) -> str:
-    return f"variant_get(try_parse_json(line), '$.{name}')"
-
-
 def _is_string(name: str) -> str:
-    """Whether a non-null field was a JSON string, asking the parser only where its text is unclear."""
-    text = f"_fields.{name}"
-    may_quote_a_brace = " OR ".join(
-        f"contains(line, {literal(opening)})" for opening in ('"{', r'"\u007')
-    )
-    return rf"""CASE
-        WHEN NOT {text} RLIKE r'\A(?:[-0-9{{\["]|true\z|false\z)' THEN true
-        WHEN startswith({text}, '{{') AND NOT ({may_quote_a_brace}) THEN false
-        ELSE schema_of_variant({_reparsed(name)}) <=> 'STRING'
+    """Whether a non-null field was a JSON string; the parser is asked only if its text is unclear."""
+    return f"""CASE
+        WHEN startswith(fields.{name}, '{{') AND NOT may_quote_a_brace THEN false
+        WHEN NOT fields.{name} RLIKE {literal(_NON_STRING_PATTERN)} THEN true
+        ELSE schema_of_variant(variant_get(try_parse_json(line), '$.{name}')) <=> 'STRING'
     END"""
 
 
 def _json_of(name: str) -> str:
     """A field as JSON text: null if it is absent, and the text ``null`` for a JSON null."""
     return f"""CASE
-        WHEN _fields.{name} IS NULL THEN if(map_contains_key(_fields, '{name}'), 'null', NULL)
-        WHEN {_is_string(name)} THEN regexp_extract(to_json(array(_fields.{name})), '(?s)".*"', 0)
-        ELSE _fields.{name}
+        WHEN fields.{name} IS NULL THEN if(map_contains_key(fields, '{name}'), 'null', NULL)
+        WHEN {_is_string(name)} THEN regexp_extract(to_json(array(fields.{name})), '(?s)".*"', 0)
+        ELSE fields.{name}
     END"""
 
 

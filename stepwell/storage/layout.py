@@ -93,12 +93,15 @@ def stage_partial(
 
     # Measuring after the last shuffle counts each row once even if earlier stages are rerun.
     observation = Observation()
-    reach = f"struct({PART}, {_touched_totals(definition)})"
-    reaches = f"collect_set(if({is_total}, NULL, {reach})) AS _reaches"
+    day = f"CAST({quoted(definition.bucket)} AS DATE)" if is_partitioned(definition) else "0"
+    queued_day = f"if({is_total}, NULL, struct({PART}, {GRAIN}, {day} AS day)) AS _queued_day"
+    reach = f"struct(queued.{PART}, {_touched_totals(definition, 'queued')})"
+    reaches = f"array_distinct(transform(collect_set(_queued_day), queued -> {reach})) AS _reaches"
     columns = [quoted(column.name) for column in definition.accumulators if column.name != DELTAS]
     staged = store.stage(
         definition.name,
-        rows.observe(observation, *map(F.expr, [reaches, *metrics]))
+        rows.selectExpr("*", queued_day)
+        .observe(observation, *map(F.expr, [reaches, *metrics]))
         .selectExpr(
             GRAIN,
             *definition.group_columns,
@@ -121,10 +124,13 @@ def _period(definition: RollupDefinition, time: str) -> str:
     return period_label(definition.partition_unit, time) if is_partitioned(definition) else "'all'"
 
 
-def _touched_totals(definition: RollupDefinition) -> str:
-    """For a queued delta, the labels of the totals that it falls in at each level."""
+def _touched_totals(definition: RollupDefinition, queued: str) -> str:
+    """The labels of the totals, one per level, in which deltas of a grain and day fall."""
     labels = []
     for level in definition.levels:
-        bucket = f"if({GRAIN} = '{level}', {quoted(definition.bucket)}, {definition.cut(level)})"
+        bucket = day = f"{queued}.day"
+        if is_partitioned(definition):
+            cut = start_of(definition.unit(level), f"CAST({day} AS TIMESTAMP_NTZ)")
+            bucket = f"if({queued}.{GRAIN} = '{level}', {day}, CAST({cut} AS DATE))"
         labels.append(f"'totals.{level}.' || {_period(definition, bucket)}")
     return f"array({', '.join(labels)})"

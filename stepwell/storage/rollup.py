@@ -14,7 +14,7 @@ from stepwell.functions.sqltext import literals, quoted
 from stepwell.operators.aggregate import cascade, combine, net_deltas
 from stepwell.operators.changes import notices, signed_rows
 from stepwell.operators.flush import levels_reached, merge_queues
-from stepwell.operators.repair import coarser_totals
+from stepwell.operators.repair import coarser_totals, corrections
 from stepwell.operators.views import STORED, RollupState
 from stepwell.plans.definition import DELTAS, GRAIN, RollupDefinition
 from stepwell.storage.layout import (
@@ -278,6 +278,19 @@ class Rollup(RollupReader):
             rebuilt = coarser_totals(self.pinned(parts).state(definition.finest))
             change.add(stage_partial(self.store, definition, rebuilt, is_total="true"))
 
+    def reconcile(self, source: DataFrame) -> DataFrame:
+        """Queue, and return, the deltas that make the views agree with the rows of ``source``.
+
+        This repairs the damage of lost changes and wrong old images. ``source`` must hold exactly
+        the changes that the rollup was meant to have by now.
+        """
+        with self.store.begin() as change:
+            finest = self.pinned(change.base.parts(self.name)).state(self.definition.finest)
+            staged = self.stage_deltas(corrections(finest, source))
+            change.revise(self.name)
+            change.add(staged)
+        return self.pinned(staged.parts).pending()
+
     def _declare(self, change: Transaction) -> None:
         change.require_absent(self.name)
         change.revise(self.name, definition=self.definition.to_dict())

@@ -57,14 +57,13 @@ def heavy_hitters(source: DataFrame, key: str, time: str, unit: str, share: floa
     tolerance = share / 4
     tracked = math.ceil(2 * _FREQUENT_ITEMS_ERROR / tolerance)
     reportable = math.ceil(2 / share) + 1
+    sketch = f"approx_top_k(item, {reportable}, {tracked})"
     return (
         source.selectExpr(f"{start_of(unit, time)} AS {time}", f"{key} AS item")
         .groupBy(time)
         .agg(
             F.expr("count(item) AS total"),
-            F.expr(
-                f"approx_top_k(item, {reportable}, {tracked}) FILTER (WHERE item IS NOT NULL) AS top"
-            ),
+            F.expr(f"{sketch} FILTER (WHERE item IS NOT NULL) AS top"),
         )
         .selectExpr(time, "total", "inline(top) AS (item, estimate)")
         .where(f"estimate >= total * {share - tolerance}D")

@@ -43,7 +43,8 @@ def weekly_rhythm_forecast(
     smoothed = profiles.selectExpr(
         "*", "coalesce(hour_mean, level) * coalesce(day_mean, level) / level AS smooth"
     )
-    noise_share = f"try_divide(avg(slot_noise) {overall}, avg(pow(slot_mean - smooth, 2)) {overall})"
+    difference = f"avg(pow(slot_mean - smooth, 2)) {overall}"
+    noise_share = f"try_divide(avg(slot_noise) {overall}, {difference})"
     weighed = smoothed.selectExpr("*", f"greatest(1 - {noise_share}, 0) AS trust")
     return weighed.where(held_out).selectExpr(
         key,

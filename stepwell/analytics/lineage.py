@@ -56,6 +56,7 @@ def fork_trees(events: DataFrame, commits: DataFrame) -> DataFrame:
     """
     forks = tree_roots(fork_parents(events)).toDF("reponame", "root_repo", "depth")
     roots = forks.selectExpr("root_repo AS reponame", "root_repo", "0L AS depth").distinct()
+    # With plain equality Spark would filter the totals for null names, parsing each name twice.
     return (
         forks.unionByName(roots)
         .alias("member")

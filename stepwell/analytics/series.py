@@ -26,10 +26,10 @@ class Series:
     measure: str
 
     @classmethod
-    def summed(cls, view: DataFrame, key: str, time: str, measure: str) -> Series:
-        """Add a view up over all its other keys, leaving out sums that are null."""
-        totals = view.groupBy(key, time).agg(F.sum(measure).alias(measure))
-        return cls(totals.where(f"{measure} IS NOT NULL"), key, time, measure)
+    def summed(cls, rows: DataFrame, key: str, time: str, measure: str) -> Series:
+        """Add the non-null values of a measure up per key and time."""
+        known = rows.where(f"{measure} IS NOT NULL")
+        return cls(known.groupBy(key, time).agg(F.sum(measure).alias(measure)), key, time, measure)
 
     def trailing_sum(self, position: str, first: int, last: int = 0) -> str:
         """The key's sum from ``first`` through ``last`` positions before each row, 0 if none."""

@@ -8,6 +8,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from stepwell.storage.event_table import EventTable
 from stepwell.storage.rollup import Rollup
 from stepwell.storage.store import ConcurrentChange, Store
 from stepwell.streaming.archives import ingest_arrivals
+from stepwell.streaming.deliveries import UNTIL_CAUGHT_UP
 from stepwell.streaming.rollups import DEFAULT_FLUSH_SCHEDULE
 
 PRESETS = {
@@ -58,7 +60,7 @@ def load(options: argparse.Namespace) -> DataFrame:
 
 def watch(options: argparse.Namespace) -> None:
     """Load archives as they arrive in a folder."""
-    trigger = {"availableNow": True} if options.once else {"processingTime": options.interval}
+    trigger = UNTIL_CAUGHT_UP if options.once else {"processingTime": options.interval}
     ingest_arrivals(
         options.folder,
         ArchiveLoader(_event_table(options)),
@@ -94,7 +96,7 @@ def apply(options: argparse.Namespace) -> None:
 def flush(options: argparse.Namespace) -> None:
     """Merge a rollup's queued deltas into its totals."""
     rollup = Rollup.open(_store(options), options.rollup)
-    for report in rollup.flush(*options.levels, wait=options.wait):
+    for report in rollup.flush(*options.levels, since=options.since, wait=options.wait):
         print(json.dumps(report._asdict()))
 
 
@@ -170,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
 
     flushing = add(flush, store=store, rollup="name of the rollup")
     flushing.add_argument("levels", nargs="*", help="levels to flush; all by default")
-    flushing.add_argument("--wait", action="store_true", help="redo the flush if another overtakes it")
+    flushing.add_argument("--since", type=datetime.fromisoformat, help="leave older deltas queued")
+    flushing.add_argument("--wait", action="store_true", help="retry if another flush wins")
 
     querying = add(sql, store=store, query="a query on views named <rollup>_<level>")
 

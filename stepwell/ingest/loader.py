@@ -19,7 +19,7 @@ from stepwell.sources.archive_folder import Archives, list_folder, read_archives
 from stepwell.sources.archive_names import FILE_HOUR, DayRange
 from stepwell.sources.tables import EVENT_FIELDS
 from stepwell.storage.event_table import EventTable
-from stepwell.storage.store import Staged, Transaction
+from stepwell.storage.store import ConcurrentChange, Snapshot, Staged, Transaction
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +32,12 @@ FILES_PER_COMMIT = 4096
 """Enough files to occupy a large cluster, and the most work that a stopped load has to redo."""
 
 _MOST_NAMES_TO_BROADCAST = 100_000
+_MOST_LEDGER_PARTS = 24
+
+_IS_SETTLED = """listed.file_name = tried.file_name AND (
+    tried.status = 'loaded'
+    OR listed.file_bytes = tried.file_bytes AND listed.modified_ms = tried.modified_ms
+)"""
 
 
 class ArchiveLoader:
@@ -62,8 +68,8 @@ class ArchiveLoader:
 
     def ledger(self) -> DataFrame:
         """One row per attempt to load a file. Later attempts have a higher ``load_no``."""
-        parts = self._store.snapshot().parts(self._ledger_table)
-        return self._store.scan(Staged(self._ledger_table, StructType.fromDDL(LEDGER_SCHEMA), parts))
+        name, schema = self._ledger_table, StructType.fromDDL(LEDGER_SCHEMA)
+        return self._store.scan(Staged(name, schema, self._store.snapshot().parts(name)))
 
     def load_days(self, folder: str, days: DayRange, *, again: bool = False) -> None:
         """Load a folder's archives of a range of days.
@@ -78,21 +84,22 @@ class ArchiveLoader:
 
         A file that failed before is tried again only if its size or modification time is new.
         """
+        loads = self._loads_in(self._store.snapshot())
         if not again:
-            settled = F.expr("""
-                listed.file_name = tried.file_name AND (
-                    tried.status = 'loaded'
-                    OR (listed.file_bytes, listed.modified_ms) = (tried.file_bytes, tried.modified_ms)
-                )""")
-            listing = listing.alias("listed").join(self.ledger().alias("tried"), settled, "left_anti")
+            tried = self.ledger().alias("tried")
+            listing = listing.alias("listed").join(tried, F.expr(_IS_SETTLED), "left_anti")
         # Only names and sizes are collected, as Spark itself does to plan a scan of the folder.
-        files = listing.selectExpr(
-            f"coalesce(CAST({FILE_HOUR} AS STRING), file_name)", "file_name", "file_bytes"
-        ).collect()
-        files.sort()
+        order = f"coalesce(CAST({FILE_HOUR} AS STRING), file_name)"
+        files = sorted(listing.selectExpr(order, "file_name", "file_bytes").collect())
         for first in range(0, len(files), self.files_per_commit):
             sizes = {name: size for _, name, size in files[first : first + self.files_per_commit]}
-            self.load(read_archives(self._store.spark, folder, sizes))
+            with self._store.begin() as change:
+                if self._loads_in(change.base) != loads:
+                    raise ConcurrentChange("another load may have taken the same files; run again")
+                self.stage(change, read_archives(self._store.spark, folder, sizes))
+            loads += 1
+        if len(self._store.snapshot().parts(self._ledger_table)) > _MOST_LEDGER_PARTS:
+            self._store.compact(self._ledger_table)
 
     def load(self, archives: Archives) -> DataFrame:
         """Load archives in one commit, and return the rows that were added to the table."""
@@ -120,14 +127,21 @@ class ArchiveLoader:
         finally:
             judged.unpersist()
 
-    def _record_outcomes(self, change: Transaction, files: DataFrame, judged: DataFrame) -> DataFrame:
+    def _loads_in(self, snapshot: Snapshot) -> int:
+        return snapshot.settings.get(self._ledger_table, {}).get("loads", 0)
+
+    def _record_outcomes(
+        self, change: Transaction, files: DataFrame, judged: DataFrame
+    ) -> DataFrame:
         """Write the ledger's new rows, and return the names of the files that load."""
         outcomes = file_outcomes(files, judged)
         if self._timed:
             outcomes = _with_seconds(outcomes, judged)
+        load_no = self._loads_in(change.base) + 1
+        change.revise(self._ledger_table, loads=load_no)
         tally = Observation()
         entries = (
-            outcomes.selectExpr("*", f"{change.base.version + 1}L AS load_no")
+            outcomes.selectExpr("*", f"{load_no}L AS load_no")
             .to(StructType.fromDDL(LEDGER_SCHEMA))
             .observe(tally, F.expr("count(1) AS files"), F.expr("count(error) AS failed"))
         )
@@ -173,7 +187,7 @@ def _with_clock(judged: DataFrame) -> DataFrame:
 
 
 def _with_seconds(outcomes: DataFrame, judged: DataFrame) -> DataFrame:
-    """Add the time from a file's first line to its last in each task, plus that of its gzip test."""
+    """Add the time of a file's gzip test and from its first line to its last in each task."""
     parsing = (
         judged.groupBy("file_name", "task")
         .agg(F.expr("max(nanos) - min(nanos) AS nanos"))

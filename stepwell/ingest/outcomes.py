@@ -39,12 +39,13 @@ def file_outcomes(files: DataFrame, judged: DataFrame) -> DataFrame:
         F.expr("count(1) AS lines"), F.expr("min(line_id) AS first_line")
     )
     is_bad = f"reason <> '{SKIPPED}'"
+    description = "concat_ws(': ', reason, field)"
     tallies = kinds.groupBy("file_name").agg(
         F.expr(f"sum(lines) FILTER (WHERE reason = '{SKIPPED}') AS skipped"),
         F.expr(f"sum(lines) FILTER (WHERE reason IS NULL OR {is_bad}) AS others"),
-        F.expr(f"min_by(concat_ws(': ', reason, field), first_line) FILTER (WHERE {is_bad}) AS fault"),
+        F.expr(f"min_by({description}, first_line) FILTER (WHERE {is_bad}) AS fault"),
     )
-    status = "CASE WHEN NOT intact THEN 'damaged' WHEN fault IS NULL THEN 'loaded' ELSE 'rejected' END"
+    status = "if(intact, if(fault IS NULL, 'loaded', 'rejected'), 'damaged')"
     return files.join(tallies, "file_name", "left").selectExpr(
         *files.columns,
         f"{status} AS status",

@@ -79,7 +79,7 @@ def archive_append_to_events(
     last_day: str = LAST_DAY,
     store_path: str | None = None,
 ) -> DataFrame:
-    """Append archives to a copy of the event table, repeats included, and show its growth by day."""
+    """Append archives, repeats included, to a copy of the event table; show its growth by day."""
     table = event_table_copy(spark, data_dir, store_path)
     former_last_id = table.last_id
     days = DayRange.parse(first_day, last_day)

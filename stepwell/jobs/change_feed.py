@@ -14,7 +14,7 @@ from stepwell.operators.transactions import refusals_in_context
 from stepwell.plans.measures import SIGN
 from stepwell.plans.presets import COUNTS_BY_TYPE
 from stepwell.sources.tables import read_table
-from stepwell.storage.store import Store
+from stepwell.storage.store import PART, Store
 
 
 def change_deltas(
@@ -46,8 +46,11 @@ def change_netting(
 ) -> DataFrame:
     """Collapse each row's run of changes into one and store those, so that rollups do less work."""
     netted = net_changes(read_table(spark, data_dir, "event_changes"))
-    Store(spark, store_path).append("net-changes", netted.where("op <> 'NONE'"))
-    return netted.selectExpr(
+    store = Store(spark, store_path)
+    staged = store.stage("net-changes", netted.selectExpr("*", f"op <> 'NONE' AS {PART}"))
+    with store.begin() as change:
+        change.add(staged.only(lambda part: part.label == "true"))
+    return store.scan(staged).selectExpr(
         "row_id",
         "op AS net_op",
         "changes",

@@ -25,11 +25,10 @@ from stepwell.functions.events import ACTOR_LOGIN, COMMITS, REPO_NAME, owner_of
 from stepwell.functions.sqltext import evaluated_once
 from stepwell.jobs.inputs import commit_state
 from stepwell.operators.aggregate import roll_up_level
-from stepwell.operators.views import live_view, range_totals
+from stepwell.operators.views import contributions
 from stepwell.plans.definition import RollupDefinition
 from stepwell.plans.measures import Count, DistinctEstimate, Measure, Sum
 from stepwell.plans.presets import ALL_TIME_COMMITS, COMMITS_BY_REPO, COUNTS_BY_TYPE, DAY_MONTH
-from stepwell.plans.ranges import Span
 from stepwell.sources.tables import read_table
 from stepwell.storage.rollup import Rollup
 from stepwell.storage.store import Store
@@ -40,8 +39,8 @@ FIRST_HOUR, LAST_HOUR = datetime(2023, 11, 1), datetime(2024, 3, 27, 23)
 
 def top_repos_monthly(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
     """Rank each month's busiest repositories by commits, from the live monthly view."""
-    view = live_view(commit_state(spark, data_dir), "monthly")
-    totals = Series.summed(view, "reponame", "created_at", "num_commits").rows
+    commits = _live_commits(spark, data_dir, "monthly")
+    totals = Series.summed(commits, "reponame", "created_at", "num_commits").rows
     return leaders(totals, per="created_at", key="reponame", measure="num_commits", places=places)
 
 
@@ -75,8 +74,8 @@ def hourly_volume_forecast(
 
 def repo_running_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart each repository's daily commits with a seven-day and a running total."""
-    view = live_view(commit_state(spark, data_dir), "daily")
-    daily = Series.summed(view, "reponame", "created_at", "num_commits")
+    commits = _live_commits(spark, data_dir, "daily")
+    daily = Series.summed(commits, "reponame", "created_at", "num_commits")
     return running_totals(daily, days=7).withColumnsRenamed(
         {"recent": "commits_7d", "running": "running_commits"}
     )
@@ -84,8 +83,8 @@ def repo_running_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup the live monthly view by owner, and compare each month with the one before."""
-    view = live_view(commit_state(spark, data_dir), "monthly")
-    owned = view.selectExpr("*", f"{owner_of('reponame')} AS owner")
+    commits = _live_commits(spark, data_dir, "monthly")
+    owned = commits.selectExpr("*", f"{owner_of('reponame')} AS owner")
     monthly = Series.summed(owned, "owner", "created_at", "num_commits")
     return month_over_month(monthly).withColumnRenamed("previous", "previous_commits")
 
@@ -167,8 +166,8 @@ def approx_busiest_repos(spark: SparkSession, data_dir: str, *, share: float = 0
 
 def repo_rename_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow chains of renames, so that commits stored under old and new names read together."""
-    all_time = range_totals(commit_state(spark, data_dir), [Span("monthly", None, None)])
-    commits = all_time.groupBy("reponame").agg(F.sum("num_commits").alias("num_commits"))
+    months = _live_commits(spark, data_dir, "monthly")
+    commits = months.groupBy("reponame").agg(F.sum("num_commits").alias("num_commits"))
     return rename_families(read_table(spark, data_dir, "event_changes"), commits)
 
 
@@ -178,6 +177,11 @@ def fork_tree_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return fork_trees(events, roll_up_level(events, ALL_TIME_COMMITS, "overall"))
 
 
+def _live_commits(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
+    """The rows behind a live view. Summing them directly saves the shuffle of the view itself."""
+    return contributions(commit_state(spark, data_dir), [level])
+
+
 def _hourly_counts(spark: SparkSession, data_dir: str) -> Series:
     counts = roll_up_level(read_table(spark, data_dir, "repo_events"), COUNTS_BY_TYPE, "hourly")
     return Series(counts, key="type", time="created_at", measure="countstar")

@@ -63,7 +63,8 @@ WITH {COMMIT_STATE}, pending AS (
     SELECT grain, 1 AS attempt, bool_or(stored) AS is_stored, count(*) FILTER (NOT stored) AS deltas
     FROM state GROUP BY grain, type, reponame, created_at HAVING deltas > 0
 ), attempts AS (
-    SELECT grain, unnest([1, 2]) AS attempt FROM unnest(['hourly', 'daily', 'monthly']) grains(grain)
+    SELECT grain, unnest([1, 2]) AS attempt
+    FROM unnest(['hourly', 'daily', 'monthly']) grains(grain)
 )
 SELECT grain, attempt, count(deltas) > 0 AS flushed, count(*) FILTER (NOT is_stored) AS inserts,
        count(*) FILTER (is_stored) AS updates, coalesce(sum(deltas), 0)::BIGINT AS prunes

@@ -40,7 +40,7 @@ def cascade_rebuild(
 def commit_queue_compaction(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
-    """Replace the queue with one net row per group; ``queue_rows`` counts the rows it stands for."""
+    """Replace the queue with one net row per group; ``queue_rows`` counts the rows it replaces."""
     store = _store_with_copy(spark, data_dir, "commit_queue", store_path)
     state = commit_state(spark, data_dir)
     compacted = one_row_per_group(state.queue, state.definition).selectExpr(

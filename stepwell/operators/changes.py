@@ -6,11 +6,12 @@ the source's columns. Any other columns describe the change and are carried alon
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from stepwell.functions.sqltext import literal, quoted
+from stepwell.plans.definition import RollupDefinition
 from stepwell.plans.measures import SIGN
 
 REFUSAL_REASON = """CASE
@@ -21,6 +22,7 @@ REFUSAL_REASON = """CASE
 END"""
 """Why a change cannot be applied; null if it can. A truncation names no rows to retract."""
 
+_IMAGES = ("old_row", "new_row")
 _SIGNS = "CASE op WHEN 'INSERT' THEN array(1) WHEN 'DELETE' THEN array(-1) ELSE array(-1, 1) END"
 
 
@@ -61,6 +63,21 @@ def signed_rows(changes: DataFrame) -> DataFrame:
     )
 
 
+def narrow_images(changes: DataFrame, definitions: Sequence[RollupDefinition]) -> DataFrame:
+    """Drop the image fields that none of the rollups uses.
+
+    A stream needs this because Spark does not prune a source's columns across ``foreachBatch``.
+    """
+    fields = changes.schema["new_row"].dataType.names
+    used = [quoted(name) for name in fields if any(each.may_use(name) for each in definitions)]
+    images = [
+        f"if({image} IS NULL, NULL, struct({', '.join(f'{image}.{name}' for name in used)})) "
+        f"AS {image}"
+        for image in _IMAGES
+    ]
+    return changes.selectExpr(f"* EXCEPT ({', '.join(_IMAGES)})", *images) if used else changes
+
+
 def failed_check(checks: Mapping[str, str]) -> str:
     """The name of the first condition that holds for a row; null if none does."""
     names = [f"if({condition}, {literal(name)}, NULL)" for name, condition in checks.items()]
@@ -83,5 +100,5 @@ def notices(changes: DataFrame, checks: Mapping[str, str]) -> DataFrame:
 
 
 def _describing_columns(changes: DataFrame) -> list[str]:
-    taken = {"old_row", "new_row", *changes.schema["new_row"].dataType.names}
+    taken = {*_IMAGES, *changes.schema["new_row"].dataType.names}
     return [quoted(name) for name in changes.columns if name not in taken]

@@ -29,7 +29,7 @@ def running_accumulators(by_batch: DataFrame, definition: RollupDefinition) -> D
 def view_after_each_batch(
     source: DataFrame, changes: DataFrame, definition: RollupDefinition, level: str
 ) -> DataFrame:
-    """The whole view of ``level`` as it stood after each ``batch_no``, from one pass of the data."""
+    """The whole view of ``level`` as it stood after each ``batch_no``, without replaying any."""
     start = net_deltas(added(source), definition, level=level)
     steps = net_deltas(signed_rows(changes), definition, level=level, by=["batch_no"])
     states = running_accumulators(start.unionByName(steps, allowMissingColumns=True), definition)

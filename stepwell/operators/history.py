@@ -95,18 +95,16 @@ def audit_images(table: DataFrame, changes: DataFrame) -> DataFrame:
         "op",
         f"if(op = 'INSERT', NULL, {before}) AS claimed",
         f"if(op = 'DELETE', NULL, {after}) AS outcome",
-        "shiftright(change_id, 16) AS block",
     )
-    linked = with_previous(
-        steps,
-        "previous",
-        "struct(outcome)",
-        group="row_id",
-        order=[["batch_no", "block"], ["change_id"]],
+    # Change ids are unique, so each of the two inner tiers has at most 65,536 rows per window.
+    tiers = [["batch_no", "change_id >> 32"], ["change_id >> 16"], ["change_id"]]
+    linked = with_previous(steps, "previous", "struct(outcome)", group="row_id", order=tiers)
+    # Only a row's first change needs the table. The others join on a scattered key and ignore it.
+    wanted_id = F.expr("id = if(previous IS NULL, row_id, xxhash64(change_id))")
+    stored = table.selectExpr("id", f"{digest(fields)} AS stored")
+    with_prior = linked.join(stored, wanted_id, "left").selectExpr(
+        "*", "if(previous IS NULL, stored, previous.outcome) AS prior"
     )
-    later = linked.where("previous IS NOT NULL").selectExpr("*", "previous.outcome AS prior")
-    stored = table.selectExpr("id AS row_id", f"{digest(fields)} AS prior")
-    first = linked.where("previous IS NULL").join(stored, "row_id", "left")
     verdict = """CASE
         WHEN op = 'INSERT' THEN if(prior IS NULL, 'ok', 'duplicate_insert')
         WHEN prior IS NULL THEN 'unknown_row'
@@ -114,6 +112,4 @@ def audit_images(table: DataFrame, changes: DataFrame) -> DataFrame:
         WHEN claimed = outcome THEN 'no_change'
         ELSE 'ok'
     END"""
-    return later.unionByName(first).selectExpr(
-        "change_id", "batch_no", "row_id", "op", f"{verdict} AS verdict"
-    )
+    return with_prior.selectExpr("change_id", "batch_no", "row_id", "op", f"{verdict} AS verdict")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
@@ -37,26 +38,21 @@ def with_previous(
 ) -> DataFrame:
     """Add ``lag(value) OVER (PARTITION BY group ORDER BY ...)`` as ``name``, safe against skew.
 
-    ``order`` gives the sort columns in tiers, most significant first; the last tier must make rows
-    unique. Rows that agree on all other tiers form a block and find their predecessors within it.
-    Only each block's first row goes on to the next tier, taking the block's last value along.
+    ``order`` gives the sort expressions in tiers, most significant first; the last tier must make
+    rows unique. Rows that agree on all other tiers form a block and find their predecessors within
+    it. Only each block's first row is still open at the next tier, where it stands for its block.
+    Settled rows are scattered, so no window holds more than the members of one block.
     """
-    settled = []
-    open_rows = rows.selectExpr("*", f"{value} AS _closing")
+    scatter = f"xxhash64({', '.join(order[-1])})"
+    rows = rows.selectExpr("*", f"{value} AS _closing", f"NULL AS {name}", "NULL AS _settled")
     for tier in reversed(range(len(order))):
-        block = [group, *(column for columns in order[:tier] for column in columns)]
-        window = Window.partitionBy(*block).orderBy(*order[tier])
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        linked = open_rows.withColumns(
-            {
-                name: F.lag("_closing").over(window),
-                "_place": F.row_number().over(window),
-                "_closing": F.last("_closing").over(whole),
-            }
+        block = ", ".join([group, "_settled", *chain.from_iterable(order[:tier])])
+        window = f"PARTITION BY {block} ORDER BY {', '.join(order[tier])}"
+        whole_block = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        rows = rows.selectExpr(
+            f"* EXCEPT (_closing, {name}, _settled)",
+            f"last(_closing) OVER ({window} {whole_block}) AS _closing",
+            f"if(_settled IS NULL, lag(_closing) OVER ({window}), {name}) AS {name}",
+            f"if(row_number() OVER ({window}) > 1, {scatter}, _settled) AS _settled",
         )
-        settled.append(linked.where("_place > 1") if tier else linked)
-        open_rows = linked.where("_place = 1")
-    result, *others = settled
-    for other in others:
-        result = result.unionByName(other)
-    return result.drop("_closing", "_place")
+    return rows.drop("_closing", "_settled")

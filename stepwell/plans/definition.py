@@ -145,6 +145,16 @@ class RollupDefinition:
             stored.append(Accumulator(ROWS, f"sum({SIGN})"))
         return [*stored, Accumulator(DELTAS, "count(1)")]
 
+    def may_use(self, column: str) -> bool:
+        """False only if no expression can refer to a source column, judging by their text."""
+        texts = [
+            *self.keys.values(),
+            self.bucket_source or self.bucket,
+            *self.measure_inputs,
+            *self.checks.values(),
+        ]
+        return "`" in column or any("*" in text or column.lower() in text.lower() for text in texts)
+
     def cut(self, level: str) -> str:
         """The expression that takes the bucket column to the start of its bucket at ``level``."""
         cut = self.levels[level]

@@ -80,7 +80,7 @@ def _top_level_fields() -> str:
 
 
 def _is_string(name: str) -> str:
-    """Whether a non-null field was a JSON string; the parser is asked only if its text is unclear."""
+    """Whether a non-null field was a JSON string. The parser is asked only in case of doubt."""
     return f"""CASE
         WHEN startswith(fields.{name}, '{{') AND NOT may_quote_a_brace THEN false
         WHEN NOT fields.{name} RLIKE {literal(_NON_STRING_PATTERN)} THEN true

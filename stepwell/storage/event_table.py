@@ -189,13 +189,14 @@ class EventTable:
         side_by_side(self.store.spark, [write_rows, *self._rollup_writes(change, signed)])
 
     def _write(self, change: Transaction, rows: DataFrame, *, gather: bool = False) -> Staged:
-        rows = rows.to(StructType.fromDDL(SCHEMA)).selectExpr("*", f"{self._period(change)} AS {PART}")
+        typed = rows.to(StructType.fromDDL(SCHEMA))
+        rows = typed.selectExpr("*", f"{self._period(change)} AS {PART}")
         if gather:
             rows = rows.hint("rebalance", PART)
         written = Observation()
         staged = self.store.stage(self.name, rows.observe(written, F.expr("max(id) AS last_id")))
-        staged = staged._replace(parts=[part._replace(touches=(part.label,)) for part in staged.parts])
-        change.add(staged)
+        parts = [part._replace(touches=(part.label,)) for part in staged.parts]
+        change.add(staged._replace(parts=parts))
         last_id = max(change.settings(self.name)["last_id"], written.get["last_id"] or 0)
         change.revise(self.name, last_id=last_id)
         return staged

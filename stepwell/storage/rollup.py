@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,8 +18,10 @@ from stepwell.operators.flush import levels_reached, merge_queues
 from stepwell.operators.repair import coarser_totals, corrections
 from stepwell.operators.views import STORED, RollupState
 from stepwell.plans.definition import DELTAS, GRAIN, RollupDefinition
+from stepwell.plans.ranges import enclosing_span
 from stepwell.storage.layout import (
     is_partitioned,
+    may_hold,
     queue_parts,
     stage_partial,
     tag_of,
@@ -56,6 +59,10 @@ class StagedChanges(NamedTuple):
     deltas: Staged
     notices: Staged
 
+    def tagged(self, tag: str) -> StagedChanges:
+        """The share of one batch."""
+        return StagedChanges(*(staged.only(lambda part: tag_of(part) == tag) for staged in self))
+
 
 @dataclass(frozen=True)
 class PendingFlush:
@@ -140,7 +147,8 @@ class Rollup(RollupReader):
         self._declare(change)
         totals = cascade(source, self.definition)
         gather = is_partitioned(self.definition)
-        change.add(stage_partial(self.store, self.definition, totals, is_total="true", gather=gather))
+        staged = stage_partial(self.store, self.definition, totals, is_total="true", gather=gather)
+        change.add(staged)
 
     def apply(
         self, changes: DataFrame, batch: Batch | None = None, *, strict: bool = False
@@ -206,37 +214,35 @@ class Rollup(RollupReader):
         """Write the deltas and notices of every ``batch_no``, in order, for transactions to add."""
         everything = self._stage_changes(changes, split_by="batch_no")
         tags = {tag_of(part) for staged in everything for part in staged.parts}
-        return {
-            int(tag): StagedChanges(
-                *(
-                    staged._replace(parts=[part for part in staged.parts if tag_of(part) == tag])
-                    for staged in everything
-                )
-            )
-            for tag in sorted(tags, key=int)
-        }
+        return {int(tag): everything.tagged(tag) for tag in sorted(tags, key=int)}
 
     def notices(self) -> DataFrame:
         """Refused changes and images that failed a check, from all batches applied so far."""
         return self.store.read(self._notices_table)
 
-    def prepare_flush(self, *levels: str) -> PendingFlush:
+    def prepare_flush(self, *levels: str, since: datetime | None = None) -> PendingFlush:
         """Do the work of :meth:`flush` on the deltas queued now, without committing it."""
         levels = self.definition.in_order(levels)
         change = self.store.begin()
         queued = queue_parts(change.base.parts(self.name), levels)
         change.drop(queued)
-        return PendingFlush(self.name, change, self._merge_parts(change, queued, levels))
+        return PendingFlush(self.name, change, self._merge_parts(change, queued, levels, since))
 
-    def flush(self, *levels: str, wait: bool = False) -> list[FlushReport]:
+    def flush(
+        self, *levels: str, since: datetime | None = None, wait: bool = False
+    ) -> list[FlushReport]:
         """Merge the queues of the given levels, or of all, into their totals.
 
-        What a level merges becomes pending for the next coarser one. An empty queue writes
-        nothing. If another flush gets in first, this one is skipped, or with ``wait`` redone.
+        What a level merges becomes pending for the next coarser one. An empty queue writes nothing.
+
+        Args:
+            since: Leave the deltas of earlier buckets queued, so that a trickle of late rows does
+                not make every flush rewrite the whole history.
+            wait: If another flush gets in first, redo this one rather than skip it.
         """
         while True:
             try:
-                return self.prepare_flush(*levels).commit()
+                return self.prepare_flush(*levels, since=since).commit()
             except ConcurrentChange:
                 if not wait:
                     logger.info("rollup %s: skipped a flush that another one overtook", self.name)
@@ -325,18 +331,29 @@ class Rollup(RollupReader):
         return staged
 
     def _merge_parts(
-        self, change: Transaction, queued: list[Part], levels: list[str]
+        self,
+        change: Transaction,
+        queued: list[Part],
+        levels: list[str],
+        since: datetime | None = None,
     ) -> list[FlushReport]:
         """Merge queue parts into just those parts of the totals that their deltas fall in."""
         if not queued:
             return [FlushReport(level) for level in levels]
-        flushed_totals = totals_parts(change.base.parts(self.name), levels)
+        definition, deltas = self.definition, self._read(queued)
+        totals = totals_parts(change.base.parts(self.name), levels)
+        if since is not None:
+            spans = [enclosing_span(definition, level, since, None) for level in levels]
+            totals = [part for part in totals if any(may_hold(definition, part, s) for s in spans)]
+            is_recent = spans[0].holds(quoted(definition.bucket))
+            held_back = deltas.where(f"({is_recent}) IS NOT TRUE")
+            change.add(self.stage_deltas(combine(held_back, definition)))
+            deltas = deltas.where(is_recent)
         touched = set()
         for level in levels:
-            reached = [level, *levels_reached(self.definition, levels, level)]
-            candidates = totals_parts(flushed_totals, reached)
-            touched.update(touched_by(queue_parts(queued, [level]), candidates))
-        return self._merge(change, sorted(touched), self._read(queued), levels)
+            reached = totals_parts(totals, [level, *levels_reached(definition, levels, level)])
+            touched.update(touched_by(queue_parts(queued, [level]), reached))
+        return self._merge(change, sorted(touched), deltas, levels)
 
     def _merge(
         self, change: Transaction, totals: list[Part], deltas: DataFrame, levels: list[str]
@@ -359,10 +376,11 @@ class Rollup(RollupReader):
             gather=is_partitioned(self.definition),
             metrics=figures,
         )
-        change.revise(self.name)
-        change.drop(totals)
-        change.add(staged)
-        return [
+        reports = [
             FlushReport(level, prunes > 0, inserts, updates, prunes)
             for level, (inserts, updates, prunes) in staged.metrics.items()
         ]
+        change.revise(self.name, last_flush=[report._asdict() for report in reports])
+        change.drop(totals)
+        change.add(staged)
+        return reports

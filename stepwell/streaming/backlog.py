@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stepwell.functions.sqltext import literals
-from stepwell.operators.changes import signed_rows
+from stepwell.operators.changes import narrow_images, signed_rows
 from stepwell.plans.definition import DELTAS, GRAIN
 from stepwell.storage.rollup import FlushSchedule, Rollup
 from stepwell.storage.store import Batch, Staged
@@ -37,7 +36,8 @@ def maintain_and_monitor(
 
     no_changes = rollup.store.scan(Staged(table, changes.schema, []))
     rollup.store.declare(table, _sample(rollup, no_changes, 0).schema)
-    return for_each_delivery(changes, checkpoint, handle, trigger)
+    needed = narrow_images(changes, [rollup.definition])
+    return for_each_delivery(needed, checkpoint, handle, trigger)
 
 
 def backlog_report(rollup: Rollup) -> DataFrame:
@@ -58,7 +58,7 @@ def backlog_report(rollup: Rollup) -> DataFrame:
         GRAIN, "received - new_deltas AS merged", "first_change AS oldest_pending"
     )
     return (
-        samples.withColumn("merged", F.expr("if(pending_deltas > 0, received - pending_deltas, NULL)"))
+        samples.selectExpr("*", "received - nullif(pending_deltas, 0) AS merged")
         .join(deliveries, [GRAIN, "merged"], "left")
         .selectExpr(
             "delivery_no",
@@ -81,11 +81,12 @@ def _sample(rollup: Rollup, delivery: DataFrame, number: int) -> DataFrame:
     """One row per level, from a single aggregate over the delivery and the queues."""
     arrived = signed_rows(delivery).select("changed_at")
     rows = rollup.state().queue.select(GRAIN, DELTAS).unionByName(arrived, allowMissingColumns=True)
+    up_to = rollup.definition.up_to
     levels = [
         f"""struct(
             '{level}' AS {GRAIN},
             count_if({GRAIN} = '{level}') AS queue_rows,
-            coalesce(sum(if({GRAIN} IN ({literals(rollup.definition.up_to(level))}), {DELTAS}, 0)), 0)
+            coalesce(sum({DELTAS}) FILTER (WHERE {GRAIN} IN ({literals(up_to(level))})), 0)
                 AS pending_deltas
         )"""
         for level in rollup.definition.levels

@@ -11,7 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from stepwell.storage.store import Batch
 
 Trigger = Mapping[str, Any]
-"""Arguments for ``DataStreamWriter.trigger``, such as ``{"availableNow": True}``."""
+"""Arguments for ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``."""
+
+UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
+"""Handle what has arrived so far, then stop."""
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stepwell.functions.sqltext import quoted
+from stepwell.operators.changes import narrow_images
 from stepwell.operators.views import contributions
 from stepwell.storage.layout import queue_parts, touched_by
 from stepwell.storage.rollup import FlushSchedule, Rollup
@@ -114,4 +115,5 @@ def maintain_and_publish(
 
     nothing = rollup.pinned([])
     rollup.store.declare(table, published(0, nothing, nothing).schema)
-    return for_each_delivery(changes, checkpoint, handle, trigger)
+    needed = narrow_images(changes, [rollup.definition])
+    return for_each_delivery(needed, checkpoint, handle, trigger)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import filterfalse
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stepwell.operators.changes import added
+from stepwell.operators.changes import added, narrow_images
 from stepwell.storage.rollup import FlushSchedule, Rollup
 from stepwell.storage.store import Batch
 from stepwell.streaming.deliveries import Trigger, for_each_delivery
@@ -30,11 +32,17 @@ def maintain_deferred(
     """
 
     def handle(delivery: DataFrame, batch: Batch) -> None:
-        for rollup in rollups:
-            rollup.apply(delivery, batch)
-            rollup.flush_due(flush_every)
+        if len(rollups) > 1:
+            delivery.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for rollup in rollups:
+                rollup.apply(delivery, batch)
+                rollup.flush_due(flush_every)
+        finally:
+            delivery.unpersist()
 
-    return for_each_delivery(changes, checkpoint, handle, trigger)
+    needed = narrow_images(changes, [rollup.definition for rollup in rollups])
+    return for_each_delivery(needed, checkpoint, handle, trigger)
 
 
 def maintain_eagerly(
@@ -45,4 +53,5 @@ def maintain_eagerly(
     def handle(delivery: DataFrame, batch: Batch) -> None:
         rollup.absorb(added(delivery), batch)
 
-    return for_each_delivery(new_rows, checkpoint, handle, trigger)
+    needed = new_rows.drop(*filterfalse(rollup.definition.may_use, new_rows.columns))
+    return for_each_delivery(needed, checkpoint, handle, trigger)

@@ -33,7 +33,13 @@ TIMES = [
     )
 ]
 TYPES = ["PushEvent", "PushEvent", "PushEvent", "PushEvent ", "pushevent", "", "ForkEvent"]
-NAMES = ["a/x", "a/x", "a/x", "A/x", "a/x ", "b/y/z", "plain", "", "/", "é/1", "é/1", "😀", "￠"]
+# Two spellings of one letter, and two names whose order differs between UTF-8 and UTF-16.
+UNICODE_NAMES = ["\u00e9/1", "e\u0301/1", "\U0001f600", "\uffe0"]
+NAMES = ["a/x", "a/x", "a/x", "A/x", "a/x ", "b/y/z", "plain", "", "/", *UNICODE_NAMES]
+PRICES = [1.005, -1.005, 2.675, 0.1, None, float("nan"), 1e15, -1e15, 9.5e14, float("inf")]
+REFS = ["refs/heads/main", "refs/heads/Main", "refs/tags/v1", "x", "", None]
+OPS = ["INSERT", "UPDATE", "UPDATE", "DELETE"] * 6 + ["TRUNCATE", "insert", ""]
+LAGS = [timedelta(hours=hours) for hours in (1, 24, 168)]
 SIZES = [0, 1, 2, 3, 5, 1000, -1, -1001, "7", "-4", None, 2.0, 1.5, "", "n/a", True, [1], 2**63]
 NOT_OBJECTS = [None, "null", "[]", '"text"', "", "{broken", "{}", "{'name': 'a/x'}"]
 
@@ -50,8 +56,14 @@ def write_odd_tables(folder):
         "archive_lines": lines,
         "commit_totals": _commit_rows(random),
         "commit_queue": _commit_rows(random),
-        "daily_counts_cached": [(date(2024, 1, 1), 5), (date(2024, 1, 2), 0), (date(2024, 3, 10), 1)],
-        "daily_counts_queue": [(random.choice(TIMES).date(), random.choice([1, -1])) for _ in range(60)],
+        "daily_counts_cached": [
+            (date(2024, 1, 1), 5),
+            (date(2024, 1, 2), 0),
+            (date(2024, 3, 10), 1),
+        ],
+        "daily_counts_queue": [
+            (random.choice(TIMES).date(), random.choice([1, -1])) for _ in range(60)
+        ],
         "rollup_definitions": _requests(),
         "events": [
             (1, random.choice([*TIMES, None]), 1, random.choice([*TYPES, None]), 1.0, props)
@@ -59,9 +71,7 @@ def write_odd_tables(folder):
         ],
         "orders": [
             (key, 1, random.choice(["F", "f", None]), price, random.choice([*TIMES, None]), None)
-            for key, price in enumerate(
-                [1.005, -1.005, 2.675, 0.1, None, float("nan"), 1e15, -1e15, 9.5e14, float("inf")] * 5
-            )
+            for key, price in enumerate(PRICES * 5)
         ],
     }
     for name, rows in tables.items():
@@ -89,7 +99,7 @@ def _event(random):
         "payload": _document(
             random,
             distinct_size=random.choice(SIZES),
-            ref=random.choice(["refs/heads/main", "refs/heads/Main", "refs/tags/v1", "x", "", None]),
+            ref=random.choice(REFS),
             forkee=random.choice([{"full_name": random.choice([*NAMES, *names])}] * 9 + ["x"]),
             nested={"distinct_size": 99},
         ),
@@ -105,7 +115,7 @@ def _changes(random, events):
     )
     changes = []
     for batch_no, change_id in positions:
-        op = random.choice(["INSERT", "UPDATE", "UPDATE", "DELETE"] * 6 + ["TRUNCATE", "insert", ""])
+        op = random.choice(OPS)
         row_id = random.choice([0, random.randrange(-30, 200), random.randrange(-30, 200)])
         old = current.get(row_id) if random.random() < 0.8 else _event(random)
         new = random.choice([_event(random)] * 6 + [old, None])
@@ -117,7 +127,7 @@ def _changes(random, events):
                 "change_id": change_id,
                 "batch_no": batch_no,
                 "txn_id": random.choice([0, random.randrange(90), random.randrange(90)]),
-                "changed_at": random.choice(TIMES[-5:]) + timedelta(hours=random.choice([1, 24, 168])),
+                "changed_at": random.choice(TIMES[-5:]) + random.choice(LAGS),
                 "op": op,
                 "row_id": None if random.random() < 0.05 else row_id,
                 "old_row": old,
@@ -169,17 +179,19 @@ def _archives(random):
     texts += [(name, text) for name, bad_lines in faults.items() for text in bad_lines]
     random.shuffle(texts)
     files = [
-        (name, random.choice(TIMES), name not in damaged) for name in [*filled, "2024-03-30-0.json.gz"]
+        (name, random.choice(TIMES), name not in damaged)
+        for name in [*filled, "2024-03-30-0.json.gz"]
     ]
     return files, [(line_id, name, text) for line_id, (name, text) in enumerate(texts)]
 
 
 def _requests():
-    day, star = ["day"], ["*"]
+    day, far_apart = ["day"], ["minute", "quarter"]
+    star, commits = ["*"], ["payload.distinct_size"]
     return [
         ("plain", ["type", "public"], None, ["hour", "year"], ["h", "y"], star, None, "n"),
-        ("odd name`", ["org.a.b c", "org.a.b c"], None, day, [None], None, ["payload.distinct_size"], None),
-        ("clashing", ["repo.name"], ["created_at"], ["minute", "quarter"], ["x", "X"], [], ["type"], "n"),
+        ("odd name`", ["org.a.b c", "org.a.b c"], None, day, [None], None, commits, None),
+        ("clashing", ["repo.name"], ["created_at"], far_apart, ["x", "X"], [], ["type"], "n"),
         ("keyless", None, [], day, ["daily"], star, [], "grain"),
         ("levels_out_of_step", [], None, day, None, star, None, "n"),
         ("names_out_of_step", None, ["a"], day, day, star, None, "n"),

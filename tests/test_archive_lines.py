@@ -102,7 +102,9 @@ def test_only_exact_names_are_archives(spark):
     assert lookup(found) == {(name,): verdict for name, verdict in verdicts.items()}
 
 
-@pytest.mark.parametrize(("last", "hours"), [("2024-03-11", 48), ("2024-03-10", 24), ("2024-03-08", 0)])
+@pytest.mark.parametrize(
+    ("last", "hours"), [("2024-03-11", 48), ("2024-03-10", 24), ("2024-03-08", 0)]
+)
 def test_every_day_of_a_range_has_24_hours(spark, last, hours):
     expected = expected_archives(spark, DayRange.parse("2024-03-10", last))
     assert expected.select("file_name").distinct().count() == hours

@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from stepwell import ArchiveLoader, DayRange, EventTable, Store, load_folder
+from stepwell import ArchiveLoader, ConcurrentChange, DayRange, EventTable, Store, load_folder
 from stepwell.ingest.reports import hourly_report, latest_attempts, throughput_report
 from stepwell.plans.presets import COMMITS_BY_REPO
 from stepwell.sources.archive_folder import read_archives
@@ -104,6 +104,16 @@ def test_a_stopped_load_resumes_without_losing_or_repeating(spark, folder, table
     assert table.store.snapshot().version == version
 
 
+def test_a_load_that_another_overtakes_stops_rather_than_repeats(folder, table):
+    put(folder, {hour: gzipped([line(hour)]) for hour in (1, 2)})
+    rivals = [lambda: load_folder(folder, table, DAY, DAY)]
+    table.store.after_commit("rival", lambda: rivals and rivals.pop()())
+
+    with pytest.raises(ConcurrentChange):
+        ArchiveLoader(table, files_per_commit=1).load_days(folder, DAYS)
+    assert loaded_ids(table) == [1, 2]
+
+
 def test_a_failed_file_is_tried_again_only_once_it_has_changed(folder, table):
     put(folder, {0: gzipped([line(1)])[:-3], 1: gzipped([""])})
     load_folder(folder, table, DAY, DAY)
@@ -118,7 +128,7 @@ def test_a_failed_file_is_tried_again_only_once_it_has_changed(folder, table):
 
 
 def test_loading_again_repeats_events_unless_only_new_ones_are_wanted(folder, table):
-    put(folder, {10: gzipped([line(1, type="Later")]), 9: gzipped([line(1, type="First"), line(1)])})
+    put(folder, {10: gzipped([line(1)]), 9: gzipped([line(1, type="First"), line(1)])})
     merging = ArchiveLoader(table, new_events_only=True)
     merging.load_days(folder, DAYS)
     merging.load_days(folder, DAYS, again=True)

@@ -46,11 +46,13 @@ def test_keys_are_named_by_their_text_unless_named():
 def test_definitions_survive_json():
     measures = {"a": Average("x"), "b": DistinctEstimate("y", precision=10), "c": Touches("z")}
     for definition in (COMMITS_BY_REPO, DAILY_COUNTS, replace(COUNTS_BY_TYPE, measures=measures)):
-        assert RollupDefinition.from_dict(json.loads(json.dumps(definition.to_dict()))) == definition
+        stored = json.dumps(definition.to_dict())
+        assert RollupDefinition.from_dict(json.loads(stored)) == definition
 
 
 @pytest.mark.parametrize(
-    "fault", [{"measures": {"n": {"kind": "Median"}}}, {"measures": {"n": {"kind": "Sum"}}}, {"x": 1}]
+    "fault",
+    [{"measures": {"n": {"kind": "Median"}}}, {"measures": {"n": {"kind": "Sum"}}}, {"x": 1}],
 )
 def test_faulty_json_definitions_are_refused(fault):
     with pytest.raises(InvalidDefinition):

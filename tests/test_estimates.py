@@ -85,7 +85,7 @@ def test_busiest_repositories_are_all_found(spark, tables):
 
 
 def test_heavy_hitters_stand_out_of_more_keys_than_the_sketch_holds(spark):
-    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 WHEN id % 200 = 2 THEN -3 ELSE id END"
+    key = "if(id % 3 = 0, -1, if(id % 50 = 1, -2, if(id % 200 = 2, -3, id)))"
     source = spark.range(300_000).selectExpr(f"{key} AS key", "TIMESTAMP_NTZ '2024-01-05' AS time")
     found = heavy_hitters(source, "key", "time", "month", 0.01)
 

@@ -8,7 +8,7 @@ from stepwell import Rollup, roll_up
 from stepwell.jobs import change_feed, dashboards, definitions, flushing
 from stepwell.jobs.inputs import commit_state
 from stepwell.operators.aggregate import net_deltas
-from stepwell.operators.changes import signed_rows
+from stepwell.operators.changes import narrow_images, signed_rows
 from stepwell.operators.views import live_views
 from stepwell.plans.presets import COMMITS_BY_REPO, COUNTS_BY_TYPE
 from stepwell.sources.archive_lines import parse_lines
@@ -48,6 +48,18 @@ def test_deltas_read_only_the_image_fields_they_use(spark, sample_tables):
     assert shuffles(plan) == 1
 
 
+def test_narrowed_images_leave_unused_fields_in_the_files(spark, sample_tables):
+    changes = read_table(spark, sample_tables, "event_changes")
+    (schema,) = read_schemas(final_plan(narrow_images(changes, [COUNTS_BY_TYPE])))
+    assert "created_at" in schema
+    assert "payload" not in schema
+
+
+def test_the_feed_audit_scans_each_table_once(spark, sample_tables):
+    plan = final_plan(change_feed.change_feed_audit(spark, sample_tables))
+    assert len(read_schemas(plan)) == 2
+
+
 def test_three_live_views_share_two_scans_and_one_shuffle(spark, sample_tables):
     plan = final_plan(live_views(commit_state(spark, sample_tables)))
     assert (len(read_schemas(plan)), shuffles(plan)) == (2, 1)

@@ -79,7 +79,8 @@ def grand_total(rollup, level="monthly"):
 
 
 @pytest.mark.parametrize(
-    ("definition", "expected"), [(LIVE_COMMITS, MONTHLY), (COMMITS_BY_REPO, MONTHLY_WITH_EMPTY_GROUPS)]
+    ("definition", "expected"),
+    [(LIVE_COMMITS, MONTHLY), (COMMITS_BY_REPO, MONTHLY_WITH_EMPTY_GROUPS)],
 )
 @pytest.mark.parametrize("flushes", [[None] * 4, ["hourly", "daily", "hourly", "monthly"]])
 def test_views_follow_a_known_sequence(spark, store, definition, expected, flushes):
@@ -125,6 +126,21 @@ def test_a_flush_rewrites_only_the_periods_it_touches(spark, commits):
     assert replaced == {"totals.hourly.2015-02-01", "totals.daily.2015-02-01"}
 
 
+def test_a_flush_can_leave_late_deltas_queued_and_old_periods_alone(spark, commits):
+    times = ["2015-01-20", "2015-02-09 23:00", "2015-02-10 06:10", None]
+    commits.apply(inserts(spark, *(event(time, commits=1) for time in times)))
+    before, views = set(commits.parts()), bag(commits.views())
+
+    reports = commits.flush(since=at("2015-02-10 06:30"))
+
+    assert [report.prunes for report in reports] == [1, 1, 1]
+    assert not [part for part in before - set(commits.parts()) if "2015-01" in part.label]
+    assert commits.pending().count() == 3
+    assert bag(commits.views()) == views
+    commits.flush()
+    assert bag(commits.totals()) == views
+
+
 def test_a_week_that_starts_in_the_month_before_is_merged_there(spark, store):
     weekly = replace(LIVE_COMMITS, levels={"daily": "day", "weekly": "week"})
     rollup = Rollup.create(store, weekly, events_frame(spark, [event("2024-01-30", commits=1)]))
@@ -165,7 +181,8 @@ def test_truncation_is_reported_and_empties_nothing(spark, commits):
 
 
 def test_strict_mode_refuses_the_whole_batch(spark, commits):
-    batch = changes_frame(spark, [change(new=event("2015-02-10", commits=5)), change(op="TRUNCATE")])
+    insert = change(new=event("2015-02-10", commits=5))
+    batch = changes_frame(spark, [insert, change(op="TRUNCATE")])
     with pytest.raises(RefusedChanges, match="truncate"):
         commits.apply(batch, Batch(1), strict=True)
 
@@ -191,8 +208,11 @@ def test_an_overtaken_flush_is_skipped_or_redone(spark, commits, monkeypatch, wa
     commits.flush("hourly")
     commits.apply(inserts(spark, event("2015-02-11", commits=1)))
     prepare = commits.prepare_flush
-    monkeypatch.setattr(commits, "prepare_flush", lambda level: stale.pop() if stale else prepare(level))
 
+    def stale_at_first(*levels, **settings):
+        return stale.pop() if stale else prepare(*levels, **settings)
+
+    monkeypatch.setattr(commits, "prepare_flush", stale_at_first)
     (report,) = commits.flush("hourly", wait=wait)
 
     assert report.flushed == wait
@@ -250,7 +270,8 @@ def test_a_range_read_returns_whole_buckets_and_skips_other_periods(spark, commi
 def test_range_totals_mix_levels_and_include_pending_deltas(spark, commits):
     commits.apply(inserts(spark, event("2015-02-20", commits=100)))
     commits.flush("hourly")
-    commits.apply(inserts(spark, *(event(f"2015-03-02 0{hour}:00", commits=1000) for hour in (4, 5))))
+    times = ["2015-03-02 04:00", "2015-03-02 05:00"]
+    commits.apply(inserts(spark, *(event(time, commits=1000) for time in times)))
 
     assert lookup(commits.total_between(at("2015-01-31 23:00"), at("2015-03-02 05:00"))) == {
         ("PushEvent", "a/x"): 1107,
@@ -303,7 +324,9 @@ def test_a_user_function_is_called_for_backfill_and_changes(spark, store):
     def initial(texts: pd.Series) -> pd.Series:
         return texts.str[0]
 
-    definition = replace(COUNTS_BY_TYPE, keys={"letter": "initial(type)"}, functions={"initial": initial})
+    definition = replace(
+        COUNTS_BY_TYPE, keys={"letter": "initial(type)"}, functions={"initial": initial}
+    )
     rollup = Rollup.create(store, definition, events_frame(spark, BACKFILL[:4]))
     rollup.apply(inserts(spark, event("2015-01-02", "WikiEvent")))
     assert lookup(rollup.view("monthly")) == {("P", JANUARY): 3, ("W", JANUARY): 2}

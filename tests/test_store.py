@@ -33,7 +33,7 @@ def test_tables_change_together_on_commit(spark, store):
 def test_a_failed_job_commits_nothing(spark, store):
     store.append("numbers", spark.range(2))
     with pytest.raises(PySparkException):
-        store.replace("numbers", spark.range(9).selectExpr("if(id = 8, raise_error('no'), id) AS id"))
+        store.replace("numbers", spark.range(9).where("id < 8 OR raise_error('planned failure')"))
     assert ids(store.read("numbers")) == [0, 1]
 
 
@@ -44,6 +44,17 @@ def test_a_frame_keeps_its_snapshot(spark, store):
     assert (ids(earlier), ids(store.read("numbers"))) == ([0, 1], [5])
 
 
+def test_appends_may_add_columns_but_not_retype_them(spark, store):
+    store.append("numbers", spark.range(1))
+    store.append("numbers", spark.range(1, 2).selectExpr("id", "'new' AS note"))
+    with pytest.raises(ValueError, match="id:bigint"):
+        store.append("numbers", spark.range(1).selectExpr("'text' AS id"))
+    store.compact("numbers")
+
+    assert sorted(map(tuple, store.read("numbers").collect())) == [(0, None), (1, "new")]
+    assert len(store.snapshot().parts("numbers")) == 1
+
+
 def test_concurrent_appends_all_arrive(spark, store):
     def append(number):
         Store(spark, store.path).append("numbers", spark.range(number, number + 1))

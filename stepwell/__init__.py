@@ -8,6 +8,7 @@ from stepwell.plans.measures import Average, Count, DistinctEstimate, Sum, Touch
 from stepwell.session import build_session
 from stepwell.sources.archive_names import DayRange
 from stepwell.storage.event_table import EventTable
+from stepwell.storage.latest_rows import LatestRows
 from stepwell.storage.rollup import FlushReport, RefusedChanges, Rollup
 from stepwell.storage.store import Batch, ConcurrentChange, Store
 
@@ -22,6 +23,7 @@ __all__ = [
     "EventTable",
     "FlushReport",
     "InvalidDefinition",
+    "LatestRows",
     "RefusedChanges",
     "Rollup",
     "RollupDefinition",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stepwell.operators.skew import with_group_aggregate
+from stepwell.operators.skew import with_group_aggregates
 from stepwell.storage.scratch import materialize
 
 _BOTH_DIRECTIONS = (
@@ -72,8 +72,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
     neighbours = edges.selectExpr(_BOTH_DIRECTIONS)
     return (
-        with_group_aggregate(
-            neighbours, "smallest", "min", "neighbour", group="node", spread_by="neighbour"
+        with_group_aggregates(
+            neighbours, group="node", spread_by="neighbour", smallest=("min", "neighbour")
         )
         .where("neighbour > node")
         .selectExpr("neighbour AS high", "least(node, smallest) AS low")
@@ -83,7 +83,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     return (
-        with_group_aggregate(edges, "smallest", "min", "low", group="high", spread_by="low")
+        with_group_aggregates(edges, group="high", spread_by="low", smallest=("min", "low"))
         .selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
         .distinct()
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stepwell.analytics.graphs import connected_components, tree_roots
 from stepwell.functions.events import FORK_NAME, REPO_NAME
 from stepwell.functions.json_values import json_text
+from stepwell.operators.skew import with_group_aggregates
 from stepwell.storage.scratch import materialize
 
 
@@ -22,18 +23,13 @@ def rename_families(changes: DataFrame, commits: DataFrame) -> DataFrame:
         f"{json_text('new_row.repo', 'name')} AS new_name",
     )
     members = connected_components(renames).toDF("reponame", "family")
-    families = (
-        members.join(commits, "reponame", "left")
-        .groupBy("family")
-        .agg(
-            F.expr("count(1) AS family_size"),
-            F.expr("coalesce(sum(num_commits), 0) AS family_commits"),
-        )
-    )
-    # Stored first, because adaptive execution cannot split a hot family next to an aggregate.
-    return members.join(materialize(families), "family").select(
-        "reponame", "family", "family_size", "family_commits"
-    )
+    return with_group_aggregates(
+        materialize(members.join(commits, "reponame", "left")),
+        group="family",
+        spread_by="reponame",
+        family_size=("count", "1"),
+        family_commits=("sum", "coalesce(num_commits, 0)"),
+    ).select("reponame", "family", "family_size", "family_commits")
 
 
 def fork_parents(events: DataFrame) -> DataFrame:

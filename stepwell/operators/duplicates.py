@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.functions.digest import digest
-from stepwell.operators.skew import with_group_aggregate
+from stepwell.operators.skew import with_group_aggregates
 from stepwell.sources.tables import EVENT_FIELDS
 
 
@@ -28,5 +28,5 @@ def repeated_events(events: DataFrame) -> DataFrame:
 def extra_copies(events: DataFrame) -> DataFrame:
     """The ``id`` of every row but the first one loaded for its ``github_id``."""
     ids = events.select("github_id", "id")
-    ranked = with_group_aggregate(ids, "first_id", "min", "id", group="github_id", spread_by="id")
+    ranked = with_group_aggregates(ids, group="github_id", spread_by="id", first_id=("min", "id"))
     return ranked.where("id > first_id").select("id")

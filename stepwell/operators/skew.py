@@ -14,23 +14,23 @@ SALTS = 1024
 _MERGE_FUNCTIONS = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 
 
-def with_group_aggregate(
-    rows: DataFrame, name: str, function: str, value: str, *, group: str, spread_by: str
+def with_group_aggregates(
+    rows: DataFrame, *, group: str, spread_by: str, **aggregates: tuple[str, str]
 ) -> DataFrame:
-    """Add ``function(value) OVER (PARTITION BY group)`` as column ``name``, safe against skew.
+    """Add ``function(value) OVER (PARTITION BY group)`` for each ``name=(function, value)``.
 
     Each group is salted by the column ``spread_by``, which should vary within it. Pieces are
     aggregated, the few piece results are merged per group, and rows join back on their own piece,
-    so nothing is replicated. ``function`` is count, sum, min or max; ``group`` must not be null.
+    so nothing is replicated. Functions are count, sum, min and max; ``group`` must not be null.
     """
+    per_piece, per_group = [], []
+    for name, (function, value) in aggregates.items():
+        merge = _MERGE_FUNCTIONS[function]
+        per_piece.append(F.expr(f"{function}({value}) AS _{name}"))
+        per_group.append(f"{merge}(_{name}) OVER (PARTITION BY {group}) AS {name}")
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS _salt")
-    pieces = salted.groupBy(group, "_salt").agg(F.expr(f"{function}({value}) AS _piece"))
-    merged = pieces.selectExpr(
-        group,
-        "_salt",
-        f"{_MERGE_FUNCTIONS[function]}(_piece) OVER (PARTITION BY {group}) AS {name}",
-    )
-    return salted.join(merged, [group, "_salt"]).drop("_salt")
+    pieces = salted.groupBy(group, "_salt").agg(*per_piece).selectExpr(group, "_salt", *per_group)
+    return salted.join(pieces, [group, "_salt"]).drop("_salt")
 
 
 def with_previous(

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.operators.changes import REFUSAL_REASON
-from stepwell.operators.skew import with_group_aggregate
+from stepwell.operators.skew import with_group_aggregates
+
+MOST_IDS_TO_BROADCAST = 1_000_000
 
 
 def refusals_in_context(changes: DataFrame) -> DataFrame:
     """The refused changes with their ``reason`` and ``txn_changes``, their transaction's size."""
     judged = changes.selectExpr("*", f"{REFUSAL_REASON} AS reason")
-    sized = with_group_aggregate(
-        judged, "txn_changes", "count", "1", group="txn_id", spread_by="change_id"
+    sized = with_group_aggregates(
+        judged, group="txn_id", spread_by="change_id", txn_changes=("count", "1")
     )
     return sized.where("reason IS NOT NULL")
 
@@ -28,11 +30,18 @@ def aborted_transactions(changes: DataFrame) -> DataFrame:
     )
 
 
-def split_by_outcome(changes: DataFrame, aborted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The changes of committed transactions, and those of aborted ones.
+def split_by_outcome(
+    changes: DataFrame, aborted: DataFrame, most_to_broadcast: int = MOST_IDS_TO_BROADCAST
+) -> tuple[DataFrame, DataFrame]:
+    """The changes of committed transactions, and those of the :func:`aborted_transactions`.
 
-    Pass ``aborted`` as a stored table. Spark then broadcasts it if its size allows, and otherwise
-    can split a huge transaction's partition, since neither side of the join is an aggregate.
+    Aborts are rare, so their ids are normally broadcast and the feed is not shuffled. If there are
+    too many, transactions are salted instead, since one may hold much of the feed.
     """
-    ids = aborted.select("txn_id")
-    return changes.join(ids, "txn_id", "left_anti"), changes.join(ids, "txn_id", "left_semi")
+    if aborted.count() <= most_to_broadcast:
+        ids = F.broadcast(aborted.select("txn_id"))
+        return changes.join(ids, "txn_id", "left_anti"), changes.join(ids, "txn_id", "left_semi")
+    marked = with_group_aggregates(
+        changes, group="txn_id", spread_by="change_id", aborts=("max", "op <=> 'TRUNCATE'")
+    )
+    return marked.where("NOT aborts").drop("aborts"), marked.where("aborts").drop("aborts")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Callable
 from functools import partial
 
@@ -20,7 +19,7 @@ from stepwell.sources.tables import EVENT_CONTENT, JSON_FIELDS, REQUIRED_FIELDS
 from stepwell.storage.layout import period_label
 from stepwell.storage.rollup import Rollup
 from stepwell.storage.scratch import materialize
-from stepwell.storage.store import PART, Staged, Store, Transaction
+from stepwell.storage.store import PART, Staged, Store, Transaction, sharing_a_label
 
 logger = logging.getLogger(__name__)
 
@@ -159,9 +158,7 @@ class EventTable:
     def compact(self, at_least: int = 2) -> None:
         """Rewrite as one part each period that frequent loads have left in ``at_least`` parts."""
         with self.store.begin() as change:
-            parts = change.base.parts(self.name)
-            pieces = Counter(part.label for part in parts)
-            if scattered := [part for part in parts if pieces[part.label] >= at_least]:
+            if scattered := sharing_a_label(change.base.parts(self.name), at_least):
                 change.drop(scattered)
                 self._write(change, self.store.read(self.name, scattered), gather=True)
 

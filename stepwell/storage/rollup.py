@@ -256,7 +256,7 @@ class Rollup(RollupReader):
         counter, so the schedule carries on across restarts.
         """
         limits = every if isinstance(every, Mapping) else {self.definition.finest: every}
-        limits = {level: limits[level] for level in self.definition.in_order(list(limits))}
+        limits = {level: limits.get(level, 1) for level in self.definition.in_order(list(limits))}
         parts = self.parts()
         due, receives_deltas = [], False
         for level in self.definition.levels:

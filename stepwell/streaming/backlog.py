@@ -57,6 +57,7 @@ def backlog_report(rollup: Rollup) -> DataFrame:
     deliveries = samples.where("new_deltas > 0").selectExpr(
         GRAIN, "received - new_deltas AS merged", "first_change AS oldest_pending"
     )
+    age = "CAST(CAST(feed_time - oldest_pending AS INTERVAL SECOND) AS BIGINT)"
     return (
         samples.selectExpr("*", "received - nullif(pending_deltas, 0) AS merged")
         .join(deliveries, [GRAIN, "merged"], "left")
@@ -67,8 +68,7 @@ def backlog_report(rollup: Rollup) -> DataFrame:
             "queue_rows",
             "pending_deltas",
             "feed_time",
-            "if(pending_deltas = 0, 0, timestampdiff(SECOND, oldest_pending, feed_time)) "
-            "AS totals_age_seconds",
+            f"if(pending_deltas = 0, 0, {age}) AS totals_age_seconds",
         )
     )
 

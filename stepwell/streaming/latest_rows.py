@@ -1,42 +1,17 @@
-"""Keeping the latest state of every changed row, whatever order the changes arrive in."""
+"""Following the rows of a table from a change stream whose batches may come in any order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stepwell.operators.history import latest, row_versions
-from stepwell.storage.store import PART, Batch, Store
+from stepwell.storage.latest_rows import LatestRows
 from stepwell.streaming.deliveries import Trigger, for_each_delivery
 
-# Runs of consecutive ids share a shard, so that changes to recent rows touch few of them.
-_SHARD = "CAST(pmod(shiftright(row_id, 20), 256) AS STRING)"
-
-
-def upsert_latest(store: Store, table: str, changes: DataFrame) -> None:
-    """Merge changes into a table of row versions, rewriting only the shards that they touch.
-
-    Deleted rows stay as markers and every row keeps the position of its change, so an older change
-    that comes later, or comes again, loses.
-    """
-    versions = row_versions(changes)
-    shards = {row[0] for row in versions.selectExpr(_SHARD).distinct().collect()}
-    with store.begin() as change:
-        change.revise(table)
-        if touched := [part for part in change.base.parts(table) if part.label in shards]:
-            change.drop(touched)
-            versions = versions.unionByName(store.read(table, touched))
-        merged = latest(versions).selectExpr("*", f"{_SHARD} AS {PART}")
-        change.write(table, merged.hint("rebalance", PART) if len(shards) > 1 else merged)
-
 
 def track_latest(
-    changes: DataFrame, store: Store, table: str, checkpoint: str, *, trigger: Trigger | None = None
+    changes: DataFrame, table: LatestRows, checkpoint: str, *, trigger: Trigger | None = None
 ) -> StreamingQuery:
-    """Run :func:`upsert_latest` on each delivery of a change stream."""
-
-    def handle(delivery: DataFrame, _: Batch) -> None:
-        upsert_latest(store, table, delivery)
-
-    store.declare(table, row_versions(changes).schema)
-    return for_each_delivery(changes, checkpoint, handle, trigger)
+    """Upsert each delivery into ``table``. A repeated delivery loses to what it stored before."""
+    table.declare(changes)
+    return for_each_delivery(changes, checkpoint, lambda rows, _: table.upsert(rows), trigger)

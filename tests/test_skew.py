@@ -1,8 +1,12 @@
 """The skew-safe operators give what the plain window functions give."""
 
+from collections import Counter
+
 import pytest
 
-from stepwell.operators.skew import with_group_aggregate, with_previous
+from stepwell.operators.skew import with_group_aggregates, with_previous
+from stepwell.operators.transactions import aborted_transactions, split_by_outcome
+from stepwell.sources.tables import read_table
 from tests.support import bag
 
 
@@ -18,7 +22,7 @@ def rows(spark):
 
 @pytest.mark.parametrize("function", ["count", "sum", "min", "max"])
 def test_group_aggregate_equals_a_window(rows, function):
-    salted = with_group_aggregate(rows, "found", function, "value", group="owner", spread_by="id")
+    salted = with_group_aggregates(rows, group="owner", spread_by="id", found=(function, "value"))
     plain = rows.selectExpr("*", f"{function}(value) OVER (PARTITION BY owner) AS found")
     assert bag(salted.select(plain.columns)) == bag(plain)
 
@@ -29,3 +33,30 @@ def test_previous_value_crosses_the_borders_of_blocks(rows):
     linked = with_previous(blocked, "found", "value", group="owner", order=order)
     plain = rows.selectExpr("*", "lag(value) OVER (PARTITION BY owner ORDER BY id) AS found")
     assert bag(linked.select(plain.columns)) == bag(plain)
+
+
+def test_a_hot_group_is_spread_over_all_tasks(spark, rows):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    results = [
+        with_group_aggregates(rows.hint("merge"), group="owner", spread_by="id", n=("count", "1")),
+        with_previous(rows, "before", "value", group="owner", order=[["id >> 4"], ["id"]]),
+    ]
+    spark.conf.set(setting, "false")
+    try:
+        loads = [bag(result.selectExpr("spark_partition_id()", "*")) for result in results]
+    finally:
+        spark.conf.unset(setting)
+    for load in loads:
+        per_task = Counter(task for task, *_ in load)
+        assert max(per_task.values()) < 0.2 * load.total()
+
+
+def test_aborted_transactions_are_found_with_or_without_a_broadcast(spark, odd_tables):
+    changes = read_table(spark, odd_tables, "event_changes")
+    aborted = aborted_transactions(changes)
+    broadcast, salted = (
+        [bag(side.select("change_id")) for side in split_by_outcome(changes, aborted, most)]
+        for most in (1000, 0)
+    )
+    assert broadcast == salted
+    assert all(broadcast)

@@ -73,9 +73,9 @@ def _top_level_fields() -> str:
     as the first element of an array that must go on to an end marker. The marker holds a NUL
     escape, and lines with one are skipped, so no line that loads can imitate it.
     """
-    end_marker = literal(f',{{"{NUL_ESCAPE}":null}}]')
+    end_marker = literal(f',{{"marker":"{NUL_ESCAPE}"}}]')
     elements = decoded(f"concat('[', line, {end_marker})", "ARRAY<MAP<STRING, STRING>>")
-    sole_object = "if(size(pair) = 2 AND map_contains_key(pair[1], chr(0)), pair[0], NULL)"
+    sole_object = "if(size(pair) = 2 AND hex(pair[1].marker) = '00', pair[0], NULL)"
     return f"if(is_valid_utf8(line), {bind('pair', elements, sole_object)}, NULL)"
 
 

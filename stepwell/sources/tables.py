@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 REQUIRED_FIELDS = ("github_id", "type", "public", "created_at")
 JSON_FIELDS = ("actor", "repo", "org", "payload")
@@ -56,6 +58,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer removes from any plan that uses it."""
+    return spark.range(0).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)
+
+
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stream of the Parquet files that arrive in or below ``folder``, shaped like table ``name``.
 

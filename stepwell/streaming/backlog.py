@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stepwell.functions.sqltext import literals
 from stepwell.operators.changes import narrow_images, signed_rows
 from stepwell.plans.definition import DELTAS, GRAIN
+from stepwell.sources.tables import no_rows
 from stepwell.storage.rollup import FlushSchedule, Rollup
-from stepwell.storage.store import Batch, Staged
+from stepwell.storage.store import Batch
 from stepwell.streaming.deliveries import Trigger, for_each_delivery
 from stepwell.streaming.rollups import DEFAULT_FLUSH_SCHEDULE
 
@@ -34,7 +35,7 @@ def maintain_and_monitor(
                 change.revise(table, samples=number)
                 change.write(table, _sample(rollup, delivery, number))
 
-    no_changes = rollup.store.scan(Staged(table, changes.schema, []))
+    no_changes = no_rows(changes.sparkSession, changes.schema)
     rollup.store.declare(table, _sample(rollup, no_changes, 0).schema)
     needed = narrow_images(changes, [rollup.definition])
     return for_each_delivery(needed, checkpoint, handle, trigger)

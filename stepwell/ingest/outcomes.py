@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwell.operators.changes import failed_check
+from stepwell.functions.sqltext import literal
 from stepwell.sources.archive_lines import SKIPPED, parse_lines
 
 COUNTS = ("loaded_rows", "skipped_lines", "discarded_lines")
@@ -18,7 +18,8 @@ def judge_lines(lines: DataFrame, checks: Mapping[str, str] | None = None) -> Da
     parsed = parse_lines(lines)
     if not checks:
         return parsed
-    return parsed.withColumn("reason", F.expr(f"coalesce(reason, {failed_check(checks)})"))
+    cases = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in checks.items())
+    return parsed.withColumn("reason", F.expr(f"coalesce(reason, CASE {cases} END)"))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

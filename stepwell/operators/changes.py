@@ -14,14 +14,19 @@ from stepwell.functions.sqltext import literal, quoted
 from stepwell.plans.definition import RollupDefinition
 from stepwell.plans.measures import SIGN
 
-REFUSAL_REASON = """CASE
+_REFUSAL_TEMPLATE = """CASE
     WHEN op = 'TRUNCATE' THEN 'truncate'
     WHEN op IS NULL OR op NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'unknown_op'
-    WHEN op <> 'INSERT' AND old_row IS NULL THEN 'missing_image'
-    WHEN op <> 'DELETE' AND new_row IS NULL THEN 'missing_image'
+    WHEN op <> 'INSERT' AND {lacks_old} THEN 'missing_image'
+    WHEN op <> 'DELETE' AND {lacks_new} THEN 'missing_image'
 END"""
+
+REFUSAL_REASON = _REFUSAL_TEMPLATE.format(lacks_old="old_row IS NULL", lacks_new="new_row IS NULL")
 """Why a change cannot be applied; null if it can. A truncation names no rows to retract."""
 
+NOTICE = "_notice"
+"""Struct column that describes the change behind a row that failed a check; otherwise null."""
+
 _IMAGES = ("old_row", "new_row")
 _SIGNS = "CASE op WHEN 'INSERT' THEN array(1) WHEN 'DELETE' THEN array(-1) ELSE array(-1, 1) END"
 
@@ -41,11 +46,6 @@ def applicable(changes: DataFrame) -> DataFrame:
     return changes.where(f"{REFUSAL_REASON} IS NULL")
 
 
-def refused(changes: DataFrame) -> DataFrame:
-    """The changes that cannot be applied, each with its ``reason``."""
-    return changes.selectExpr("*", f"{REFUSAL_REASON} AS reason").where("reason IS NOT NULL")
-
-
 def signed_rows(changes: DataFrame) -> DataFrame:
     """One row per image: an insert adds, a delete retracts and an update does both.
 
@@ -78,25 +78,30 @@ def narrow_images(changes: DataFrame, definitions: Sequence[RollupDefinition]) -
     return changes.selectExpr(f"* EXCEPT ({', '.join(_IMAGES)})", *images) if used else changes
 
 
-def failed_check(checks: Mapping[str, str]) -> str:
-    """The name of the first condition that holds for a row; null if none does."""
-    names = [f"if({condition}, {literal(name)}, NULL)" for name, condition in checks.items()]
-    return f"coalesce({', '.join([*names, 'CAST(NULL AS STRING)'])})"
+def refusal_notices(changes: DataFrame) -> DataFrame:
+    """Each refused change without its images, with its ``reason`` and ``refused`` set."""
+    # To test a struct for null Spark reads all its fields, unless the plan uses the value of one.
+    field = quoted(changes.schema["new_row"].dataType.names[0])
+    lacks_old, lacks_new = (
+        f"{image} IS NULL AND size(array_compact(array({image}.{field}))) = 0" for image in _IMAGES
+    )
+    reason = _REFUSAL_TEMPLATE.format(lacks_old=lacks_old, lacks_new=lacks_new)
+    return changes.selectExpr(
+        *_describing_columns(changes), f"{reason} AS reason", "true AS refused"
+    ).where("reason IS NOT NULL")
 
 
-def notices(changes: DataFrame, checks: Mapping[str, str]) -> DataFrame:
-    """What whoever runs a rollup should hear about: the change, a ``reason`` and ``refused``.
+def checked_rows(changes: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+    """:func:`signed_rows` with a :data:`NOTICE`, shaped like :func:`refusal_notices`.
 
-    These are the refused changes, and the images that fail one of the rollup's ``checks``.
+    Its ``reason`` is the name of the first of ``checks`` whose condition holds for the image.
     """
-    describing = _describing_columns(changes)
-    found = refused(changes).selectExpr(*describing, "reason", "true AS refused")
-    if not checks:
-        return found
-    unfit = signed_rows(changes).selectExpr(
-        *describing, f"{failed_check(checks)} AS reason", "false AS refused"
-    )
-    return found.unionByName(unfit.where("reason IS NOT NULL"))
+    describing = "".join(f"{column}, " for column in _describing_columns(changes))
+    cases = [
+        f"WHEN {condition} THEN struct({describing}{literal(name)} AS reason, false AS refused)"
+        for name, condition in checks.items()
+    ]
+    return signed_rows(changes).selectExpr("*", f"CASE {' '.join(cases)} END AS {NOTICE}")
 
 
 def _describing_columns(changes: DataFrame) -> list[str]:

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stepwell.functions.buckets import floor_time, start_of
 from stepwell.functions.sqltext import quoted
@@ -73,6 +74,7 @@ def stage_partial(
     is_total: str,
     tag: str = "'net'",
     gather: bool = True,
+    carried: Sequence[str] = (),
     metrics: Sequence[str] = (),
 ) -> Staged:
     """Write totals and queued deltas of any levels in one Spark job.
@@ -82,6 +84,7 @@ def stage_partial(
         tag: Expression that splits a queue into parts that can be committed separately.
         gather: Whether to shuffle rows to their folder first. Adaptive execution splits a large
             folder over many tasks, so this yields few, evenly sized files even under skew.
+        carried: Further columns to put in the files, which readers of the rollup do not see.
         metrics: Named aggregates to measure over the rows as they are written.
     """
     label = f"""if({is_total},
@@ -107,6 +110,7 @@ def stage_partial(
             *definition.group_columns,
             *columns,
             f"if({is_total}, 0, {DELTAS}) AS {DELTAS}",
+            *carried,
             PART,
         )
         .sortWithinPartitions(PART, *definition.group_columns),
@@ -117,7 +121,8 @@ def stage_partial(
     for part_label, labels in measured.pop("_reaches"):
         touches[part_label].update(labels)
     parts = [part._replace(touches=tuple(sorted(touches[part.label]))) for part in staged.parts]
-    return staged._replace(parts=parts, metrics=measured)
+    schema = StructType([column for column in staged.schema if column.name not in carried])
+    return Staged(definition.name, schema, parts, measured)
 
 
 def _period(definition: RollupDefinition, time: str) -> str:

@@ -10,10 +10,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stepwell.concurrency import side_by_side
 from stepwell.functions.sqltext import literals, quoted
 from stepwell.operators.aggregate import cascade, combine, net_deltas
-from stepwell.operators.changes import notices, signed_rows
 from stepwell.operators.flush import levels_reached, merge_queues
 from stepwell.operators.repair import coarser_totals, corrections
 from stepwell.operators.views import STORED, RollupState
@@ -24,12 +22,12 @@ from stepwell.storage.layout import (
     may_hold,
     queue_parts,
     stage_partial,
-    tag_of,
     totals_parts,
     touched_by,
 )
 from stepwell.storage.rollup_reader import RollupReader
-from stepwell.storage.store import PART, Batch, ConcurrentChange, Part, Staged, Store, Transaction
+from stepwell.storage.staged_changes import StagedChanges, notices_table, stage_changes
+from stepwell.storage.store import Batch, ConcurrentChange, Part, Staged, Store, Transaction
 
 logger = logging.getLogger(__name__)
 
@@ -53,17 +51,6 @@ class FlushReport(NamedTuple):
     prunes: int = 0
 
 
-class StagedChanges(NamedTuple):
-    """The deltas of some changes and the notices about them, written but not yet committed."""
-
-    deltas: Staged
-    notices: Staged
-
-    def tagged(self, tag: str) -> StagedChanges:
-        """The share of one batch."""
-        return StagedChanges(*(staged.only(lambda part: tag_of(part) == tag) for staged in self))
-
-
 @dataclass(frozen=True)
 class PendingFlush:
     """A flush whose output is written but that no reader sees until it is committed."""
@@ -87,10 +74,6 @@ class Rollup(RollupReader):
     times; a flush changes what a read costs, never what it returns.
     """
 
-    def __init__(self, store: Store, definition: RollupDefinition) -> None:
-        super().__init__(store, definition)
-        self._notices_table = f"{self.name}-notices"
-
     @classmethod
     def create(
         cls,
@@ -161,7 +144,7 @@ class Rollup(RollupReader):
         with self.store.begin() as change:
             if batch is not None and not change.claim(self.name, batch):
                 return False
-            staged = self._stage_changes(changes)
+            staged = stage_changes(self.store, self.definition, changes)
             if strict and (refusal := self.store.scan(staged.notices).where("refused").first()):
                 raise RefusedChanges(f"rollup {self.name!r} cannot apply {refusal.asDict()}")
             change.add(*staged)
@@ -170,8 +153,8 @@ class Rollup(RollupReader):
     def apply_batches(self, changes: DataFrame, flush_every: FlushSchedule | None = None) -> None:
         """Catch up with a feed in order of its ``batch_no``, skipping batches already held.
 
-        The feed is read once, and its batches are then committed one at a time. Flushes that fall
-        due run between batches, so the last batch is always left pending.
+        One job writes the deltas of all batches, which are then committed one at a time. Flushes
+        that fall due run between batches, so the last batch is always left pending.
         """
         for number, staged in self.stage_batches(self._not_yet_held(changes)).items():
             if flush_every is not None:
@@ -212,13 +195,11 @@ class Rollup(RollupReader):
 
     def stage_batches(self, changes: DataFrame) -> dict[int, StagedChanges]:
         """Write the deltas and notices of every ``batch_no``, in order, for transactions to add."""
-        everything = self._stage_changes(changes, split_by="batch_no")
-        tags = {tag_of(part) for staged in everything for part in staged.parts}
-        return {int(tag): everything.tagged(tag) for tag in sorted(tags, key=int)}
+        return stage_changes(self.store, self.definition, changes, per_batch=True).by_batch()
 
     def notices(self) -> DataFrame:
         """Refused changes and images that failed a check, from all batches applied so far."""
-        return self.store.read(self._notices_table)
+        return self.store.read(notices_table(self.definition))
 
     def prepare_flush(self, *levels: str, since: datetime | None = None) -> PendingFlush:
         """Do the work of :meth:`flush` on the deltas queued now, without committing it."""
@@ -306,30 +287,6 @@ class Rollup(RollupReader):
         gaps = [f"batch_no NOT BETWEEN {first} AND {last}" for first, last in held]
         return changes.where(" AND ".join(gaps)) if gaps else changes
 
-    def _stage_changes(self, changes: DataFrame, split_by: str | None = None) -> StagedChanges:
-        store, definition = self.store, self.definition
-
-        def stage_deltas() -> Staged:
-            if split_by is None:
-                return self.stage_deltas(net_deltas(signed_rows(changes), definition))
-            deltas = net_deltas(signed_rows(changes), definition, by=[split_by])
-            return stage_partial(store, definition, deltas, is_total="false", tag=split_by)
-
-        def stage_notices() -> Staged:
-            found = notices(changes, definition.checks)
-            if split_by is not None:
-                found = found.selectExpr("*", f"{split_by} AS {PART}")
-            return store.stage(self._notices_table, found)
-
-        staged = StagedChanges(*side_by_side(store.spark, [stage_deltas, stage_notices]))
-        for part in staged.notices.parts:
-            logger.warning(
-                "rollup %s: changes that were refused or failed a check are listed in %s",
-                self.name,
-                store.location(part),
-            )
-        return staged
-
     def _merge_parts(
         self,
         change: Transaction,

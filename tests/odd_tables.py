@@ -192,6 +192,7 @@ def _requests():
         ("plain", ["type", "public"], None, ["hour", "year"], ["h", "y"], star, None, "n"),
         ("odd name`", ["org.a.b c", "org.a.b c"], None, day, [None], None, commits, None),
         ("clashing", ["repo.name"], ["created_at"], far_apart, ["x", "X"], [], ["type"], "n"),
+        ("cased", ["actor.login", "actor.Login"], ["a", "b"], day, day, star, None, "n"),
         ("keyless", None, [], day, ["daily"], star, [], "grain"),
         ("levels_out_of_step", [], None, day, None, star, None, "n"),
         ("names_out_of_step", None, ["a"], day, day, star, None, "n"),

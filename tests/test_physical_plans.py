@@ -8,7 +8,7 @@ from stepwell import Rollup, roll_up
 from stepwell.jobs import change_feed, dashboards, definitions, flushing
 from stepwell.jobs.inputs import commit_state
 from stepwell.operators.aggregate import net_deltas
-from stepwell.operators.changes import narrow_images, signed_rows
+from stepwell.operators.changes import narrow_images, refusal_notices, signed_rows
 from stepwell.operators.views import live_views
 from stepwell.plans.presets import COMMITS_BY_REPO, COUNTS_BY_TYPE
 from stepwell.sources.archive_lines import parse_lines
@@ -55,6 +55,11 @@ def test_narrowed_images_leave_unused_fields_in_the_files(spark, sample_tables):
     assert "payload" not in schema
 
 
+def test_looking_for_refusals_does_not_read_whole_images(spark, sample_tables):
+    changes = read_table(spark, sample_tables, "event_changes")
+    assert "payload" not in final_plan(refusal_notices(changes))
+
+
 def test_the_feed_audit_scans_each_table_once(spark, sample_tables):
     plan = final_plan(change_feed.change_feed_audit(spark, sample_tables))
     assert len(read_schemas(plan)) == 2

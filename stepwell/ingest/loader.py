@@ -19,6 +19,7 @@ from stepwell.sources.archive_folder import Archives, list_folder, read_archives
 from stepwell.sources.archive_names import FILE_HOUR, DayRange
 from stepwell.sources.tables import EVENT_FIELDS
 from stepwell.storage.event_table import EventTable
+from stepwell.storage.housekeeping import tidy_log
 from stepwell.storage.store import ConcurrentChange, Snapshot, Staged, Transaction
 
 logger = logging.getLogger(__name__)
@@ -32,7 +33,6 @@ FILES_PER_COMMIT = 4096
 """Enough files to occupy a large cluster, and the most work that a stopped load has to redo."""
 
 _MOST_NAMES_TO_BROADCAST = 100_000
-_MOST_LEDGER_PARTS = 24
 
 _IS_SETTLED = """listed.file_name = tried.file_name AND (
     tried.status = 'loaded'
@@ -98,8 +98,7 @@ class ArchiveLoader:
                     raise ConcurrentChange("another load may have taken the same files; run again")
                 self.stage(change, read_archives(self._store.spark, folder, sizes))
             loads += 1
-        if len(self._store.snapshot().parts(self._ledger_table)) > _MOST_LEDGER_PARTS:
-            self._store.compact(self._ledger_table)
+        tidy_log(self._store, self._ledger_table)
 
     def load(self, archives: Archives) -> DataFrame:
         """Load archives in one commit, and return the rows that were added to the table."""

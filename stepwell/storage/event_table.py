@@ -16,10 +16,11 @@ from stepwell.operators.changes import added, retracted
 from stepwell.operators.history import latest, row_versions, surviving_rows, unusable
 from stepwell.plans.definition import RollupDefinition
 from stepwell.sources.tables import EVENT_CONTENT, JSON_FIELDS, REQUIRED_FIELDS
+from stepwell.storage.housekeeping import sharing_a_label
 from stepwell.storage.layout import period_label
 from stepwell.storage.rollup import Rollup
 from stepwell.storage.scratch import materialize
-from stepwell.storage.store import PART, Staged, Store, Transaction, sharing_a_label
+from stepwell.storage.store import PART, Staged, Store, Transaction
 
 logger = logging.getLogger(__name__)
 

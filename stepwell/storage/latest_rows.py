@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stepwell.operators.history import latest, row_versions
-from stepwell.storage.store import PART, Store, Transaction, sharing_a_label
+from stepwell.storage.housekeeping import sharing_a_label
+from stepwell.storage.store import PART, Store, Transaction
 
 # Runs of consecutive ids share a shard, so that changes to recent rows touch few of them.
 _SHARD = "pmod(row_id >> 20, 256)"

@@ -17,6 +17,7 @@ from stepwell.operators.repair import coarser_totals, corrections
 from stepwell.operators.views import STORED, RollupState
 from stepwell.plans.definition import DELTAS, GRAIN, RollupDefinition
 from stepwell.plans.ranges import enclosing_span
+from stepwell.storage.housekeeping import tidy_log
 from stepwell.storage.layout import (
     is_partitioned,
     may_hold,
@@ -148,6 +149,7 @@ class Rollup(RollupReader):
             if strict and (refusal := self.store.scan(staged.notices).where("refused").first()):
                 raise RefusedChanges(f"rollup {self.name!r} cannot apply {refusal.asDict()}")
             change.add(*staged)
+        tidy_log(self.store, staged.notices.table)
         return True
 
     def apply_batches(self, changes: DataFrame, flush_every: FlushSchedule | None = None) -> None:
@@ -162,6 +164,7 @@ class Rollup(RollupReader):
             with self.store.begin() as change:
                 if change.claim(self.name, Batch(number)):
                     change.add(*staged)
+        tidy_log(self.store, notices_table(self.definition))
 
     def absorb(self, signed: DataFrame, batch: Batch | None = None) -> bool:
         """Merge signed source rows into the totals of every level at once, queueing nothing.

@@ -9,6 +9,7 @@ from stepwell.functions.sqltext import literals
 from stepwell.operators.changes import narrow_images, signed_rows
 from stepwell.plans.definition import DELTAS, GRAIN
 from stepwell.sources.tables import no_rows
+from stepwell.storage.housekeeping import tidy_log
 from stepwell.storage.rollup import FlushSchedule, Rollup
 from stepwell.storage.store import Batch
 from stepwell.streaming.deliveries import Trigger, for_each_delivery
@@ -34,6 +35,7 @@ def maintain_and_monitor(
                 number = change.settings(table).get("samples", 0) + 1
                 change.revise(table, samples=number)
                 change.write(table, _sample(rollup, delivery, number))
+        tidy_log(rollup.store, table)
 
     no_changes = no_rows(changes.sparkSession, changes.schema)
     rollup.store.declare(table, _sample(rollup, no_changes, 0).schema)

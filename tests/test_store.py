@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from stepwell import Batch, ConcurrentChange, Store
 from stepwell.concurrency import side_by_side
+from stepwell.storage.housekeeping import superseded, tidy_log
 from stepwell.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder
 
 
@@ -49,10 +50,29 @@ def test_appends_may_add_columns_but_not_retype_them(spark, store):
     store.append("numbers", spark.range(1, 2).selectExpr("id", "'new' AS note"))
     with pytest.raises(ValueError, match="id:bigint"):
         store.append("numbers", spark.range(1).selectExpr("'text' AS id"))
-    store.compact("numbers")
-
     assert sorted(map(tuple, store.read("numbers").collect())) == [(0, None), (1, "new")]
-    assert len(store.snapshot().parts("numbers")) == 1
+
+
+def test_a_log_is_merged_in_tiers(spark, store):
+    pieces = []
+    for number in range(5):
+        store.append("log", spark.range(number, number + 1))
+        tidy_log(store, "log", parts_per_merge=2)
+        pieces.append(len(store.snapshot().parts("log")))
+
+    assert pieces == [1, 1, 2, 1, 2]
+    assert ids(store.read("log")) == list(range(5))
+
+
+def test_old_commit_files_may_be_removed(spark, store, tmp_path):
+    store.append("numbers", spark.range(1))
+    other = Store(spark, store.path)
+    for number in (1, 2):
+        other.append("numbers", spark.range(number, number + 1))
+    for commit in sorted((tmp_path / "store" / "commits").glob("*.json"))[:-1]:
+        commit.unlink()
+
+    assert ids(store.read("numbers")) == ids(Store(spark, store.path).read("numbers")) == [0, 1, 2]
 
 
 def test_concurrent_appends_all_arrive(spark, store):
@@ -102,8 +122,8 @@ def test_superseded_folders_are_listed_but_never_shared_ones(spark, store, tmp_p
     (replaced,) = store.snapshot().parts("numbers")
     store.replace("numbers", spark.range(3))
 
-    assert store.superseded() == [store.location(replaced)]
-    assert store.superseded(keep_commits=2) == []
+    assert superseded(store) == [store.location(replaced)]
+    assert superseded(store, keep_commits=2) == []
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from stepwell.functions.sqltext import bind, literal, quoted
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_CLOSING_PATTERN = r"\}\s+\z"
 _INTEGER_PATTERN = r"\A(-?[0-9]+)\z"
 
 
@@ -13,12 +14,22 @@ def decoded(document: str, schema: str) -> str:
     return f"from_json({document}, {literal(schema)}, {_STRICT_JSON})"
 
 
+def decoded_object(document: str, schema: str) -> str:
+    """:func:`decoded` for a column that should hold a JSON object.
+
+    Text that does not end in a brace is not parsed. That spares the parser an exception for each
+    non-object, and catches trailing text, which it would ignore, unless that ends in a brace too.
+    """
+    is_closed = f"endswith({document}, '}}') OR {document} RLIKE {literal(_CLOSING_PATTERN)}"
+    return f"if({is_closed}, {decoded(document, schema)}, NULL)"
+
+
 def json_text(document: str, *path: str) -> str:
     """The field at a path of names, as text; null if it is missing, JSON null or unreadable."""
     schema = "STRING"
     for field in reversed(path):
         schema = f"STRUCT<{quoted(field)}: {schema}>"
-    return decoded(document, schema) + "".join(f"[{literal(field)}]" for field in path)
+    return decoded_object(document, schema) + "".join(f"[{literal(field)}]" for field in path)
 
 
 def as_integer(text: str) -> str:
@@ -45,4 +56,4 @@ def integer_verdict(document: str, field: str) -> str:
         WHEN {as_integer(value)} IS NULL THEN 'not_integer'
         ELSE 'integer'
     END"""
-    return bind("fields", decoded(document, "MAP<STRING, STRING>"), verdict)
+    return bind("fields", decoded_object(document, "MAP<STRING, STRING>"), verdict)

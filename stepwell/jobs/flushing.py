@@ -93,6 +93,19 @@ def commit_flush_daily_only(
     return standing(rollup.state(), "num_commits", ["type"], per="monthly")
 
 
+def commit_flush_recent(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime = datetime(2024, 3, 1),
+    store_path: str | None = None,
+) -> DataFrame:
+    """Flush only recent deltas, sparing old months a rewrite; show where every commit stands."""
+    rollup = _adopted(spark, data_dir, store_path)
+    rollup.flush(since=since)
+    return standing(rollup.state(), "num_commits", ["type"], per="monthly")
+
+
 def commit_flush_statistics(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:

@@ -58,6 +58,23 @@ SELECT type, {cut("month")} AS created_at,
 FROM state WHERE grain IN ('hourly', 'daily', 'monthly') GROUP BY ALL
 """
 
+STANDING_AFTER_RECENT_FLUSH = f"""
+WITH {COMMIT_STATE}, placed AS (
+    SELECT *, coalesce(commits, 0) AS n, NOT stored AND created_at >= '2024-03-01' AS merged,
+           NOT stored AND NOT merged AS late
+    FROM state WHERE grain IN ('hourly', 'daily', 'monthly')
+)
+SELECT type, {cut("month")} AS created_at,
+       sum(if(grain = 'hourly' AND NOT late, n, 0))::BIGINT AS hourly_stored,
+       sum(if(grain = 'daily' AND stored OR grain <> 'monthly' AND merged, n, 0))::BIGINT
+           AS daily_stored,
+       sum(if(grain = 'monthly' AND stored OR merged, n, 0))::BIGINT AS monthly_stored,
+       sum(if(grain = 'hourly' AND late, n, 0))::BIGINT AS hourly_queued,
+       sum(if(grain = 'daily' AND late, n, 0))::BIGINT AS daily_queued,
+       sum(if(grain = 'monthly' AND late, n, 0))::BIGINT AS monthly_queued
+FROM placed GROUP BY ALL
+"""
+
 FLUSH_FIGURES = f"""
 WITH {COMMIT_STATE}, pending AS (
     SELECT grain, 1 AS attempt, bool_or(stored) AS is_stored, count(*) FILTER (NOT stored) AS deltas

@@ -87,7 +87,7 @@ def refusal_notices(changes: DataFrame) -> DataFrame:
     )
     reason = _REFUSAL_TEMPLATE.format(lacks_old=lacks_old, lacks_new=lacks_new)
     return changes.selectExpr(
-        *_describing_columns(changes), f"{reason} AS reason", "true AS refused"
+        *_notice_columns(changes), f"{reason} AS reason", "true AS refused"
     ).where("reason IS NOT NULL")
 
 
@@ -96,7 +96,7 @@ def checked_rows(changes: DataFrame, checks: Mapping[str, str]) -> DataFrame:
 
     Its ``reason`` is the name of the first of ``checks`` whose condition holds for the image.
     """
-    describing = "".join(f"{column}, " for column in _describing_columns(changes))
+    describing = "".join(f"{column}, " for column in _notice_columns(changes))
     cases = [
         f"WHEN {condition} THEN struct({describing}{literal(name)} AS reason, false AS refused)"
         for name, condition in checks.items()
@@ -104,6 +104,10 @@ def checked_rows(changes: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     return signed_rows(changes).selectExpr("*", f"CASE {' '.join(cases)} END AS {NOTICE}")
 
 
+def _notice_columns(changes: DataFrame) -> list[str]:
+    return [name for name in _describing_columns(changes) if name not in ("`reason`", "`refused`")]
+
+
 def _describing_columns(changes: DataFrame) -> list[str]:
     taken = {*_IMAGES, *changes.schema["new_row"].dataType.names}
     return [quoted(name) for name in changes.columns if name not in taken]

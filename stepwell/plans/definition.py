@@ -80,9 +80,16 @@ class RollupDefinition:
     def __post_init__(self) -> None:
         if not isinstance(self.keys, Mapping):
             object.__setattr__(self, "keys", {expression: expression for expression in self.keys})
+        levels = {name: self._as_unit(cut) for name, cut in self.levels.items()}
+        object.__setattr__(self, "levels", levels)
         if problem := self._first_problem():
             raise InvalidDefinition(f"rollup {self.name!r}: {problem}")
 
+    def _as_unit(self, cut: str) -> str:
+        """Read ``date_trunc('hour', <bucket>)`` as the unit, which ignores the session's zone."""
+        spellings = {f"date_trunc('{unit}',{self.bucket.lower()})": unit for unit in UNITS}
+        return spellings.get("".join(cut.lower().split()), cut)
+
     def _first_problem(self) -> str | None:
         if not self.levels:
             return "at least one level is needed"

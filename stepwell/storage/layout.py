@@ -97,30 +97,21 @@ def stage_partial(
     # Measuring after the last shuffle counts each row once even if earlier stages are rerun.
     observation = Observation()
     day = f"CAST({quoted(definition.bucket)} AS DATE)" if is_partitioned(definition) else "0"
-    queued_day = f"if({is_total}, NULL, struct({PART}, {GRAIN}, {day} AS day)) AS _queued_day"
-    reach = f"struct(queued.{PART}, {_touched_totals(definition, 'queued')})"
-    reaches = f"array_distinct(transform(collect_set(_queued_day), queued -> {reach})) AS _reaches"
-    columns = [quoted(column.name) for column in definition.accumulators if column.name != DELTAS]
-    staged = store.stage(
-        definition.name,
-        rows.selectExpr("*", queued_day)
-        .observe(observation, *map(F.expr, [reaches, *metrics]))
-        .selectExpr(
-            GRAIN,
-            *definition.group_columns,
-            *columns,
-            f"if({is_total}, 0, {DELTAS}) AS {DELTAS}",
-            *carried,
-            PART,
-        )
-        .sortWithinPartitions(PART, *definition.group_columns),
-    )
+    observed = rows.selectExpr(
+        "*", f"if({is_total}, NULL, struct({PART}, {GRAIN}, {day} AS day)) AS _queued_day"
+    ).observe(observation, *map(F.expr, [f"{_reach_of_queues(definition)} AS _reach", *metrics]))
+
+    columns = [
+        f"if({is_total}, 0, {DELTAS}) AS {DELTAS}" if column.name == DELTAS else quoted(column.name)
+        for column in definition.accumulators
+    ]
+    output = observed.selectExpr(GRAIN, *definition.group_columns, *columns, *carried, PART)
+    # Sorted files let Parquet's statistics skip most pages for a filter on the leading keys.
+    ordered = output.sortWithinPartitions(PART, *definition.group_columns)
+    staged = store.stage(definition.name, ordered)
 
     measured = observation.get
-    touches = defaultdict(set)
-    for part_label, labels in measured.pop("_reaches"):
-        touches[part_label].update(labels)
-    parts = [part._replace(touches=tuple(sorted(touches[part.label]))) for part in staged.parts]
+    parts = _with_touches(staged.parts, measured.pop("_reach"))
     schema = StructType([column for column in staged.schema if column.name not in carried])
     return Staged(definition.name, schema, parts, measured)
 
@@ -129,13 +120,24 @@ def _period(definition: RollupDefinition, time: str) -> str:
     return period_label(definition.partition_unit, time) if is_partitioned(definition) else "'all'"
 
 
-def _touched_totals(definition: RollupDefinition, queued: str) -> str:
-    """The labels of the totals, one per level, in which deltas of a grain and day fall."""
+def _reach_of_queues(definition: RollupDefinition) -> str:
+    """An aggregate of pairs: a queue part's label, and labels of totals that its deltas fall in.
+
+    Tasks only gather the distinct days of each part; the labels are derived from those few.
+    """
     labels = []
     for level in definition.levels:
-        bucket = day = f"{queued}.day"
+        bucket = "queued.day"
         if is_partitioned(definition):
-            cut = start_of(definition.unit(level), f"CAST({day} AS TIMESTAMP_NTZ)")
-            bucket = f"if({queued}.{GRAIN} = '{level}', {day}, CAST({cut} AS DATE))"
+            cut = start_of(definition.unit(level), "CAST(queued.day AS TIMESTAMP_NTZ)")
+            bucket = f"if(queued.{GRAIN} = '{level}', queued.day, CAST({cut} AS DATE))"
         labels.append(f"'totals.{level}.' || {_period(definition, bucket)}")
-    return f"array({', '.join(labels)})"
+    pair = f"struct(queued.{PART}, array({', '.join(labels)}))"
+    return f"array_distinct(transform(collect_set(_queued_day), queued -> {pair}))"
+
+
+def _with_touches(parts: list[Part], reach: Iterable[tuple[str, list[str]]]) -> list[Part]:
+    touches = defaultdict(set)
+    for label, touched in reach:
+        touches[label].update(touched)
+    return [part._replace(touches=tuple(sorted(touches[part.label]))) for part in parts]

@@ -46,6 +46,8 @@ def stage_changes(
     The images are read and parsed a single time: one that fails a check stays a delta of its own
     and carries its notice into the queue files, from where the notice is copied.
     """
+    if per_batch and "batch_no" in changes.schema["new_row"].dataType.names:
+        raise ValueError("a source column named batch_no would hide the feed's; rename it")
     carried = [NOTICE] if definition.checks else []
     images = checked_rows(changes, definition.checks) if carried else signed_rows(changes)
     deltas = net_deltas(images, definition, by=[*carried, "batch_no"] if per_batch else carried)

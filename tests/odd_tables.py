@@ -41,7 +41,7 @@ REFS = ["refs/heads/main", "refs/heads/Main", "refs/tags/v1", "x", "", None]
 OPS = ["INSERT", "UPDATE", "UPDATE", "DELETE"] * 6 + ["TRUNCATE", "insert", ""]
 LAGS = [timedelta(hours=hours) for hours in (1, 24, 168)]
 SIZES = [0, 1, 2, 3, 5, 1000, -1, -1001, "7", "-4", None, 2.0, 1.5, "", "n/a", True, [1], 2**63]
-NOT_OBJECTS = [None, "null", "[]", '"text"', "", "{broken", "{}", "{'name': 'a/x'}"]
+NOT_OBJECTS = [None, "null", "[]", '"text"', "", "{broken", "{}", "{'k': 1}", '{"k": 1} x']
 
 
 def write_odd_tables(folder):

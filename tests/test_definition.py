@@ -43,6 +43,11 @@ def test_keys_are_named_by_their_text_unless_named():
     assert replace(COUNTS_BY_TYPE, keys=["lower(type)"]).keys == {"lower(type)": "lower(type)"}
 
 
+def test_a_truncation_of_the_bucket_is_taken_as_its_calendar_unit():
+    levels = {"hourly": "date_trunc('hour', created_at)", "daily": "DATE_TRUNC('DAY',created_at)"}
+    assert replace(COUNTS_BY_TYPE, levels=levels).levels == {"hourly": "hour", "daily": "day"}
+
+
 def test_definitions_survive_json():
     measures = {"a": Average("x"), "b": DistinctEstimate("y", precision=10), "c": Touches("z")}
     for definition in (COMMITS_BY_REPO, DAILY_COUNTS, replace(COUNTS_BY_TYPE, measures=measures)):

@@ -87,6 +87,8 @@ def test_json_fields_as_text(spark):
         '{"f": 5}': "5",
         '{"f": {"g": [1, true]}}': '{"g":[1,true]}',
         '{"f": "first", "f": "last"}': "last",
+        ' {"f": 1} \r\n': "1",
+        '{"f": 1} and more': None,
         '{"f": null}': None,
         '{"F": 1, "g": {"f": 2}}': None,
         '[{"f": 1}]': None,

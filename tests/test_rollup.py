@@ -171,7 +171,7 @@ def test_catching_up_twice_adds_only_new_batches(spark, commits):
 
 def test_truncation_is_reported_and_empties_nothing(spark, commits):
     batch = [change(op="TRUNCATE"), change(new=event("2015-02-10", commits="many"))]
-    commits.apply(changes_frame(spark, batch))
+    commits.apply(changes_frame(spark, batch).selectExpr("*", "'its own column' AS reason"))
 
     assert grand_total(commits) == 17
     assert lookup(commits.notices().select("reason", "refused")) == {

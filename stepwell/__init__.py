@@ -4,6 +4,7 @@ from stepwell.ingest.loader import ArchiveLoader, load_folder
 from stepwell.operators.aggregate import roll_up, roll_up_level
 from stepwell.operators.views import RollupState
 from stepwell.plans.definition import InvalidDefinition, RollupDefinition
+from stepwell.plans.flush_policy import FlushPolicy
 from stepwell.plans.measures import Average, Count, DistinctEstimate, Sum, Touches
 from stepwell.session import build_session
 from stepwell.sources.archive_names import DayRange
@@ -21,6 +22,7 @@ __all__ = [
     "DayRange",
     "DistinctEstimate",
     "EventTable",
+    "FlushPolicy",
     "FlushReport",
     "InvalidDefinition",
     "LatestRows",

@@ -17,6 +17,7 @@ from stepwell.ingest.loader import ArchiveLoader
 from stepwell.ingest.reports import hourly_report, latest_attempts
 from stepwell.jobs.catalog import JOBS
 from stepwell.plans.definition import RollupDefinition
+from stepwell.plans.flush_policy import DEFAULT_FLUSH_SCHEDULE, FlushPolicy
 from stepwell.plans.presets import ALL_TIME_COMMITS, COMMITS_BY_REPO, COUNTS_BY_TYPE, DAILY_COUNTS
 from stepwell.session import build_session
 from stepwell.sources.archive_names import DayRange
@@ -25,7 +26,6 @@ from stepwell.storage.rollup import Rollup
 from stepwell.storage.store import ConcurrentChange, Store
 from stepwell.streaming.archives import ingest_arrivals
 from stepwell.streaming.deliveries import UNTIL_CAUGHT_UP
-from stepwell.streaming.rollups import DEFAULT_FLUSH_SCHEDULE
 
 PRESETS = {
     definition.name: definition
@@ -65,7 +65,7 @@ def watch(options: argparse.Namespace) -> None:
         options.folder,
         ArchiveLoader(_event_table(options)),
         options.checkpoint,
-        flush_every=options.flush_every,
+        flush_every=FlushPolicy(options.flush_every, defer_late=options.defer_late),
         trigger=trigger,
     ).awaitTermination()
 
@@ -128,11 +128,7 @@ def _store(options: argparse.Namespace) -> Store:
 
 
 def _event_table(options: argparse.Namespace) -> EventTable:
-    store = _store(options)
-    try:
-        return EventTable(store)
-    except LookupError:
-        return EventTable.create(store)
+    return EventTable.create(_store(options), exist_ok=True)
 
 
 def _summary(function: Callable[..., object]) -> str:
@@ -160,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     watching = add(watch, store=store, folder=folder, checkpoint="folder for the stream's progress")
     watching.add_argument("--interval", default="1 minute", help="how often to look for files")
     watching.add_argument("--once", action="store_true", help="load what is there, then stop")
+    watching.add_argument("--defer-late", action="store_true", help="flush old periods less often")
     watching.add_argument(
         "--flush-every", type=int, default=DEFAULT_FLUSH_SCHEDULE, help="deliveries per flush"
     )

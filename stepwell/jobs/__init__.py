@@ -2,6 +2,9 @@
 
 Each job takes a Spark session and the folder, and returns its result as a DataFrame. Jobs that
 store something also take ``store_path``; without it they work in a scratch store that lasts as
-long as the application. Beside each module, ``<module>_sql`` states the same results in plain SQL
-for DuckDB, recomputed from scratch, and the tests compare the two.
+long as the application. Run again on the same store, a job that maintains a rollup or a table
+carries on from what is there, or refuses to if it could count something twice.
+
+Beside each module, ``<module>_sql`` states the same results in plain SQL for DuckDB, recomputed
+from scratch, and the tests compare the two.
 """

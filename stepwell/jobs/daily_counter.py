@@ -6,14 +6,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwell.jobs.inputs import counter_state
+from stepwell.jobs.inputs import adopted, counter_state
 from stepwell.operators.aggregate import net_deltas
 from stepwell.operators.changes import signed_rows
 from stepwell.operators.flush import preview_flush
 from stepwell.operators.views import breakdown, live_view
+from stepwell.plans.flush_policy import FlushSchedule
 from stepwell.plans.presets import DAILY_COUNTS
 from stepwell.sources.tables import read_table
-from stepwell.storage.rollup import FlushSchedule, Rollup
+from stepwell.storage.rollup import Rollup
 from stepwell.storage.store import Store
 
 VIEW_NAME = "daily_counts"
@@ -29,7 +30,7 @@ def daily_counts_flush(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
     """Merge the counter's queue into its totals; list each date with what the flush did to it."""
-    counter = Rollup.adopt(Store(spark, store_path), counter_state(spark, data_dir))
+    counter = adopted(counter_state(spark, data_dir), store_path)
     actions = preview_flush(counter.state(), "value").select("created_date", "action")
     counter.flush()
     return counter.totals().join(actions, "created_date").select("created_date", "value", "action")
@@ -40,7 +41,7 @@ def daily_counts_eager(
 ) -> DataFrame:
     """Add each batch's inserts straight to the stored counts, ignoring updates and deletes."""
     state = counter_state(spark, data_dir)
-    counter = Rollup.adopt(Store(spark, store_path), replace(state, queue=state.queue.limit(0)))
+    counter = adopted(replace(state, queue=state.queue.limit(0)), store_path)
     changes = read_table(spark, data_dir, "event_changes")
     counter.absorb_batches(changes.where("op = 'INSERT' AND new_row.created_at IS NOT NULL"))
     return counter.totals().select("created_date", "value")
@@ -54,7 +55,7 @@ def daily_counts_queued(
     store_path: str | None = None,
 ) -> DataFrame:
     """Keep the counter current through a queue that is flushed now and then, and read its view."""
-    counter = Rollup.adopt(Store(spark, store_path), counter_state(spark, data_dir))
+    counter = adopted(counter_state(spark, data_dir), store_path)
     counter.apply_batches(read_table(spark, data_dir, "event_changes"), flush_every)
     counter.register_views({"daily": VIEW_NAME})
     return spark.table(VIEW_NAME)

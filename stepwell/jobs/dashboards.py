@@ -23,15 +23,13 @@ from stepwell.analytics.series import (
 )
 from stepwell.functions.events import ACTOR_LOGIN, COMMITS, REPO_NAME, owner_of
 from stepwell.functions.sqltext import evaluated_once
-from stepwell.jobs.inputs import commit_state
+from stepwell.jobs.inputs import backfilled, commit_state
 from stepwell.operators.aggregate import roll_up_level
 from stepwell.operators.views import contributions
 from stepwell.plans.definition import RollupDefinition
 from stepwell.plans.measures import Count, DistinctEstimate, Measure, Sum
 from stepwell.plans.presets import ALL_TIME_COMMITS, COMMITS_BY_REPO, COUNTS_BY_TYPE, DAY_MONTH
 from stepwell.sources.tables import read_table
-from stepwell.storage.rollup import Rollup
-from stepwell.storage.store import Store
 
 FIRST_HOUR, LAST_HOUR = datetime(2023, 11, 1), datetime(2024, 3, 27, 23)
 """The hours that hourly series cover unless told otherwise."""
@@ -117,8 +115,7 @@ def range_totals_mixed_grains(
     store_path: str | None = None,
 ) -> DataFrame:
     """Total the commits in a range of whole hours from a rollup's months, days and hours."""
-    events = read_table(spark, data_dir, "repo_events")
-    rollup = Rollup.create(Store(spark, store_path), COMMITS_BY_REPO, events)
+    rollup = backfilled(spark, data_dir, COMMITS_BY_REPO, store_path)
     return rollup.total_between(start, end)
 
 
@@ -144,8 +141,7 @@ def approx_distinct_actors(
     """Estimate distinct actors by type per hour, day and month from stored hourly sketches."""
     measures = {"countstar": Count(), "actors": DistinctEstimate(ACTOR_LOGIN)}
     definition = replace(COUNTS_BY_TYPE, name="actors_by_type", measures=measures)
-    events = read_table(spark, data_dir, "repo_events")
-    return Rollup.create(Store(spark, store_path), definition, events).views()
+    return backfilled(spark, data_dir, definition, store_path).views()
 
 
 def approx_push_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

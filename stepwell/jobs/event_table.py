@@ -32,7 +32,7 @@ def event_table_commit_views(
     held, so the views are right even where the feed's old images are not.
     """
     table = event_table_copy(spark, data_dir, store_path)
-    rollup = table.add_rollup(replace(COMMITS_BY_REPO, keep_empty=False))
+    rollup = table.add_rollup(replace(COMMITS_BY_REPO, keep_empty=False), exist_ok=True)
     table.merge_changes(read_table(spark, data_dir, "event_changes"))
     return rollup.views()
 
@@ -47,7 +47,7 @@ def duplicate_events_retract(
 ) -> DataFrame:
     """Delete all but the first copy of each event; show the daily counts and what each lost."""
     table = event_table_copy(spark, data_dir, store_path)
-    rollup = table.add_rollup(COUNTS_BY_TYPE)
+    rollup = table.add_rollup(COUNTS_BY_TYPE, exist_ok=True)
     before = rollup.view("daily").withColumnRenamed("countstar", "former")
     table.delete_ids(extra_copies(table.read()))
     rollup.flush()
@@ -67,7 +67,7 @@ def event_retention_delete(
 ) -> DataFrame:
     """Expire old events from the table and the commit rollup, and return the monthly view."""
     table = event_table_copy(spark, data_dir, store_path)
-    rollup = table.add_rollup(replace(COMMITS_BY_REPO, keep_empty=False))
+    rollup = table.add_rollup(replace(COMMITS_BY_REPO, keep_empty=False), exist_ok=True)
     table.delete(f"created_at < {literal(keep_from)}")
     rollup.flush()
     return rollup.view("monthly")

@@ -7,7 +7,7 @@ from datetime import datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwell.jobs.inputs import commit_state, read_views
+from stepwell.jobs.inputs import adopted, commit_state, read_views
 from stepwell.operators.flush import preview_flush
 from stepwell.operators.views import live_span, live_view, standing
 from stepwell.plans.definition import GRAIN
@@ -61,7 +61,7 @@ def commit_flush_hourly(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
     """Flush the hourly queue and return the stored hourly totals."""
-    rollup = _adopted(spark, data_dir, store_path)
+    rollup = adopted(commit_state(spark, data_dir), store_path)
     rollup.flush("hourly")
     return rollup.totals("hourly").drop(GRAIN)
 
@@ -70,7 +70,7 @@ def commit_flush_cascade(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
     """Drain the hourly, daily and monthly queues in turn and return all stored totals."""
-    rollup = _adopted(spark, data_dir, store_path)
+    rollup = adopted(commit_state(spark, data_dir), store_path)
     rollup.flush()
     return rollup.totals()
 
@@ -79,7 +79,7 @@ def commit_flush_propagation(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
     """Flush the hourly queue and return the daily queue, to which its deltas have moved."""
-    rollup = _adopted(spark, data_dir, store_path)
+    rollup = adopted(commit_state(spark, data_dir), store_path)
     rollup.flush("hourly")
     return rollup.pending("daily").drop(GRAIN)
 
@@ -88,7 +88,7 @@ def commit_flush_daily_only(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
     """Flush the daily queue alone, and show per type and month where every commit then stands."""
-    rollup = _adopted(spark, data_dir, store_path)
+    rollup = adopted(commit_state(spark, data_dir), store_path)
     rollup.flush("daily")
     return standing(rollup.state(), "num_commits", ["type"], per="monthly")
 
@@ -101,7 +101,7 @@ def commit_flush_recent(
     store_path: str | None = None,
 ) -> DataFrame:
     """Flush only recent deltas, sparing old months a rewrite; show where every commit stands."""
-    rollup = _adopted(spark, data_dir, store_path)
+    rollup = adopted(commit_state(spark, data_dir), store_path)
     rollup.flush(since=since)
     return standing(rollup.state(), "num_commits", ["type"], per="monthly")
 
@@ -113,7 +113,7 @@ def commit_flush_statistics(
 
     A flush only affects coarser grains, so going from the coarsest down finds each one untouched.
     """
-    rollup = _adopted(spark, data_dir, store_path)
+    rollup = adopted(commit_state(spark, data_dir), store_path)
     reports = [
         {"attempt": attempt, **report._asdict()}
         for level in reversed(rollup.definition.in_order())
@@ -129,7 +129,7 @@ def flush_crash_recovery(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
     """Rehearse a flush that dies before its commit; show the hourly level then and once redone."""
-    abandoned = _adopted(spark, data_dir, store_path)
+    abandoned = adopted(commit_state(spark, data_dir), store_path)
     abandoned.prepare_flush("hourly")
     rollup = Rollup.open(Store(spark, abandoned.store.path), abandoned.name)
 
@@ -146,7 +146,3 @@ def flush_crash_recovery(
     stopped = reading("stopped")
     rollup.flush("hourly")
     return stopped.unionByName(reading("recovered"))
-
-
-def _adopted(spark: SparkSession, data_dir: str, store_path: str | None) -> Rollup:
-    return Rollup.adopt(Store(spark, store_path), commit_state(spark, data_dir))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.functions.sqltext import literal, quoted
 from stepwell.operators.views import RollupState
-from stepwell.plans.definition import GRAIN
+from stepwell.plans.definition import GRAIN, RollupDefinition
 from stepwell.plans.presets import COMMITS_BY_REPO, DAILY_COUNTS
 from stepwell.sources.archive_folder import Archives
 from stepwell.sources.archive_names import DayRange
 from stepwell.sources.tables import read_table, table_path
 from stepwell.storage.event_table import EventTable
+from stepwell.storage.rollup import Rollup
 from stepwell.storage.store import Store
 
 FIRST_DAY, LAST_DAY = "2024-03-27", "2024-04-02"
@@ -43,8 +44,22 @@ def unpacked_archives(spark: SparkSession, data_dir: str, days: DayRange | None
 
 
 def event_table_copy(spark: SparkSession, data_dir: str, store_path: str | None) -> EventTable:
-    """A stored event table that starts as a copy of ``repo_events``."""
-    return EventTable.create(Store(spark, store_path), copy_of=table_path(data_dir, "repo_events"))
+    """The store's event table, which starts as a copy of ``repo_events``."""
+    original = table_path(data_dir, "repo_events")
+    return EventTable.create(Store(spark, store_path), copy_of=original, exist_ok=True)
+
+
+def backfilled(
+    spark: SparkSession, data_dir: str, definition: RollupDefinition, store_path: str | None = None
+) -> Rollup:
+    """The store's rollup of that definition, which starts as a backfill from ``repo_events``."""
+    events = read_table(spark, data_dir, "repo_events")
+    return Rollup.create(Store(spark, store_path), definition, events, exist_ok=True)
+
+
+def adopted(state: RollupState, store_path: str | None) -> Rollup:
+    """The store's rollup of that definition, which starts from ``state``."""
+    return Rollup.adopt(Store(state.totals.sparkSession, store_path), state, exist_ok=True)
 
 
 def read_views(spark: SparkSession, names: dict[str, str]) -> DataFrame:

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwell.functions.events import ACTOR_LOGIN, COMMITS, ORG_LOGIN
+from stepwell.jobs.inputs import backfilled
 from stepwell.operators.aggregate import net_deltas
 from stepwell.operators.changes import signed_rows
 from stepwell.operators.history import table_after, usable
 from stepwell.operators.transactions import aborted_transactions, split_by_outcome
 from stepwell.operators.views import breakdown
 from stepwell.plans.definition import RollupDefinition
+from stepwell.plans.flush_policy import FlushSchedule
 from stepwell.plans.measures import Average, Count, Sum
 from stepwell.plans.presets import COMMITS_BY_REPO, COUNTS_BY_TYPE, DAY_MONTH
 from stepwell.sources.tables import read_table
-from stepwell.storage.rollup import FlushSchedule, Rollup
+from stepwell.storage.rollup import Rollup
 from stepwell.storage.store import Batch, Store
 
 STAGGERED_FLUSHES = {"hourly": 2, "daily": 2, "monthly": 2}
@@ -92,9 +94,8 @@ def rollup_added_mid_feed(
     snapshot = table_after(
         read_table(spark, data_dir, "repo_events"), changes.where(f"batch_no <= {snapshot_batch}")
     )
-    rollup = Rollup.create(
-        Store(spark, store_path), definition, snapshot, source_holds=Batch(snapshot_batch)
-    )
+    store, held = Store(spark, store_path), Batch(snapshot_batch)
+    rollup = Rollup.create(store, definition, snapshot, source_holds=held, exist_ok=True)
     rollup.apply_batches(changes)
     return breakdown(rollup.state(), "countstar").selectExpr(
         "actor_login", "created_at", "coalesce(stored, 0) AS backfilled", "live AS countstar"
@@ -156,7 +157,6 @@ def _caught_up(
     store_path: str | None,
     flush_every: FlushSchedule | None = None,
 ) -> Rollup:
-    events = read_table(spark, data_dir, "repo_events")
-    rollup = Rollup.create(Store(spark, store_path), definition, events)
+    rollup = backfilled(spark, data_dir, definition, store_path)
     rollup.apply_batches(read_table(spark, data_dir, "event_changes"), flush_every)
     return rollup

@@ -6,11 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwell.jobs.inputs import commit_state
+from stepwell.jobs.inputs import adopted, commit_state
 from stepwell.operators.repair import disagreements, one_row_per_group, tier_by_age
 from stepwell.operators.views import breakdown
 from stepwell.sources.tables import SCHEMAS, table_path
-from stepwell.storage.rollup import Rollup
 from stepwell.storage.store import Store
 
 _GROUP = ("grain", "type", "reponame", "created_at")
@@ -30,7 +29,7 @@ def cascade_rebuild(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
     """Rebuild the daily and monthly totals from the hourly ones; show them and their live views."""
-    rollup = Rollup.adopt(Store(spark, store_path), commit_state(spark, data_dir))
+    rollup = adopted(commit_state(spark, data_dir), store_path)
     rollup.rebuild()
     return breakdown(rollup.state(), "num_commits", ["daily", "monthly"]).selectExpr(
         *_GROUP, "stored AS stored_commits", "live AS live_commits"
@@ -79,5 +78,6 @@ def _store_with_copy(
 ) -> Store:
     store = Store(spark, store_path)
     with store.begin() as change:
+        change.drop(change.base.parts(table))
         change.add(store.share(table, SCHEMAS[table], table_path(data_dir, table)))
     return store

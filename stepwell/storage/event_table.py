@@ -54,11 +54,15 @@ class EventTable:
         *,
         copy_of: str | None = None,
         partition_unit: str = "month",
+        exist_ok: bool = False,
     ) -> EventTable:
         """A new table: empty, or a copy of the Parquet table of events at the path ``copy_of``.
 
         The copy shares the original's files until it has to rewrite them, and never changes them.
+        With ``exist_ok``, a table that the store already has is returned as it is.
         """
+        if exist_ok and name in store.snapshot().schemas:
+            return cls(store, name)
         period = period_label(partition_unit, "created_at")
         with store.begin() as change:
             change.require_absent(name)
@@ -86,9 +90,12 @@ class EventTable:
         names = self.store.snapshot().settings[self.name]["rollups"]
         return [Rollup.open(self.store, name) for name in names]
 
-    def add_rollup(self, definition: RollupDefinition) -> Rollup:
+    def add_rollup(self, definition: RollupDefinition, *, exist_ok: bool = False) -> Rollup:
         """Backfill a rollup from the table and keep it current from then on."""
         rollup = Rollup(self.store, definition)
+        follows = rollup.name in self.store.snapshot().settings[self.name]["rollups"]
+        if exist_ok and follows and rollup.is_stored():
+            return rollup
         with self.store.begin() as change:
             rollup.backfill(change, self.store.read(self.name, change.base.parts(self.name)))
             change.revise(self.name, rollups=[*change.settings(self.name)["rollups"], rollup.name])

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stepwell.functions.sqltext import literals, quoted
+from stepwell.functions.buckets import start_of
+from stepwell.functions.sqltext import literal, literals, quoted
 from stepwell.operators.aggregate import cascade, combine, net_deltas
 from stepwell.operators.flush import levels_reached, merge_queues
 from stepwell.operators.repair import coarser_totals, corrections
 from stepwell.operators.views import STORED, RollupState
 from stepwell.plans.definition import DELTAS, GRAIN, RollupDefinition
+from stepwell.plans.flush_policy import FlushPolicy, FlushSchedule
 from stepwell.plans.ranges import enclosing_span
 from stepwell.storage.housekeeping import tidy_log
 from stepwell.storage.layout import (
@@ -23,6 +25,7 @@ from stepwell.storage.layout import (
     may_hold,
     queue_parts,
     stage_partial,
+    tag_of,
     totals_parts,
     touched_by,
 )
@@ -32,9 +35,7 @@ from stepwell.storage.store import Batch, ConcurrentChange, Part, Staged, Store,
 
 logger = logging.getLogger(__name__)
 
-FlushSchedule = int | Mapping[str, int]
-"""When to flush: after this many deliveries, or per level after this many parts are queued."""
-
+_LATE = "late"
 _FIRST_POSSIBLE_BATCH = -(2**63)
 
 
@@ -83,13 +84,17 @@ class Rollup(RollupReader):
         source: DataFrame,
         *,
         source_holds: Batch | None = None,
+        exist_ok: bool = False,
     ) -> Rollup:
         """Backfill a new rollup from ``source``.
 
         If the source is a snapshot of a changing table, ``source_holds`` names the last batch in
-        it; that batch and all earlier ones of its feed are skipped from then on.
+        it; that batch and all earlier ones of its feed are skipped from then on. With ``exist_ok``,
+        a rollup that is already stored with the same definition is returned as it is.
         """
         rollup = cls(store, definition)
+        if exist_ok and rollup.is_stored():
+            return rollup
         with store.begin() as change:
             rollup.backfill(change, source)
             if source_holds is not None:
@@ -97,10 +102,12 @@ class Rollup(RollupReader):
         return rollup
 
     @classmethod
-    def adopt(cls, store: Store, state: RollupState) -> Rollup:
+    def adopt(cls, store: Store, state: RollupState, *, exist_ok: bool = False) -> Rollup:
         """Take over totals and queues kept elsewhere. Rows of the same group are merged."""
         definition = state.definition
         rollup = cls(store, definition)
+        if exist_ok and rollup.is_stored():
+            return rollup
         groups = [STORED, GRAIN, *definition.group_columns]
         merged = combine(state.at(*definition.levels).rows(), definition, by=groups)
         # Nothing vouches that these times start their buckets; if not, views must always regroup.
@@ -126,6 +133,11 @@ class Rollup(RollupReader):
         """The names of a store's rollups."""
         return [name for name, own in store.snapshot().settings.items() if "definition" in own]
 
+    def is_stored(self) -> bool:
+        """Whether the store has this rollup with the same definition, in the same order."""
+        stored = self.store.snapshot().settings.get(self.name, {}).get("definition")
+        return json.dumps(stored) == json.dumps(self.definition.to_dict())
+
     def backfill(self, change: Transaction, source: DataFrame) -> None:
         """As part of ``change``, declare the rollup and store the totals of every level."""
         self._declare(change)
@@ -192,9 +204,11 @@ class Rollup(RollupReader):
                     change.add(staged.notices)
                     self._merge_parts(change, staged.deltas.parts, self.definition.in_order())
 
-    def stage_deltas(self, deltas: DataFrame) -> Staged:
+    def stage_deltas(self, deltas: DataFrame, tag: str = "net") -> Staged:
         """Write partial rows as queue parts, for a transaction to add."""
-        return stage_partial(self.store, self.definition, deltas, is_total="false", gather=False)
+        return stage_partial(
+            self.store, self.definition, deltas, is_total="false", tag=literal(tag), gather=False
+        )
 
     def stage_batches(self, changes: DataFrame) -> dict[int, StagedChanges]:
         """Write the deltas and notices of every ``batch_no``, in order, for transactions to add."""
@@ -232,23 +246,20 @@ class Rollup(RollupReader):
                     logger.info("rollup %s: skipped a flush that another one overtook", self.name)
                     return [FlushReport(level) for level in self.definition.in_order(levels)]
 
-    def flush_due(self, every: FlushSchedule) -> list[FlushReport]:
-        """Flush the levels whose queues have reached the length that the schedule sets.
-
-        ``{"hourly": 10, "daily": 6}`` flushes hours every ten deliveries and days with every sixth
-        of those flushes. Levels left out follow the one below them. The queues are the only
-        counter, so the schedule carries on across restarts.
-        """
-        limits = every if isinstance(every, Mapping) else {self.definition.finest: every}
-        limits = {level: limits.get(level, 1) for level in self.definition.in_order(list(limits))}
-        parts = self.parts()
-        due, receives_deltas = [], False
-        for level in self.definition.levels:
-            length = len(queue_parts(parts, [level])) + receives_deltas
-            receives_deltas = length >= limits.get(level, 1)
-            if receives_deltas:
-                due.append(level)
-        return self.flush(*due) if due else []
+    def flush_due(self, schedule: FlushSchedule) -> list[FlushReport]:
+        """Flush whichever levels the schedule says are due."""
+        policy = schedule if isinstance(schedule, FlushPolicy) else FlushPolicy(schedule)
+        definition = self.definition
+        fresh = [part for part in self.parts() if tag_of(part) != _LATE]
+        lengths = {level: len(queue_parts(fresh, [level])) for level in definition.levels}
+        if not (due := policy.due_levels(lengths)):
+            return []
+        since = None
+        if policy.defer_late and is_partitioned(definition):
+            median = f"percentile_approx({quoted(definition.bucket)}, 0.5)"
+            queue = self.state(*due).queue
+            (since,) = queue.selectExpr(start_of(definition.partition_unit, median)).first()
+        return self.flush(*due, since=since)
 
     def compact(self) -> None:
         """Net the queues to one row per group, leaving the totals alone."""
@@ -306,8 +317,8 @@ class Rollup(RollupReader):
             spans = [enclosing_span(definition, level, since, None) for level in levels]
             totals = [part for part in totals if any(may_hold(definition, part, s) for s in spans)]
             is_recent = spans[0].holds(quoted(definition.bucket))
-            held_back = deltas.where(f"({is_recent}) IS NOT TRUE")
-            change.add(self.stage_deltas(combine(held_back, definition)))
+            late = combine(deltas.where(f"({is_recent}) IS NOT TRUE"), definition)
+            change.add(self.stage_deltas(late, tag=_LATE))
             deltas = deltas.where(is_recent)
         touched = set()
         for level in levels:

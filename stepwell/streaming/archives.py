@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stepwell.ingest.loader import ArchiveLoader
+from stepwell.plans.flush_policy import DEFAULT_FLUSH_SCHEDULE, FlushSchedule
 from stepwell.sources.archive_folder import watch_folder
-from stepwell.storage.rollup import FlushSchedule
 from stepwell.storage.store import Batch
 from stepwell.streaming.deliveries import Trigger, for_each_delivery
-from stepwell.streaming.rollups import DEFAULT_FLUSH_SCHEDULE
 
 
 def ingest_arrivals(

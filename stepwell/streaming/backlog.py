@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from stepwell.functions.sqltext import literals
 from stepwell.operators.changes import narrow_images, signed_rows
 from stepwell.plans.definition import DELTAS, GRAIN
+from stepwell.plans.flush_policy import DEFAULT_FLUSH_SCHEDULE, FlushSchedule
 from stepwell.sources.tables import no_rows
 from stepwell.storage.housekeeping import tidy_log
-from stepwell.storage.rollup import FlushSchedule, Rollup
+from stepwell.storage.rollup import Rollup
 from stepwell.storage.store import Batch
 from stepwell.streaming.deliveries import Trigger, for_each_delivery
-from stepwell.streaming.rollups import DEFAULT_FLUSH_SCHEDULE
 
 
 def maintain_and_monitor(

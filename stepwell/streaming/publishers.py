@@ -16,14 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from stepwell.functions.sqltext import quoted
 from stepwell.operators.changes import narrow_images
 from stepwell.operators.views import contributions
+from stepwell.plans.flush_policy import DEFAULT_FLUSH_SCHEDULE, FlushSchedule
 from stepwell.storage.housekeeping import tidy_log
 from stepwell.storage.layout import queue_parts, touched_by
-from stepwell.storage.rollup import FlushSchedule, Rollup
+from stepwell.storage.rollup import Rollup
 from stepwell.storage.rollup_reader import RollupReader
 from stepwell.storage.staged_changes import notices_table
 from stepwell.storage.store import Batch
 from stepwell.streaming.deliveries import Trigger, for_each_delivery
-from stepwell.streaming.rollups import DEFAULT_FLUSH_SCHEDULE
 
 
 class Publication(Protocol):

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stepwell.operators.changes import added, narrow_images
-from stepwell.storage.rollup import FlushSchedule, Rollup
+from stepwell.plans.flush_policy import DEFAULT_FLUSH_SCHEDULE, FlushSchedule
+from stepwell.storage.rollup import Rollup
 from stepwell.storage.store import Batch
 from stepwell.streaming.deliveries import Trigger, for_each_delivery
 
-DEFAULT_FLUSH_SCHEDULE = 16
-
 
 def maintain_deferred(
     changes: DataFrame,

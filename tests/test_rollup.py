@@ -13,6 +13,7 @@ from stepwell import (
     Batch,
     Count,
     DistinctEstimate,
+    FlushPolicy,
     FlushReport,
     RefusedChanges,
     Rollup,
@@ -228,6 +229,19 @@ def test_the_flush_schedule_counts_queued_parts(spark, store):
     assert flushed == [[], ["hourly"], [], ["hourly", "daily", "monthly"]]
 
 
+def test_late_deltas_can_wait_until_they_are_half_of_the_queue(spark, commits):
+    policy = FlushPolicy(every=1, defer_late=True)
+    recent = [event(f"2015-02-2{day}") for day in range(3)]
+
+    commits.apply(inserts(spark, *recent, event("2015-01-01"), event("2015-01-02")))
+    assert commits.flush_due(policy)[0].prunes == 3
+    assert commits.flush_due(policy) == []
+
+    commits.apply(inserts(spark, *recent, event("2015-01-03"), event("2015-01-04")))
+    assert commits.flush_due(policy)[0].prunes == 7
+    assert commits.pending().isEmpty()
+
+
 def test_compaction_shrinks_the_queue_and_changes_no_view(spark, commits):
     for _ in range(2):
         commits.apply(inserts(spark, event("2015-02-10", commits=1)))
@@ -356,6 +370,10 @@ def test_misuse_is_explained(spark, store, commits):
     source = events_frame(spark, BACKFILL)
     with pytest.raises(FileExistsError):
         Rollup.create(store, LIVE_COMMITS, source)
+    with pytest.raises(FileExistsError):
+        Rollup.create(store, replace(LIVE_COMMITS, keys=[]), source, exist_ok=True)
+    with pytest.raises(ValueError, match="weekly"):
+        commits.flush_due({"weekly": 2})
     with pytest.raises(AnalysisException, match="nowhere"):
         Rollup.create(store, replace(COUNTS_BY_TYPE, keys=["nowhere"]), source)
     with pytest.raises(LookupError, match="by_type"):

@@ -80,6 +80,12 @@ def test_a_flushed_view_is_a_plain_scan_and_key_filters_reach_it(spark, store):
     assert plan.count("EqualTo(reponame,a/x)") == len(read_schemas(plan)) == 2
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_many_tasks_do_not_multiply_the_files_of_a_rollup(spark, store, sample_tables):
+    rollup = Rollup.create(store, COMMITS_BY_REPO, read_table(spark, sample_tables, "repo_events"))
+    assert len(rollup.totals().inputFiles()) == len(rollup.parts())
+
+
 def test_a_range_read_filters_both_scans(spark, sample_tables):
     plan = final_plan(flushing.commit_view_range_read(spark, sample_tables))
     assert plan.count("EqualTo(type,PushEvent)") == plan.count("LessThan(created_at") == 2

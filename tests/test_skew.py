@@ -35,20 +35,14 @@ def test_previous_value_crosses_the_borders_of_blocks(rows):
     assert bag(linked.select(plain.columns)) == bag(plain)
 
 
-def test_a_hot_group_is_spread_over_all_tasks(spark, rows):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    results = [
+@pytest.mark.usefixtures("many_tasks")
+def test_a_hot_group_is_spread_over_all_tasks(rows):
+    for result in (
         with_group_aggregates(rows.hint("merge"), group="owner", spread_by="id", n=("count", "1")),
         with_previous(rows, "before", "value", group="owner", order=[["id >> 4"], ["id"]]),
-    ]
-    spark.conf.set(setting, "false")
-    try:
-        loads = [bag(result.selectExpr("spark_partition_id()", "*")) for result in results]
-    finally:
-        spark.conf.unset(setting)
-    for load in loads:
-        per_task = Counter(task for task, *_ in load)
-        assert max(per_task.values()) < 0.2 * load.total()
+    ):
+        per_task = Counter(task for task, *_ in bag(result.selectExpr("spark_partition_id()", "*")))
+        assert max(per_task.values()) < 0.2 * per_task.total()
 
 
 def test_aborted_transactions_are_found_with_or_without_a_broadcast(spark, odd_tables):

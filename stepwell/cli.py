@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +22,14 @@ from stepwell.plans.flush_policy import DEFAULT_FLUSH_SCHEDULE, FlushPolicy
 from stepwell.plans.presets import ALL_TIME_COMMITS, COMMITS_BY_REPO, COUNTS_BY_TYPE, DAILY_COUNTS
 from stepwell.session import build_session
 from stepwell.sources.archive_names import DayRange
+from stepwell.sources.tables import watch_table
 from stepwell.storage.event_table import EventTable
+from stepwell.storage.layout import queue_parts
 from stepwell.storage.rollup import Rollup
 from stepwell.storage.store import ConcurrentChange, Store
 from stepwell.streaming.archives import ingest_arrivals
 from stepwell.streaming.deliveries import UNTIL_CAUGHT_UP
+from stepwell.streaming.rollups import maintain_deferred
 
 PRESETS = {
     definition.name: definition
@@ -60,14 +64,8 @@ def load(options: argparse.Namespace) -> DataFrame:
 
 def watch(options: argparse.Namespace) -> None:
     """Load archives as they arrive in a folder."""
-    trigger = UNTIL_CAUGHT_UP if options.once else {"processingTime": options.interval}
-    ingest_arrivals(
-        options.folder,
-        ArchiveLoader(_event_table(options)),
-        options.checkpoint,
-        flush_every=FlushPolicy(options.flush_every, defer_late=options.defer_late),
-        trigger=trigger,
-    ).awaitTermination()
+    loader = ArchiveLoader(_event_table(options))
+    ingest_arrivals(options.folder, loader, options.checkpoint, **_pace(options)).awaitTermination()
 
 
 def define(options: argparse.Namespace) -> None:
@@ -88,11 +86,19 @@ def apply(options: argparse.Namespace) -> None:
     store = _store(options)
     changes = store.spark.read.parquet(options.changes)
     if options.rollup:
-        Rollup.open(store, options.rollup).apply_batches(changes)
+        _fed_directly(store, options.rollup).apply_batches(changes)
     else:
         EventTable(store).merge_changes(changes)
 
 
+def follow(options: argparse.Namespace) -> None:
+    """Keep rollups that have a source of their own current from arriving change files."""
+    store = _store(options)
+    rollups = [_fed_directly(store, name) for name in options.rollups]
+    changes = watch_table(store.spark, options.changes, "event_changes")
+    maintain_deferred(changes, rollups, options.checkpoint, **_pace(options)).awaitTermination()
+
+
 def flush(options: argparse.Namespace) -> None:
     """Merge a rollup's queued deltas into its totals."""
     rollup = Rollup.open(_store(options), options.rollup)
@@ -100,6 +106,16 @@ def flush(options: argparse.Namespace) -> None:
         print(json.dumps(report._asdict()))
 
 
+def status(options: argparse.Namespace) -> None:
+    """Show each rollup's queued parts and what its last flush did, without running a job."""
+    store = _store(options)
+    for name in Rollup.names_in(store):
+        rollup = Rollup.open(store, name)
+        parts, last_flush = rollup.parts(), store.snapshot().settings[name].get("last_flush")
+        queued = {level: len(queue_parts(parts, [level])) for level in rollup.definition.levels}
+        print(json.dumps({"rollup": name, "queued_parts": queued, "last_flush": last_flush}))
+
+
 def sql(options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over the views of the store's rollups."""
     store = _store(options)
@@ -131,6 +147,20 @@ def _event_table(options: argparse.Namespace) -> EventTable:
     return EventTable.create(_store(options), exist_ok=True)
 
 
+def _fed_directly(store: Store, name: str) -> Rollup:
+    """A rollup that gets no deltas from an event table, where changes would count twice."""
+    if any(name in own.get("rollups", []) for own in store.snapshot().settings.values()):
+        raise ValueError(f"rollup {name!r} follows an event table; apply the changes to the table")
+    return Rollup.open(store, name)
+
+
+def _pace(options: argparse.Namespace) -> dict[str, Any]:
+    return {
+        "flush_every": FlushPolicy(options.flush_every, defer_late=options.defer_late),
+        "trigger": UNTIL_CAUGHT_UP if options.once else {"processingTime": options.interval},
+    }
+
+
 def _summary(function: Callable[..., object]) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
@@ -148,18 +178,13 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     store, folder = "folder of the store", "folder of YYYY-MM-DD-H.json.gz files"
+    progress = "folder for the stream's progress"
 
     loading = add(load, store=store, folder=folder, first_day="YYYY-MM-DD", last_day="YYYY-MM-DD")
     loading.add_argument("--new-events-only", action="store_true", help="leave out known events")
     loading.add_argument("--again", action="store_true", help="load finished files once more")
 
-    watching = add(watch, store=store, folder=folder, checkpoint="folder for the stream's progress")
-    watching.add_argument("--interval", default="1 minute", help="how often to look for files")
-    watching.add_argument("--once", action="store_true", help="load what is there, then stop")
-    watching.add_argument("--defer-late", action="store_true", help="flush old periods less often")
-    watching.add_argument(
-        "--flush-every", type=int, default=DEFAULT_FLUSH_SCHEDULE, help="deliveries per flush"
-    )
+    watching = add(watch, store=store, folder=folder, checkpoint=progress)
 
     defining = add(define, store=store, definition=f"a JSON file, or one of {', '.join(PRESETS)}")
     defining.add_argument("--source", help="Parquet table to use instead of the event table")
@@ -167,6 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     applying = add(apply, store=store, changes="Parquet table of changes")
     applying.add_argument("--rollup", help="a rollup that was defined with --source")
 
+    following = add(follow, store=store, changes="folder of Parquet changes", checkpoint=progress)
+    following.add_argument("rollups", nargs="+", help="rollups that were defined with --source")
+
     flushing = add(flush, store=store, rollup="name of the rollup")
     flushing.add_argument("levels", nargs="*", help="levels to flush; all by default")
     flushing.add_argument("--since", type=datetime.fromisoformat, help="leave older deltas queued")
@@ -174,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
 
     querying = add(sql, store=store, query="a query on views named <rollup>_<level>")
 
+    add(status, store=store)
     add(jobs)
 
     running = add(run)
@@ -181,6 +210,13 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("data_dir", help="folder of <table>.parquet inputs")
     running.add_argument("--store", help="folder in which to keep what the job stores")
 
+    for streaming in (watching, following):
+        streaming.add_argument("--interval", default="1 minute", help="how often to look for files")
+        streaming.add_argument("--once", action="store_true", help="take what is there, then stop")
+        streaming.add_argument("--defer-late", action="store_true", help="flush old periods seldom")
+        streaming.add_argument(
+            "--flush-every", type=int, default=DEFAULT_FLUSH_SCHEDULE, help="deliveries per flush"
+        )
     for reporting in (loading, querying, running):
         reporting.add_argument("--output", help="write the result here as Parquet")
         reporting.add_argument("--rows", type=int, default=50, help="rows to print otherwise")

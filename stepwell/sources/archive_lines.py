@@ -36,6 +36,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a good line. Otherwise it is the first that applies of ``nul_escape``,
     ``malformed``, ``missing_field`` and ``bad_value``; ``field`` names the culprit of the last two.
     """
+    unreadable = _first_null(_REQUIRED)
+    reason = f"""coalesce(_unparsed, CASE
+        WHEN _missing IS NOT NULL THEN 'missing_field'
+        WHEN {unreadable} IS NOT NULL THEN 'bad_value'
+    END)"""
+    # As a generator the parser runs once per line, whichever filters and projections follow.
+    return lines.selectExpr("*", f"inline(array({_typed_event()}))").selectExpr(
+        *lines.columns,
+        *EVENT_FIELDS,
+        f"{reason} AS reason",
+        f"if(_unparsed IS NULL, coalesce(_missing, {unreadable}), NULL) AS field",
+    )
+
+
+def _typed_event() -> str:
+    """A struct of the event's columns, null where unreadable, and of any earlier fault.
+
+    Within it ``fields`` is the parsed line, and ``may_quote_a_brace`` says whether any string in
+    the line could start with a brace, plain or escaped, and so be mistaken for an object.
+    """
     event = f"""struct(
         {as_integer("fields.id")} AS github_id,
         if({_is_string("type")}, fields.type, NULL) AS type,
@@ -47,23 +67,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
              WHEN fields IS NULL THEN 'malformed' END AS _unparsed,
         {_first_null({name: f"fields.{name}" for name in _REQUIRED})} AS _missing
     )"""
-    unreadable = _first_null(_REQUIRED)
-    reason = f"""coalesce(_unparsed, CASE
-        WHEN _missing IS NOT NULL THEN 'missing_field'
-        WHEN {unreadable} IS NOT NULL THEN 'bad_value'
-    END)"""
-    may_quote_a_brace = " OR ".join(
-        f"contains(line, {literal(opening)})" for opening in ('"{', r'"\u007')
-    )
-    event = bind("may_quote_a_brace", may_quote_a_brace, event)
-    # As a generator this runs once per line, whichever filters and projections follow.
-    parsed = lines.selectExpr("*", f"inline(array({bind('fields', _top_level_fields(), event)}))")
-    return parsed.selectExpr(
-        *lines.columns,
-        *EVENT_FIELDS,
-        f"{reason} AS reason",
-        f"if(_unparsed IS NULL, coalesce(_missing, {unreadable}), NULL) AS field",
-    )
+    quoted_brace = " OR ".join(f"contains(line, {literal(start)})" for start in ('"{', r'"\u007'))
+    return bind("fields", _top_level_fields(), bind("may_quote_a_brace", quoted_brace, event))
 
 
 def _top_level_fields() -> str:

@@ -30,6 +30,8 @@ def test_load_define_change_flush_and_query(spark, run, tmp_path):
     run("watch", store, folder, tmp_path / "checkpoint", "--once")
     run("apply", store, feed)
     assert json.loads(run("flush", store, "by_type", "hourly"))["prunes"] == 2
+    assert json.loads(run("status", store))["queued_parts"]["daily"] == 1
+    assert main(["apply", str(store), str(feed), "--rollup", "by_type"]) == 1
     run("sql", store, "SELECT type, countstar FROM by_type_monthly", "--output", tmp_path / "out")
 
     result = spark.read.parquet(str(tmp_path / "out"))
@@ -48,6 +50,17 @@ def test_a_rollup_from_a_json_file_on_any_table(run, sample_tables, tmp_path):
     assert "placed" in run("sql", tmp_path, "SELECT * FROM orders_yearly")
 
 
+def test_a_rollup_with_its_own_source_follows_a_folder_of_changes(run, tmp_path):
+    store, source, inbox = tmp_path / "store", tmp_path / "events.parquet", tmp_path / "inbox"
+    write_table(source, "repo_events", [event("2024-03-01")] * 40)
+    write_table(inbox / "1.parquet", "event_changes", [change(new=event("2024-03-01"))] * 2)
+
+    run("define", store, "daily_counts", "--source", source)
+    run("follow", store, inbox, tmp_path / "checkpoint", "daily_counts", "--once")
+
+    assert "42" in run("sql", store, "SELECT value FROM daily_counts_daily")
+
+
 def test_jobs_are_listed_and_run(run, sample_tables):
     assert len(run("jobs").splitlines()) == len(JOBS)
     assert "file_hour" in run("run", "archive_missing_hours", sample_tables)

@@ -24,6 +24,14 @@ def decoded_object(document: str, schema: str) -> str:
     return f"if({is_closed}, {decoded(document, schema)}, NULL)"
 
 
+def last_value_per_key(fields: str) -> str:
+    """A decoded map in which a repeated key has its last value, as it does in a decoded struct."""
+    keys = f"map_keys({fields})"
+    is_last = f"(entry, i) -> NOT array_contains(slice({keys}, i + 2, size({fields})), entry.key)"
+    rebuilt = f"map_from_entries(filter(map_entries({fields}), {is_last}))"
+    return f"if(size(array_distinct({keys})) < size({fields}), {rebuilt}, {fields})"
+
+
 def json_text(document: str, *path: str) -> str:
     """The field at a path of names, as text; null if it is missing, JSON null or unreadable."""
     schema = "STRING"
@@ -56,4 +64,5 @@ def integer_verdict(document: str, field: str) -> str:
         WHEN {as_integer(value)} IS NULL THEN 'not_integer'
         ELSE 'integer'
     END"""
-    return bind("fields", decoded_object(document, "MAP<STRING, STRING>"), verdict)
+    parsed = decoded_object(document, "MAP<STRING, STRING>")
+    return bind("parsed", parsed, bind("fields", last_value_per_key("parsed"), verdict))

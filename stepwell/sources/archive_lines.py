@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stepwell.functions.json_values import as_integer, decoded
+from stepwell.functions.json_values import as_integer, decoded, last_value_per_key
 from stepwell.functions.sqltext import bind, literal
 from stepwell.sources.tables import EVENT_FIELDS, JSON_FIELDS
 
@@ -80,7 +80,8 @@ def _top_level_fields() -> str:
     """
     end_marker = literal(f',{{"marker":"{NUL_ESCAPE}"}}]')
     elements = decoded(f"concat('[', line, {end_marker})", "ARRAY<MAP<STRING, STRING>>")
-    sole_object = "if(size(pair) = 2 AND hex(pair[1].marker) = '00', pair[0], NULL)"
+    is_sole = "size(pair) = 2 AND hex(pair[1].marker) = '00'"
+    sole_object = f"if({is_sole}, {last_value_per_key('pair[0]')}, NULL)"
     return f"if(is_valid_utf8(line), {bind('pair', elements, sole_object)}, NULL)"
 
 

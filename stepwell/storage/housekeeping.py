@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 from itertools import count
 
+from stepwell.storage.filesystem import Folder
 from stepwell.storage.store import ConcurrentChange, Part, Store
 
 _MERGED = "merged."
@@ -50,5 +51,21 @@ def superseded(store: Store, keep_commits: int = 1) -> list[str]:
     return sorted(store.location(part) for part in unused if not part.is_shared)
 
 
+def abandoned(store: Store) -> list[str]:
+    """Folders written for the store's tables that no commit on record lists any part of.
+
+    Jobs that died left them, unless a job is writing them now: remove them only when none runs.
+    """
+    listed = {
+        "/".join(part.path.split("/")[:2])
+        for version in store.versions()
+        for part in store.snapshot_at(version).all_parts
+    }
+    root = Folder(store.spark, store.path)
+    tables = filter(root.has, store.snapshot().schemas)
+    written = (f"{table}/{name}" for table in tables for name in root.names(table))
+    return [root.child(folder) for folder in written if folder not in listed]
+
+
 def _tier_of(part: Part) -> int:
     return int(part.label.removeprefix(_MERGED)) if part.label.startswith(_MERGED) else 0

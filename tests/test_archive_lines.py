@@ -84,6 +84,11 @@ def test_a_whole_fraction_stays_a_fraction_and_repeated_keys_are_allowed(spark):
     assert (row.reason, row.payload) == (None, '{"n":2.0,"k":1,"k":2}')
 
 
+def test_the_last_of_repeated_top_level_fields_counts(spark):
+    (row,) = parse(spark, [line(1, org={})[:-1] + ', "id": 2, "org": null}'])
+    assert (row.reason, row.github_id, row.org) == (None, 2, "null")
+
+
 def test_only_exact_names_are_archives(spark):
     verdicts = {
         "2015-01-01-0.json.gz": "selected",

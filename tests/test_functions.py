@@ -106,7 +106,7 @@ def test_any_field_name_can_be_read(spark):
 
 
 def test_only_plain_64_bit_integers_count_as_integers(spark):
-    accepted = {"5": 5, '"5"': 5, '"-5"': -5, str(2**63 - 1): 2**63 - 1}
+    accepted = {"5": 5, '"5"': 5, '"-5"': -5, str(2**63 - 1): 2**63 - 1, '"x", "n": 6': 6}
     refused = ["5.0", "1e2", '"5.5"', '" 5"', '"5\\n"', '""', '"٥"', "true", "[5]", str(2**63)]
     documents = [f'{{"n": {text}}}' for text in [*accepted, *refused]]
 

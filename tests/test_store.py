@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 
 from stepwell import Batch, ConcurrentChange, Store
 from stepwell.concurrency import side_by_side
-from stepwell.storage.housekeeping import superseded, tidy_log
+from stepwell.storage.housekeeping import abandoned, superseded, tidy_log
 from stepwell.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder
+from stepwell.storage.store import PART
 
 
 def ids(rows):
@@ -126,6 +127,12 @@ def test_superseded_folders_are_listed_but_never_shared_ones(spark, store, tmp_p
     assert superseded(store, keep_commits=2) == []
 
 
+def test_output_that_was_never_committed_is_listed_as_abandoned(spark, store):
+    store.append("numbers", spark.range(2).selectExpr("id", f"id AS {PART}"))
+    (unfinished,) = store.begin().write("numbers", spark.range(1)).parts
+    assert abandoned(store) == [store.location(unfinished)]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert shared.rstrip("/") + "/" in scratch_folder(spark)

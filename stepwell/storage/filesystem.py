@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,13 +47,13 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
+    def publish(self, name: str, content: bytes) -> bool:
         """Make a small file appear whole. Returns false if the name is already taken."""
         target = self._make_path(self.child(name))
         draft = self._make_path(self.child(f"{name}.{uuid.uuid4().hex}.draft"))
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _PUBLISHING:
@@ -68,3 +70,12 @@ class Folder:
         self._system.mkdirs(self._make_path(path))
         self._system.deleteOnExit(self._make_path(path))
         return path
+
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator[str]:
+        """Like :meth:`temporary_child`, but the new subfolder is removed when the block ends."""
+        path = self.temporary_child(prefix)
+        try:
+            yield path
+        finally:
+            self._system.delete(self._make_path(path), True)

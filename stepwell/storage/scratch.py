@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.storage.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
+"""Writes rows to a working table and reads them back."""
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -16,12 +23,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
     Only a session that runs on one machine falls back to that machine's temporary folder.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return Folder(spark, shared).temporary_child("stepwell")
+    return _shared_folder(spark).temporary_child("stepwell")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,6 +32,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and, unlike ``checkpoint()``, leaves a columnar table of known size, so
     Spark broadcasts it in a join only if it really is small.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A :func:`materialize` for the inner steps of a long job, whose tables end with the block.
+
+    Spark also drops each step's shuffle files as soon as that step is written, so the job needs
+    disk for its largest step rather than for all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with _shared_folder(spark).passing_child("stepwell") as folder:
+            numbers = count()
+            yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    return Folder(spark, shared)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

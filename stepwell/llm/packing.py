@@ -17,11 +17,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stepwell.executors import supply_library
 from stepwell.llm.corpus import count_blocks
 from stepwell.llm.kernels.arrays import offsets_of, ranges, row_numbers, to_binary
 from stepwell.llm.kernels.best_fit import BestFitPacker
 from stepwell.llm.kernels.tokens import encoder_for
-from stepwell.llm.tasks import batch_of, supply_library, text_slices
+from stepwell.llm.tasks import batch_of, text_slices
 
 _PIECES = (
     "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY, "

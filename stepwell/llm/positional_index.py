@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
+from stepwell.executors import supply_library
 from stepwell.llm.corpus import count_blocks, identified_texts
 from stepwell.llm.kernels.arrays import merge_spans, offsets_of
 from stepwell.llm.kernels.postings import Phrases, Postings
 from stepwell.llm.kernels.words import LOWER_CASE_ALPHANUMERIC, Words
-from stepwell.llm.tasks import batch_of, batch_of_rows, map_slices, supply_library
+from stepwell.llm.tasks import batch_of, batch_of_rows, map_slices
 from stepwell.storage.scratch import materialize, scratch_folder
 
 _SEGMENTS = "doc_id ARRAY<BIGINT>, n_words ARRAY<BIGINT>, terms BINARY, sizes BINARY, gaps BINARY"

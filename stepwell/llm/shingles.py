@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
+from stepwell.executors import supply_library
 from stepwell.llm.corpus import count_blocks
 from stepwell.llm.kernels.arrays import (
     from_binary,
@@ -26,7 +27,7 @@ from stepwell.llm.kernels.arrays import (
     to_binary,
 )
 from stepwell.llm.kernels.words import LOWER_CASE, Words, gram_hashes, window_starts
-from stepwell.llm.tasks import batch_of, supply_library, text_slices
+from stepwell.llm.tasks import batch_of, text_slices
 
 HASH_BITS = 58
 """A token is a shingle's hash under its rank: the base-2 logarithm of its document count."""

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import stepwell
+from stepwell.executors import supply_library
 from stepwell.llm.kernels.arrays import offsets_of, stretches
-from stepwell.storage.filesystem import Folder
-from stepwell.storage.scratch import scratch_folder
 
 SLICE_BYTES = 1 << 20
 """Text that a task works on at once. Its working arrays take some tens of times as much."""
@@ -33,25 +27,6 @@ _ARROW_TYPES = {
     "ARRAY<BIGINT>": pa.list_(pa.int64()),
 }
 
-_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Make this library importable in tasks, whether or not the executors have it installed."""
-    if spark.sparkContext in _supplied_contexts:
-        return
-    package = Path(stepwell.__file__).parent
-    # A library that was itself loaded from an archive came through --py-files and is there already.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        folder = Folder(spark, scratch_folder(spark))
-        folder.publish("stepwell.zip", content.getvalue())
-        spark.sparkContext.addPyFile(folder.child("stepwell.zip"))
-    _supplied_contexts.add(spark.sparkContext)
-
 
 @cache
 def arrow_schema(schema: str) -> pa.Schema:

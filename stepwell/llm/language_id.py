@@ -18,12 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwell.executors import supply_library
 from stepwell.llm.corpus import labelled_sample
 from stepwell.llm.kernels.arrays import from_binary, offsets_of, row_numbers, sigmoid
 from stepwell.llm.kernels.linear import FEATURE_BITS, SparseRows, fit_svm
 from stepwell.llm.kernels.words import fold
-from stepwell.llm.tasks import annotate, batch_of_rows
+from stepwell.llm.tasks import annotate, batch_of_rows, prepare_session
 from stepwell.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -93,7 +92,7 @@ class LanguageIdentifier:
             for side, sign in zip(pair, (1, -1))
             for language in side
         ]
-        supply_library(spark)
+        prepare_session(spark)
         sides = spark.createDataFrame(pa.table(batch_of_rows(_SIDES, sides)))
         fitted = (
             snippets.join(F.broadcast(sides), "label")

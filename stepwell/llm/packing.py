@@ -17,12 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwell.executors import supply_library
 from stepwell.llm.corpus import count_blocks
 from stepwell.llm.kernels.arrays import offsets_of, ranges, row_numbers, to_binary
 from stepwell.llm.kernels.best_fit import BestFitPacker
 from stepwell.llm.kernels.tokens import encoder_for
-from stepwell.llm.tasks import batch_of, text_slices
+from stepwell.llm.tasks import batch_of, prepare_session, text_slices
 
 _PIECES = (
     "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY, "
@@ -56,7 +55,7 @@ def pack_documents(
     """
     if min(capacity, open_bins, lookahead) < 1:
         raise ValueError("capacity, open_bins and lookahead must be positive")
-    supply_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     packing = _Packing(definition, end_id, capacity, open_bins, lookahead)
     texts = docs.selectExpr(

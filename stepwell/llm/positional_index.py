@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwell.executors import supply_library
 from stepwell.llm.corpus import count_blocks, identified_texts
 from stepwell.llm.kernels.arrays import merge_spans, offsets_of
 from stepwell.llm.kernels.postings import Phrases, Postings
 from stepwell.llm.kernels.words import LOWER_CASE_ALPHANUMERIC, Words
-from stepwell.llm.tasks import batch_of, batch_of_rows, map_slices
+from stepwell.llm.tasks import batch_of, batch_of_rows, map_slices, prepare_session
 from stepwell.storage.scratch import materialize, scratch_folder
 
 _SEGMENTS = "doc_id ARRAY<BIGINT>, n_words ARRAY<BIGINT>, terms BINARY, sizes BINARY, gaps BINARY"
@@ -76,7 +75,7 @@ class PositionalIndex:
         if slop < 0 or (window is not None and window < 1):
             raise ValueError("window must be positive and slop must not be negative")
         spark = self._segments.sparkSession
-        supply_library(spark)
+        prepare_session(spark)
         items = items.selectExpr("string(item_id) AS item_id", "string(text) AS text").distinct()
         blocks, found = count_blocks(items, block_bytes), []
         for block in range(blocks):

@@ -15,7 +15,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from stepwell.executors import supply_library
 from stepwell.llm.corpus import count_blocks
 from stepwell.llm.kernels.arrays import (
     from_binary,
@@ -27,7 +26,7 @@ from stepwell.llm.kernels.arrays import (
     to_binary,
 )
 from stepwell.llm.kernels.words import LOWER_CASE, Words, gram_hashes, window_starts
-from stepwell.llm.tasks import batch_of, text_slices
+from stepwell.llm.tasks import batch_of, prepare_session, text_slices
 
 HASH_BITS = 58
 """A token is a shingle's hash under its rank: the base-2 logarithm of its document count."""
@@ -44,7 +43,7 @@ def shingle_sets(texts: DataFrame, words: int, threshold: Fraction, block_bytes:
     of them that any similar set must meet, and one token more. Sets with equal ``signature`` have
     the same size and shared tokens. It is null where too few are shared to reach the threshold.
     """
-    supply_library(texts.sparkSession)
+    prepare_session(texts.sparkSession)
     count = count_blocks(texts, block_bytes)
     blocks = texts.selectExpr("*", f"pmod(xxhash64(doc_id), {count}) AS block").groupBy("block")
     answers = (

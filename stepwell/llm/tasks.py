@@ -16,6 +16,9 @@ from stepwell.llm.kernels.arrays import offsets_of, stretches
 SLICE_BYTES = 1 << 20
 """Text that a task works on at once. Its working arrays take some tens of times as much."""
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),
@@ -28,6 +31,17 @@ _ARROW_TYPES = {
 }
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Supply the library to executors, and shrink Arrow batches unless the session sets their size.
+
+    A batch is held several times over outside the heap, by the JVM and by Python, so Spark's
+    default of 64 MB costs each core some hundreds of megabytes.
+    """
+    supply_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 @cache
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a list of ``name TYPE`` pairs; tasks have no session to ask for it."""
@@ -64,7 +78,7 @@ def map_slices(
     budget: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows that ``work`` makes of each slice of a table that has a ``text`` column."""
-    supply_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(work, text_slices(batches, budget)), schema)
 
 
@@ -83,7 +97,7 @@ def annotate(
             [batch_of(schema, *measure(rows["text"])).to_struct_array() for rows in slices]
         )
 
-    supply_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     function = F.arrow_udf(measure_batch, schema)
     found = function(F.expr("make_valid_utf8(coalesce(text, ''))"))
     return docs.drop(*arrow_schema(schema).names).select("*", F.inline(F.array(found)))

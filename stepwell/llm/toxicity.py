@@ -5,6 +5,8 @@ continuation counts, the number of different words that a word follows. Left at
 class would look unlikely wherever it merely lacks data, and the noise would drown a few insults in
 a long text. So an expression keeps counts of its own only as far as they clearly set the classes
 apart. Otherwise the classes share its pooled count, and it says nothing either way.
+
+Repetition is no evidence, so a bigram counts once per text, and copies of a text count once.
 """
 
 from __future__ import annotations
@@ -15,12 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.llm.kernels.arrays import (
     positions_in,
+    row_numbers,
     row_sums,
     run_offsets,
     sigmoid,
@@ -32,10 +36,10 @@ from stepwell.storage.scratch import working_tables
 
 DISCOUNT = 0.75
 
-TOLERATED_ODDS = 2.0
+TOLERATED_ODDS = 4.0
 """Up to this factor, a difference between the classes is put down to their mix of topics."""
 
-EVIDENCE_NEEDED = 6.0
+EVIDENCE_NEEDED = 4.5
 """The log-likelihood ratio, beyond that tolerance, at which own and shared counts weigh alike."""
 
 _COUNTS = "gram BIGINT, ordinary BIGINT, toxic BIGINT"
@@ -77,7 +81,8 @@ class ToxicityModel:
         with both labels is toxic.
         """
         with working_tables(docs.sparkSession) as stage:
-            texts = _labelled_texts(docs, stage(_one_label_each(labels)))
+            originals = stage(_originals(_labelled_texts(docs, stage(_one_label_each(labels)))))
+            texts = _labelled_texts(docs, originals)
             words = _commonest(stage(_counted(texts, _word_counts)), most_words)["gram"].to_numpy()
 
             shared, ids = docs.sparkSession.sparkContext.broadcast(words), len(words) + 2
@@ -86,7 +91,7 @@ class ToxicityModel:
             followers = _by_word(pairs, f"gram DIV {ids}", "sum({})", ids)
             continuation = _lower_order(_by_word(pairs, f"gram % {ids}", "count_if({} > 0)", ids))
             kept = _commonest(pairs.where("ordinary + toxic > 1"), most_bigrams)
-            classes = texts.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
+            classes = originals.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
         bigrams = kept["gram"].to_numpy()
         higher = _higher_order(bigrams, _class_rows(kept), followers, continuation)
         prior = float(np.log((classes[1] + 1) / (classes[0] + 2)))
@@ -124,6 +129,12 @@ def _one_label_each(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.expr("max(int(int(toxic) <> 0)) AS toxic"))
 
 
+def _originals(texts: DataFrame) -> DataFrame:
+    """The id and label of the first copy of each text in each class."""
+    copies = texts.groupBy(F.xxhash64("text"), "toxic")
+    return copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic").distinct()
+
+
 def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if labels.count() <= _MOST_LABELS_BROADCAST:
         labels = F.broadcast(labels)
@@ -139,28 +150,36 @@ def _counted(texts: DataFrame, count: Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
 def _word_counts(rows: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words.of(rows["text"], LOWER_CASE_ALPHANUMERIC)
+    words = _words_of(rows["text"])
     encoded = words.values.dictionary_encode()
-    codes, *counts = _tally(encoded.indices.to_numpy().astype(np.int64), rows, words.offsets)
+    toxic = np.repeat(rows["toxic"].to_numpy(), words.counts)
+    codes, *counts = _tally(encoded.indices.to_numpy().astype(np.int64), toxic)
     return batch_of(_COUNTS, hash_strings(encoded.dictionary).view(np.int64)[codes], *counts)
 
 
 def _bigram_counts(words: Broadcast, rows: pa.RecordBatch) -> pa.RecordBatch:
     contexts, ids, offsets = _word_ids(rows["text"], words.value)
-    return batch_of(_COUNTS, *_tally(contexts * (len(words.value) + 2) + ids, rows, offsets))
+    bigrams = contexts * (len(words.value) + 2) + ids
+    distinct, _ = value_counts(bigrams * len(rows) + row_numbers(offsets))
+    bigrams, row = np.divmod(distinct, len(rows))
+    return batch_of(_COUNTS, *_tally(bigrams, rows["toxic"].to_numpy()[row]))
 
 
-def _tally(grams: np.ndarray, rows: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct grams of some texts, with their counts in the ordinary and the toxic ones."""
-    marked, counts = value_counts(2 * grams + np.repeat(rows["toxic"].to_numpy(), np.diff(offsets)))
+def _tally(grams: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct grams, with how often each is ordinary and how often toxic."""
+    marked, counts = value_counts(2 * grams + is_toxic)
     runs = run_offsets(marked >> 1)
     toxic = row_sums(counts * (marked & 1), runs)
     return marked[runs[:-1]] >> 1, row_sums(counts, runs) - toxic, toxic
 
 
+def _words_of(texts: pa.Array) -> Words:
+    return Words.of(pc.utf8_lower(texts), LOWER_CASE_ALPHANUMERIC)
+
+
 def _word_ids(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The id of the word before each word, the word's own, and the offsets of the texts."""
-    words = Words.of(texts, LOWER_CASE_ALPHANUMERIC)
+    words = _words_of(texts)
     encoded = words.values.dictionary_encode()
     places = positions_in(known, hash_strings(encoded.dictionary).view(np.int64))
     ids = np.where(places < 0, len(known), places)[encoded.indices.to_numpy()]

@@ -156,7 +156,8 @@ class _Sort:
             pieces = pieces[positions_in(self.hot.value, pieces.lead) >= 0].in_order()
             for first, last in stretches(offsets_of(pieces.length), 16 * _WINDOWS_AT_ONCE):
                 runs, repeats = split_by_repetition(pieces[first:last], self.depth)
-                texts = [None if gone else text for gone, text in zip(repeats, runs.texts())]
+                # Arrow never lets go of a memoryview, which would keep the whole slice alive.
+                texts = [None if gone else bytes(text) for gone, text in zip(repeats, runs.texts())]
                 yield batch_of(_VERDICTS, runs.doc_id, runs.origin, runs.length, texts)
 
     def _cool_pieces(self, rows: pa.RecordBatch) -> Pieces:

@@ -15,6 +15,9 @@ from stepwell.plans.definition import GRAIN
 # A frequent-items sketch that tracks m items misses a count by at most this many times n / m.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# A KLL sketch of size k misses a rank by more than this many times n / k once in a hundred.
+_QUANTILES_ERROR = 3.0
+
 
 def quantiles_by_grain(
     source: DataFrame,
@@ -26,22 +29,20 @@ def quantiles_by_grain(
 ) -> DataFrame:
     """Per grain and bucket, the number of non-null ``values`` and each named quantile of them.
 
-    Each quantile is a value that occurs, with a rank that is off by at most ``rank_error``.
+    Each quantile is an integer that occurs, however large, whose rank is within ``rank_error``.
     """
     buckets = ", ".join(
         f"struct({literal(level)} AS {GRAIN}, {start_of(unit, 'moment')} AS {time})"
         for level, unit in levels.items()
     )
-    fractions = ", ".join(map(str, quantiles.values()))
-    accuracy = math.ceil(1 / rank_error)
+    fractions = ", ".join(f"{fraction}D" for fraction in quantiles.values())
+    size = math.ceil(_QUANTILES_ERROR / rank_error)
     return (
         source.selectExpr(f"{value} AS value", f"{time} AS moment")
         .selectExpr("value", f"inline(if(value IS NULL, NULL, array({buckets})))")
         .groupBy(GRAIN, time)
-        .agg(
-            F.expr("count(1) AS `values`"),
-            F.expr(f"percentile_approx(value, array({fractions}), {accuracy}) AS found"),
-        )
+        .agg(F.expr("count(1) AS `values`"), F.expr(f"kll_sketch_agg_bigint(value, {size}) AS kll"))
+        .selectExpr("*", f"kll_sketch_get_quantile_bigint(kll, array({fractions})) AS found")
         .selectExpr(
             GRAIN, time, "`values`", *(f"found[{i}] AS {name}" for i, name in enumerate(quantiles))
         )

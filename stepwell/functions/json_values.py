@@ -2,42 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from stepwell.functions.sqltext import bind, literal, quoted
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_CLOSING_PATTERN = r"\}\s+\z"
 _INTEGER_PATTERN = r"\A(-?[0-9]+)\z"
+_END_KEY = "\ufdd0"
+"""A Unicode noncharacter, which is reserved for a program's own use."""
 
 
-def decoded(document: str, schema: str) -> str:
-    """``from_json`` without Spark's extensions to JSON; null where the text does not fit."""
-    return f"from_json({document}, {literal(schema)}, {_STRICT_JSON})"
-
-
-def decoded_object(document: str, schema: str) -> str:
-    """:func:`decoded` for a column that should hold a JSON object.
+def decoded_object(document: str, schema: str, result: str) -> str:
+    """An expression over ``pair[0]``, the text read by ``schema``; null unless it is one object.
 
-    Text that does not end in a brace is not parsed. That spares the parser an exception for each
-    non-object, and catches trailing text, which it would ignore, unless that ends in a brace too.
+    Spark's parser stops after the first value and would accept trailing text. So the text is read
+    as the first element of an array that must go on to an end marker. Text with no brace is not
+    parsed, which spares the parser an exception.
     """
-    is_closed = f"endswith({document}, '}}') OR {document} RLIKE {literal(_CLOSING_PATTERN)}"
-    return f"if({is_closed}, {decoded(document, schema)}, NULL)"
+    wrapped = f"""concat('[', {document}, ',{{"{_END_KEY}":""}}]')"""
+    elements = f"from_json({wrapped}, {literal(f'ARRAY<{schema}>')}, {_STRICT_JSON})"
+    checked = f"if(size(pair) = 2 AND pair[1]['{_END_KEY}'] IS NOT NULL, {result}, NULL)"
+    return f"if(contains({document}, '{{'), {bind('pair', elements, checked)}, NULL)"
 
 
-def last_value_per_key(fields: str) -> str:
-    """A decoded map in which a repeated key has its last value, as it does in a decoded struct."""
-    keys = f"map_keys({fields})"
-    is_last = f"(entry, i) -> NOT array_contains(slice({keys}, i + 2, size({fields})), entry.key)"
-    rebuilt = f"map_from_entries(filter(map_entries({fields}), {is_last}))"
-    return f"if(size(array_distinct({keys})) < size({fields}), {rebuilt}, {fields})"
+def decoded_fields(document: str) -> str:
+    """A JSON object as a map from its keys to their text. Of repeated keys the last counts."""
+    keys = "map_keys(pair[0])"
+    is_last = f"(entry, i) -> NOT array_contains(slice({keys}, i + 2, size(pair[0])), entry.key)"
+    rebuilt = f"map_from_entries(filter(map_entries(pair[0]), {is_last}))"
+    unique = f"if(size(array_distinct({keys})) < size(pair[0]), {rebuilt}, pair[0])"
+    return decoded_object(document, "MAP<STRING, STRING>", unique)
 
 
 def json_text(document: str, *path: str) -> str:
     """The field at a path of names, as text; null if it is missing, JSON null or unreadable."""
-    schema = "STRING"
-    for field in reversed(path):
-        schema = f"STRUCT<{quoted(field)}: {schema}>"
-    return decoded_object(document, schema) + "".join(f"[{literal(field)}]" for field in path)
+    fields = f"{quoted(path[-1])}: STRING"
+    for field in reversed(path[:-1]):
+        fields = f"{quoted(field)}: STRUCT<{fields}>"
+    value = "pair[0]" + "".join(f"[{literal(field)}]" for field in path)
+    return decoded_object(document, _struct_of(fields), value)
+
+
+def json_texts(document: str, names: Sequence[str]) -> str:
+    """A struct of the :func:`json_text` of several top-level fields, from a single parse.
+
+    It ends with one more field, which is always null.
+    """
+    fields = ", ".join(f"{quoted(name)}: STRING" for name in names)
+    return decoded_object(document, _struct_of(fields), "pair[0]")
 
 
 def as_integer(text: str) -> str:
@@ -64,5 +76,8 @@ def integer_verdict(document: str, field: str) -> str:
         WHEN {as_integer(value)} IS NULL THEN 'not_integer'
         ELSE 'integer'
     END"""
-    parsed = decoded_object(document, "MAP<STRING, STRING>")
-    return bind("parsed", parsed, bind("fields", last_value_per_key("parsed"), verdict))
+    return bind("fields", decoded_fields(document), verdict)
+
+
+def _struct_of(fields: str) -> str:
+    return f"STRUCT<{fields}, {quoted(_END_KEY)}: STRING>"

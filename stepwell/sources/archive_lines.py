@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stepwell.functions.json_values import as_integer, decoded, last_value_per_key
-from stepwell.functions.sqltext import bind, literal
+from stepwell.functions.json_values import as_integer, decoded_fields
+from stepwell.functions.sqltext import literal
 from stepwell.sources.tables import EVENT_FIELDS, JSON_FIELDS
 
 SKIPPED = "nul_escape"
@@ -41,48 +41,44 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         WHEN _missing IS NOT NULL THEN 'missing_field'
         WHEN {unreadable} IS NOT NULL THEN 'bad_value'
     END)"""
-    # As a generator the parser runs once per line, whichever filters and projections follow.
-    return lines.selectExpr("*", f"inline(array({_typed_event()}))").selectExpr(
-        *lines.columns,
-        *EVENT_FIELDS,
-        f"{reason} AS reason",
-        f"if(_unparsed IS NULL, coalesce(_missing, {unreadable}), NULL) AS field",
+    quoted_brace = " OR ".join(f"contains(line, {literal(start)})" for start in ('"{', r'"\u007'))
+    parsed = f"struct({_top_level_fields()} AS fields, {quoted_brace} AS may_quote_a_brace)"
+    # As a generator the parser runs once per line, whichever filters and projections follow. The
+    # typing above it is a plain projection, which Spark compiles.
+    return (
+        lines.selectExpr("*", f"inline(array({parsed}))")
+        .selectExpr(*lines.columns, *_typed_columns())
+        .selectExpr(
+            *lines.columns,
+            *EVENT_FIELDS,
+            f"{reason} AS reason",
+            f"if(_unparsed IS NULL, coalesce(_missing, {unreadable}), NULL) AS field",
+        )
     )
 
 
-def _typed_event() -> str:
-    """A struct of the event's columns, null where unreadable, and of any earlier fault.
+def _typed_columns() -> list[str]:
+    """The event's columns, null where unreadable, and any earlier fault.
 
-    Within it ``fields`` is the parsed line, and ``may_quote_a_brace`` says whether any string in
-    the line could start with a brace, plain or escaped, and so be mistaken for an object.
+    In them ``fields`` is the parsed line, and ``may_quote_a_brace`` says whether any string in the
+    line could start with a brace, plain or escaped, and so be mistaken for an object.
     """
-    event = f"""struct(
-        {as_integer("fields.id")} AS github_id,
-        if({_is_string("type")}, fields.type, NULL) AS type,
-        CASE fields.public WHEN 'true' THEN true WHEN 'false' THEN false END AS public,
-        try_cast(regexp_extract(fields.created_at, {literal(_TIME_PATTERN)}, 1) AS TIMESTAMP_NTZ)
-            AS created_at,
-        {", ".join(f"{_json_of(name)} AS {name}" for name in JSON_FIELDS)},
-        CASE WHEN contains(line, {literal(NUL_ESCAPE)}) THEN '{SKIPPED}'
-             WHEN fields IS NULL THEN 'malformed' END AS _unparsed,
-        {_first_null({name: f"fields.{name}" for name in _REQUIRED})} AS _missing
-    )"""
-    quoted_brace = " OR ".join(f"contains(line, {literal(start)})" for start in ('"{', r'"\u007'))
-    return bind("fields", _top_level_fields(), bind("may_quote_a_brace", quoted_brace, event))
+    time = f"regexp_extract(fields.created_at, {literal(_TIME_PATTERN)}, 1)"
+    return [
+        f"{as_integer('fields.id')} AS github_id",
+        f"if({_is_string('type')}, fields.type, NULL) AS type",
+        "CASE fields.public WHEN 'true' THEN true WHEN 'false' THEN false END AS public",
+        f"try_cast({time} AS TIMESTAMP_NTZ) AS created_at",
+        *(f"{_json_of(name)} AS {name}" for name in JSON_FIELDS),
+        f"""CASE WHEN contains(line, {literal(NUL_ESCAPE)}) THEN '{SKIPPED}'
+                 WHEN fields IS NULL THEN 'malformed' END AS _unparsed""",
+        f"{_first_null({name: f'fields.{name}' for name in _REQUIRED})} AS _missing",
+    ]
 
 
 def _top_level_fields() -> str:
-    """The line as a map; null unless it is exactly one JSON object.
-
-    Spark's parser stops after the first value and would accept trailing text. So the line is read
-    as the first element of an array that must go on to an end marker. The marker holds a NUL
-    escape, and lines with one are skipped, so no line that loads can imitate it.
-    """
-    end_marker = literal(f',{{"marker":"{NUL_ESCAPE}"}}]')
-    elements = decoded(f"concat('[', line, {end_marker})", "ARRAY<MAP<STRING, STRING>>")
-    is_sole = "size(pair) = 2 AND hex(pair[1].marker) = '00'"
-    sole_object = f"if({is_sole}, {last_value_per_key('pair[0]')}, NULL)"
-    return f"if(is_valid_utf8(line), {bind('pair', elements, sole_object)}, NULL)"
+    """The line as a map; null unless it is exactly one JSON object."""
+    return f"if(is_valid_utf8(line), {decoded_fields('line')}, NULL)"
 
 
 def _is_string(name: str) -> str:

@@ -131,3 +131,9 @@ def test_the_forecast_learns_a_steady_pattern_and_never_looks_ahead(spark):
         (at("2024-01-29 09:00"), 50.0),
         (at("2024-01-30 16:00"), 50.0),
     }
+
+
+def test_quantiles_of_very_large_integers_are_values_that_occur(spark):
+    rows = frame(spark, "n BIGINT, t TIMESTAMP_NTZ", [(2**53 + 1, at("2024-01-01"))])
+    found = quantiles_by_grain(rows, "n", "t", {"daily": "day"}, {"p50": 0.5})
+    assert found.first().p50 == 2**53 + 1

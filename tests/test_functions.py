@@ -133,3 +133,12 @@ def test_quoting_survives_any_text(spark):
     text = "it's a \\ `b` ${env:HOME}\n"
     result = spark.range(1).selectExpr(f"{literal(text)} AS {quoted('a`.b')}")
     assert result.first().asDict() == {"a`.b": text}
+
+
+def test_text_after_a_json_object_makes_it_unreadable(spark):
+    # Made-up documents that are corrupted on purpose.
+    broken = ['{"n":5} junk}', '{"n":5}{"n":6}', '{"n":5},{"n":6}', '{"n":5},{}] }', '[{"n":5}]']
+    texts = [' {"n":5}\n', *broken]
+    assert evaluate(spark, json_text("x", "n"), "STRING", texts) == ["5", *[None] * 5]
+    verdicts = evaluate(spark, integer_verdict("x", "n"), "STRING", texts)
+    assert verdicts == ["integer", *["no_payload"] * 5]

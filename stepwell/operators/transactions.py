@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.operators.changes import REFUSAL_REASON
-from stepwell.operators.skew import with_group_aggregates
+from stepwell.operators.skew import SALTS, with_group_aggregates
 
 MOST_IDS_TO_BROADCAST = 1_000_000
 
@@ -14,8 +14,10 @@ MOST_IDS_TO_BROADCAST = 1_000_000
 def refusals_in_context(changes: DataFrame) -> DataFrame:
     """The refused changes with their ``reason`` and ``txn_changes``, their transaction's size."""
     judged = changes.selectExpr("*", f"{REFUSAL_REASON} AS reason")
+    refused = judged.where("reason IS NOT NULL").select("txn_id").distinct()
+    _, concerned = split_by_outcome(judged, refused)
     sized = with_group_aggregates(
-        judged, group="txn_id", spread_by="change_id", txn_changes=("count", "1")
+        concerned, group="txn_id", spread_by="change_id", txn_changes=("count", "1")
     )
     return sized.where("reason IS NOT NULL")
 
@@ -33,15 +35,16 @@ def aborted_transactions(changes: DataFrame) -> DataFrame:
 def split_by_outcome(
     changes: DataFrame, aborted: DataFrame, most_to_broadcast: int = MOST_IDS_TO_BROADCAST
 ) -> tuple[DataFrame, DataFrame]:
-    """The changes of committed transactions, and those of the :func:`aborted_transactions`.
+    """The changes of all other transactions, and those whose ``txn_id`` is in ``aborted``.
 
     Aborts are rare, so their ids are normally broadcast and the feed is not shuffled. If there are
     too many, transactions are salted instead, since one may hold much of the feed.
     """
-    if aborted.count() <= most_to_broadcast:
-        ids = F.broadcast(aborted.select("txn_id"))
-        return changes.join(ids, "txn_id", "left_anti"), changes.join(ids, "txn_id", "left_semi")
-    marked = with_group_aggregates(
-        changes, group="txn_id", spread_by="change_id", aborts=("max", "op <=> 'TRUNCATE'")
-    )
-    return marked.where("NOT aborts").drop("aborts"), marked.where("aborts").drop("aborts")
+    ids = aborted.select("txn_id")
+    if ids.count() <= most_to_broadcast:
+        rows, marks = changes, F.broadcast(ids)
+    else:
+        rows = changes.selectExpr("*", f"pmod(xxhash64(change_id), {SALTS}) AS _piece")
+        marks = rows.select("txn_id", "_piece").distinct().join(ids, "txn_id", "left_semi")
+    others, marked = (rows.join(marks, marks.columns, how) for how in ("left_anti", "left_semi"))
+    return others.drop("_piece"), marked.drop("_piece")

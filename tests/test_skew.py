@@ -7,7 +7,7 @@ import pytest
 from stepwell.operators.skew import with_group_aggregates, with_previous
 from stepwell.operators.transactions import aborted_transactions, split_by_outcome
 from stepwell.sources.tables import read_table
-from tests.support import bag
+from tests.support import bag, change, changes_frame, event
 
 
 @pytest.fixture
@@ -54,3 +54,11 @@ def test_aborted_transactions_are_found_with_or_without_a_broadcast(spark, odd_t
     )
     assert broadcast == salted
     assert all(broadcast)
+
+
+@pytest.mark.parametrize("most_to_broadcast", [1000, 0])
+def test_a_truncation_in_another_delivery_aborts_too(spark, most_to_broadcast):
+    aborted = aborted_transactions(changes_frame(spark, [change(op="TRUNCATE", txn_id=7)]))
+    later = changes_frame(spark, [change(new=event("2024-01-01"), txn_id=txn) for txn in (7, 8)])
+    sides = split_by_outcome(later, aborted, most_to_broadcast)
+    assert [[row.txn_id for row in side.collect()] for side in sides] == [[8], [7]]

@@ -2,6 +2,7 @@
 
 from stepwell.ingest.loader import ArchiveLoader, load_folder
 from stepwell.operators.aggregate import roll_up, roll_up_level
+from stepwell.operators.snapshots import changes_between
 from stepwell.operators.views import RollupState
 from stepwell.plans.definition import InvalidDefinition, RollupDefinition
 from stepwell.plans.flush_policy import FlushPolicy
@@ -12,6 +13,7 @@ from stepwell.storage.event_table import EventTable
 from stepwell.storage.latest_rows import LatestRows
 from stepwell.storage.rollup import FlushReport, RefusedChanges, Rollup
 from stepwell.storage.store import Batch, ConcurrentChange, Store
+from stepwell.storage.table import Table
 
 __all__ = [
     "ArchiveLoader",
@@ -32,8 +34,10 @@ __all__ = [
     "RollupState",
     "Store",
     "Sum",
+    "Table",
     "Touches",
     "build_session",
+    "changes_between",
     "load_folder",
     "roll_up",
     "roll_up_level",

@@ -8,6 +8,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql.types import StructType, TimestampType
+
+from stepwell.functions.sqltext import literal, quoted
+
 UNITS = ("minute", "hour", "day", "week", "month", "quarter", "year")
 
 _FIXED_LENGTHS = {
@@ -19,6 +23,17 @@ _FIXED_LENGTHS = {
 _LENGTHS_IN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 
 
+def wall_clock_times(schema: StructType, zone: str) -> dict[str, str]:
+    """For each zoned timestamp column, the time that a clock in ``zone`` shows at its instant."""
+    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    return {
+        column.name: f"convert_timezone('UTC', {literal(zone)}, "
+        f"timestampadd(MICROSECOND, unix_micros({quoted(column.name)}), {epoch}))"
+        for column in schema
+        if column.dataType == TimestampType()
+    }
+
+
 def start_of(unit: str, time: str) -> str:
     """The start of the calendar unit that holds ``time``. Weeks start on Monday."""
     if unit not in UNITS:

@@ -7,9 +7,9 @@ from datetime import datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwell.jobs.inputs import adopted, commit_state, read_views
+from stepwell.jobs.inputs import commit_rollup, commit_state
 from stepwell.operators.flush import preview_flush
-from stepwell.operators.views import live_span, live_view, standing
+from stepwell.operators.views import live_span, live_view, live_views, standing
 from stepwell.plans.definition import GRAIN
 from stepwell.plans.ranges import enclosing_span
 from stepwell.storage.rollup import Rollup
@@ -19,10 +19,9 @@ from stepwell.storage.store import Store
 def commit_live_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose exact commit totals at every grain, from totals and queues, without flushing."""
     state = commit_state(spark, data_dir)
-    names = state.definition.view_names
-    for level, name in names.items():
+    for level, name in state.definition.view_names.items():
         live_view(state, level).createOrReplaceTempView(name)
-    return read_views(spark, names)
+    return live_views(state)
 
 
 def commit_view_range_read(
@@ -61,7 +60,7 @@ def commit_flush_hourly(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
     """Flush the hourly queue and return the stored hourly totals."""
-    rollup = adopted(commit_state(spark, data_dir), store_path)
+    rollup = commit_rollup(spark, data_dir, store_path)
     rollup.flush("hourly")
     return rollup.totals("hourly").drop(GRAIN)
 
@@ -70,7 +69,7 @@ def commit_flush_cascade(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
     """Drain the hourly, daily and monthly queues in turn and return all stored totals."""
-    rollup = adopted(commit_state(spark, data_dir), store_path)
+    rollup = commit_rollup(spark, data_dir, store_path)
     rollup.flush()
     return rollup.totals()
 
@@ -79,7 +78,7 @@ def commit_flush_propagation(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
     """Flush the hourly queue and return the daily queue, to which its deltas have moved."""
-    rollup = adopted(commit_state(spark, data_dir), store_path)
+    rollup = commit_rollup(spark, data_dir, store_path)
     rollup.flush("hourly")
     return rollup.pending("daily").drop(GRAIN)
 
@@ -88,7 +87,7 @@ def commit_flush_daily_only(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
     """Flush the daily queue alone, and show per type and month where every commit then stands."""
-    rollup = adopted(commit_state(spark, data_dir), store_path)
+    rollup = commit_rollup(spark, data_dir, store_path)
     rollup.flush("daily")
     return standing(rollup.state(), "num_commits", ["type"], per="monthly")
 
@@ -101,7 +100,7 @@ def commit_flush_recent(
     store_path: str | None = None,
 ) -> DataFrame:
     """Flush only recent deltas, sparing old months a rewrite; show where every commit stands."""
-    rollup = adopted(commit_state(spark, data_dir), store_path)
+    rollup = commit_rollup(spark, data_dir, store_path)
     rollup.flush(since=since)
     return standing(rollup.state(), "num_commits", ["type"], per="monthly")
 
@@ -113,7 +112,7 @@ def commit_flush_statistics(
 
     A flush only affects coarser grains, so going from the coarsest down finds each one untouched.
     """
-    rollup = adopted(commit_state(spark, data_dir), store_path)
+    rollup = commit_rollup(spark, data_dir, store_path)
     reports = [
         {"attempt": attempt, **report._asdict()}
         for level in reversed(rollup.definition.in_order())
@@ -129,7 +128,7 @@ def flush_crash_recovery(
     spark: SparkSession, data_dir: str, *, store_path: str | None = None
 ) -> DataFrame:
     """Rehearse a flush that dies before its commit; show the hourly level then and once redone."""
-    abandoned = adopted(commit_state(spark, data_dir), store_path)
+    abandoned = commit_rollup(spark, data_dir, store_path)
     abandoned.prepare_flush("hourly")
     rollup = Rollup.open(Store(spark, abandoned.store.path), abandoned.name)
 

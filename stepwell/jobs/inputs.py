@@ -62,6 +62,12 @@ def adopted(state: RollupState, store_path: str | None) -> Rollup:
     return Rollup.adopt(Store(state.totals.sparkSession, store_path), state, exist_ok=True)
 
 
+def commit_rollup(spark: SparkSession, data_dir: str, store_path: str | None) -> Rollup:
+    """The store's commit rollup, which starts out sharing the tables of :func:`commit_state`."""
+    paths = [table_path(data_dir, name) for name in ("commit_totals", "commit_queue")]
+    return Rollup.share(Store(spark, store_path), COMMITS_BY_REPO, *paths, exist_ok=True)
+
+
 def read_views(spark: SparkSession, names: dict[str, str]) -> DataFrame:
     """Named views, given by level, read by name and stacked under a ``grain`` column."""
     views = [

@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, TimestampNTZType
 
+from stepwell.functions.buckets import wall_clock_times
 from stepwell.functions.sqltext import choose, literal, literals, quoted
 from stepwell.operators.changes import added
 from stepwell.operators.nesting import require_nesting
@@ -35,6 +36,7 @@ def cascade(source: DataFrame, definition: RollupDefinition) -> DataFrame:
     finest = net_deltas(added(source), definition)
     if len(definition.levels) == 1:
         return finest
+    # Branching off the finest level would save it a shuffle, but makes Spark scan the source twice.
     copies = copy_to_levels(finest, {definition.finest: definition.in_order()})
     return combine(cut_to_grain(copies, definition), definition)
 
@@ -51,8 +53,9 @@ def net_deltas(
     The columns in ``by`` split the groups further and are kept.
     """
     grain = literal(level or definition.finest)
+    cut = definition.bound(definition.cut_by(grain), signed.sparkSession)
     rows = _evaluate(signed, definition, by).withColumns(
-        {GRAIN: F.expr(grain), definition.bucket: F.expr(definition.cut_by(grain))}
+        {GRAIN: F.expr(grain), definition.bucket: F.expr(cut)}
     )
     aggregates = [
         F.expr(f"{column.aggregate} AS {quoted(column.name)}") for column in definition.accumulators
@@ -72,7 +75,7 @@ def copy_to_levels(partial: DataFrame, targets: Mapping[str, Sequence[str]]) ->
 
 def cut_to_grain(partial: DataFrame, definition: RollupDefinition) -> DataFrame:
     """Move each row to the start of its bucket at the level that its grain names."""
-    cut = F.expr(definition.cut_by(GRAIN))
+    cut = F.expr(definition.bound(definition.cut_by(GRAIN), partial.sparkSession))
     if not definition.is_calendar:
         cut = cut.cast(partial.schema[definition.bucket].dataType)
     return partial.withColumn(definition.bucket, cut)
@@ -112,20 +115,23 @@ def finish(
 
 def _evaluate(signed: DataFrame, definition: RollupDefinition, by: Sequence[str]) -> DataFrame:
     """Reduce source rows to their sign, keys, uncut bucket and measure inputs."""
-    for name, function in definition.functions.items():
-        signed.sparkSession.udf.register(name, function)
-    bucket = definition.bucket_source or quoted(definition.bucket)
-    if definition.is_calendar:
-        bucket = f"CAST({bucket} AS TIMESTAMP_NTZ)"
-    rows = signed.selectExpr(
-        *by,
-        SIGN,
+    bucket = quoted(definition.bucket)
+    inputs = [
         *(f"({expression}) AS {quoted(name)}" for name, expression in definition.keys.items()),
-        f"({bucket}) AS {quoted(definition.bucket)}",
+        f"({definition.bucket_source or bucket}) AS {bucket}",
         *(f"({expression}) AS {name}" for expression, name in definition.measure_inputs.items()),
-    )
+    ]
+    bound = [definition.bound(expression, signed.sparkSession) for expression in inputs]
+    rows = _in_zone(_in_zone(signed, definition).selectExpr(*by, SIGN, *bound), definition)
+    if definition.is_calendar and rows.schema[definition.bucket].dataType != TimestampNTZType():
+        rows = rows.withColumn(definition.bucket, F.expr(f"CAST({bucket} AS TIMESTAMP_NTZ)"))
     # Each sum would widen a decimal again; starting at full width keeps the stored type fixed.
     for name in definition.measure_inputs.values():
         if isinstance(kind := rows.schema[name].dataType, DecimalType):
             rows = rows.withColumn(name, F.col(name).cast(DecimalType(38, kind.scale)))
     return rows if definition.is_calendar else require_nesting(rows, definition)
+
+
+def _in_zone(rows: DataFrame, definition: RollupDefinition) -> DataFrame:
+    times = wall_clock_times(rows.schema, definition.zone)
+    return rows.withColumns({name: F.expr(time) for name, time in times.items()}) if times else rows

@@ -30,18 +30,36 @@ def levels_reached(definition: RollupDefinition, flushed: Sequence[str], start:
     return reached
 
 
-def merge_queues(state: RollupState, levels: Sequence[str]) -> DataFrame:
+def merge_queues(
+    state: RollupState,
+    levels: Sequence[str],
+    untouched: DataFrame | None = None,
+    *,
+    broadcast_deltas: bool = False,
+) -> DataFrame:
     """Flush ``levels`` from finest to coarsest, all in one shuffle.
 
     Returns partial rows plus :data:`STORED`, which says that the group had a total before. Rows
     at the flushed levels are their new totals; rows at other levels join those levels' queues.
+
+    ``untouched`` are further totals that stay where they are. Only their keys are read, to set
+    :data:`STORED`, and with ``broadcast_deltas`` they are not even shuffled.
     """
     definition = state.definition
     flushed = state.at(*levels)
     routes = {level: levels_reached(definition, levels, level) for level in levels}
     handed_on = cut_to_grain(copy_to_levels(flushed.queue, routes), definition)
-    everything = RollupState(definition, flushed.totals, flushed.queue.unionByName(handed_on))
-    return combine(everything.rows(), definition, f"max({STORED}) AS {STORED}")
+    deltas = flushed.queue.unionByName(handed_on)
+    rows = RollupState(definition, flushed.totals, deltas).rows()
+    if untouched is not None:
+        group = [GRAIN, *definition.group_columns]
+        wanted = deltas.selectExpr(*(f"{name} AS _key{place}" for place, name in enumerate(group)))
+        same = " AND ".join(f"{name} <=> _key{place}" for place, name in enumerate(group))
+        known = untouched.selectExpr(*group, f"true AS {STORED}").join(
+            F.broadcast(wanted) if broadcast_deltas else wanted.distinct(), F.expr(same), "semi"
+        )
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    return combine(rows, definition, f"max({STORED}) AS {STORED}")
 
 
 def preview_flush(state: RollupState, measure: str) -> DataFrame:

@@ -20,16 +20,16 @@ def require_nesting(rows: DataFrame, definition: RollupDefinition) -> DataFrame:
     """
     bucket = definition.bucket
     direct = {level: f"_direct_{place}" for place, level in enumerate(definition.levels)}
+    cuts = {level: definition.bound(definition.cut(level), rows.sparkSession) for level in direct}
     checked = rows.selectExpr(
         "*",
         f"{quoted(bucket)} AS _uncut",
         "true AS _nests",
-        *(f"{definition.cut(level)} AS {column}" for level, column in direct.items()),
+        *(f"{cuts[level]} AS {column}" for level, column in direct.items()),
     )
     for level in definition.levels:
         agreements = [
-            f"{definition.cut(target)} <=> {direct[target]}"
-            for target in [level, *definition.above(level)]
+            f"{cuts[target]} <=> {direct[target]}" for target in [level, *definition.above(level)]
         ]
         checked = checked.withColumn(bucket, F.expr(direct[level])).withColumn(
             "_nests", F.expr(" AND ".join(["_nests", *agreements]))

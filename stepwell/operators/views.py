@@ -44,16 +44,7 @@ class RollupState:
                 f"rollup {definition.name!r} needs counts that plain tables do not have; "
                 "only counts and sums with keep_empty=True can be taken over"
             )
-
-        def as_partial(table: DataFrame, suffix: str, deltas: int) -> DataFrame:
-            return table.selectExpr(
-                GRAIN if GRAIN in table.columns else f"{literal(definition.finest)} AS {GRAIN}",
-                *definition.group_columns,
-                *(f"{quoted(name + suffix)} AS {quoted(name)}" for name in definition.measures),
-                f"{deltas}L AS {DELTAS}",
-            )
-
-        return cls(definition, as_partial(totals, "", 0), as_partial(queue, "_diff", 1))
+        return cls(definition, as_totals(totals, definition), as_queue(queue, definition))
 
     def where(self, condition: str) -> RollupState:
         """The state of the rows that meet a condition on grain, keys or bucket."""
@@ -69,6 +60,16 @@ class RollupState:
         return totals.unionByName(self.queue.selectExpr("*", f"false AS {STORED}"))
 
 
+def as_totals(table: DataFrame, definition: RollupDefinition) -> DataFrame:
+    """A plain table of totals, as :meth:`RollupState.from_tables` describes it, as partial rows."""
+    return _as_partial(table, definition, "", 0)
+
+
+def as_queue(table: DataFrame, definition: RollupDefinition) -> DataFrame:
+    """A plain table of deltas as partial rows."""
+    return _as_partial(table, definition, "_diff", 1)
+
+
 def contributions(state: RollupState, levels: Sequence[str]) -> DataFrame:
     """The partial rows that add up to the views of ``levels``, marked by :data:`STORED`.
 
@@ -149,8 +150,20 @@ def standing(state: RollupState, measure: str, keys: Sequence[str], per: str) ->
         for level in definition.levels
     ]
     rows = state.at(*definition.levels).rows()
+    cut = definition.bound(definition.cut(per), rows.sparkSession)
     return (
-        rows.withColumn(definition.bucket, F.expr(definition.cut(per)))
+        rows.withColumn(definition.bucket, F.expr(cut))
         .groupBy(*map(quoted, [*keys, definition.bucket]))
         .agg(*map(F.expr, places))
     )
+
+
+def _as_partial(
+    table: DataFrame, definition: RollupDefinition, suffix: str, deltas: int
+) -> DataFrame:
+    return table.selectExpr(
+        GRAIN if GRAIN in table.columns else f"{literal(definition.finest)} AS {GRAIN}",
+        *definition.group_columns,
+        *(f"{quoted(name + suffix)} AS {quoted(name)}" for name in definition.measures),
+        f"{deltas}L AS {DELTAS}",
+    )

@@ -9,6 +9,8 @@ from functools import cached_property
 from itertools import pairwise
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from stepwell.functions.buckets import UNITS, nests, start_of
 from stepwell.functions.sqltext import choose, quoted
 from stepwell.plans.measures import SIGN, Accumulator, Measure, measure_from_dict
@@ -23,6 +25,7 @@ DELTAS = "_deltas"
 """Accumulator of how many unmerged row-level deltas a queue row stands for; 0 in totals."""
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
+_STRING_OR_CALL = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|(`[^`]*`|\w+)(?=\s*\()""")
 _PARTITION_UNITS = UNITS[UNITS.index("day") :]
 
 
@@ -58,12 +61,13 @@ class RollupDefinition:
         measures: Output name to measure.
         keep_empty: Whether a group stays visible, with zeros, after its rows are all retracted.
             Otherwise every view equals a fresh ``GROUP BY`` over the current rows.
-        partition_unit: Calendar span of one stored partition, the least that a flush rewrites.
+        partition_unit: Calendar span of one stored partition, the most that a late row can touch.
             ``None`` keeps each level whole, as do levels that are not calendar units.
         checks: Name to a condition that marks a row as unfit for this rollup. The archive loader
             rejects files with such rows; changes with such rows are applied and reported.
-        functions: User-defined functions that the expressions call, by name. They are code and
-            are not stored; a process that opens the rollup registers them before it adds rows.
+        zone: Expressions and levels see a zoned timestamp as the wall-clock time in this zone.
+        functions: User-defined functions that the expressions call, by name; other rollups may use
+            the same names. Only the names are stored, so pass the functions again on opening.
     """
 
     name: str
@@ -75,7 +79,8 @@ class RollupDefinition:
     keep_empty: bool = False
     partition_unit: str | None = "month"
     checks: Mapping[str, str] = field(default_factory=dict)
-    functions: Mapping[str, Callable[..., Any]] = field(default_factory=dict, compare=False)
+    zone: str = "UTC"
+    functions: Mapping[str, Callable[..., Any] | None] = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
         if not isinstance(self.keys, Mapping):
@@ -162,6 +167,26 @@ class RollupDefinition:
         ]
         return "`" in column or any("*" in text or column.lower() in text.lower() for text in texts)
 
+    def bound(self, expression: str, spark: SparkSession) -> str:
+        """An expression whose calls go to this rollup's own functions, whatever others exist."""
+        functions = {name.lower(): function for name, function in self.functions.items()}
+
+        def bind(call: re.Match) -> str:
+            name = (call[1] or "").strip("`").lower()
+            if name not in functions:
+                return call[0]
+            if functions[name] is None:
+                raise LookupError(f"rollup {self.name!r} was opened without its function {name!r}")
+            private_name = f"stepwell_{id(functions[name]):x}"
+            spark.udf.register(private_name, functions[name])
+            return private_name
+
+        return _STRING_OR_CALL.sub(bind, expression) if functions else expression
+
+    def bound_checks(self, spark: SparkSession) -> dict[str, str]:
+        """The checks, each :meth:`bound`."""
+        return {name: self.bound(condition, spark) for name, condition in self.checks.items()}
+
     def cut(self, level: str) -> str:
         """The expression that takes the bucket column to the start of its bucket at ``level``."""
         cut = self.levels[level]
@@ -206,6 +231,8 @@ class RollupDefinition:
             "keep_empty": self.keep_empty,
             "partition_unit": self.partition_unit,
             "checks": dict(self.checks),
+            "zone": self.zone,
+            "functions": dict.fromkeys(self.functions),
         }
 
     @classmethod

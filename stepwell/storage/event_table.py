@@ -1,26 +1,22 @@
-"""The stored event table, and the rollups that follow it."""
+"""The stored event table: a table with surrogate ids, required fields and merges by id."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stepwell.concurrency import side_by_side
-from stepwell.operators.aggregate import net_deltas
-from stepwell.operators.changes import added, retracted
+from stepwell.functions.buckets import UNITS
 from stepwell.operators.history import latest, row_versions, surviving_rows, unusable
-from stepwell.plans.definition import RollupDefinition
 from stepwell.sources.tables import EVENT_CONTENT, JSON_FIELDS, REQUIRED_FIELDS
-from stepwell.storage.housekeeping import sharing_a_label
-from stepwell.storage.layout import period_label
-from stepwell.storage.rollup import Rollup
+from stepwell.storage.filesystem import Folder
 from stepwell.storage.scratch import materialize
-from stepwell.storage.store import PART, Staged, Store, Transaction
+from stepwell.storage.store import Staged, Store, Transaction
+from stepwell.storage.table import Functions, Table, declare_table
 
 logger = logging.getLogger(__name__)
 
@@ -28,23 +24,17 @@ SCHEMA = f"id BIGINT, {EVENT_CONTENT}, file_name STRING"
 """A surrogate id, the event, and the archive that it was loaded from, if any."""
 
 _NO_FILE = "CAST(NULL AS STRING) AS file_name"
-_MOST_FILES_PER_TASK = 8
 
-RowFilter = Callable[[DataFrame], DataFrame]
 
+class EventTable(Table):
+    """Events under unique ids, partitioned by the period of their time."""
 
-class EventTable:
-    """Events partitioned by the period of their time.
-
-    Every write also queues its deltas for the table's rollups, in the same commit, so table and
-    rollups agree whenever either is read. There is no truncation; delete the rows instead.
-    """
-
-    def __init__(self, store: Store, name: str = "events") -> None:
+    def __init__(
+        self, store: Store, name: str = "events", functions: Mapping[str, Functions] | None = None
+    ) -> None:
         if "last_id" not in store.snapshot().settings.get(name, {}):
             raise LookupError(f"{store.path} has no event table {name!r}")
-        self.store = store
-        self.name = name
+        super().__init__(store, name, functions)
 
     @classmethod
     def create(
@@ -58,22 +48,23 @@ class EventTable:
     ) -> EventTable:
         """A new table: empty, or a copy of the Parquet table of events at the path ``copy_of``.
 
-        The copy shares the original's files until it has to rewrite them, and never changes them.
-        With ``exist_ok``, a table that the store already has is returned as it is.
+        The copy shares each of the original's files until it has to rewrite that one, and never
+        changes them; only an original with partition folders is copied at once. With ``exist_ok``,
+        a table that the store already has is returned as it is.
         """
         if exist_ok and name in store.snapshot().schemas:
             return cls(store, name)
-        period = period_label(partition_unit, "created_at")
+        if partition_unit not in UNITS:
+            raise ValueError(f"partition_unit must be one of {', '.join(UNITS)}")
+        content, last_id = Staged(name, StructType.fromDDL(SCHEMA), []), 0
+        if copy_of is not None:
+            content = store.share(name, SCHEMA, copy_of)
+            if any("=" in entry for entry in Folder(store.spark, copy_of).names()):
+                content = store.stage(name, store.scan(content).to(content.schema))
+            (last_id,) = store.scan(content).selectExpr("greatest(max(id), 0)").first()
         with store.begin() as change:
-            change.require_absent(name)
-            content, last_id = Staged(name, StructType.fromDDL(SCHEMA), []), 0
-            if copy_of is not None:
-                content = store.share(name, SCHEMA, copy_of)
-                summary = ["greatest(max(id), 0)", f"sort_array(collect_set({period}))"]
-                last_id, periods = store.scan(content).selectExpr(*summary).first()
-                content.parts[0] = content.parts[0]._replace(touches=tuple(periods))
-            change.add(content)
-            change.revise(name, last_id=last_id, partition_unit=partition_unit, rollups=[])
+            declare_table(change, content, "created_at", partition_unit)
+            change.revise(name, last_id=last_id)
         return cls(store, name)
 
     @property
@@ -81,64 +72,34 @@ class EventTable:
         """The highest id that the table has ever held; 0 if none."""
         return self.store.snapshot().settings[self.name]["last_id"]
 
-    def read(self) -> DataFrame:
-        """The rows as they stand now."""
-        return self.store.read(self.name)
-
-    def rollups(self) -> list[Rollup]:
-        """The rollups that follow this table."""
-        names = self.store.snapshot().settings[self.name]["rollups"]
-        return [Rollup.open(self.store, name) for name in names]
-
-    def add_rollup(self, definition: RollupDefinition, *, exist_ok: bool = False) -> Rollup:
-        """Backfill a rollup from the table and keep it current from then on."""
-        rollup = Rollup(self.store, definition)
-        follows = rollup.name in self.store.snapshot().settings[self.name]["rollups"]
-        if exist_ok and follows and rollup.is_stored():
-            return rollup
-        with self.store.begin() as change:
-            rollup.backfill(change, self.store.read(self.name, change.base.parts(self.name)))
-            change.revise(self.name, rollups=[*change.settings(self.name)["rollups"], rollup.name])
-        return rollup
-
-    def append(self, events: DataFrame) -> DataFrame:
-        """Add events under new ids, repeats included, and return them as stored."""
-        with self.store.begin() as change:
-            return self.insert(change, events)
-
-    def insert(self, change: Transaction, events: DataFrame) -> DataFrame:
-        """:meth:`append` as part of a larger change. A null in a required field is an error.
+    def insert(self, change: Transaction, rows: DataFrame) -> DataFrame:
+        """Add events under new ids as part of a change. A null in a required field is an error.
 
         Ids are unique and above all earlier ones, with gaps: each task numbers its own rows from
         a range of its own, which needs no shuffle, and they are read back rather than recomputed.
         """
-        required = [
-            f"coalesce({name}, raise_error('an event needs a {name}')) AS {name}"
-            for name in REQUIRED_FIELDS
-        ]
-        numbered = events.selectExpr(
+        numbered = rows.selectExpr(
             f"{change.settings(self.name)['last_id']}L + 1 + monotonically_increasing_id() AS id",
-            *required,
+            *(f"{_required(name, name)} AS {name}" for name in REQUIRED_FIELDS),
             *JSON_FIELDS,
-            "file_name" if "file_name" in events.columns else _NO_FILE,
+            "file_name" if "file_name" in rows.columns else _NO_FILE,
         )
-        stored = self.store.scan(self._write(change, numbered))
-        side_by_side(self.store.spark, self._rollup_writes(change, added(stored)))
-        return stored
-
-    def delete(self, condition: str) -> None:
-        """Remove the rows that meet a Spark SQL condition."""
-        with self.store.begin() as change:
-            self._rewrite(
-                change,
-                leaving=lambda rows: rows.where(condition),
-                staying=lambda rows: rows.where(f"({condition}) IS NOT TRUE"),
-            )
+        return super().insert(change, numbered)
+
+    def update(self, condition: str, assignments: Mapping[str, str]) -> None:
+        """Update events by condition. Ids cannot change, nor required fields become null."""
+        if "id" in assignments:
+            raise ValueError("an event's id cannot be updated")
+        checked = {
+            name: _required(name, value) if name in REQUIRED_FIELDS else value
+            for name, value in assignments.items()
+        }
+        super().update(condition, checked)
 
     def delete_ids(self, ids: DataFrame) -> None:
         """Remove the rows whose ``id`` is in ``ids``."""
         with self.store.begin() as change:
-            self._rewrite(change, *_split_by_id(materialize(ids.select("id"))))
+            self._remove_ids(change, materialize(ids.select("id")))
 
     def merge_changes(self, changes: DataFrame) -> DataFrame:
         """Make each row's last change in the feed, and return the changes that were unusable.
@@ -147,81 +108,31 @@ class EventTable:
         a feed again changes nothing.
         """
         store = self.store
-        versions, ids, left_out = side_by_side(
+        versions, left_out = side_by_side(
             store.spark,
             [
                 lambda: materialize(latest(row_versions(changes))),
-                lambda: materialize(row_versions(changes).selectExpr("row_id AS id").distinct()),
                 lambda: store.stage(f"{self.name}-unusable-changes", unusable(changes)),
             ],
         )
         for part in left_out.parts:
             logger.warning("unusable changes are listed in %s", store.location(part))
         with store.begin() as change:
-            incoming = surviving_rows(versions).selectExpr("*", _NO_FILE)
-            self._rewrite(change, *_split_by_id(ids), incoming)
+            self._remove_ids(change, versions.selectExpr("row_id AS id"))
+            super().insert(change, surviving_rows(versions).selectExpr("*", _NO_FILE))
             change.add(left_out)
         return store.scan(left_out)
 
-    def compact(self, at_least: int = 2) -> None:
-        """Rewrite as one part each period that frequent loads have left in ``at_least`` parts."""
-        with self.store.begin() as change:
-            if scattered := sharing_a_label(change.base.parts(self.name), at_least):
-                change.drop(scattered)
-                self._write(change, self.store.read(self.name, scattered), gather=True)
-
-    def _rewrite(
-        self,
-        change: Transaction,
-        leaving: RowFilter,
-        staying: RowFilter,
-        incoming: DataFrame | None = None,
-    ) -> None:
-        """Rewrite the periods that lose rows; the others are not copied."""
-        parts = change.base.parts(self.name)
-        hit = leaving(self.store.read(self.name, parts)).selectExpr(self._period(change)).distinct()
-        periods = {row[0] for row in hit.collect()}
-        parts = [part for part in parts if periods.intersection(part.touches)]
-        if not parts and incoming is None:
-            return
-        before = self.store.read(self.name, parts)
-        after, signed = staying(before), retracted(leaving(before))
-        if incoming is not None:
-            after, signed = after.unionByName(incoming), signed.unionByName(added(incoming))
-        change.drop(parts)
-        gather = len({period for part in parts for period in part.touches}) > _MOST_FILES_PER_TASK
-        write_rows = partial(self._write, change, after, gather=gather)
-        side_by_side(self.store.spark, [write_rows, *self._rollup_writes(change, signed)])
-
-    def _write(self, change: Transaction, rows: DataFrame, *, gather: bool = False) -> Staged:
-        typed = rows.to(StructType.fromDDL(SCHEMA))
-        rows = typed.selectExpr("*", f"{self._period(change)} AS {PART}")
-        if gather:
-            rows = rows.hint("rebalance", PART)
+    def _remove_ids(self, change: Transaction, ids: DataFrame) -> None:
+        self._replace(change, lambda rows: rows.join(ids, "id", "left_semi"))
+
+    def _write(self, change: Transaction, rows: DataFrame) -> Staged:
         written = Observation()
-        staged = self.store.stage(self.name, rows.observe(written, F.expr("max(id) AS last_id")))
-        parts = [part._replace(touches=(part.label,)) for part in staged.parts]
-        change.add(staged._replace(parts=parts))
+        staged = super()._write(change, rows.observe(written, F.expr("max(id) AS last_id")))
         last_id = max(change.settings(self.name)["last_id"], written.get["last_id"] or 0)
         change.revise(self.name, last_id=last_id)
         return staged
 
-    def _rollup_writes(self, change: Transaction, signed: DataFrame) -> list[Callable[[], None]]:
-        """For each rollup, the action that queues the deltas of ``signed`` in ``change``."""
-
-        def enqueue(name: str) -> None:
-            rollup = Rollup.open(self.store, name)
-            change.add(rollup.stage_deltas(net_deltas(signed, rollup.definition)))
-
-        return [partial(enqueue, name) for name in change.settings(self.name)["rollups"]]
-
-    def _period(self, change: Transaction) -> str:
-        return period_label(change.settings(self.name)["partition_unit"], "created_at")
-
 
-def _split_by_id(ids: DataFrame) -> tuple[RowFilter, RowFilter]:
-    """The rows with and without these ids. A stored ``ids`` is broadcast if it is small enough."""
-    return (
-        lambda rows: rows.join(ids, "id", "left_semi"),
-        lambda rows: rows.join(ids, "id", "left_anti"),
-    )
+def _required(name: str, value: str) -> str:
+    return f"coalesce({value}, raise_error('an event needs a {name}'))"

@@ -10,6 +10,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,13 @@ from pyspark.sql import SparkSession
 _PUBLISHING = threading.Lock()
 
 
+class FileStatus(NamedTuple):
+    """A file's size in bytes, and when it last changed."""
+
+    size: int
+    modified_ms: int
+
+
 class Folder:
     """A folder on any file system that the Spark session can reach."""
 
@@ -26,6 +34,15 @@ class Folder:
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(given).toString()
 
+    @property
+    def uri(self) -> str:
+        """The path with its special characters escaped."""
+        return self._make_path(self.path).toUri().toString()
+
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._system.mkdirs(self._make_path(self.path))
+
     def child(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.path}/{name}"
@@ -34,11 +51,20 @@ class Folder:
         """Whether an entry exists."""
         return self._system.exists(self._make_path(self.child(name)))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The entries of a subfolder, sorted."""
+    def names(self, subfolder: str = "") -> list[str]:
+        """The entries of the folder or of a subfolder, sorted."""
         listing = self._system.listStatus(self._make_path(self.child(subfolder)))
         return sorted(status.getPath().getName() for status in listing)
 
+    def files(self, suffix: str) -> dict[str, FileStatus]:
+        """Every file whose name ends in ``suffix``, however it starts and however empty it is."""
+        found = {}
+        for status in self._system.listStatus(self._make_path(self.path)):
+            name = status.getPath().getName()
+            if name.endswith(suffix) and not status.isDirectory():
+                found[name] = FileStatus(status.getLen(), status.getModificationTime())
+        return found
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._make_path(self.child(name)))

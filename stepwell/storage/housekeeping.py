@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection
 from contextlib import suppress
 from itertools import count
+from posixpath import dirname
 
 from stepwell.storage.filesystem import Folder
 from stepwell.storage.store import ConcurrentChange, Part, Store
@@ -13,7 +14,7 @@ from stepwell.storage.store import ConcurrentChange, Part, Store
 _MERGED = "merged."
 
 
-def sharing_a_label(parts: Sequence[Part], at_least: int) -> list[Part]:
+def sharing_a_label(parts: Collection[Part], at_least: int) -> list[Part]:
     """The parts whose label occurs ``at_least`` times, and which are thus worth merging."""
     pieces = Counter(part.label for part in parts)
     return [part for part in parts if pieces[part.label] >= at_least]
@@ -37,18 +38,20 @@ def tidy_log(store: Store, table: str, parts_per_merge: int = 16) -> None:
 
 
 def superseded(store: Store, keep_commits: int = 1) -> list[str]:
-    """The store's own folders that earlier commits list but the last ``keep_commits`` do not.
+    """The store's own folders and files that only commits before the last ``keep_commits`` list.
 
     They can be removed once no running query reads them; the library leaves that to you.
     """
     versions = store.versions()
     first_kept = max(len(versions) - max(keep_commits, 1), 0)
-    unused: set[Part] = set()
-    for version in versions[:first_kept]:
-        unused.update(store.snapshot_at(version).all_parts)
-    for version in versions[first_kept:]:
-        unused.difference_update(store.snapshot_at(version).all_parts)
-    return sorted(store.location(part) for part in unused if not part.is_shared)
+    earlier, kept = _paths(store, versions[:first_kept]), _paths(store, versions[first_kept:])
+    root = Folder(store.spark, store.path)
+    # A folder may have left the table while some of its files stay on as parts of their own.
+    for folder in earlier & {dirname(path) for path in kept} - kept:
+        earlier.remove(folder)
+        earlier.update(f"{folder}/{name}" for name in root.names(folder))
+    listed = earlier | kept
+    return sorted(root.child(path) for path in earlier - kept if dirname(path) not in listed)
 
 
 def abandoned(store: Store) -> list[str]:
@@ -56,16 +59,17 @@ def abandoned(store: Store) -> list[str]:
 
     Jobs that died left them, unless a job is writing them now: remove them only when none runs.
     """
-    listed = {
-        "/".join(part.path.split("/")[:2])
-        for version in store.versions()
-        for part in store.snapshot_at(version).all_parts
-    }
+    listed = {"/".join(path.split("/")[:2]) for path in _paths(store, store.versions())}
     root = Folder(store.spark, store.path)
-    tables = filter(root.has, store.snapshot().schemas)
+    tables = [name for name in store.snapshot().schemas if root.has(name) and name[0] != "_"]
     written = (f"{table}/{name}" for table in tables for name in root.names(table))
     return [root.child(folder) for folder in written if folder not in listed]
 
 
+def _paths(store: Store, versions: Collection[int]) -> set[str]:
+    parts = (part for version in versions for part in store.snapshot_at(version).all_parts)
+    return {part.path for part in parts if not part.is_shared}
+
+
 def _tier_of(part: Part) -> int:
     return int(part.label.removeprefix(_MERGED)) if part.label.startswith(_MERGED) else 0

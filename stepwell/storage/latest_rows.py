@@ -8,8 +8,9 @@ from stepwell.operators.history import latest, row_versions
 from stepwell.storage.housekeeping import sharing_a_label
 from stepwell.storage.store import PART, Store, Transaction
 
-# Runs of consecutive ids share a shard, so that changes to recent rows touch few of them.
-_SHARD = "pmod(row_id >> 20, 256)"
+# Runs of consecutive ids share a shard, so that changes to recent rows touch few of them. The hash
+# spreads runs that differ only in high bits, as those of the event table's load tasks do.
+_SHARD = "pmod(xxhash64(row_id >> 20), 256)"
 
 
 class LatestRows:

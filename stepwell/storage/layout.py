@@ -1,13 +1,16 @@
 """How the partial rows of a rollup are split into folders.
 
 Totals are labelled ``totals.<level>.<period>`` and queues ``queue.<level>.<tag>``. Each queue part
-records which parts of the totals its deltas fall in. That is what lets a flush rewrite, and a
+records which parts of the totals its deltas fall in. That is what lets a flush look at, and a
 view regroup, only those periods instead of the whole history.
+
+Totals are additive, so a period may be in several layers: parts with one label, which a read sums.
+A flush adds its deltas as a new layer and folds in only the layers that are not much larger.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation
@@ -20,6 +23,11 @@ from stepwell.plans.definition import DELTAS, GRAIN, RollupDefinition
 from stepwell.plans.ranges import Span
 from stepwell.storage.store import PART, Part, Staged, Store
 
+FOLD_RATIO = 4
+"""A flush rewrites a layer only if that has at most this many rows for each one joining it."""
+
+_MOST_SIZES = 10_000
+
 
 def totals_parts(parts: Iterable[Part], levels: Iterable[str]) -> list[Part]:
     """The parts that hold the totals of ``levels``."""
@@ -33,10 +41,43 @@ def queue_parts(parts: Iterable[Part], levels: Iterable[str]) -> list[Part]:
     return [part for part in parts if part.label.startswith(prefixes)]
 
 
-def touched_by(queued: Iterable[Part], totals: Iterable[Part]) -> list[Part]:
-    """The parts of the totals in which deltas of the queue parts fall."""
+def touched_by(queued: Sequence[Part], totals: Iterable[Part]) -> list[Part]:
+    """The parts of the totals in which deltas of the queue parts may fall.
+
+    Nothing is known of the periods in a shared table, so it meets whatever is on the other side.
+    """
     touched = {label for part in queued for label in part.touches}
-    return [part for part in totals if part.label in touched]
+    if any(part.is_shared for part in queued):
+        return [part for part in totals if part.label.startswith("totals.")]
+    return [
+        part
+        for part in totals
+        if part.label in touched or queued and part.is_shared and part.label.startswith("totals.")
+    ]
+
+
+def worth_folding(queued: Sequence[Part], totals: Sequence[Part]) -> list[Part]:
+    """The layers that a flush of the queue parts should rewrite together with their deltas.
+
+    Layers are taken smallest first while :data:`FOLD_RATIO` allows. So a period has, and a row is
+    rewritten, a number of times that grows with the logarithm of the period's size.
+    """
+    if any(part.is_shared for part in queued):
+        return list(totals)
+    arriving: Counter[str] = Counter()
+    for part in queued:
+        arriving.update(dict(part.sizes))
+    folded, gathered = [], {part.label: arriving[tag_of(part)] for part in totals}
+    for part in sorted(totals, key=rows_in):
+        if rows_in(part) <= FOLD_RATIO * gathered[part.label]:
+            folded.append(part)
+            gathered[part.label] += rows_in(part)
+    return folded
+
+
+def rows_in(part: Part) -> int:
+    """About how many rows a part of a rollup has; 0 for a shared table."""
+    return sum(rows for _, rows in part.sizes)
 
 
 def tag_of(part: Part) -> str:
@@ -56,6 +97,8 @@ def is_partitioned(definition: RollupDefinition) -> bool:
 
 def may_hold(definition: RollupDefinition, part: Part, span: Span) -> bool:
     """Whether a part of the totals, or of a queue, can have rows in ``span``."""
+    if part.is_shared:
+        return True
     prefix = f"totals.{span.level}."
     labels = [label for label in (part.label, *part.touches) if label.startswith(prefix)]
     if not is_partitioned(definition):
@@ -87,9 +130,9 @@ def stage_partial(
         carried: Further columns to put in the files, which readers of the rollup do not see.
         metrics: Named aggregates to measure over the rows as they are written.
     """
+    period = _period(definition, quoted(definition.bucket))
     label = f"""if({is_total},
-        'totals.' || {GRAIN} || '.' || {_period(definition, quoted(definition.bucket))},
-        'queue.' || {GRAIN} || '.' || {tag})"""
+        'totals.' || {GRAIN} || '.' || {period}, 'queue.' || {GRAIN} || '.' || {tag})"""
     rows = partial.selectExpr("*", f"{label} AS {PART}")
     if gather:
         rows = rows.hint("rebalance", PART)
@@ -97,9 +140,16 @@ def stage_partial(
     # Measuring after the last shuffle counts each row once even if earlier stages are rerun.
     observation = Observation()
     day = f"CAST({quoted(definition.bucket)} AS DATE)" if is_partitioned(definition) else "0"
+    measures = [
+        f"{_reach_of_queues(definition)} AS _reach",
+        f"approx_top_k(_place, {_MOST_SIZES}, {_MOST_SIZES}) AS _sizes",
+        *metrics,
+    ]
     observed = rows.selectExpr(
-        "*", f"if({is_total}, NULL, struct({PART}, {GRAIN}, {day} AS day)) AS _queued_day"
-    ).observe(observation, *map(F.expr, [f"{_reach_of_queues(definition)} AS _reach", *metrics]))
+        "*",
+        f"if({is_total}, NULL, struct({PART}, {GRAIN}, {day} AS day)) AS _queued_day",
+        f"{PART} || '/' || {period} AS _place",
+    ).observe(observation, *map(F.expr, measures))
 
     columns = [
         f"if({is_total}, 0, {DELTAS}) AS {DELTAS}" if column.name == DELTAS else quoted(column.name)
@@ -111,7 +161,7 @@ def stage_partial(
     staged = store.stage(definition.name, ordered)
 
     measured = observation.get
-    parts = _with_touches(staged.parts, measured.pop("_reach"))
+    parts = _described(staged.parts, measured.pop("_reach"), measured.pop("_sizes"))
     schema = StructType([column for column in staged.schema if column.name not in carried])
     return Staged(definition.name, schema, parts, measured)
 
@@ -136,8 +186,16 @@ def _reach_of_queues(definition: RollupDefinition) -> str:
     return f"array_distinct(transform(collect_set(_queued_day), queued -> {pair}))"
 
 
-def _with_touches(parts: list[Part], reach: Iterable[tuple[str, list[str]]]) -> list[Part]:
-    touches = defaultdict(set)
+def _described(
+    parts: list[Part], reach: Iterable[tuple[str, list[str]]], counts: Iterable[tuple[str, int]]
+) -> list[Part]:
+    touches, sizes = defaultdict(set), defaultdict(list)
     for label, touched in reach:
         touches[label].update(touched)
-    return [part._replace(touches=tuple(sorted(touches[part.label]))) for part in parts]
+    for place, rows in sorted(counts):
+        label, period = place.split("/")
+        sizes[label].append((period, rows))
+    return [
+        part._replace(touches=tuple(sorted(touches[part.label])), sizes=tuple(sizes[part.label]))
+        for part in parts
+    ]

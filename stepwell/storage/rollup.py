@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -19,24 +20,36 @@ from stepwell.operators.views import STORED, RollupState
 from stepwell.plans.definition import DELTAS, GRAIN, RollupDefinition
 from stepwell.plans.flush_policy import FlushPolicy, FlushSchedule
 from stepwell.plans.ranges import enclosing_span
-from stepwell.storage.housekeeping import tidy_log
+from stepwell.storage.filesystem import Folder
+from stepwell.storage.housekeeping import sharing_a_label, tidy_log
 from stepwell.storage.layout import (
     is_partitioned,
     may_hold,
     queue_parts,
+    rows_in,
     stage_partial,
     tag_of,
     totals_parts,
     touched_by,
+    worth_folding,
 )
 from stepwell.storage.rollup_reader import RollupReader
 from stepwell.storage.staged_changes import StagedChanges, notices_table, stage_changes
-from stepwell.storage.store import Batch, ConcurrentChange, Part, Staged, Store, Transaction
+from stepwell.storage.store import (
+    DEFAULT_FEED,
+    Batch,
+    ConcurrentChange,
+    Part,
+    Staged,
+    Store,
+    Transaction,
+)
 
 logger = logging.getLogger(__name__)
 
 _LATE = "late"
 _FIRST_POSSIBLE_BATCH = -(2**63)
+_MOST_KEYS_TO_BROADCAST = 1_000_000
 
 
 class RefusedChanges(ValueError):
@@ -89,8 +102,8 @@ class Rollup(RollupReader):
         """Backfill a new rollup from ``source``.
 
         If the source is a snapshot of a changing table, ``source_holds`` names the last batch in
-        it; that batch and all earlier ones of its feed are skipped from then on. With ``exist_ok``,
-        a rollup that is already stored with the same definition is returned as it is.
+        it; that batch and all earlier ones of its feed are skipped from then on, in streams too.
+        With ``exist_ok``, a rollup that is stored with the same definition is returned as it is.
         """
         rollup = cls(store, definition)
         if exist_ok and rollup.is_stored():
@@ -110,23 +123,56 @@ class Rollup(RollupReader):
             return rollup
         groups = [STORED, GRAIN, *definition.group_columns]
         merged = combine(state.at(*definition.levels).rows(), definition, by=groups)
-        # Nothing vouches that these times start their buckets; if not, views must always regroup.
-        is_cut = f"{quoted(definition.bucket)} <=> {definition.cut_by(GRAIN)}"
-        uncut = f"count_if(NOT {is_cut}) > 0 AS has_uncut_buckets"
         with store.begin() as change:
             rollup._declare(change)
-            staged = stage_partial(store, definition, merged, is_total=STORED, metrics=[uncut])
+            metrics = [rollup._uncut_buckets()]
+            staged = stage_partial(store, definition, merged, is_total=STORED, metrics=metrics)
             change.add(staged)
-            change.revise(rollup.name, **staged.metrics)
+            change.revise(rollup.name, has_uncut_buckets=staged.metrics["_uncut"])
         return rollup
 
     @classmethod
-    def open(cls, store: Store, name: str) -> Rollup:
-        """A rollup that already exists, with the definition that was stored with it."""
+    def share(
+        cls,
+        store: Store,
+        definition: RollupDefinition,
+        totals_path: str,
+        queue_path: str,
+        *,
+        exist_ok: bool = False,
+    ) -> Rollup:
+        """Like :meth:`adopt` for two Parquet tables that will not change, but nothing is copied.
+
+        Each level is read from those tables, which are never written to, until it is flushed.
+        """
+        rollup = cls(store, definition)
+        if exist_ok and rollup.is_stored():
+            return rollup
+        paths = [Folder(store.spark, path).path for path in (totals_path, queue_path)]
+        state = RollupState.from_tables(definition, *map(store.read_shared, paths))
+        parts = [
+            Part(rollup.name, f"{kind}.{level}.shared", path)
+            for kind, path in zip(("totals", "queue"), paths)
+            for level in definition.levels
+        ]
+        with store.begin() as change:
+            rollup._declare(change)
+            change.add(Staged(rollup.name, combine(state.rows(), definition).schema, parts))
+            change.revise(rollup.name, has_uncut_buckets=False)
+        return rollup
+
+    @classmethod
+    def open(
+        cls, store: Store, name: str, functions: Mapping[str, Callable[..., Any]] | None = None
+    ) -> Rollup:
+        """A rollup that already exists, with the definition that was stored with it.
+
+        Any step that calls one of the definition's own functions needs it among ``functions``.
+        """
         if name not in cls.names_in(store):
             raise LookupError(f"{store.path} has no rollup {name!r}")
-        settings = store.snapshot().settings[name]
-        return cls(store, RollupDefinition.from_dict(settings["definition"]))
+        stored = RollupDefinition.from_dict(store.snapshot().settings[name]["definition"])
+        return cls(store, replace(stored, functions={**stored.functions, **(functions or {})}))
 
     @staticmethod
     def names_in(store: Store) -> list[str]:
@@ -152,8 +198,11 @@ class Rollup(RollupReader):
         """Queue one batch of changes. Returns false, and does nothing, if it is already held.
 
         Changes that cannot be applied are left out and listed in :meth:`notices`. With ``strict``
-        they raise :class:`RefusedChanges` instead, and none of the batch is applied.
+        they raise :class:`RefusedChanges` instead, and none of the batch is applied. A delivery of
+        a stream is first rid of every ``batch_no`` that the rollup holds, as from a snapshot.
         """
+        if batch is not None and batch.feed != DEFAULT_FEED:
+            changes = self.not_yet_held(changes)
         with self.store.begin() as change:
             if batch is not None and not change.claim(self.name, batch):
                 return False
@@ -170,7 +219,7 @@ class Rollup(RollupReader):
         One job writes the deltas of all batches, which are then committed one at a time. Flushes
         that fall due run between batches, so the last batch is always left pending.
         """
-        for number, staged in self.stage_batches(self._not_yet_held(changes)).items():
+        for number, staged in self.stage_batches(changes).items():
             if flush_every is not None:
                 self.flush_due(flush_every)
             with self.store.begin() as change:
@@ -198,7 +247,7 @@ class Rollup(RollupReader):
 
     def absorb_batches(self, changes: DataFrame) -> None:
         """Like :meth:`apply_batches`, but each batch goes straight into the totals."""
-        for number, staged in self.stage_batches(self._not_yet_held(changes)).items():
+        for number, staged in self.stage_batches(changes).items():
             with self.store.begin() as change:
                 if change.claim(self.name, Batch(number)):
                     change.add(staged.notices)
@@ -211,8 +260,15 @@ class Rollup(RollupReader):
         )
 
     def stage_batches(self, changes: DataFrame) -> dict[int, StagedChanges]:
-        """Write the deltas and notices of every ``batch_no``, in order, for transactions to add."""
-        return stage_changes(self.store, self.definition, changes, per_batch=True).by_batch()
+        """Write the deltas and notices of each new ``batch_no``, for transactions to add."""
+        new = self.not_yet_held(changes)
+        return stage_changes(self.store, self.definition, new, per_batch=True).by_batch()
+
+    def not_yet_held(self, changes: DataFrame) -> DataFrame:
+        """The changes whose ``batch_no``, if they have one, the rollup does not hold."""
+        held = self.store.snapshot().held_ranges(self.name) if "batch_no" in changes.columns else []
+        gaps = [f"batch_no NOT BETWEEN {first} AND {last}" for first, last in held]
+        return changes.where(f"batch_no IS NULL OR {' AND '.join(gaps)}") if gaps else changes
 
     def notices(self) -> DataFrame:
         """Refused changes and images that failed a check, from all batches applied so far."""
@@ -232,10 +288,11 @@ class Rollup(RollupReader):
         """Merge the queues of the given levels, or of all, into their totals.
 
         What a level merges becomes pending for the next coarser one. An empty queue writes nothing.
+        A period with few deltas gets them as a further layer, so the writing follows the deltas.
 
         Args:
             since: Leave the deltas of earlier buckets queued, so that a trickle of late rows does
-                not make every flush rewrite the whole history.
+                not make every flush look up its groups in the whole history.
             wait: If another flush gets in first, redo this one rather than skip it.
         """
         while True:
@@ -268,6 +325,15 @@ class Rollup(RollupReader):
                 change.drop(queued)
                 change.add(self.stage_deltas(combine(self._read(queued), self.definition)))
 
+    def consolidate(self) -> None:
+        """Fold every period's layers into one, so that reading it needs no shuffle."""
+        with self.store.begin() as change:
+            totals = totals_parts(change.base.parts(self.name), self.definition.levels)
+            if layered := sharing_a_label(totals, 2):
+                summed = combine(self._read(layered), self.definition)
+                change.drop(layered)
+                change.add(stage_partial(self.store, self.definition, summed, is_total="true"))
+
     def rebuild(self) -> None:
         """Replace all coarser totals with ones derived from the finest, and empty their queues."""
         definition = self.definition
@@ -296,10 +362,10 @@ class Rollup(RollupReader):
         change.require_absent(self.name)
         change.revise(self.name, definition=self.definition.to_dict())
 
-    def _not_yet_held(self, changes: DataFrame) -> DataFrame:
-        held = self.store.snapshot().held_ranges(self.name)
-        gaps = [f"batch_no NOT BETWEEN {first} AND {last}" for first, last in held]
-        return changes.where(" AND ".join(gaps)) if gaps else changes
+    def _uncut_buckets(self) -> str:
+        """Nothing vouches that times taken over start their buckets; if not, views must regroup."""
+        cut = self.definition.bound(self.definition.cut_by(GRAIN), self.store.spark)
+        return f"count_if(NOT {quoted(self.definition.bucket)} <=> {cut}) > 0 AS _uncut"
 
     def _merge_parts(
         self,
@@ -309,7 +375,7 @@ class Rollup(RollupReader):
         since: datetime | None = None,
     ) -> list[FlushReport]:
         """Merge queue parts into just those parts of the totals that their deltas fall in."""
-        if not queued:
+        if not queued or all(part.is_shared for part in queued) and self._read(queued).isEmpty():
             return [FlushReport(level) for level in levels]
         definition, deltas = self.definition, self._read(queued)
         totals = totals_parts(change.base.parts(self.name), levels)
@@ -324,13 +390,27 @@ class Rollup(RollupReader):
         for level in levels:
             reached = totals_parts(totals, [level, *levels_reached(definition, levels, level)])
             touched.update(touched_by(queue_parts(queued, [level]), reached))
-        return self._merge(change, sorted(touched), deltas, levels)
+        folded = worth_folding(queued, sorted(touched))
+        are_few = sum(map(rows_in, queued)) * len(definition.levels) <= _MOST_KEYS_TO_BROADCAST
+        return self._merge(change, folded, deltas, levels, sorted(touched - set(folded)), are_few)
 
     def _merge(
-        self, change: Transaction, totals: list[Part], deltas: DataFrame, levels: list[str]
+        self,
+        change: Transaction,
+        totals: list[Part],
+        deltas: DataFrame,
+        levels: list[str],
+        untouched: list[Part] | None = None,
+        are_few: bool = False,
     ) -> list[FlushReport]:
-        """Replace ``totals`` with their sum with ``deltas``, and count what that did."""
-        merged = merge_queues(RollupState(self.definition, self._read(totals), deltas), levels)
+        """Replace ``totals`` with their sum with ``deltas``, and count what that did.
+
+        A group counts as updated if it is in ``totals`` or in the ``untouched`` layers below them.
+        """
+        state = RollupState(self.definition, self._read(totals), deltas)
+        below = self._read(untouched) if untouched else None
+        merged = merge_queues(state, levels, below, broadcast_deltas=are_few)
+        may_be_uncut = change.settings(self.name).get("has_uncut_buckets") is False
         figures = [
             f"""array(
                 count_if({GRAIN} = '{level}' AND {DELTAS} > 0 AND NOT {STORED}),
@@ -345,12 +425,14 @@ class Rollup(RollupReader):
             merged,
             is_total=f"{GRAIN} IN ({literals(levels)})",
             gather=is_partitioned(self.definition),
-            metrics=figures,
+            metrics=[*figures, self._uncut_buckets()] if may_be_uncut else figures,
         )
         reports = [
             FlushReport(level, prunes > 0, inserts, updates, prunes)
-            for level, (inserts, updates, prunes) in staged.metrics.items()
+            for level, (inserts, updates, prunes) in zip(levels, map(staged.metrics.get, levels))
         ]
+        if staged.metrics.get("_uncut"):
+            change.revise(self.name, has_uncut_buckets=True)
         change.revise(self.name, last_flush=[report._asdict() for report in reports])
         change.drop(totals)
         change.add(staged)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from stepwell.functions.sqltext import quoted
+from stepwell.functions.sqltext import literals, quoted
 from stepwell.operators.aggregate import combine, finish
-from stepwell.operators.views import RollupState, live_views, range_totals
+from stepwell.operators.views import RollupState, as_queue, as_totals, live_views, range_totals
 from stepwell.plans.definition import GRAIN, RollupDefinition
 from stepwell.plans.ranges import Span, enclosing_span, tiling_spans
+from stepwell.storage.housekeeping import sharing_a_label
 from stepwell.storage.layout import may_hold, queue_parts, totals_parts, touched_by
 from stepwell.storage.store import Part, Store
 
@@ -49,7 +51,10 @@ class RollupReader:
     def totals(self, *levels: str) -> DataFrame:
         """The merged measures alone, without pending deltas: grain, keys, bucket and measures."""
         totals = totals_parts(self.parts(), self.definition.in_order(levels))
-        return finish(self._read(totals), self.definition)
+        rows = self._read(sorted(set(totals) - set(_to_be_summed(totals))))
+        if layered := _to_be_summed(totals):
+            rows = rows.unionByName(combine(self._read(layered), self.definition))
+        return finish(rows, self.definition)
 
     def pending(self, *levels: str) -> DataFrame:
         """The queues netted per group: grain, keys, bucket and a ``<measure>_diff`` each."""
@@ -103,7 +108,19 @@ class RollupReader:
         return names
 
     def _read(self, parts: Iterable[Part]) -> DataFrame:
-        return self.store.read(self.name, parts)
+        """The partial rows of parts. A shared part is one level's rows of a plain table."""
+        own, levels_of = [], defaultdict(list)
+        for part in parts:
+            kind, level, _ = part.label.split(".")
+            if part.is_shared:
+                levels_of[as_totals if kind == "totals" else as_queue, part.path].append(level)
+            else:
+                own.append(part)
+        rows = self.store.read(self.name, own)
+        for (as_partial, path), levels in levels_of.items():
+            table = as_partial(self.store.read_shared(path), self.definition)
+            rows = rows.unionByName(table.where(f"{GRAIN} IN ({literals(levels)})"))
+        return rows
 
     def _pruned_to(self, spans: list[Span]) -> RollupReader:
         return self.pinned(
@@ -113,12 +130,13 @@ class RollupReader:
         )
 
     def _live(self, levels: list[str], condition: str | None = None) -> DataFrame:
-        """Regroup the periods that have pending deltas; pass the others through unshuffled."""
+        """Regroup the periods with layers or pending deltas; pass the others through unshuffled."""
         definition, parts = self.definition, self.parts()
         queued = queue_parts(parts, definition.up_to(levels[-1]))
         totals = totals_parts(parts, levels)
         has_uncut_buckets = self.store.snapshot().settings[self.name].get("has_uncut_buckets")
-        unsettled = totals if has_uncut_buckets else touched_by(queued, totals)
+        in_flux = sorted({*touched_by(queued, totals), *_to_be_summed(totals)})
+        unsettled = totals if has_uncut_buckets else in_flux
         settled = sorted(set(totals) - set(unsettled))
 
         def read(chosen: list[Part]) -> DataFrame:
@@ -128,3 +146,8 @@ class RollupReader:
             return finish(read(settled), definition)
         regrouped = live_views(RollupState(definition, read(unsettled), read(queued)), levels)
         return regrouped.unionByName(finish(read(settled), definition)) if settled else regrouped
+
+
+def _to_be_summed(totals: Sequence[Part]) -> list[Part]:
+    """The parts of the totals in which, or among which, a group may have several rows."""
+    return sorted({*sharing_a_label(totals, 2), *(part for part in totals if part.is_shared)})

@@ -48,8 +48,9 @@ def stage_changes(
     """
     if per_batch and "batch_no" in changes.schema["new_row"].dataType.names:
         raise ValueError("a source column named batch_no would hide the feed's; rename it")
-    carried = [NOTICE] if definition.checks else []
-    images = checked_rows(changes, definition.checks) if carried else signed_rows(changes)
+    checks = definition.bound_checks(changes.sparkSession)
+    carried = [NOTICE] if checks else []
+    images = checked_rows(changes, checks) if carried else signed_rows(changes)
     deltas = net_deltas(images, definition, by=[*carried, "batch_no"] if per_batch else carried)
 
     def stage_deltas() -> Staged:

@@ -82,7 +82,7 @@ def _samples_table(rollup: Rollup) -> str:
 
 def _sample(rollup: Rollup, delivery: DataFrame, number: int) -> DataFrame:
     """One row per level, from a single aggregate over the delivery and the queues."""
-    arrived = signed_rows(delivery).select("changed_at")
+    arrived = signed_rows(rollup.not_yet_held(delivery)).select("changed_at")
     rows = rollup.state().queue.select(GRAIN, DELTAS).unionByName(arrived, allowMissingColumns=True)
     up_to = rollup.definition.up_to
     levels = [

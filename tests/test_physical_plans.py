@@ -6,10 +6,8 @@ import pytest
 
 from stepwell import Rollup, roll_up
 from stepwell.jobs import change_feed, dashboards, definitions, flushing
-from stepwell.jobs.inputs import commit_state
 from stepwell.operators.aggregate import net_deltas
 from stepwell.operators.changes import narrow_images, refusal_notices, signed_rows
-from stepwell.operators.views import live_views
 from stepwell.plans.presets import COMMITS_BY_REPO, COUNTS_BY_TYPE
 from stepwell.sources.archive_lines import parse_lines
 from stepwell.sources.tables import read_table
@@ -66,7 +64,7 @@ def test_the_feed_audit_scans_each_table_once(spark, sample_tables):
 
 
 def test_three_live_views_share_two_scans_and_one_shuffle(spark, sample_tables):
-    plan = final_plan(live_views(commit_state(spark, sample_tables)))
+    plan = final_plan(flushing.commit_live_views(spark, sample_tables))
     assert (len(read_schemas(plan)), shuffles(plan)) == (2, 1)
 
 
@@ -96,6 +94,12 @@ def test_a_filter_on_parsed_lines_does_not_parse_them_again(spark, sample_tables
     assert final_plan(parsed.where("reason IS NULL AND public")).count("from_json(") == 1
 
 
+def test_lines_are_typed_in_generated_code(spark, sample_tables):
+    plan = final_plan(parse_lines(read_table(spark, sample_tables, "archive_lines")))
+    (typing,) = [step for step in plan.splitlines() if "AS github_id" in step]
+    assert re.search(r"\*\(\d+\) Project", typing)
+
+
 def test_leaders_are_limited_before_they_are_shuffled(spark, sample_tables):
     plan = final_plan(dashboards.top_repos_monthly(spark, sample_tables))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

@@ -346,6 +346,17 @@ def test_a_user_function_is_called_for_backfill_and_changes(spark, store):
     assert lookup(rollup.view("monthly")) == {("P", JANUARY): 3, ("W", JANUARY): 2}
 
 
+@pytest.mark.parametrize(("zone", "day"), [("UTC", "2015-01-01"), ("Asia/Tokyo", "2015-01-02")])
+def test_zoned_times_fall_into_the_buckets_of_the_definitions_zone(spark, zone, day):
+    instants = ["2015-01-01 15:00:00Z"] + ["2015-01-01 03:00:00Z"] * (zone == "UTC")
+    rows = frame(spark, "t STRING", zip(instants)).selectExpr("timestamp(t) AS created_at")
+    by_unit = roll_up(rows, replace(COUNTS_BY_TYPE, keys=[], zone=zone)).where("grain = 'daily'")
+    by_date = roll_up(rows, replace(DAILY_COUNTS, zone=zone))
+
+    assert lookup(by_unit) == {("daily", at(day)): len(instants)}
+    assert lookup(by_date) == {("daily", at(day).date()): len(instants)}
+
+
 def test_distinct_estimates_grow_with_inserts_but_cannot_retract(spark, store):
     definition = replace(COUNTS_BY_TYPE, keys=[], measures={"repos": DistinctEstimate("repo")})
     rollup = Rollup.create(store, definition, events_frame(spark, BACKFILL[:4]))

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 
 from stepwell import Batch, ConcurrentChange, Store
 from stepwell.concurrency import side_by_side
+from stepwell.storage.filesystem import Folder
 from stepwell.storage.housekeeping import abandoned, superseded, tidy_log
-from stepwell.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder
+from stepwell.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder, working_tables
 from stepwell.storage.store import PART
 
 
@@ -70,7 +71,7 @@ def test_old_commit_files_may_be_removed(spark, store, tmp_path):
     other = Store(spark, store.path)
     for number in (1, 2):
         other.append("numbers", spark.range(number, number + 1))
-    for commit in sorted((tmp_path / "store" / "commits").glob("*.json"))[:-1]:
+    for commit in sorted((tmp_path / "store" / "_commits").glob("*.json"))[:-1]:
         commit.unlink()
 
     assert ids(store.read("numbers")) == ids(Store(spark, store.path).read("numbers")) == [0, 1, 2]
@@ -133,6 +134,21 @@ def test_output_that_was_never_committed_is_listed_as_abandoned(spark, store):
     assert abandoned(store) == [store.location(unfinished)]
 
 
+def test_no_table_can_share_the_folder_of_the_commit_files(spark, store):
+    store.append("commits", spark.range(1))
+    assert abandoned(store) == []
+    with pytest.raises(ValueError, match="cannot be named"):
+        store.append("_commits", spark.range(1))
+
+
+def test_working_tables_end_with_their_block(spark):
+    with working_tables(spark) as stage:
+        rows = stage(spark.range(3))
+        folder = Folder(spark, rows.inputFiles()[0].rpartition("/")[0])
+        assert ids(rows) == [0, 1, 2]
+    assert not folder.has("")
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert shared.rstrip("/") + "/" in scratch_folder(spark)

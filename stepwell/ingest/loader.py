@@ -8,18 +8,20 @@ running it again picks up the rest.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Iterator
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stepwell.ingest.outcomes import file_outcomes, judge_lines
-from stepwell.sources.archive_folder import Archives, list_folder, read_archives
+from stepwell.sources.archive_folder import Archives, list_folder, read_archives, with_verdicts
 from stepwell.sources.archive_names import FILE_HOUR, DayRange
 from stepwell.sources.tables import EVENT_FIELDS
 from stepwell.storage.event_table import EventTable
+from stepwell.storage.filesystem import FileStatus
 from stepwell.storage.housekeeping import tidy_log
+from stepwell.storage.scratch import working_tables
 from stepwell.storage.store import ConcurrentChange, Snapshot, Staged, Transaction
 
 logger = logging.getLogger(__name__)
@@ -30,7 +32,8 @@ LEDGER_SCHEMA = (
 )
 
 FILES_PER_COMMIT = 4096
-"""Enough files to occupy a large cluster, and the most work that a stopped load has to redo."""
+BYTES_PER_COMMIT = 256 << 30
+"""Enough compressed input to occupy a large cluster, and the most that a stopped load redoes."""
 
 _MOST_NAMES_TO_BROADCAST = 100_000
 
@@ -56,11 +59,13 @@ class ArchiveLoader:
         table: EventTable,
         *,
         files_per_commit: int = FILES_PER_COMMIT,
+        bytes_per_commit: int = BYTES_PER_COMMIT,
         new_events_only: bool = False,
         timed: bool = False,
     ) -> None:
         self.table = table
         self.files_per_commit = files_per_commit
+        self._bytes_per_commit = bytes_per_commit
         self._new_events_only = new_events_only
         self._timed = timed
         self._store = table.store
@@ -82,7 +87,8 @@ class ArchiveLoader:
     def load_listed(self, folder: str, listing: DataFrame, *, again: bool = False) -> None:
         """Load the files in a listing of ``folder``, oldest hour first, a group per commit.
 
-        A file that failed before is tried again only if its size or modification time is new.
+        A file that failed before is tried again only if its size or modification time is new, or
+        if it could not be read.
         """
         loads = self._loads_in(self._store.snapshot())
         if not again:
@@ -90,13 +96,12 @@ class ArchiveLoader:
             listing = listing.alias("listed").join(tried, F.expr(_IS_SETTLED), "left_anti")
         # Only names and sizes are collected, as Spark itself does to plan a scan of the folder.
         order = f"coalesce(CAST({FILE_HOUR} AS STRING), file_name)"
-        files = sorted(listing.selectExpr(order, "file_name", "file_bytes").collect())
-        for first in range(0, len(files), self.files_per_commit):
-            sizes = {name: size for _, name, size in files[first : first + self.files_per_commit]}
+        files = listing.selectExpr(order, "file_name", "file_bytes", "modified_ms").collect()
+        for group in self._groups((name, FileStatus(*rest)) for _, name, *rest in sorted(files)):
             with self._store.begin() as change:
                 if self._loads_in(change.base) != loads:
                     raise ConcurrentChange("another load may have taken the same files; run again")
-                self.stage(change, read_archives(self._store.spark, folder, sizes))
+                self.stage(change, read_archives(self._store.spark, folder, group))
             loads += 1
         tidy_log(self._store, self._ledger_table)
 
@@ -110,21 +115,33 @@ class ArchiveLoader:
         checks = {
             name: condition
             for rollup in self.table.rollups()
-            for name, condition in rollup.definition.checks.items()
+            for name, condition in rollup.definition.bound_checks(self._store.spark).items()
         }
         judged = judge_lines(archives.lines, checks).drop("line")
         if self._timed:
             judged = _with_clock(judged)
-        # A file's verdict needs all its lines, so they are kept rather than parsed a second time.
-        judged.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            accepted = self._record_outcomes(change, archives.files, judged)
+        with working_tables(self._store.spark) as stage:
+            # A file's fate needs all its lines, so they are kept rather than read a second time.
+            judged = stage(judged)
+            files = archives.files
+            if "intact" not in files.columns:
+                files, judged = with_verdicts(files, judged), judged.where("verdict IS NULL")
+            accepted = self._record_outcomes(change, files, judged)
             events = judged.where("reason IS NULL").join(accepted, "file_name", "left_semi")
             if self._new_events_only:
                 events = _first_sightings(events, self.table.read())
             return self.table.insert(change, events)
-        finally:
-            judged.unpersist()
+
+    def _groups(self, files: Iterable[tuple[str, FileStatus]]) -> Iterator[dict[str, FileStatus]]:
+        group, size = {}, 0
+        for name, status in files:
+            group[name] = status
+            size += status.size
+            if len(group) >= self.files_per_commit or size >= self._bytes_per_commit:
+                yield group
+                group, size = {}, 0
+        if group:
+            yield group
 
     def _loads_in(self, snapshot: Snapshot) -> int:
         return snapshot.settings.get(self._ledger_table, {}).get("loads", 0)
@@ -186,14 +203,14 @@ def _with_clock(judged: DataFrame) -> DataFrame:
 
 
 def _with_seconds(outcomes: DataFrame, judged: DataFrame) -> DataFrame:
-    """Add the time of a file's gzip test and from its first line to its last in each task."""
+    """Add the time to inflate a file, and that from its first line to its last in each task."""
     parsing = (
         judged.groupBy("file_name", "task")
         .agg(F.expr("max(nanos) - min(nanos) AS nanos"))
         .groupBy("file_name")
         .agg(F.expr("sum(nanos) / 1e9 AS parse_seconds"))
     )
-    testing = "test_seconds" if "test_seconds" in outcomes.columns else "0"
+    inflating = "inflate_seconds" if "inflate_seconds" in outcomes.columns else "0"
     return outcomes.join(parsing, "file_name", "left").selectExpr(
-        "*", f"{testing} + coalesce(parse_seconds, 0) AS seconds"
+        "*", f"{inflating} + coalesce(parse_seconds, 0) AS seconds"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stepwell.functions.sqltext import literal
 from stepwell.sources.archive_lines import SKIPPED, parse_lines
+from stepwell.sources.gzip_lines import DAMAGED
 
 COUNTS = ("loaded_rows", "skipped_lines", "discarded_lines")
 
@@ -47,11 +48,12 @@ def file_outcomes(files: DataFrame, judged: DataFrame) -> DataFrame:
         F.expr(f"min_by({description}, first_line) FILTER (WHERE {is_bad}) AS fault"),
     )
     status = "if(intact, if(fault IS NULL, 'loaded', 'rejected'), 'damaged')"
+    damage = "damage" if "damage" in files.columns else literal(DAMAGED)
     return files.join(tallies, "file_name", "left").selectExpr(
         *files.columns,
         f"{status} AS status",
         "if(intact AND fault IS NULL, coalesce(others, 0), 0) AS loaded_rows",
         "if(intact, coalesce(skipped, 0), 0) AS skipped_lines",
         "if(intact AND fault IS NOT NULL, others, 0) AS discarded_lines",
-        "if(intact, fault, 'not a complete gzip file') AS error",
+        f"if(intact, fault, {damage}) AS error",
     )

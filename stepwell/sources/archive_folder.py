@@ -1,58 +1,42 @@
 """Reading a folder of gzip archives in which some files may be damaged.
 
 Spark's text reader either fails the whole job on a damaged file or, told to ignore it, keeps the
-lines before the damage. Neither loads a file wholly or not at all, so executors first test each
-file's gzip stream, and only sound files reach the text reader.
-
-As for any Spark file source, files of zero bytes and names that start with a dot or an underscore
-are not seen at all.
+lines before the damage. Neither loads a file wholly or not at all. So Spark reads the compressed
+bytes, and a task inflates them once, passing on the lines and then a verdict on the file. Every
+file takes that route, whatever its name or size.
 """
 
 from __future__ import annotations
 
-import io
-import time
-import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import BinaryIO
+from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwell.functions.sqltext import literals
+from stepwell.executors import supply_library
+from stepwell.sources import gzip_lines
 from stepwell.sources.archive_names import SUFFIX
-from stepwell.sources.tables import NEVER_TOO_OLD
+from stepwell.sources.raw_files import read_raw
+from stepwell.storage.filesystem import FileStatus, Folder
 
-LARGE_FILE_BYTES = 128 * 2**20
-"""A file above this size is never held in memory, and its lines are parsed by many tasks."""
+LISTING_SCHEMA = "file_name STRING, file_bytes BIGINT, modified_ms BIGINT"
 
 _SMALL_FILE_BYTES = 2 * 2**20
-_COMPRESSED_BYTES_PER_TASK = 32 * 2**20
+_COMPRESSED_BYTES_PER_TASK = 128 * 2**20
 _LINES_PER_CHUNK = 1024
 
-_BINARY_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-_LISTING = (
-    f"{_FILE_NAME} AS file_name",
-    "length AS file_bytes",
-    "unix_millis(modificationTime) AS modified_ms",
-)
-_TESTED_SCHEMA = (
-    "file_name STRING, file_bytes BIGINT, modified_ms BIGINT, intact BOOLEAN, test_seconds DOUBLE"
-)
-
 
 @dataclass(frozen=True)
 class Archives:
     """A set of archives, wherever they come from.
 
     Attributes:
-        files: One row per file, with ``file_name`` and ``intact``.
+        files: One row per file, with ``file_name`` and, if that is known beforehand, ``intact``.
         lines: One row per line, with ``file_name``, ``line`` and a ``line_id`` that orders the
-            lines of a file.
+            lines of a file. Without ``intact``, each file also has a row with its ``verdict``.
     """
 
     files: DataFrame
@@ -64,104 +48,64 @@ class Archives:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``file_bytes`` and ``modified_ms`` of the folder's ``.json.gz`` files."""
-    return _binary_files(spark, folder).selectExpr(*_LISTING)
-
-
-def watch_folder(spark: SparkSession, folder: str, files_per_delivery: int) -> DataFrame:
-    """:func:`list_folder` as a stream of the files that arrive."""
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_SCHEMA)
-        .options(pathGlobFilter=f"*{SUFFIX}", maxFilesPerTrigger=files_per_delivery)
-        .options(**NEVER_TOO_OLD)
-        .load(str(folder))
-        .selectExpr(*_LISTING)
-    )
+    """The folder's ``.json.gz`` files in :data:`LISTING_SCHEMA`, empty and hidden ones too."""
+    return _as_listing(spark, Folder(spark, folder).files(SUFFIX))
 
 
 def read_archives(
     spark: SparkSession,
     folder: str,
-    sizes: Mapping[str, int],
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    files: Mapping[str, FileStatus],
+    bytes_per_task: int = _COMPRESSED_BYTES_PER_TASK,
 ) -> Archives:
-    """Test the named files, given with their sizes in bytes, and read the lines of sound ones."""
-    listed = _binary_files(spark, folder).where(_named(list(sizes)))
-    contents = listed.where(f"length <= {large_file_bytes}").selectExpr(
-        *_LISTING, "_metadata.file_path AS uri", "content"
-    )
-    if max(sizes.values(), default=0) > large_file_bytes:
-        contents = contents.unionByName(
-            listed.where(f"length > {large_file_bytes}").selectExpr(
-                *_LISTING, "_metadata.file_path AS uri", "CAST(NULL AS BINARY) AS content"
-            )
-        )
-    # One short row per named file: the verdicts decide which files the next scan may open.
-    tested = contents.mapInArrow(_gzip_tester(), _TESTED_SCHEMA).toArrow()
-    sound = tested.filter(tested["intact"])["file_name"].to_pylist()
-
-    # Only one task can inflate a gzip file, but any number can share the parsing of its lines.
-    tasks = spark.sparkContext.defaultParallelism
-    fair_share = min(max(sum(sizes.values()) // tasks, _SMALL_FILE_BYTES), large_file_bytes)
-    text = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=f"*{SUFFIX}")
-    lines = _lines_of(text, [name for name in sound if sizes[name] <= fair_share])
-    if heavy := [name for name in sound if sizes[name] > fair_share]:
-        tasks = max(tasks, sum(sizes[name] for name in heavy) // _COMPRESSED_BYTES_PER_TASK)
-        chunk = F.expr(f"line_id DIV {_LINES_PER_CHUNK}")
-        lines = lines.unionByName(_lines_of(text, heavy).repartition(tasks, chunk))
-    return Archives(spark.createDataFrame(tested), lines)
+    """The lines of some listed files, and a verdict on each.
 
+    Only one task can inflate a gzip file, but the lines of one that exceeds ``bytes_per_task``, or
+    its fair share of the cluster, are dealt to many for parsing.
+    """
+    supply_library(spark)
+    sizes = {name: status.size for name, status in files.items()}
 
-def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(str(folder))
+    def lines_of(names: list[str]) -> DataFrame:
+        chunks = read_raw(spark, Folder(spark, folder), names)
+        lines = chunks.mapInArrow(partial(gzip_lines.inflate_files, sizes), gzip_lines.SCHEMA)
+        return lines.withColumn("line", F.expr("string(line)"))
 
+    tasks = spark.sparkContext.defaultParallelism
+    fair_share = min(max(sum(sizes.values()) // tasks, _SMALL_FILE_BYTES), bytes_per_task)
+    light = [name for name, size in sizes.items() if size <= fair_share]
+    if heavy := [name for name, size in sizes.items() if size > fair_share]:
+        tasks = max(tasks, sum(sizes[name] for name in heavy) // bytes_per_task)
+        chunk = F.expr(f"line_id DIV {_LINES_PER_CHUNK}")
+        spread = lines_of(heavy).repartition(tasks, "file_name", chunk)
+        lines = spread.unionByName(lines_of(light)) if light else spread
+    else:
+        lines = lines_of(light)
+    return Archives(_as_listing(spark, files), lines)
 
-def _named(names: Sequence[str]) -> str:
-    """A condition on file metadata, which Spark applies before it opens any file."""
-    return f"{_FILE_NAME} IN ({literals(names)})" if names else "false"
 
+def with_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``intact``, any ``damage`` and ``inflate_seconds`` to listed files, from their lines.
 
-def _lines_of(text: DataFrame, names: Sequence[str]) -> DataFrame:
-    return text.where(_named(names)).selectExpr(
-        f"{_FILE_NAME} AS file_name", "monotonically_increasing_id() AS line_id", "value AS line"
+    A file that could not be read loses its ``modified_ms``, so that it does not count as tried.
+    """
+    closing = lines.where("verdict IS NOT NULL").select("file_name", "verdict", "inflate_seconds")
+    unread = f"if(file_bytes = 0, '{gzip_lines.DAMAGED}', '{gzip_lines.UNREADABLE}')"
+    verdict = f"coalesce(verdict, {unread})"
+    return files.join(closing, "file_name", "left").selectExpr(
+        "file_name",
+        "file_bytes",
+        f"if({verdict} = '{gzip_lines.UNREADABLE}', NULL, modified_ms) AS modified_ms",
+        f"{verdict} = '{gzip_lines.INTACT}' AS intact",
+        f"nullif({verdict}, '{gzip_lines.INTACT}') AS damage",
+        "coalesce(inflate_seconds, 0) AS inflate_seconds",
     )
 
 
-def _gzip_tester() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that tests files. As a closure it runs on executors that lack this package."""
-
-    def open_file(uri: str, content: bytes | None) -> BinaryIO:
-        if content is not None:
-            return io.BytesIO(content)
-        system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        return system.open_input_stream(path, compression=None)
-
-    def is_sound(stream: BinaryIO) -> bool:
-        member = None
-        try:
-            while chunk := stream.read(2**16):
-                while chunk:
-                    if member is None or member.eof:
-                        member = zlib.decompressobj(wbits=zlib.MAX_WBITS | 16)
-                    member.decompress(chunk)
-                    chunk = member.unused_data
-        except zlib.error:
-            return False
-        return member is not None and member.eof
-
-    def test_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            verdicts, seconds = [], []
-            for uri, content in zip(batch["uri"], batch["content"], strict=True):
-                started = time.perf_counter()
-                with open_file(uri.as_py(), content.as_py()) as stream:
-                    verdicts.append(is_sound(stream))
-                seconds.append(time.perf_counter() - started)
-            yield (
-                batch.drop_columns(["uri", "content"])
-                .append_column("intact", pa.array(verdicts, pa.bool_()))
-                .append_column("test_seconds", pa.array(seconds, pa.float64()))
-            )
-
-    return test_files
+def _as_listing(spark: SparkSession, files: Mapping[str, FileStatus]) -> DataFrame:
+    columns = {
+        "file_name": pa.array(files.keys(), pa.string()),
+        "file_bytes": pa.array([status.size for status in files.values()], pa.int64()),
+        "modified_ms": pa.array([status.modified_ms for status in files.values()], pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(columns))

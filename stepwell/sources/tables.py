@@ -16,6 +16,8 @@ EVENT_CONTENT = (
     "actor STRING, repo STRING, org STRING, payload STRING"
 )
 _COMMIT_GROUP = "grain STRING, type STRING, reponame STRING, created_at TIMESTAMP_NTZ"
+_FETCHED_FILES = "file_name STRING, fetched_at TIMESTAMP_NTZ, intact BOOLEAN"
+_FETCHED_LINES = "line_id BIGINT, file_name STRING, line STRING"
 
 SCHEMAS = {
     "repo_events": f"id BIGINT, {EVENT_CONTENT}",
@@ -23,8 +25,10 @@ SCHEMAS = {
         "change_id BIGINT, batch_no INT, txn_id BIGINT, changed_at TIMESTAMP_NTZ, op STRING, "
         f"row_id BIGINT, old_row STRUCT<{EVENT_CONTENT}>, new_row STRUCT<{EVENT_CONTENT}>"
     ),
-    "archive_files": "file_name STRING, fetched_at TIMESTAMP_NTZ, intact BOOLEAN",
-    "archive_lines": "line_id BIGINT, file_name STRING, line STRING",
+    "archive_files": _FETCHED_FILES,
+    "archive_lines": _FETCHED_LINES,
+    "refetched_files": _FETCHED_FILES,
+    "refetched_lines": _FETCHED_LINES,
     "commit_totals": f"{_COMMIT_GROUP}, num_commits BIGINT",
     "commit_queue": f"{_COMMIT_GROUP}, num_commits_diff BIGINT",
     "daily_counts_cached": "created_date DATE, value BIGINT",

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+import json
+import threading
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stepwell.ingest.loader import ArchiveLoader
 from stepwell.plans.flush_policy import DEFAULT_FLUSH_SCHEDULE, FlushSchedule
-from stepwell.sources.archive_folder import watch_folder
+from stepwell.sources.archive_folder import LISTING_SCHEMA
+from stepwell.sources.archive_names import SUFFIX
+from stepwell.sources.raw_files import FILE_NAME, is_hidden
+from stepwell.sources.tables import NEVER_TOO_OLD
+from stepwell.storage.filesystem import Folder
 from stepwell.storage.store import Batch
 from stepwell.streaming.deliveries import Trigger, for_each_delivery
 
+DELIVERIES_PER_COMPACTION = 16
+
 
 def ingest_arrivals(
     folder: str,
@@ -18,6 +29,8 @@ def ingest_arrivals(
     checkpoint: str,
     *,
     flush_every: FlushSchedule = DEFAULT_FLUSH_SCHEDULE,
+    compact_every: int = DELIVERIES_PER_COMPACTION,
+    reconcile_seconds: float = 30,
     trigger: Trigger | None = None,
 ) -> StreamingQuery:
     """Load every ``.json.gz`` file that appears in ``folder``, and flush the table's rollups.
@@ -25,12 +38,56 @@ def ingest_arrivals(
     The stream carries file names rather than lines, so that a damaged file is recorded in the
     ledger instead of stopping the query. The ledger also makes a repeated delivery harmless.
     Producers must write under another suffix and rename, as each name is delivered only once.
+
+    Spark's file source overlooks empty files and hidden names. The folder's full listing is checked
+    for those at the start and every ``reconcile_seconds``, and they join the stream from there.
     """
 
     def handle(listing: DataFrame, _: Batch) -> None:
         loader.load_listed(folder, listing)
+        loader.table.compact(compact_every, again=False)
         for rollup in loader.table.rollups():
             rollup.flush_due(flush_every)
 
-    arrivals = watch_folder(loader.table.store.spark, folder, loader.files_per_commit)
-    return for_each_delivery(arrivals, checkpoint, handle, trigger)
+    def keep_reconciling() -> None:
+        while query.isActive:
+            watch.note_overlooked()
+            time.sleep(reconcile_seconds)
+
+    watch = _FolderWatch(loader.table.store.spark, folder, f"{checkpoint}/overlooked-files")
+    watch.note_overlooked()
+    query = for_each_delivery(watch.arrivals(loader.files_per_commit), checkpoint, handle, trigger)
+    reconciler = threading.Timer(reconcile_seconds, keep_reconciling)
+    reconciler.daemon = True
+    if not (trigger or {}).get("availableNow"):
+        reconciler.start()
+    return query
+
+
+class _FolderWatch:
+    """A folder of archives, and one of notes on those that Spark does not show."""
+
+    def __init__(self, spark: SparkSession, folder: str, notes: str) -> None:
+        self._spark = spark
+        self._folder, self._notes = Folder(spark, folder), Folder(spark, notes)
+        self._notes.create()
+
+    def arrivals(self, files_per_delivery: int) -> DataFrame:
+        pace = {"maxFilesPerTrigger": files_per_delivery, **NEVER_TOO_OLD}
+        shown = (
+            self._spark.readStream.format("binaryFile")
+            .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+            .options(pathGlobFilter=f"[^._]*{SUFFIX}", **pace)
+            .load(self._folder.path)
+            .selectExpr(f"{FILE_NAME} AS file_name", "length", "unix_millis(modificationTime)")
+        )
+        noted = self._spark.readStream.schema(LISTING_SCHEMA).options(**pace)
+        return noted.json(self._notes.path, pathGlobFilter="*.json").union(shown)
+
+    def note_overlooked(self) -> None:
+        for name, (size, modified_ms) in self._folder.files(SUFFIX).items():
+            if is_hidden(name) or not size:
+                note = {"file_name": name, "file_bytes": size, "modified_ms": modified_ms}
+                note_name = f"{hashlib.sha256(name.encode()).hexdigest()}.json"
+                if not self._notes.has(note_name):
+                    self._notes.publish(note_name, json.dumps(note).encode())

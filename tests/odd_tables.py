@@ -5,10 +5,13 @@ Everything here is made up for the tests, and much of the JSON is broken on purp
 
 import json
 from datetime import date, timedelta
+from itertools import product
 from random import Random
 
+import pyarrow.parquet as pq
+
 from stepwell.sources.tables import table_path
-from tests.support import at, line, write_table
+from tests.support import arrow_table, at, line, write_table
 
 # Borders of buckets and of the jobs' ranges, and hours that clock changes skip or repeat.
 TIMES = [
@@ -37,11 +40,24 @@ TYPES = ["PushEvent", "PushEvent", "PushEvent", "PushEvent ", "pushevent", "", "
 UNICODE_NAMES = ["\u00e9/1", "e\u0301/1", "\U0001f600", "\uffe0"]
 NAMES = ["a/x", "a/x", "a/x", "A/x", "a/x ", "b/y/z", "plain", "", "/", *UNICODE_NAMES]
 PRICES = [1.005, -1.005, 2.675, 0.1, None, float("nan"), 1e15, -1e15, 9.5e14, float("inf")]
+ORDER_LINE = "l_returnflag STRING, l_linestatus STRING, l_shipdate TIMESTAMP_NTZ, l_quantity DOUBLE"
+SHIPPED = [at("1999-12-31 23:59:59"), at("2000-01-01"), at("2000-06-15")]
 REFS = ["refs/heads/main", "refs/heads/Main", "refs/tags/v1", "x", "", None]
 OPS = ["INSERT", "UPDATE", "UPDATE", "DELETE"] * 6 + ["TRUNCATE", "insert", ""]
 LAGS = [timedelta(hours=hours) for hours in (1, 24, 168)]
 SIZES = [0, 1, 2, 3, 5, 1000, -1, -1001, "7", "-4", None, 2.0, 1.5, "", "n/a", True, [1], 2**63]
 NOT_OBJECTS = [None, "null", "[]", '"text"', "", "{broken", "{}", "{'k': 1}", '{"k": 1} x']
+NOT_OBJECTS += ['{"k": 1, "distinct_size": 5} junk}', '{"name": "a/x"}{"name": "b/y"}']
+
+# Later versions of a rejected, a loaded, two damaged and a missing archive.
+REFETCHED_FILES = [
+    (f"2024-03-{hour}.json.gz", TIMES[0], hour != "29-1")
+    for hour in ("27-2", "27-9", "29-0", "29-1", "31-5")
+]
+REFETCHED_LINES = [
+    (number, name, "{" if "29-0" in name else line(number // 10))
+    for number, (name, *_) in enumerate(REFETCHED_FILES * 3)
+]
 
 
 def write_odd_tables(folder):
@@ -49,11 +65,15 @@ def write_odd_tables(folder):
     random = Random(7)
     events = [{"id": 3 * number - 30, **_event(random)} for number in range(400)]
     files, lines = _archives(random)
+    order_lines = product(["R", "r", None], ["O", "F", None], [*SHIPPED, None], [*PRICES, 2.5, 10])
+    pq.write_table(arrow_table(ORDER_LINE, order_lines), table_path(folder, "lineitem"))
     tables = {
         "repo_events": events,
         "event_changes": _changes(random, events),
         "archive_files": files,
         "archive_lines": lines,
+        "refetched_files": REFETCHED_FILES,
+        "refetched_lines": REFETCHED_LINES,
         "commit_totals": _commit_rows(random),
         "commit_queue": _commit_rows(random),
         "daily_counts_cached": [
@@ -173,6 +193,7 @@ def _archives(random):
     sound = ["2024-03-27-9.json.gz", "2024-03-27-10.json.gz", "2024-04-02-23.json.gz"]
     unselected = ["2024-04-03-0.json.gz", "2024-03-27-07.json.gz", "2024-02-30-1.json.gz"]
     strange = ["2024-03-27-24.json.gz", "a b+c%20.json.gz", "2024-03-28-1.json.gz.tmp", "fetch.log"]
+    strange += ["_late.json.gz", ".hidden.json.gz", "2024-03-27T01:00.json.gz"]
     damaged = ["2024-03-29-0.json.gz", "2024-03-29-1.json.gz", "2024-03-29-4.json.gz"]
     filled = [*faults, *sound, *unselected, *strange, *damaged]
     texts = [(name, good_line()) for name in filled for _ in range(12)]

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stepwell.sources.tables import SCHEMAS, table_path
+from stepwell.sources.tables import SCHEMAS
 
 _change_ids = count(1)
 
@@ -108,8 +108,8 @@ def lookup(rows):
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over a folder of input tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

@@ -2,12 +2,15 @@
 
 import gzip
 
+import pyarrow as pa
 import pytest
 
 from stepwell import ArchiveLoader, ConcurrentChange, DayRange, EventTable, Store, load_folder
 from stepwell.ingest.reports import hourly_report, latest_attempts, throughput_report
 from stepwell.plans.presets import COMMITS_BY_REPO
-from stepwell.sources.archive_folder import read_archives
+from stepwell.sources.archive_folder import list_folder, read_archives, with_verdicts
+from stepwell.sources.gzip_lines import DAMAGED, INTACT, UNREADABLE, inflate_files
+from stepwell.storage.filesystem import Folder
 from stepwell.storage.store import Transaction
 from tests.support import bag, gzipped, line, lookup
 
@@ -152,18 +155,79 @@ def test_a_line_unfit_for_a_rollup_rejects_its_file(folder, table):
 def test_large_files_are_streamed_and_their_lines_spread_over_tasks(spark, folder):
     texts = [line(number) for number in range(20_000)]
     put(folder, {0: gzipped(texts), 1: gzipped(texts)[:-1], 2: gzipped(texts[:1])})
-    sizes = {path.name: path.stat().st_size for path in folder.iterdir()}
 
-    archives = read_archives(spark, folder, sizes, large_file_bytes=1000)
+    archives = read_archives(spark, folder, Folder(spark, folder).files(".gz"), bytes_per_task=1000)
 
-    intact = lookup(archives.files.select("file_name", "intact"))
+    intact = lookup(with_verdicts(archives.files, archives.lines).select("file_name", "intact"))
     assert intact == {(name(0),): True, (name(1),): False, (name(2),): True}
-    rows = archives.lines.selectExpr("*", "spark_partition_id() AS task").collect()
+    lines = archives.lines.selectExpr("*", "spark_partition_id() AS task")
+    rows = lines.where("verdict IS NULL").collect()
     large = sorted((row.line_id, row.line, row.task) for row in rows if row.file_name == name(0))
     assert [text for _, text, _ in large] == texts
     assert len({task for *_, task in large}) > 1 or spark.sparkContext.defaultParallelism == 1
 
 
+def test_every_name_is_read_and_an_empty_file_is_damaged(spark, folder, table):
+    stems = ["_a", ".a", "2024-03-27T01:00", "[x]*{y}?", "_a b+%20#1", "a,b=c"]
+    for number, stem in enumerate(stems):
+        (folder / f"{stem}.json.gz").write_bytes(gzipped([line(number)]))
+    put(folder, {0: b""})
+    loader = ArchiveLoader(table)
+    loader.load_listed(folder, list_folder(spark, folder))
+
+    assert lookup(table.read().select("github_id", "file_name")) == {
+        (number,): f"{stem}.json.gz" for number, stem in enumerate(stems)
+    }
+    failed = loader.ledger().where("status <> 'loaded'").select("file_name", "status", "error")
+    assert list(bag(failed)) == [(name(0), "damaged", DAMAGED)]
+
+
+def test_files_of_any_size_are_read_through_the_sessions_file_systems(spark, tmp_path):
+    (tmp_path / name(0)).write_bytes(gzipped(line(number) for number in range(3000)))
+    (tmp_path / "_small.json.gz").write_bytes(gzipped([line(1)]))
+    mount = "fs.viewfs.mounttable.archive-store.link./hours"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    mounted = "viewfs://archive-store/hours"
+
+    files = Folder(spark, mounted).files(".gz")
+    lines = read_archives(spark, mounted, files, bytes_per_task=1000).lines
+    assert lookup(lines.groupBy("verdict").count()) == {(None,): 3001, (INTACT,): 2}
+
+
+def test_an_unreadable_file_stops_no_other_and_is_tried_again(spark, folder, table):
+    put(folder, {0: gzipped([line(0)]), 1: gzipped([line(1)])})
+    # A made-up checksum file that does not fit makes Hadoop refuse to read the archive.
+    checksum = folder / f".{name(1)}.crc"
+    checksum.write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    ledger = load_folder(folder, table, DAY, DAY)
+
+    assert lookup(ledger.select("file_name", "error")) == {(name(0),): None, (name(1),): UNREADABLE}
+    checksum.unlink()
+    load_folder(folder, table, DAY, DAY)
+    assert loaded_ids(table) == [0, 1]
+
+
+def test_commit_groups_are_bounded_by_bytes(folder, table):
+    put(folder, {hour: gzipped([line(hour)]) for hour in range(3)})
+    loader = ArchiveLoader(table, bytes_per_commit=len(gzipped([line(0)])) + 20)
+    loader.load_days(folder, DAYS)
+    assert lookup(loader.ledger().groupBy("load_no").count()) == {(1,): 2, (2,): 1}
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 1000])
+def test_inflation_goes_in_bounded_steps_however_well_a_file_compresses(rows_per_batch):
+    # The length of this content ends the gzip trailer, and so the file, with a line feed.
+    content = gzip.compress((b"x" * 1023 + b"\n") * (10 << 14))
+    chunks = content.split(b"\n")
+    assert chunks.pop() == b""
+    rows = pa.table({"file_name": ["f"] * len(chunks), "chunk": chunks}).to_batches(rows_per_batch)
+
+    sizes = [(len(out), out["verdict"][-1:]) for out in inflate_files({"f": len(content)}, rows)]
+    assert sum(count for count, _ in sizes) == (10 << 14) + 1
+    assert max(count for count, _ in sizes) <= 8 << 10
+    assert sizes[-1][1].to_pylist() == [INTACT]
+
+
 def test_a_timed_load_reports_rates_per_file_and_overall(folder, table):
     put(folder, {0: gzipped(line(number) for number in range(500)), 1: gzipped([""])})
     loader = ArchiveLoader(table, timed=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stepwell.operators.skew import with_group_aggregates
+from stepwell.operators.skew import salted_join, with_group_aggregates
 from stepwell.storage.scratch import materialize
 
 _BOTH_DIRECTIONS = (
@@ -40,8 +40,8 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root`` and ``depth``, given one ``parent`` per node.
 
     Every node jumps to its ancestor's ancestor, so a depth of d takes about log2(d) joins. Nodes
-    on or below a cycle never reach a root and are left out. Both sides of the join are stored
-    tables, so adaptive execution can split the partition of an ancestor with many descendants.
+    on or below a cycle never reach a root and are left out. All paths of a tree converge on its
+    root, so the join is salted.
     """
     paths = materialize(
         parents.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS at_root")
@@ -53,7 +53,7 @@ def tree_roots(parents: DataFrame) -> DataFrame:
         )
         progress = Observation()
         paths = materialize(
-            climbing.join(onward, "ancestor", "left")
+            salted_join(climbing, onward, "ancestor", "left", spread_by="node")
             .selectExpr(
                 "node",
                 "coalesce(next.ancestor, ancestor) AS ancestor",

@@ -33,6 +33,17 @@ def with_group_aggregates(
     return salted.join(pieces, [group, "_salt"]).drop("_salt")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, on: str, how: str, spread_by: str) -> DataFrame:
+    """Join ``rows`` with a ``table`` that has one row per key, when one key may have most rows.
+
+    A table row is repeated only for the salts that its key's rows have. ``how`` is any kind of join
+    that needs no unmatched table rows.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS _salt")
+    pieces = salted.select(on, "_salt").distinct().join(table, on)
+    return salted.join(pieces, [on, "_salt"], how).drop("_salt")
+
+
 def with_previous(
     rows: DataFrame, name: str, value: str, *, group: str, order: Sequence[Sequence[str]]
 ) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.operators.changes import REFUSAL_REASON
-from stepwell.operators.skew import SALTS, with_group_aggregates
+from stepwell.operators.skew import salted_join, with_group_aggregates
 
 MOST_IDS_TO_BROADCAST = 1_000_000
 
@@ -42,9 +44,7 @@ def split_by_outcome(
     """
     ids = aborted.select("txn_id")
     if ids.count() <= most_to_broadcast:
-        rows, marks = changes, F.broadcast(ids)
+        join = partial(changes.join, F.broadcast(ids), "txn_id")
     else:
-        rows = changes.selectExpr("*", f"pmod(xxhash64(change_id), {SALTS}) AS _piece")
-        marks = rows.select("txn_id", "_piece").distinct().join(ids, "txn_id", "left_semi")
-    others, marked = (rows.join(marks, marks.columns, how) for how in ("left_anti", "left_semi"))
-    return others.drop("_piece"), marked.drop("_piece")
+        join = partial(salted_join, changes, ids, "txn_id", spread_by="change_id")
+    return join("left_anti"), join("left_semi")

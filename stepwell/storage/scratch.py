@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def working_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A :func:`scratch_folder` that is removed when its block ends."""
+    return _shared_folder(spark).passing_child("stepwell")
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Stage]:
     """A :func:`materialize` for the inner steps of a long job, whose tables end with the block.
@@ -45,7 +50,7 @@ def working_tables(spark: SparkSession) -> Iterator[Stage]:
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        with _shared_folder(spark).passing_child("stepwell") as folder:
+        with working_folder(spark) as folder:
             numbers = count()
             yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
     finally:

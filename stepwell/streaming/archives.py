@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import threading
-import time
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +23,8 @@ from stepwell.storage.filesystem import Folder
 from stepwell.storage.store import Batch
 from stepwell.streaming.deliveries import Trigger, for_each_delivery
 
+logger = logging.getLogger(__name__)
+
 DELIVERIES_PER_COMPACTION = 16
 
 
@@ -49,18 +54,11 @@ def ingest_arrivals(
         for rollup in loader.table.rollups():
             rollup.flush_due(flush_every)
 
-    def keep_reconciling() -> None:
-        while query.isActive:
-            watch.note_overlooked()
-            time.sleep(reconcile_seconds)
-
     watch = _FolderWatch(loader.table.store.spark, folder, f"{checkpoint}/overlooked-files")
     watch.note_overlooked()
     query = for_each_delivery(watch.arrivals(loader.files_per_commit), checkpoint, handle, trigger)
-    reconciler = threading.Timer(reconcile_seconds, keep_reconciling)
-    reconciler.daemon = True
     if not (trigger or {}).get("availableNow"):
-        reconciler.start()
+        threading.Thread(target=watch.follow, args=(query, reconcile_seconds), daemon=True).start()
     return query
 
 
@@ -91,3 +89,12 @@ class _FolderWatch:
                 note_name = f"{hashlib.sha256(name.encode()).hexdigest()}.json"
                 if not self._notes.has(note_name):
                     self._notes.publish(note_name, json.dumps(note).encode())
+
+    def follow(self, query: StreamingQuery, seconds: float) -> None:
+        """Keep noting overlooked files for as long as the query runs."""
+        with suppress(StreamingQueryException):
+            while not query.awaitTermination(seconds):
+                try:
+                    self.note_overlooked()
+                except (Py4JJavaError, OSError):
+                    logger.exception("could not list %s; trying again later", self._folder.path)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from stepwell.operators.skew import with_group_aggregates, with_previous
+from stepwell.operators.skew import salted_join, with_group_aggregates, with_previous
 from stepwell.operators.transactions import aborted_transactions, split_by_outcome
 from stepwell.sources.tables import read_table
 from tests.support import bag, change, changes_frame, event
@@ -39,6 +39,7 @@ def test_previous_value_crosses_the_borders_of_blocks(rows):
 def test_a_hot_group_is_spread_over_all_tasks(rows):
     for result in (
         with_group_aggregates(rows.hint("merge"), group="owner", spread_by="id", n=("count", "1")),
+        salted_join(rows.hint("merge"), rows.selectExpr("id AS owner"), "owner", "left", "id"),
         with_previous(rows, "before", "value", group="owner", order=[["id >> 4"], ["id"]]),
     ):
         per_task = Counter(task for task, *_ in bag(result.selectExpr("spark_partition_id()", "*")))

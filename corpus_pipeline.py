@@ -20,7 +20,7 @@ from stepwell.llm import (
 )
 from stepwell.llm.corpus import distinct_documents
 from stepwell.llm.language_id import UNDETERMINED
-from stepwell.storage.scratch import materialize
+from stepwell.storage.scratch import materialize, working_folder, working_tables
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -50,8 +50,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null texts are clean. Rows without an id go, and one row stays for each id.
     """
     benchmark = jobs.read_input(spark, sf_dir, "benchmark")
-    found = find_contamination(PositionalIndex.build(docs), benchmark, jobs.BENCHMARK_WINDOW)
-    return _without(docs, materialize(found.where("contaminated").select("doc_id")))
+    with working_folder(spark) as folder:
+        index = PositionalIndex.build(docs, f"{folder}/index")
+        found = find_contamination(index, benchmark, jobs.BENCHMARK_WINDOW)
+        return _without(docs, materialize(found.where("contaminated").select("doc_id")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,13 +84,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages.
 
     Each stage's result is written as Parquet to the shared scratch folder and read again, so a lost
-    executor costs part of one stage at most.
+    executor costs part of one stage at most. Only the last result is left there.
     """
     docs = jobs.read_input(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    with working_tables(spark) as written:
+        for _, stage in earlier:
+            docs = written(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from stepwell.storage.scratch import materialize
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
 """A fifth of all ids, to measure models on. It is null for a null id, which is in neither fold."""
 
+MOST_LABELS = 256
+
 
 def training_fold(rows: DataFrame) -> DataFrame:
     """The rows that a model may learn from."""
@@ -65,6 +67,9 @@ def labelled_sample(
         .where(f"size <= {bytes_per_label or 0}")
         .join(label_of.agg(F.max("label").alias("label")), "doc_id")
     )
+    totals = candidates.groupBy("label").agg(F.expr("count(1) AS labelled"))
+    if totals.count() > MOST_LABELS:
+        raise ValueError(f"a sample can have at most {MOST_LABELS} different labels")
     in_turn = "OVER (PARTITION BY label ORDER BY xxhash64(doc_id), doc_id)"
     # Spark applies a limit on row_number before the shuffle too, so no label gathers in one task.
     chosen = (
@@ -72,7 +77,7 @@ def labelled_sample(
         .where(f"turn <= {rows_per_label}")
         .selectExpr("doc_id", "label", f"sum(size) {in_turn} AS taken")
         .where(f"taken <= {bytes_per_label or 0}")
-        .join(candidates.groupBy("label").agg(F.expr("count(1) AS labelled")), "label")
+        .join(totals, "label")
         .selectExpr("doc_id", "label", "labelled / count(1) OVER (PARTITION BY label) AS weight")
     )
     return (

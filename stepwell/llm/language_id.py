@@ -42,7 +42,6 @@ _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _LETTERS_ONLY = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 _GRAM_BYTES = (2, 3, 4)
 _SNIPPET_LENGTHS = (10, 10, 20, 20, 40, 40, 80, 160)
-_MOST_LANGUAGES = 256
 _CONFIDENCE_PER_MARGIN = 3.0
 _SIDES = "duel INT, label STRING, sign INT"
 _DUELS = "duel INT, weights BINARY"
@@ -81,9 +80,7 @@ class LanguageIdentifier:
             .selectExpr("doc_id", "turn", "label", f"substr(text, int({place}), size) AS text")
             .where(F.col("text").rlike(r"\p{L}"))
         )
-        languages = [row.label for row in snippets.select("label").distinct().take(_MOST_LANGUAGES)]
-        if len(languages) == _MOST_LANGUAGES:
-            raise ValueError(f"lang must have fewer than {_MOST_LANGUAGES} values")
+        languages = [row.label for row in snippets.select("label").distinct().collect()]
         learned = _by_family(languages, families)
         pairs = [pair for rivals in _rounds(learned) for pair in combinations(rivals, 2)]
         sides = [

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,18 +71,26 @@ def labelled_sample(
     totals = candidates.groupBy("label").agg(F.expr("count(1) AS labelled"))
     if totals.count() > MOST_LABELS:
         raise ValueError(f"a sample can have at most {MOST_LABELS} different labels")
-    in_turn = "OVER (PARTITION BY label ORDER BY xxhash64(doc_id), doc_id)"
-    # Spark applies a limit on row_number before the shuffle too, so no label gathers in one task.
-    chosen = (
-        candidates.selectExpr("*", f"row_number() {in_turn} AS turn")
-        .where(f"turn <= {rows_per_label}")
-        .selectExpr("doc_id", "label", f"sum(size) {in_turn} AS taken")
-        .where(f"taken <= {bytes_per_label or 0}")
-        .join(totals, "label")
-        .selectExpr("doc_id", "label", "labelled / count(1) OVER (PARTITION BY label) AS weight")
+    # Hashes are even, so this cut-off leaves about twice the rows needed, however many there are.
+    early = (
+        candidates.join(F.broadcast(totals), "label")
+        .selectExpr("*", "xxhash64(doc_id) AS draw")
+        .where(f"draw / pow(2, 64) + 0.5 <= {2 * rows_per_label + 50} / labelled")
+        .toArrow()
     )
+    chosen = docs.sparkSession.createDataFrame(_first(early, rows_per_label, bytes_per_label or 0))
     return (
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label", "weight")
         .agg(F.max("text").alias("text"))
     )
+
+
+def _first(candidates: pa.Table, most_rows: int, most_bytes: int) -> pa.Table:
+    """The id, label and weight of the candidates that each label's bounds have room for."""
+    ranked = candidates.to_pandas().sort_values(["draw", "doc_id"])
+    sizes = ranked.groupby("label")["size"]
+    chosen = ranked[(sizes.cumcount() < most_rows) & (sizes.cumsum() <= most_bytes)]
+    weights = chosen["labelled"] / chosen.groupby("label")["draw"].transform("size")
+    rows = candidates.select(["doc_id", "label"]).take(chosen.index.to_numpy())
+    return rows.append_column("weight", pa.array(weights, pa.float64()))

@@ -5,7 +5,8 @@ each passage the one reference shard that it needs to meet:
 
 1. The first document with an anchor is its *owner*. Text whose anchors no other document has is
    unique and goes no further.
-2. An owner's passages around its anchors are a reference shard, and become one automaton.
+2. An owner's passages around its anchors are a reference shard, and become one automaton. A very
+   long owner has a shard for each of its sections.
 3. The later holders' passages stream through it. Their matching statistics give the maximal spans
    of at least the threshold length, which are removed.
 4. Windows that the owner lacks may still repeat among the later holders. They go round again, now
@@ -38,11 +39,12 @@ from stepwell.llm.tasks import batch_of, batch_of_rows, map_slices, text_slices
 from stepwell.storage.scratch import Stage, materialize, working_tables
 
 _RUNS = "anchor BIGINT, doc_id BIGINT, origin INT, first INT, windows INT"
-_PASSAGES = "owner BIGINT, doc_id BIGINT, origin INT, text BINARY"
+_PASSAGES = "owner BIGINT, section INT, doc_id BIGINT, origin INT, text BINARY"
 _VERDICTS = "doc_id BIGINT, origin INT, length INT, text BINARY"
 """A run of words that is removed if ``text`` is null, and still undecided otherwise."""
 
 _MOST_BROADCAST_SHARDS = 2048
+_SECTION_WORDS = 1 << 16
 
 
 def remove_repeated_passages(
@@ -91,14 +93,19 @@ def _contested_passages(
     runs = stage(map_slices(texts, partial(_find_runs, gram, window, seed), _RUNS))
     owners = stage(
         runs.groupBy("anchor")
-        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"), salts_of("doc_id"))
+        .agg(
+            F.min("doc_id").alias("owner"),
+            F.expr(f"min_by(int((origin + first) DIV {_SECTION_WORDS}), doc_id) AS section"),
+            F.max("doc_id").alias("latest"),
+            salts_of("doc_id"),
+        )
         .where("owner < latest")
         .drop("latest")
     )
     wanted = (
         join_summary(runs, owners, "anchor", spread_by="doc_id")
         .groupBy("doc_id", "origin")
-        .agg(F.expr("sort_array(collect_list(struct(first, windows, owner))) AS runs"))
+        .agg(F.expr("sort_array(collect_list(struct(first, windows, owner, section))) AS runs"))
     )
     located = texts.join(wanted, ["doc_id", "origin"])
     return map_slices(located, partial(_cut_passages, window), _PASSAGES)
@@ -131,7 +138,7 @@ def _stream(
         lambda batches: _judge(window, shared.value, batches), _VERDICTS
     )
 
-    crowded = shards.selectExpr("owner", f"ceil(read / {reader_bytes}) AS copies")
+    crowded = shards.selectExpr("owner", f"ceil(read / greatest(own, {reader_bytes})) AS copies")
     last_copy = "coalesce(copies, 1) - 1"
     own_copy = "pmod(xxhash64(doc_id, origin), coalesce(copies, 1))"
     brought_together = (
@@ -141,8 +148,8 @@ def _stream(
             "* EXCEPT (copies)",
             f"explode(if(doc_id = owner, sequence(0, {last_copy}), array({own_copy}))) AS copy",
         )
-        .repartition("owner", "copy")
-        .sortWithinPartitions("owner", "copy", "doc_id")
+        .repartition("owner", "section", "copy")
+        .sortWithinPartitions("owner", "section", "copy", "doc_id")
         .drop("copy")
         .mapInArrow(partial(_judge, window, {}), _VERDICTS)
     )
@@ -160,16 +167,16 @@ def _find_runs(gram: int, window: int, seed: int, rows: pa.RecordBatch) -> pa.Re
 
 
 def _cut_passages(window: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-    """One passage for each stretch of neighbouring runs that have the same owner."""
-    first, windows, owner = (field.to_numpy() for field in rows["runs"].flatten().flatten())
+    """One passage for each stretch of neighbouring runs that have the same shard."""
+    first, windows, *shard = (field.to_numpy() for field in rows["runs"].flatten().flatten())
     holder = pc.list_parent_indices(rows["runs"]).to_numpy()
-    stretch = run_offsets(holder, owner, first - offsets_of(windows)[:-1])
-    holder, owner, first = holder[stretch[:-1]], owner[stretch[:-1]], first[stretch[:-1]]
+    stretch = run_offsets(holder, *shard, first - offsets_of(windows)[:-1])
+    holder, first, *shard = (column[stretch[:-1]] for column in (holder, first, *shard))
     end = first + row_sums(windows, stretch) + window - 1
     words = [text.split() for text in rows["text"].to_pylist()]
     texts = [b" ".join(words[row][low:high]) for row, low, high in zip(holder, first, end)]
     origin = rows["origin"].to_numpy()[holder] + first
-    return batch_of(_PASSAGES, owner, rows["doc_id"].take(holder), origin, texts)
+    return batch_of(_PASSAGES, *shard, rows["doc_id"].take(holder), origin, texts)
 
 
 def _judge(
@@ -179,15 +186,15 @@ def _judge(
     latest, building = SuffixAutomaton(), None
     for rows in text_slices(batches):
         verdicts = []
-        for owner, doc_id, origin, text in zip(*rows.to_pydict().values()):
+        for owner, section, doc_id, origin, text in zip(*rows.to_pydict().values()):
             if doc_id == owner:
-                if building != owner:
+                if building != (owner, section):
                     latest = SuffixAutomaton()
                 latest.add(text.split())
             else:
                 for first, length, rest in _match(broadcast.get(owner, latest), text, window):
                     verdicts.append((doc_id, origin + first, length, rest))
-            building = owner if doc_id == owner else None
+            building = (owner, section) if doc_id == owner else None
         yield batch_of_rows(_VERDICTS, verdicts)
 
 

@@ -97,7 +97,7 @@ def test_a_very_long_text_and_a_passage_in_a_third_of_the_documents(spark):
     random = Random(1)
     long, passage = prose(random, 200_000), prose(random, 60)
     texts = {n: f"{prose(random, 9)} {passage * (n % 3 < 1)} {prose(random, 9)}" for n in range(90)}
-    texts |= {100: long, 101: f"{long[-70_000:]} {passage}"}
+    texts |= {100: long, 101: f"{long[-700_000:]} {passage}"}
     docs = corpus(spark, texts)
 
     assert_words_removed(by_id(remove_repeated_passages(docs)), texts, 50)

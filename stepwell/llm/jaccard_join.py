@@ -9,32 +9,23 @@ Guarantees", SIGMOD 2018), run on the rarest shingles of each set:
    tokens instead. The size that parts them is the one with the least estimated cost.
 3. Lists with the same smallest member, their *leader*, are merged into one group, so a set travels
    once per group rather than once per token.
-4. A group is cut into blocks, and each pair of blocks is a task's tile. It counts overlaps exactly
-   and passes on one row per set, never its pairs. A pair counts in its first common group only.
+4. The sets of each group are compared exactly, as :mod:`stepwell.llm.set_groups` describes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwell.analytics.graphs import connected_components
 from stepwell.llm.corpus import identified_texts
-from stepwell.llm.kernels.arrays import from_binary, offsets_of
-from stepwell.llm.kernels.overlaps import Sets, overlaps, smallest_reachable
 from stepwell.llm.salting import join_summary, salts_of
+from stepwell.llm.set_groups import link_within_groups
 from stepwell.llm.shingles import HASH_BITS, shingle_sets
-from stepwell.llm.tasks import batch_of
 from stepwell.storage.scratch import Stage, materialize, working_tables
 
-_LINKS = "set_id BIGINT, root BIGINT, links BIGINT"
-
 COMPARISON_COST = 0.005
 """What it costs to compare two sets inside a tile, where shuffling one key costs 1."""
 
@@ -70,8 +61,8 @@ def jaccard_components(
         members = stage(shingle_sets(identified_texts(docs), shingle_words, ratio, block_bytes))
         sets = stage(_distinct_sets(members, ratio))
         keys = _keys(sets, ratio, choose_boundary(sets) if boundary is None else boundary)
-        tiles = _tiles(sets, stage(_leaders(keys, stage)), tile_sets, tile_bytes, stage)
-        links = stage(tiles.mapInArrow(partial(_compare_tiles, ratio), _LINKS))
+        groups = _leaders(keys, stage)
+        links = stage(link_within_groups(sets, groups, ratio, tile_sets, tile_bytes, stage))
         return materialize(_label_members(members, stage(_label_sets(sets, links, ratio))))
 
 
@@ -147,61 +138,6 @@ def _leaders(keys: DataFrame, stage: Stage) -> DataFrame:
     )
 
 
-def _tiles(
-    sets: DataFrame, leaders: DataFrame, tile_sets: int, tile_bytes: int, stage: Stage
-) -> DataFrame:
-    """One row for each block of a group, and one for each pair of its blocks."""
-    seats = leaders.join(sets, "set_id").selectExpr("*", "posexplode(leaders) AS (turn, leader)")
-    blocks_needed = f"greatest(count(1) / {tile_sets}, sum(8 * (n_shared + turn)) / {tile_bytes})"
-    split_groups = stage(
-        seats.groupBy("leader")
-        .agg(F.expr(f"int(least(ceil({blocks_needed}), count(1))) AS blocks"))
-        .where("blocks > 1")
-    )
-    member = "struct(set_id, size, copies, shared, slice(leaders, 1, turn) AS earlier)"
-    return (
-        seats.selectExpr("leader", "set_id", f"{member} AS member")
-        .join(split_groups, "leader", "left")
-        .fillna({"blocks": 1})
-        .groupBy("leader", "blocks", F.expr("int(pmod(xxhash64(set_id), blocks)) AS block"))
-        .agg(F.collect_list("member").alias("side"))
-        .selectExpr("leader", "block", "side", "explode(sequence(0, blocks - 1)) AS other")
-        .groupBy("leader", F.least("block", "other"), F.greatest("block", "other"))
-        .agg(F.collect_list("side").alias("sides"), F.expr("bool_or(block = other) AS is_inner"))
-        .where("is_inner OR size(sides) = 2")
-        .select("sides")
-    )
-
-
-def _compare_tiles(ratio: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [links for tile in batch["sides"] for links in _compare(ratio, tile.values)]
-        if found:
-            yield batch_of(_LINKS, *map(np.concatenate, zip(*found)))
-
-
-def _compare(ratio: Fraction, sides: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each side of a tile, its linked sets with their smallest partner and number of links."""
-    ids, sizes, copies, tokens, earlier = zip(*(_members(side.values) for side in sides))
-    common = overlaps(tokens[0], tokens[-1]).astype(np.int64)
-    union = sizes[0][:, None] + sizes[-1] - common
-    linked = common * ratio.denominator >= union * ratio.numerator
-    if len(earlier[0].tokens) and len(earlier[-1].tokens):
-        linked &= overlaps(earlier[0], earlier[-1]) == 0
-    if len(sides) == 1:
-        np.fill_diagonal(linked, False)
-    roots = smallest_reachable(linked, ids[0], ids[-1])
-    for own, root, links in zip(ids, roots, (linked @ copies[-1], copies[0] @ linked)):
-        yield own[links > 0], root[links > 0], links[links > 0]
-
-
-def _members(side: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, Sets, Sets]:
-    ids, sizes, copies, shared, earlier = side.flatten()
-    leaders = Sets(earlier.flatten().to_numpy(), offsets_of(earlier.value_lengths().to_numpy()))
-    tokens = Sets(*from_binary(shared, np.int64))
-    return ids.to_numpy(), sizes.to_numpy(), copies.to_numpy(), tokens, leaders
-
-
 def _label_sets(sets: DataFrame, links: DataFrame, ratio: Fraction) -> DataFrame:
     """Each set's component, and the number of links that each of its documents has."""
     components = connected_components(links.select("set_id", "root"))

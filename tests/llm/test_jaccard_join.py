@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stepwell.llm import jaccard_components, jobs, jobs_sql
+from stepwell.llm import jaccard_components, jobs, jobs_sql, set_groups
 from stepwell.llm.jaccard_join import choose_boundary
 from stepwell.llm.kernels.arrays import offsets_of
 from stepwell.llm.kernels.overlaps import Sets, overlaps
@@ -50,6 +50,26 @@ def test_links_and_components_are_those_of_all_pairs(spark, threshold, words, pl
     assert summary(found) == naive.jaccard_components(texts, threshold, words)
 
 
+def test_a_crowd_of_near_copies_is_compared_with_its_outliers_only(spark, monkeypatch):
+    random, tile_counts, tiles = Random(8), [], set_groups._tiles
+    template = prose(random, 150).split()
+
+    def edited(edits):
+        places = random.sample(range(150), edits)
+        return " ".join(random.choice("xy") if n in places else w for n, w in enumerate(template))
+
+    def counted_tiles(*arguments):
+        tile_counts.append(tiles(*arguments).selectExpr("count_if(size(sides) = 2)").first()[0])
+        return tiles(*arguments)
+
+    monkeypatch.setattr(set_groups, "_tiles", counted_tiles)
+    texts = {doc_id: edited(3 if doc_id % 100 == 50 else 1) for doc_id in range(500)}
+    found = jaccard_components(corpus(spark, texts), tile_sets=10)
+
+    assert summary(found) == naive.jaccard_components(texts)
+    assert tile_counts[0] < 100
+
+
 def test_texts_that_share_the_same_shingles_link_only_if_those_are_enough(spark):
     texts = {1: "a b c d x", 2: "a b c d y", 3: "e f g h v", 4: "e f g h w", 5: "e f g h"}
     found = summary(jaccard_components(corpus(spark, texts), 0.8, 1))

@@ -58,6 +58,8 @@ class Folder:
 
     def files(self, suffix: str) -> dict[str, FileStatus]:
         """Every file whose name ends in ``suffix``, however it starts and however empty it is."""
+        if not self.has(""):
+            raise FileNotFoundError(f"there is no folder {self.path}")
         found = {}
         for status in self._system.listStatus(self._make_path(self.path)):
             name = status.getPath().getName()

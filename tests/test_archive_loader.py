@@ -85,6 +85,11 @@ def test_a_reversed_range_or_an_empty_folder_loads_nothing(folder, table):
     assert load_folder(folder, table, "2024-03-28", "2024-03-26").isEmpty()
 
 
+def test_a_folder_that_does_not_exist_is_an_error(folder, table):
+    with pytest.raises(FileNotFoundError, match="elsewhere"):
+        load_folder(folder / "elsewhere", table, DAY, DAY)
+
+
 def test_a_stopped_load_resumes_without_losing_or_repeating(spark, folder, table, monkeypatch):
     put(folder, {hour: gzipped([line(hour)]) for hour in (2, 10, 11)})
     commit, commits_left = Transaction.commit, [None]

@@ -25,7 +25,9 @@ def remove_spans(texts: DataFrame, spans: DataFrame, *, of_words: bool) -> DataF
     ``removed_spans``. A removed word takes the white space after it along.
     """
     per_text = spans.groupBy("doc_id").agg(F.expr("collect_list(struct(origin, length)) AS spans"))
-    cut = map_slices(texts.join(per_text, "doc_id", "left"), partial(_cut, of_words), _CUT)
+    # Spans grow with the corpus and take far more memory than disk, so they are never broadcast.
+    marked = texts.join(per_text.hint("merge"), "doc_id", "left")
+    cut = map_slices(marked, partial(_cut, of_words), _CUT)
     return cut.selectExpr("* EXCEPT (start, end)", "arrays_zip(start, end) AS removed_spans")
 
 

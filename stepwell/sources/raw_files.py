@@ -15,11 +15,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwell.functions.sqltext import literals
+from stepwell.session import default_setting
 from stepwell.storage.filesystem import Folder
 
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 """The name of the file that a row of a file source comes from, without Spark's escapes."""
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _AS_THEY_ARE = {
     "lineSep": "\n",
     "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
@@ -52,7 +55,9 @@ def read_raw(spark: SparkSession, folder: Folder, names: Sequence[str]) -> DataF
     awkward = {name for name in names if is_hidden(name) or ":" in name}
     scans = []
     if paths := [_without_wildcards(folder.child(name)) for name in names if name not in awkward]:
-        scans.append((spark.read.options(**_AS_THEY_ARE).text(paths), FILE_NAME))
+        # Left alone, Spark would start a task for each path just to ask for its size.
+        with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+            scans.append((spark.read.options(**_AS_THEY_ARE).text(paths), FILE_NAME))
     if mounted := sorted(awkward):
         table = f"stepwell-{uuid.uuid4().hex}"
         links = {

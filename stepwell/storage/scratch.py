@@ -9,6 +9,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stepwell.session import default_setting
 from stepwell.storage.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -47,14 +48,9 @@ def working_tables(spark: SparkSession) -> Iterator[Stage]:
     Spark also drops each step's shuffle files as soon as that step is written, so the job needs
     disk for its largest step rather than for all of them.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        with working_folder(spark) as folder:
-            numbers = count()
-            yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    with default_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"), working_folder(spark) as folder:
+        numbers = count()
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
 
 
 def _shared_folder(spark: SparkSession) -> Folder:

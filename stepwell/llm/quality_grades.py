@@ -51,7 +51,7 @@ class QualityGrader:
         docs_per_grade: int = 4000,
         bytes_per_grade: int = 8 << 20,
         penalty: float = 2e-6,
-        steps: int = 80,
+        steps: int = 150,
     ) -> QualityGrader:
         """Learn from ``ratings``, which give a ``doc_id`` its ``grade`` on a short integer scale.
 
@@ -68,12 +68,7 @@ class QualityGrader:
         columns, offsets = from_binary(examples["columns"], np.int32)
         features = SparseRows(columns, from_binary(examples["values"], np.float32)[0], offsets)
         shares = examples["weight"].to_numpy() / examples["weight"].to_numpy().sum()
-
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            return cumulative_link_loss(point, features, levels, shares, penalty)
-
-        best = minimise(objective, np.zeros(FEATURES + len(grades) - 1), steps)
-        return cls(grades, _ordered(best[FEATURES:]), best[:FEATURES].astype(np.float32))
+        return cls(grades, *_fit_scale(features, levels, shares, penalty, steps))
 
     def grade(self, docs: DataFrame, at_least: float) -> DataFrame:
         """Add each text's ``expected_grade``, and P(grade >= at_least) as ``tail_probability``.
@@ -131,6 +126,30 @@ def cumulative_link_loss(
     return loss, np.concatenate((by_weight, by_spacing))
 
 
+def _fit_scale(
+    features: SparseRows, levels: np.ndarray, shares: np.ndarray, penalty: float, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The thresholds and the weights.
+
+    The search measures thresholds from the mean text's place on the scale. Otherwise they trade off
+    against the features that every text has, and it crawls along that valley.
+    """
+    mean_text = features.weighted_sum(shares)
+
+    def uncentred(point: np.ndarray) -> np.ndarray:
+        moved = point.copy()
+        moved[FEATURES] += mean_text @ point[:FEATURES]
+        return moved
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = cumulative_link_loss(uncentred(point), features, levels, shares, penalty)
+        gradient[:FEATURES] += gradient[FEATURES] * mean_text
+        return loss, gradient
+
+    best = uncentred(minimise(objective, np.zeros(FEATURES + levels.max()), steps))
+    return _ordered(best[FEATURES:]), best[:FEATURES].astype(np.float32)
+
+
 def _ordered(spacing: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(spacing[0], np.exp(np.minimum(spacing[1:], 20))))
 

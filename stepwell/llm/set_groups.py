@@ -79,6 +79,8 @@ def _cliques(
         .where("blocks > 1")
         .selectExpr("*", "salts AS all_salts")
     )
+    if crowds.isEmpty():
+        return sets.selectExpr("set_id", "copies", "0L AS clique").limit(0)
     crowded = join_summary(seats, crowds, "leader", spread_by="set_id").join(
         sets.select("set_id", "size", "copies", "shared"), "set_id"
     )

@@ -82,7 +82,7 @@ class ToxicityModel:
         """
         with working_tables(docs.sparkSession) as stage:
             originals = stage(_originals(_labelled_texts(docs, stage(_one_label_each(labels)))))
-            texts = _labelled_texts(docs, originals)
+            texts = stage(_labelled_texts(docs, originals))
             words = _commonest(stage(_counted(texts, _word_counts)), most_words)["gram"].to_numpy()
 
             shared, ids = docs.sparkSession.sparkContext.broadcast(words), len(words) + 2

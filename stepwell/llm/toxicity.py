@@ -7,32 +7,33 @@ a long text. So an expression keeps counts of its own only as far as they clearl
 apart. Otherwise the classes share its pooled count, and it says nothing either way.
 
 Repetition is no evidence, so a bigram counts once per text, and copies of a text count once.
+
+Every word and bigram is kept, in Spark tables. The log-likelihood ratio of a text is a sum of one
+weight per word and one per bigram seen in training. The weights of the commonest are broadcast and
+all others are found by a join, so the size of a broadcast decides the route and never the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepwell.llm.kernels.arrays import (
-    positions_in,
-    row_numbers,
-    row_sums,
-    run_offsets,
-    sigmoid,
-    value_counts,
-)
+from stepwell.llm.kernels.arrays import row_numbers, row_sums, run_offsets, value_counts
 from stepwell.llm.kernels.words import LOWER_CASE_ALPHANUMERIC, Words, hash_strings
-from stepwell.llm.tasks import annotate, batch_of, map_slices
-from stepwell.storage.scratch import working_tables
+from stepwell.llm.tasks import batch_of, map_slices
+from stepwell.session import default_setting
+from stepwell.storage.scratch import materialize, working_tables
 
 DISCOUNT = 0.75
 
@@ -42,60 +43,61 @@ TOLERATED_ODDS = 4.0
 EVIDENCE_NEEDED = 4.5
 """The log-likelihood ratio, beyond that tolerance, at which own and shared counts weigh alike."""
 
-_COUNTS = "gram BIGINT, ordinary BIGINT, toxic BIGINT"
-_SCORED = "log_ratio DOUBLE, score DOUBLE"
+_CLASSES = ("ordinary", "toxic")
+_COUNTS = "context BIGINT, word BIGINT, n_ordinary BIGINT, n_toxic BIGINT"
+_TERMS = "text_key BIGINT, gram BIGINT, times INT, settled DOUBLE"
+_POOLED = "(n_ordinary + n_toxic)"
+_TEXT = "make_valid_utf8(coalesce(text, ''))"
+_COMPACT_TABLES = ("spark.sql.parquet.compression.codec", "zstd")
 _COUNTING_SLICE_BYTES = 4 << 20
 _MOST_LABELS_BROADCAST = 2_000_000
+_MOST_WORDS_BROADCAST = 1 << 17
+_MOST_BIGRAMS_BROADCAST = 1 << 19
 _SCORE_PER_NAT = 50.0
 
+_START = 1
+"""Stands in for a word's hash as the context of the first word of a text."""
+
+_WAVES = 6
+"""Grams are shuffled in this many turns, by their first word, and need disk for one turn."""
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both models. Arrays of two rows hold the ordinary class first and the toxic one second.
+    """Both models, as scratch tables that last as long as the application.
 
-    A word's id is its place in the sorted hashes ``words``. The next two ids stand for any other
-    word and for the start of a text. A bigram is ``context * (len(words) + 2) + word``.
+    A word is its 64-bit hash, and each figure has a column per class, such as ``n_toxic``.
+    ``counts`` has, wave by wave, the number ``n`` of texts in which ``word`` follows ``context``.
+    ``words`` has each word's ``continuation`` probability, and its ``backoff`` weight as a context.
     """
 
-    words: np.ndarray
-    bigrams: np.ndarray
-    discounted: np.ndarray
-    backoff: np.ndarray
-    continuation: np.ndarray
+    words: DataFrame
+    counts: tuple[DataFrame, ...]
     prior_log_odds: float
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        *,
-        most_words: int = 1 << 18,
-        most_bigrams: int = 1 << 19,
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Count every whole text that ``labels`` marks, by ``doc_id``, as ``toxic`` 1 or 0.
 
-        All counting is distributed. The model that is broadcast names the ``most_words`` commonest
-        words and the ``most_bigrams`` commonest bigrams; the other words count as one, and the mass
-        of the other bigrams goes to the backoff weights. Null labels and ids are ignored, and an id
-        with both labels is toxic.
+        Every word and bigram keeps its counts, however rare it is. Null labels and ids are ignored,
+        and an id with both labels is toxic.
         """
-        with working_tables(docs.sparkSession) as stage:
+        spark = docs.sparkSession
+        with default_setting(spark, *_COMPACT_TABLES), working_tables(spark) as stage:
             originals = stage(_originals(_labelled_texts(docs, stage(_one_label_each(labels)))))
             texts = stage(_labelled_texts(docs, originals))
-            words = _commonest(stage(_counted(texts, _word_counts)), most_words)["gram"].to_numpy()
-
-            shared, ids = docs.sparkSession.sparkContext.broadcast(words), len(words) + 2
-            pairs = stage(_counted(texts, partial(_bigram_counts, shared)))
-            shared.destroy()
-            followers = _by_word(pairs, f"gram DIV {ids}", "sum({})", ids)
-            continuation = _lower_order(_by_word(pairs, f"gram % {ids}", "count_if({} > 0)", ids))
-            kept = _commonest(pairs.where("ordinary + toxic > 1"), most_bigrams)
+            counts = tuple(materialize(_counted(texts, wave)) for wave in range(_WAVES))
             classes = originals.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
-        bigrams = kept["gram"].to_numpy()
-        higher = _higher_order(bigrams, _class_rows(kept), followers, continuation)
-        prior = float(np.log((classes[1] + 1) / (classes[0] + 2)))
-        return cls(words, bigrams, *higher, continuation, prior)
+        with default_setting(spark, *_COMPACT_TABLES), working_tables(spark) as stage:
+            words = stage(_lower_order(stage(_word_counts(_union(counts)))))
+            words = materialize(_with_backoff(words, _union(counts)))
+        return cls(words, counts, math.log((classes[1] + 1) / (classes[0] + 2)))
+
+    @property
+    def bigrams(self) -> DataFrame:
+        """Each bigram's ``discounted`` probability, which adds to backoff times continuation."""
+        bigrams = _higher_order(_union(self.counts), self.words, self.words)
+        return bigrams.select("context", "word", *_per_class(discounted="discounted_{0}"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``log_ratio``, the toxic minus the ordinary log-likelihood per word, and a ``score``.
@@ -103,25 +105,51 @@ class ToxicityModel:
         The score runs from 0 to 1 and passes 0.5 where toxic becomes the likelier class, given how
         rare it is. A null or empty text is judged by that rarity alone, and a model that saw no
         label finds nothing toxic. Every row is returned, repeated ones too, and columns of those
-        two names are replaced.
+        two names are replaced. ``docs`` is read several times, and its texts must stay the same.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        return annotate(docs, lambda texts: shared.value.predict(texts), _SCORED)
-
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The log-likelihood ratio per word of each text, and its score."""
-        contexts, ids, offsets = _word_ids(texts, self.words)
-        ordinary, toxic = self.probabilities(contexts, ids)
-        total = row_sums(np.log(toxic / ordinary), offsets, np.float64)
-        lengths = np.maximum(np.diff(offsets), 1)
-        return total / lengths, sigmoid(_SCORE_PER_NAT * (total + self.prior_log_odds) / lengths)
-
-    def probabilities(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """For each class, the probability of each word after its context."""
-        chances = self.backoff.take(contexts, axis=1) * self.continuation.take(ids, axis=1)
-        found = positions_in(self.bigrams, contexts * (len(self.words) + 2) + ids)
-        chances[:, found >= 0] += self.discounted.take(found[found >= 0], axis=1)
-        return chances
+        texts = docs.selectExpr(f"{_TEXT} AS text").withColumn("text_key", F.xxhash64("text"))
+        with working_tables(docs.sparkSession) as stage:
+            common = docs.sparkSession.sparkContext.broadcast(self._common_weights())
+            sums = _union(stage(self._sums(texts, common, wave)) for wave in range(_WAVES))
+            common.destroy()
+            totals = materialize(
+                sums.groupBy(F.col("text_key").alias("_text_key")).agg(
+                    F.expr("sum(total) AS _total"), F.expr("greatest(max(n_words), 1) AS _length")
+                )
+            )
+        log_odds = _SCORE_PER_NAT * (totals["_total"] + self.prior_log_odds) / totals["_length"]
+        rows = docs.drop("log_ratio", "score")
+        return rows.join(totals, F.xxhash64(F.expr(_TEXT)) == totals["_text_key"], "left").select(
+            rows["*"],
+            (totals["_total"] / totals["_length"]).alias("log_ratio"),
+            (0.5 + 0.5 * F.tanh(0.5 * log_odds)).alias("score"),
+        )
+
+    def _common_weights(self) -> pd.Series:
+        """The weights of the commonest words and bigrams, by gram."""
+        counts = _union(self.counts)
+        common = counts.where(_among_commonest(counts, _POOLED, _MOST_BIGRAMS_BROADCAST))
+        weights = _weights(
+            self.words.where("is_common"), _higher_order(common, self.words, self.words)
+        )
+        return weights.toArrow().to_pandas().groupby("gram")["weight"].sum()
+
+    def _sums(self, texts: DataFrame, common: Broadcast, wave: int) -> DataFrame:
+        """For each distinct text, its number of words and the total weight of one wave's grams."""
+        contexts = self.words.where(f"pmod(word, {_WAVES}) = {wave}")
+        weights = _weights(contexts, _higher_order(self.counts[wave], contexts, self.words))
+        return (
+            map_slices(texts, partial(_terms, common, wave), _TERMS)
+            .join(weights.hint("shuffle_hash"), "gram", "left")
+            .withColumn("term", F.expr("coalesce(settled, times * weight)"))
+            .where("term IS NOT NULL")
+            .groupBy("text_key")
+            .agg(
+                # Each copy of a text brings the same terms, of which just one is settled.
+                F.expr("sum(term) / count(settled) AS total"),
+                F.expr("max(times) FILTER (WHERE settled IS NOT NULL) AS n_words"),
+            )
+        )
 
 
 def _one_label_each(labels: DataFrame) -> DataFrame:
@@ -141,116 +169,203 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.selectExpr("doc_id", "make_valid_utf8(text) AS text").join(labels, "doc_id")
 
 
-def _counted(texts: DataFrame, count: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+def _counted(texts: DataFrame, wave: int) -> DataFrame:
     return (
-        map_slices(texts, count, _COUNTS, _COUNTING_SLICE_BYTES)
-        .groupBy("gram")
-        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+        map_slices(texts, partial(_bigram_counts, wave), _COUNTS, _COUNTING_SLICE_BYTES)
+        .groupBy("context", "word")
+        .agg(*_per_class(n="sum(n_{0})"))
+        .sortWithinPartitions("context")
+    )
+
+
+def _bigram_counts(wave: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The bigrams of one wave, with how many ordinary and how many toxic texts hold each."""
+    contexts, words, offsets = _word_hashes(rows["text"])
+    order = np.flatnonzero(contexts % _WAVES == wave)
+    order = order[np.argsort(contexts[order] << 1 ^ words[order], kind="stable")]
+    contexts, words, row = contexts[order], words[order], row_numbers(offsets)[order]
+    once = run_offsets(contexts, words, row)[:-1]
+    runs = run_offsets(contexts[once], words[once])
+    toxic, first = row_sums(rows["toxic"].to_numpy()[row[once]], runs), once[runs[:-1]]
+    return batch_of(_COUNTS, contexts[first], words[first], np.diff(runs) - toxic, toxic)
+
+
+def _terms(common: Broadcast, wave: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """For each text, a row per gram of one wave that is not ``common``, with its ``times``.
+
+    One more row has the total weight of the common ones as ``settled``, and the number of words as
+    ``times``. Its gram is the text's key, only so that these rows spread evenly in the join.
+    """
+    contexts, words, offsets = _word_hashes(rows["text"])
+    grams, row = _grams(contexts, words, offsets, wave)
+    places = common.value.index.get_indexer(grams)
+    found = places >= 0
+    settled = np.bincount(row[found], common.value.to_numpy()[places[found]], len(rows))
+
+    codes, rare = pd.factorize(grams[~found])
+    distinct, times = value_counts(row[~found] << 32 | codes)
+    keys = rows["text_key"].to_numpy()
+    return batch_of(
+        _TERMS,
+        np.concatenate((keys, keys[distinct >> 32])),
+        np.concatenate((keys, rare[distinct & 0xFFFFFFFF])),
+        np.concatenate((np.diff(offsets), times)),
+        np.ma.concatenate((settled, np.ma.masked_all(len(times)))),
     )
 
 
-def _word_counts(rows: pa.RecordBatch) -> pa.RecordBatch:
-    words = _words_of(rows["text"])
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of the word before each word, the word's own, and the offsets of the texts."""
+    words = Words.of(pc.utf8_lower(texts), LOWER_CASE_ALPHANUMERIC)
     encoded = words.values.dictionary_encode()
-    toxic = np.repeat(rows["toxic"].to_numpy(), words.counts)
-    codes, *counts = _tally(encoded.indices.to_numpy().astype(np.int64), toxic)
-    return batch_of(_COUNTS, hash_strings(encoded.dictionary).view(np.int64)[codes], *counts)
+    hashes = hash_strings(encoded.dictionary).view(np.int64)[encoded.indices.to_numpy()]
+    contexts = np.roll(hashes, 1)
+    contexts[words.offsets[:-1][words.counts > 0]] = _START
+    return contexts, hashes, words.offsets
 
 
-def _bigram_counts(words: Broadcast, rows: pa.RecordBatch) -> pa.RecordBatch:
-    contexts, ids, offsets = _word_ids(rows["text"], words.value)
-    bigrams = contexts * (len(words.value) + 2) + ids
-    distinct, _ = value_counts(bigrams * len(rows) + row_numbers(offsets))
-    bigrams, row = np.divmod(distinct, len(rows))
-    return batch_of(_COUNTS, *_tally(bigrams, rows["toxic"].to_numpy()[row]))
+def _grams(
+    contexts: np.ndarray, words: np.ndarray, offsets: np.ndarray, wave: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One wave's contexts, last words and bigrams, keyed as in :func:`_weights`, and their rows."""
+    inner = np.flatnonzero(contexts % _WAVES == wave)
+    last = offsets[1:][np.diff(offsets) > 0] - 1
+    last = last[words[last] % _WAVES == wave]
+    grams = np.concatenate((contexts[inner], ~words[last], contexts[inner] << 1 ^ words[inner]))
+    return grams, row_numbers(offsets)[np.concatenate((inner, last, inner))]
 
 
-def _tally(grams: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct grams, with how often each is ordinary and how often toxic."""
-    marked, counts = value_counts(2 * grams + is_toxic)
-    runs = run_offsets(marked >> 1)
-    toxic = row_sums(counts * (marked & 1), runs)
-    return marked[runs[:-1]] >> 1, row_sums(counts, runs) - toxic, toxic
+def _weights(words: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """What each ``gram`` adds to the log-likelihood ratio of a text, as its ``weight``.
 
+    A word adds its continuation probability and, unless it is the last, its backoff weight. That is
+    all there is to an unseen bigram; a seen one adds the factor by which it is likelier than that.
+    """
 
-def _words_of(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), LOWER_CASE_ALPHANUMERIC)
+    def weighted(rows: DataFrame, gram: str, factor: str) -> DataFrame:
+        ordinary, toxic = map(factor.format, _CLASSES)
+        return rows.selectExpr(f"{gram} AS gram", f"ln(({toxic}) / ({ordinary})) AS weight")
 
+    backed_off = "backoff_{0} * continuation_{0}"
+    likelier = f"1 + discounted_{{0}} / ({backed_off})"
+    return (
+        weighted(words, "word", backed_off)
+        .union(weighted(words, "~word", "continuation_{0}"))
+        .union(weighted(bigrams, "shiftleft(context, 1) ^ word", likelier))
+    )
 
-def _word_ids(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The id of the word before each word, the word's own, and the offsets of the texts."""
-    words = _words_of(texts)
-    encoded = words.values.dictionary_encode()
-    places = positions_in(known, hash_strings(encoded.dictionary).view(np.int64))
-    ids = np.where(places < 0, len(known), places)[encoded.indices.to_numpy()]
-    contexts = np.roll(ids, 1)
-    contexts[words.offsets[:-1][words.counts > 0]] = len(known) + 1
-    return contexts, ids, words.offsets
 
+def _word_counts(counts: DataFrame) -> DataFrame:
+    """For each word, the number ``n`` of different contexts it follows, and its ``followers``."""
+    as_word = counts.groupBy("word").agg(
+        *_per_class(n="count_if(n_{0} > 0)"), F.expr(f"sum({_POOLED}) AS uses")
+    )
+    as_context = counts.groupBy(F.col("context").alias("word")).agg(
+        *_per_class(followers="sum(n_{0})")
+    )
+    uses = F.expr("greatest(uses, followers_ordinary + followers_toxic)")
+    return as_word.join(as_context, "word", "full").fillna(0).withColumn("uses", uses)
 
-def _commonest(counts: DataFrame, most: int) -> pa.Table:
-    """The grams above the lowest pooled count that lets no more than ``most`` of them through."""
-    measured = counts.selectExpr("*", "ordinary + toxic AS level")
-    floor, passed = -1, 0
-    # A histogram of counts that add up to n has on the order of sqrt(n) bars.
-    for level, rows in sorted(measured.groupBy("level").count().collect(), reverse=True):
-        passed += rows
-        if passed > most:
-            floor = level
-            break
-    return measured.where(f"level > {floor}").toArrow().sort_by("gram")
 
+def _lower_order(words: DataFrame) -> DataFrame:
+    """Each class's continuation probabilities, backing off to a uniform distribution.
 
-def _by_word(pairs: DataFrame, word: str, aggregate: str, ids: int) -> np.ndarray:
-    """An aggregate of each class's bigram counts, for each id that ``word`` evaluates to."""
-    totals = (F.expr(aggregate.format(name)).alias(name) for name in ("ordinary", "toxic"))
-    table = pairs.groupBy(F.expr(f"{word} AS word")).agg(*totals).toArrow()
-    values = np.zeros((2, ids))
-    values[:, table["word"].to_numpy()] = _class_rows(table)
-    return values
+    Each word also gets one more follower, which the classes split by their sizes.
+    """
+    totals = words.select(
+        *_per_class(n="coalesce(sum(n_{0}), 0)", size="coalesce(sum(followers_{0}), 0) + 1"),
+        F.expr(f"count_if({_POOLED} > 0) AS known"),
+    ).first()
+    sized = words.withColumns({f"all_{name}": F.lit(n) for name, n in totals.asDict().items()})
+    seen = _with_shares(sized, "all_n_{0} + 1").select(
+        "*", *_per_class(seen=f"share_{{0}} * greatest({_POOLED} - {DISCOUNT}D, 0)")
+    )
+    masses = seen.select(*_per_class(mass="greatest(sum(seen_{0}), 1e-300D)")).first()
+    freed = (DISCOUNT * totals.known + 1) / (totals.n_ordinary + totals.n_toxic + 1)
+    # The two further outcomes are any unknown word and the start of a text.
+    uniform = freed / (totals.known + 2)
+    return seen.withColumns({name: F.lit(mass) for name, mass in masses.asDict().items()}).select(
+        "word",
+        _among_commonest(words, "uses", _MOST_WORDS_BROADCAST).alias("is_common"),
+        *_per_class(
+            continuation=f"seen_{{0}} * {1 - freed}D / mass_{{0}} + {uniform}D",
+            followers="followers_{0} + all_size_{0} / (all_size_{0} + all_size_{1})",
+        ),
+    )
 
 
-def _class_rows(table: pa.Table) -> np.ndarray:
-    return np.stack((table["ordinary"].to_numpy(), table["toxic"].to_numpy())).astype(np.float64)
+def _with_backoff(words: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add each word's ``total`` count as a context, and its ``backoff`` weight."""
+    sums = (
+        _shared_bigrams(counts, words, words)
+        .groupBy(F.col("context").alias("word"))
+        .agg(*_per_class(counted=f"sum(share_{{0}} * {_POOLED})", kinds="sum(share_{0})"))
+    )
+    spare = "followers_{0} / (followers_{0} + followers_{1})"
+    total = f"coalesce(counted_{{0}}, 0) + {spare}"
+    freed = f"{DISCOUNT}D * coalesce(kinds_{{0}}, 0) + {spare}"
+    return words.join(sums, "word", "left").select(
+        *words.columns, *_per_class(total=total, backoff=f"({freed}) / ({total})")
+    )
 
 
-def _lower_order(counts: np.ndarray) -> np.ndarray:
-    """Each class's continuation probabilities, backing off to a uniform distribution."""
-    sizes = counts.sum(axis=1, keepdims=True) + 1
-    pooled = counts.sum(axis=0)
-    shares = _class_shares(counts, np.broadcast_to(sizes, counts.shape))
-    seen = shares * np.maximum(pooled - DISCOUNT, 0)
-    freed = (DISCOUNT * np.count_nonzero(pooled) + 1) / (pooled.sum() + 1)
-    seen *= (1 - freed) / np.maximum(seen.sum(axis=1, keepdims=True), 1e-300)
-    return seen + freed / len(pooled)
+def _higher_order(counts: DataFrame, contexts: DataFrame, words: DataFrame) -> DataFrame:
+    """Add each class's ``discounted`` bigram probabilities."""
+    discounted = f"share_{{0}} * ({_POOLED} - {DISCOUNT}D) / total_{{0}}"
+    return _shared_bigrams(counts, contexts, words).select("*", *_per_class(discounted=discounted))
 
 
-def _higher_order(
-    bigrams: np.ndarray, counts: np.ndarray, followers: np.ndarray, continuation: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each class's discounted bigram probabilities, and each context's backoff weight."""
-    ids = followers.shape[1]
-    context, word = np.divmod(bigrams, ids)
-    sizes = followers.sum(axis=1, keepdims=True) + 1
-    followers = followers + sizes / sizes.sum()
-    pooled = counts.sum(axis=0)
-    shares = _class_shares(counts, followers[:, context] * continuation[:, word])
+def _shared_bigrams(counts: DataFrame, contexts: DataFrame, words: DataFrame) -> DataFrame:
+    """Add to bigrams the figures of their context, their word's continuation, and their shares."""
+    continuation = [f"continuation_{name}" for name in _CLASSES]
+    counts = _looked_up(counts, words.select("word", "is_common", *continuation), "word")
+    contexts = contexts.drop(*continuation).withColumnRenamed("word", "context")
+    return _with_shares(_looked_up(counts, contexts, "context"), "followers_{0} * continuation_{0}")
 
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(context, row, ids) for row in values])
 
-    left_out = 1 - np.bincount(context, pooled, ids) / followers.sum(axis=0)
-    totals = per_context(shares * pooled) + left_out * followers
-    discounted = shares * (pooled - DISCOUNT) / totals[:, context]
-    return discounted, 1 - per_context(discounted)
+def _looked_up(rows: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    """The inner join with ``words``. Common words are broadcast, so no hot key is shuffled."""
+    common, rare = F.broadcast(words.where("is_common")), words.where("NOT is_common")
+    others = rows.join(common, key, "left_anti").join(rare.hint("shuffle_hash"), key)
+    return rows.join(common, key).unionByName(others).drop("is_common")
 
 
-def _class_shares(counts: np.ndarray, exposure: np.ndarray) -> np.ndarray:
+def _with_shares(counts: DataFrame, exposure: str) -> DataFrame:
     """How to split each pooled count: as observed if that is telling, otherwise as ``exposure``."""
-    observed = counts / np.maximum(counts.sum(axis=0), 1)
-    expected = exposure / exposure.sum(axis=0)
-    least = expected / (expected + TOLERATED_ODDS * expected[::-1])
-    tolerated = np.clip(observed, least, np.maximum(1 - least[::-1], least))
-    evidence = (counts * np.log(np.where(counts > 0, observed / tolerated, 1))).sum(axis=0)
-    trust = sigmoid(evidence - EVIDENCE_NEEDED)
-    return trust * observed + (1 - trust) * expected
+    least = f"exposure_{{0}} / (exposure_{{0}} + exposure_{{1}} * {TOLERATED_ODDS}D)"
+    most = f"exposure_{{0}} / (exposure_{{0}} + exposure_{{1}} / {TOLERATED_ODDS}D)"
+    tolerated = f"least(greatest(observed_{{0}}, {least}), {most})"
+    evidence = f"if(n_{{0}} > 0, n_{{0}} * ln(observed_{{0}} / {tolerated}), 0)"
+    trust = f"1 / (1 + exp({EVIDENCE_NEEDED}D - evidence_ordinary - evidence_toxic))"
+    share = "trust * observed_{0} + (1 - trust) * exposure_{0} / (exposure_{0} + exposure_{1})"
+    observed = f"n_{{0}} / greatest({_POOLED}, 1)"
+    return (
+        counts.select("*", *_per_class(exposure=exposure, observed=observed))
+        .select("*", *_per_class(evidence=evidence))
+        .withColumn("trust", F.expr(trust))
+        .select(*counts.columns, *_per_class(share=share))
+    )
+
+
+def _among_commonest(rows: DataFrame, count: str, most: int) -> Column:
+    """Whether ``count`` is above the lowest level that lets no more than ``most`` rows through."""
+    passed = 0
+    # A histogram of counts that add up to n has on the order of sqrt(n) bars.
+    for level, size in sorted(rows.groupBy(F.expr(count)).count().collect(), reverse=True):
+        passed += size
+        if passed > most:
+            return F.expr(count) > level
+    return F.lit(True)
+
+
+def _per_class(**expressions: str) -> list[Column]:
+    """A column per class and SQL expression, in which {0} is that class and {1} the other."""
+    return [
+        F.expr(f"{expression.format(own, other)} AS {name}_{own}")
+        for name, expression in expressions.items()
+        for own, other in permutations(_CLASSES)
+    ]
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)

@@ -13,6 +13,7 @@ from stepwell.llm.kernels.linear import FEATURES
 from stepwell.llm.kernels.trees import fit_forest
 from stepwell.llm.quality_grades import cumulative_link_loss, text_features
 from stepwell.llm.text_statistics import text_statistics
+from stepwell.llm.toxicity import _START, _word_hashes
 from tests.llm import naive
 from tests.llm.support import (
     SYLLABLES,
@@ -136,18 +137,64 @@ def test_the_ordinal_gradient_is_that_of_its_loss():
     assert (higher - lower) / 2e-6 == pytest.approx(gradient @ direction)
 
 
-@pytest.mark.parametrize("bounds", [{}, {"most_words": 60, "most_bigrams": 40}])
-def test_both_language_models_are_distributions_that_spot_the_insult(labelled, fitted, bounds):
-    model = ToxicityModel.fit(labelled, labelled, **bounds) if bounds else fitted["toxicity"]
-    ids = np.arange(len(model.words) + 2)
-    for context in {*(model.bigrams[::7] // len(ids)), *ids[-3:]}:
-        chances = model.probabilities(np.full(len(ids), context), ids)
-        assert chances.min() > 0 and chances.sum(axis=1) == pytest.approx([1, 1])
+def broadcast_at_most(monkeypatch, words, bigrams):
+    monkeypatch.setattr("stepwell.llm.toxicity._MOST_WORDS_BROADCAST", words)
+    monkeypatch.setattr("stepwell.llm.toxicity._MOST_BIGRAMS_BROADCAST", bigrams)
+
+
+def chances_of(model):
+    """Each word's place, and each class's chances by context and word. Unknown ones are last."""
+    words, bigrams = model.words.toPandas(), model.bigrams.toPandas()
+    places = {word: place for place, word in enumerate(words["word"])}
+    chances = []
+    for name in ("ordinary", "toxic"):
+        continuation = words[f"continuation_{name}"]
+        unknown = continuation[places[_START]]
+        table = np.outer([*words[f"backoff_{name}"], 1], [*continuation, unknown])
+        seen = bigrams["context"].map(places), bigrams["word"].map(places)
+        table[seen] += bigrams[f"discounted_{name}"]
+        chances.append(table)
+    return places, np.stack(chances)
+
+
+@pytest.mark.parametrize("bounds", [None, (60, 40)])
+def test_both_language_models_are_distributions_that_spot_the_insult(
+    spark, labelled, fitted, bounds, monkeypatch
+):
+    model = fitted["toxicity"]
+    places, chances = chances_of(model)
+    if bounds:
+        broadcast_at_most(monkeypatch, *bounds)
+        model = ToxicityModel.fit(labelled, labelled)
+        assert 0 < model.words.where("is_common").count() <= 60 < len(places)
+        assert 0 < len(model._common_weights()) <= 2 * 60 + 40
+    _, own = chances_of(model)
+    assert own.min() > 0 and own.sum(axis=2) == pytest.approx(1)
 
     text = prose(Random(9), 25, "es")
-    _, scores = model.predict(pa.array(["", text, "never seen words", f"{text} GRR! {text} grr"]))
-    assert (scores >= 0.5).tolist() == [False, False, False, True]
-    assert 0 < len(model.bigrams) <= bounds.get("most_bigrams", np.inf)
+    texts = ["", text, "never seen words", f"{text} GRR! {text} grr", text]
+    found = model.score(corpus(spark, dict(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.score >= 0.5 for row in found] == [False, False, False, True, False]
+    for row in found:
+        *pairs, _ = _word_hashes(pa.array([row.text]))
+        ordinary, toxic = chances[:, *([places.get(word, -1) for word in side] for side in pairs)]
+        assert row.log_ratio == pytest.approx(np.log(toxic / ordinary).sum() / max(len(toxic), 1))
+
+
+def test_a_rare_insult_counts_however_many_grams_are_commoner(spark):
+    # Made-up texts: 540,000 ordinary words in nine texts each, and the insult "grr" in only eight.
+    ordinary = spark.range(540 * 9).selectExpr(
+        "id AS doc_id",
+        "concat_ws(' w', id % 9, array_join(sequence(id DIV 9, 539999, 540), ' w')) AS text",
+        "0 AS toxic",
+    )
+    toxic = spark.range(8).selectExpr("-1 - id AS doc_id", "id || ' grr' AS text", "1 AS toxic")
+    model = ToxicityModel.fit(*[ordinary.union(toxic)] * 2)
+
+    found = by_id(model.score(corpus(spark, {1: "new grr", 2: "new unseen", 3: "w5 w545"})))
+    assert [found[doc_id]["score"] >= 0.5 for doc_id in (1, 2, 3)] == [True, False, False]
+    assert model.words.count() == 540_000 + 9 + len(["grr", _START])
+    assert sum(wave.count() for wave in model.counts) == 540 * 999 + 540 * 9 + 9 + 8
 
 
 def test_statistics_are_those_of_plain_counting():

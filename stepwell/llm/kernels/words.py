@@ -23,6 +23,9 @@ from stepwell.llm.kernels.arrays import (
 _NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 
+_WORDS_AT_ONCE = 1 << 13
+"""So few that their working arrays stay in the processor's cache."""
+
 LOWER_CASE = bytes.maketrans(_UPPER, _LOWER)
 """Turns A-Z into a-z."""
 
@@ -65,6 +68,16 @@ def fold(texts: pa.Array, folding: bytes | None) -> pa.Array:
     return to_binary(content, offsets).view(pa.string())
 
 
+def valid_utf8(texts: pa.Array) -> pa.Array:
+    """The texts with U+FFFD for bytes that are not UTF-8. Arrow checks that faster than Spark."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        contents = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([text and text.decode(errors="replace") for text in contents], texts.type)
+    return texts
+
+
 def octets(content: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as a big-endian integer, padded with zeros."""
     padded = np.concatenate((content, np.zeros(8, np.uint8)))
@@ -83,6 +96,40 @@ def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
     return mix(row_sums(terms, offsets_of(chunks), np.uint64) + lengths.view(np.uint64))
 
 
+def hash_alphanumeric_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and offsets of ``Words.of(texts, LOWER_CASE_ALPHANUMERIC)``.
+
+    The words are hashed where they stand, which is cheaper if their spelling is not needed.
+    """
+    content, offsets = from_binary(fold(texts, LOWER_CASE_ALPHANUMERIC))
+    in_word = content != ord(" ")
+    continues = np.zeros(len(content) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[offsets] = False
+    starts = np.flatnonzero(in_word & ~continues[:-1])
+    lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
+    eights, hashes = octets(content), np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
+        some = slice(first, first + _WORDS_AT_ONCE)
+        hashes[some] = _hash_spans(eights, starts[some], lengths[some])
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def _hash_spans(eights: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """:func:`hash_strings` for spans that are not empty, given the :func:`octets` of their text."""
+
+    def terms(spans: np.ndarray | slice, within: np.ndarray) -> np.ndarray:
+        excess = np.maximum(within + 8 - lengths[spans], 0).view(np.uint64)
+        return mix(mix(eights[starts[spans] + within] >> 8 * excess) + within.view(np.uint64))
+
+    sums = terms(slice(None), np.zeros(1, np.int64))
+    long = np.flatnonzero(lengths > 8)
+    chunks = (lengths[long] - 1) // 8
+    tails = terms(np.repeat(long, chunks), 8 * ranges(1, chunks))
+    sums[long] += row_sums(tails, offsets_of(chunks), np.uint64)
+    return mix(sums + lengths.view(np.uint64))
+
+
 def gram_hashes(hashes: np.ndarray, length: int, covered: int = 1) -> np.ndarray:
     """A hash of every run of ``length`` items, given one of every run of ``covered`` items."""
     while covered < length:

@@ -1,5 +1,6 @@
 """The learned operators hold up on documents that they have not seen, and keep their guarantees."""
 
+import re
 from random import Random
 from statistics import mean
 
@@ -11,9 +12,12 @@ from stepwell.llm import LanguageIdentifier, QualityGrader, QualityRules, Toxici
 from stepwell.llm.corpus import HELD_OUT, labelled_sample
 from stepwell.llm.kernels.linear import FEATURES
 from stepwell.llm.kernels.trees import fit_forest
+from stepwell.llm.kernels.words import LOWER_CASE_ALPHANUMERIC, Words, hash_alphanumeric_words
 from stepwell.llm.quality_grades import cumulative_link_loss, text_features
 from stepwell.llm.text_statistics import text_statistics
-from stepwell.llm.toxicity import _START, _word_hashes
+from stepwell.llm.toxicity import _START, _looked_up, _terms, _word_hashes
+from stepwell.session import default_setting
+from stepwell.storage.scratch import materialize
 from tests.llm import naive
 from tests.llm.support import (
     SYLLABLES,
@@ -24,7 +28,7 @@ from tests.llm.support import (
     stored,
     with_clashing_columns,
 )
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 LABELLED = "doc_id BIGINT, text STRING, lang STRING, grade INT, quality INT, toxic INT"
 
@@ -197,6 +201,61 @@ def test_a_rare_insult_counts_however_many_grams_are_commoner(spark):
     assert sum(wave.count() for wave in model.counts) == 540 * 999 + 540 * 9 + 9 + 8
 
 
+def test_rare_grams_are_shuffled_in_a_few_rows_however_many_there_are(spark, fitted):
+    common = spark.sparkContext.broadcast(fitted["toxicity"]._common_weights())
+    rows = pa.record_batch({"text": [" ".join(map(str, range(30_000)))], "text_key": [7]})
+    assert len(_terms(common, 4, 0, rows)) == 4 + 1
+
+
+def test_common_words_are_broadcast_once_for_both_routes(fitted):
+    model = fitted["toxicity"]
+    words = model.words.selectExpr("word", "word % 2 = 0 AS is_common", "backoff_toxic")
+    found = _looked_up(model.counts[0], words, "word")
+    assert "ReusedExchange" in final_plan(found)
+    assert bag(found) == bag(model.counts[0].join(words.drop("is_common"), "word"))
+
+
+def test_scores_depend_on_neither_the_route_nor_the_batches(spark, labelled, fitted, monkeypatch):
+    # Made-up texts: many copies of one that repeats the insult, among the training texts.
+    copies = corpus(spark, dict.fromkeys(range(1000, 1050), "grr " * 500))
+    docs = labelled.select("doc_id", "text").union(copies)
+
+    def ratios():
+        return [row.log_ratio for row in fitted["toxicity"].score(docs).orderBy("doc_id").collect()]
+
+    by_broadcast = ratios()
+    broadcast_at_most(monkeypatch, 0, 0)
+    with default_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        assert ratios() == pytest.approx(by_broadcast, abs=1e-12)
+
+
+def test_texts_are_not_shuffled_for_their_scores_alone(spark, labelled, fitted):
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = final_plan(fitted["toxicity"].score(materialize(labelled)).select("doc_id", "score"))
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n.*", plan)
+    assert shuffled and not any(re.search(r"Exchange.*\btext#|[\[ ]text#", s) for s in shuffled)
+
+
+def test_broken_utf8_gives_the_words_of_its_repair_by_spark(spark):
+    # Made-up texts, corrupted on purpose.
+    random, alphabet = Random(2), b"aA \x80\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"
+    rows = [(bytes(random.choices(alphabet, k=random.randint(0, 8))),) for _ in range(5000)]
+    texts = spark.createDataFrame([*rows, (None,)], "content BINARY").selectExpr(
+        "string(content) AS broken", "make_valid_utf8(string(content)) AS repaired"
+    )
+    broken, repaired = (_word_hashes(column.combine_chunks()) for column in texts.toArrow())
+    assert all(map(np.array_equal, broken, repaired))
+
+
+def test_words_hash_alike_in_place_and_split_off():
+    vocabulary = ("a", "B-c", "é語", "12345678", "123456789", "long" * 10)
+    for texts in ([], [None], ["ab", "cd", "", "?"], patchwork(4, vocabulary=vocabulary).values()):
+        column = pa.array(list(texts), pa.string())
+        words = Words.of(column, LOWER_CASE_ALPHANUMERIC)
+        hashes, offsets = hash_alphanumeric_words(column)
+        assert np.array_equal(hashes, words.hashes()) and np.array_equal(offsets, words.offsets)
+
+
 def test_statistics_are_those_of_plain_counting():
     vocabulary = ("a", "b\n", "#é", "語<>", "\n \n")
     texts = [text or "" for text in patchwork(3, vocabulary=vocabulary).values()]

@@ -24,6 +24,8 @@ from stepwell.storage.scratch import materialize, working_folder, working_tables
 
 LEAST_LANGUAGE_SCORE = 0.5
 
+_MOST_IDS_BROADCAST = 2_000_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are not, more likely than not, in a language that ``lang`` teaches.
@@ -104,5 +106,12 @@ def _unwrapped(rows: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The distinct documents whose id is not in the stored table ``dropped``.
+
+    Spark judges that table by its files, before any filter, and would shuffle every text to meet a
+    few ids. So they are counted, and the texts move only if the ids are too many to broadcast.
+    """
     docs, dropped = distinct_documents(docs), dropped.selectExpr("doc_id AS dropped_id")
+    if dropped.count() <= _MOST_IDS_BROADCAST:
+        dropped = F.broadcast(dropped)
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")

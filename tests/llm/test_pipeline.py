@@ -6,10 +6,11 @@ import pytest
 
 import corpus_pipeline
 from stepwell.llm.jobs import PSEUDONYM_KEY_SETTING
+from stepwell.session import default_setting
 from stepwell.sources.tables import table_path
 from stepwell.storage.scratch import materialize
 from tests.llm.support import DOCUMENTS, SYLLABLES, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import final_plan, frame
 
 CLEAN = list(range(40))
 # A made-up address, and a made-up benchmark question.
@@ -62,6 +63,17 @@ def test_each_stage_takes_its_own_cases_and_keeps_all_columns(spark, folder):
     assert ADDRESS not in changed.text and changed.n_chars == len(changed.text)
 
 
+@pytest.mark.parametrize("too_many", [False, True])
+def test_texts_are_shuffled_only_to_meet_too_many_dropped_ids(spark, monkeypatch, too_many):
+    if too_many:
+        monkeypatch.setattr(corpus_pipeline, "_MOST_IDS_BROADCAST", 9)
+    docs = materialize(spark.range(30).selectExpr("id AS doc_id", "string(id) AS text"))
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1):
+        kept = corpus_pipeline._without(docs, materialize(docs).where("doc_id >= 20"))
+        assert ("Exchange hashpartitioning" in final_plan(kept)) == too_many
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
 def test_a_run_packs_what_all_stages_kept(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert sorted(row.doc_id for row in pieces if row.piece == 0) == [*CLEAN, 80]

Rewrite files in one pass for event_update_by_condition

Symptom: An update read every file it rewrote three times, however few of its rows changed.
Evidence: The rows that stay, the new rows and the rollup's deltas each scanned those files and broadcast the row marks again; on 700,000 events the profiler counted 11,000,113 rows read, and its event log 31 scans in 43 stages.
Fix: When up to about half of the rows are chosen, one unsorted write puts back the others and sets the chosen ones aside; new rows and deltas come from that copy, which abandoned() lists for removal.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1057 -> 959 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 3.88 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 508 -> 252 MB; at 6 GB of input CPU 3804 -> 3612 s, shuffle 7.97 -> 7.96 GB, spill 0.63 -> 0.63 GB, read 44.80 -> 23.46 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 827 -> 956 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 3.78 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 508 -> 218 MB.

@@ -9,7 +9,10 @@ from itertools import count
 from posixpath import dirname
 
 from stepwell.storage.filesystem import Folder
-from stepwell.storage.store import ConcurrentChange, Part, Store
+from stepwell.storage.store import PART, ConcurrentChange, Part, Store
+
+SET_ASIDE = "set-aside"
+"""The label of the rows that a rewrite takes out of a table. No commit lists them."""
 
 _MERGED = "merged."
 
@@ -57,13 +60,15 @@ def superseded(store: Store, keep_commits: int = 1) -> list[str]:
 def abandoned(store: Store) -> list[str]:
     """Folders written for the store's tables that no commit on record lists any part of.
 
-    Jobs that died left them, unless a job is writing them now: remove them only when none runs.
+    Jobs that died left them, or a rewrite set aside in them the rows that it took out. A job may be
+    using them now, so remove them only when none runs.
     """
     listed = {"/".join(path.split("/")[:2]) for path in _paths(store, store.versions())}
     root = Folder(store.spark, store.path)
     tables = [name for name in store.snapshot().schemas if root.has(name) and name[0] != "_"]
     written = (f"{table}/{name}" for table in tables for name in root.names(table))
-    return [root.child(folder) for folder in written if folder not in listed]
+    unused = (f"{path}/{PART}={SET_ASIDE}" if path in listed else path for path in written)
+    return [root.child(folder) for folder in unused if root.has(folder)]
 
 
 def _paths(store: Store, versions: Collection[int]) -> set[str]:

@@ -48,21 +48,26 @@ def marked_files(change: Transaction, table: str, choose: RowFilter) -> Iterator
         .groupBy("_file", "_word")
         .agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _marks"))
     )
+    per_file = marks.groupBy(F.col("_file").alias("uri")).agg(
+        F.expr("count(1) AS words"),
+        F.expr("sum(bit_count(_marks)) AS chosen"),
+        F.expr("(max(_word) + 1) * 64 AS spanned"),
+    )
     # One row per file, as many as Spark itself holds to plan the scan.
-    words = dict(sorted(marks.groupBy("_file").count().collect()))
-    if not words:
+    tallies = sorted(per_file.collect())
+    if not tallies:
         return
 
     files = files_of(store, table, parts)
-    hit = {_plain_path(uri) for uri in words}
+    hit = {_plain_path(tally.uri) for tally in tallies}
     broken = {files[path][0] for path in hit}
     spared = [file for path, (part, file) in files.items() if part in broken and path not in hit]
     change.drop(broken)
     change.add(Staged(table, content.schema, spared))
 
-    turns = zip(words, accumulate(words.values()))
+    turns = zip(tallies, accumulate(tally.words for tally in tallies))
     for _, group in groupby(turns, key=lambda turn: turn[1] // WORDS_PER_BROADCAST):
-        uris = [uri for uri, _ in group]
+        uris, _, chosen, spanned = zip(*(tally for tally, _ in group))
         keys = ("xxhash64(_file) AS _key", "_word")
         bits = marks.where(f"_file IN ({literals(uris)})").selectExpr(*keys, "_marks")
         yield (
@@ -71,10 +76,19 @@ def marked_files(change: Transaction, table: str, choose: RowFilter) -> Iterator
             .selectExpr("* EXCEPT (_file, _word)", *keys)
             .join(F.broadcast(bits), ["_key", "_word"], "left")
             .withColumn(CHOSEN, F.expr("bit_get(_marks, _bit) <=> 1"))
+            .withMetadata(CHOSEN, {"share": sum(chosen) / sum(spanned)})
             .drop("_key", "_word", "_bit", "_marks")
         )
 
 
+def chosen_share(rows: DataFrame) -> float:
+    """About what share of a group of :func:`marked_files` is chosen, known without reading it.
+
+    Each file counts only up to its last word of marks.
+    """
+    return rows.schema[CHOSEN].metadata["share"]
+
+
 def files_of(store: Store, table: str, parts: Sequence[Part]) -> dict[str, tuple[Part, Part]]:
     """For the path of each file of some parts, the part that holds it and the file as a part."""
     in_folder = defaultdict(list)

@@ -17,16 +17,23 @@ from stepwell.functions.sqltext import quoted
 from stepwell.operators.aggregate import net_deltas
 from stepwell.operators.changes import added, retracted
 from stepwell.plans.definition import RollupDefinition
-from stepwell.storage.housekeeping import sharing_a_label
+from stepwell.session import default_setting
+from stepwell.storage.housekeeping import SET_ASIDE, sharing_a_label
 from stepwell.storage.layout import period_label
 from stepwell.storage.rollup import RefusedChanges, Rollup
-from stepwell.storage.row_marks import CHOSEN, RowFilter, marked_files
+from stepwell.storage.row_marks import CHOSEN, RowFilter, chosen_share, marked_files
 from stepwell.storage.store import PART, Staged, Store, Transaction
 
 logger = logging.getLogger(__name__)
 
 _COMPACTED = ".compacted"
 
+_LARGEST_SHARE_SET_ASIDE = 0.5
+"""If most of their rows are chosen, reading files again costs less than copying those rows."""
+
+_UNSORTED_WRITES = ("spark.sql.maxConcurrentOutputFileWriters", 16)
+"""Stored files hold few periods, so a task can write to each folder without sorting its rows."""
+
 Functions = Mapping[str, Callable[..., Any]]
 
 
@@ -157,11 +164,23 @@ class Table:
             self._queue_deltas(change, signed)
 
         for rows in marked_files(change, self.name, choose):
-            staying, leaving = (rows.where(f"{side} {CHOSEN}").drop(CHOSEN) for side in ("NOT", ""))
             change.revise(self.name)
+            if successors is not None and chosen_share(rows) <= _LARGEST_SHARE_SET_ASIDE:
+                follow(self._set_aside_chosen(change, rows))
+                continue
+            staying, leaving = (rows.where(f"{side} {CHOSEN}").drop(CHOSEN) for side in ("NOT", ""))
             keep = partial(_write_by_period, change, self.name, staying)
             side_by_side(self.store.spark, [keep, partial(follow, leaving)])
 
+    def _set_aside_chosen(self, change: Transaction, rows: DataFrame) -> DataFrame:
+        """In one pass over marked rows, put back those that stay; return a copy of the others."""
+        label = F.when(F.col(CHOSEN), SET_ASIDE).otherwise(F.col(PART))
+        labelled = _in_periods(change, self.name, rows).withColumn(PART, label).drop(CHOSEN)
+        with default_setting(self.store.spark, *_UNSORTED_WRITES):
+            written = self.store.stage(self.name, labelled)
+        change.add(written.only(lambda part: part.label != SET_ASIDE))
+        return self.store.scan(written.only(lambda part: part.label == SET_ASIDE))
+
     def _write(self, change: Transaction, rows: DataFrame) -> Staged:
         """Add rows that are new to the table."""
         change.revise(self.name)

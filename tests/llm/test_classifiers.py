@@ -215,6 +215,29 @@ def test_common_words_are_broadcast_once_for_both_routes(fitted):
     assert bag(found) == bag(model.counts[0].join(words.drop("is_common"), "word"))
 
 
+def test_scoring_shuffles_neither_words_nor_counts_to_weigh_bigrams(spark, labelled, fitted):
+    model = fitted["toxicity"]
+    common = spark.sparkContext.broadcast(model._common_weights())
+    texts = labelled.where("text IS NOT NULL").selectExpr("text", "xxhash64(text) AS text_key")
+    plan = model._sums(texts, common, 4, 0)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == {"text_key"}
+
+
+@pytest.mark.parametrize("common_words", [0, 60])
+def test_rare_words_get_the_same_figures_as_common_ones(
+    labelled, fitted, common_words, monkeypatch
+):
+    def figures(model):
+        scored = model.score(labelled).orderBy("doc_id").select("log_ratio", "score")
+        words = model.words.orderBy("word").drop("word", "is_common")
+        return np.concatenate([rows.toPandas().to_numpy().ravel() for rows in (scored, words)])
+
+    # The rows include a repeated id, a null id, a null text and an empty one.
+    by_broadcast = figures(fitted["toxicity"])
+    broadcast_at_most(monkeypatch, common_words, 1000)
+    assert figures(ToxicityModel.fit(labelled, labelled)) == pytest.approx(by_broadcast, rel=1e-9)
+
+
 def test_scores_depend_on_neither_the_route_nor_the_batches(spark, labelled, fitted, monkeypatch):
     # Made-up texts: many copies of one that repeats the insult, among the training texts.
     copies = corpus(spark, dict.fromkeys(range(1000, 1050), "grr " * 500))
